@@ -1,0 +1,44 @@
+"""A task table kept current from requests that may come late or twice."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fraudlens.operators.tasks import CHANGE_SCHEMA, lists_out_of_order, number_new_tasks, parse_requests
+from fraudlens.plans.tasks import SHARD, TaskStore
+from fraudlens.session import persisted
+from fraudlens.sources.tables import LOAD_ID, AppendTable, partition_values
+from fraudlens.streaming.runner import start_batches
+
+SHARDS = 8
+
+
+def _merge_batch(folder: str, shard_count: int, batch: DataFrame, batch_id: int) -> None:
+    store = TaskStore(batch.sparkSession, folder, shard_count)
+    if batch_id in store.lists.commits:
+        return
+    log = AppendTable(batch.sparkSession, f"{folder}/changes", f"{CHANGE_SCHEMA}, {SHARD} bigint, {LOAD_ID} bigint", SHARD)
+    with persisted(store.with_shard(parse_requests(batch))) as changes:
+        log.add_load(changes, batch_id)
+        shards = partition_values(changes, SHARD)
+        state = store.state(shards)
+        with persisted(lists_out_of_order(changes, state.lists)) as disordered:
+            earlier = log.read(partition_values(store.with_shard(disordered), SHARD)).where(F.col(LOAD_ID) < batch_id)
+            replayed = earlier.drop(LOAD_ID).join(disordered, "list_id", "left_semi")
+            start = state.without(disordered)
+            numbered = number_new_tasks(changes.unionByName(replayed).distinct(), start.lists)
+            store.merge(start, numbered, batch_id, shards)
+
+
+def start_task_lists(
+    requests: DataFrame, folder: str, shards: int = SHARDS, every: str | None = None
+) -> StreamingQuery:
+    """Keep the ``TaskStore`` in ``folder`` equal to what all requests so far give in their proper order.
+
+    Requests that continue a list are merged into its stored state. A late or repeated one can change
+    the numbers of all later tasks, so that list alone is rebuilt from the kept changes. Only shards
+    with a request in the batch are rewritten; their number must stay the same for a folder.
+    """
+    return start_batches(requests, partial(_merge_batch, folder, shards), folder, every)
