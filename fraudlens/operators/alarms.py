@@ -5,6 +5,7 @@ Tallies can be added up, which is what lets the streaming jobs take late events.
 a job's periods, of which the busiest job has no more than the calendar allows any other.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -17,15 +18,34 @@ from fraudlens.operators.traffic import count_requests
 
 CPU_METRIC = "CPUUtilization"
 
+# Given the name of one of a rule's conditions and a number of periods, in how many of them it held.
+TimesHeld = Callable[[str, int], Column]
+
+
+def _error_percent() -> Column:
+    return F.try_divide(F.col("errors") * 100, "requests")
+
+
+def _mean_cpu() -> Column:
+    return F.col("cpu_sum") / F.col("samples")
+
 
 @dataclass(frozen=True)
 class ErrorRule:
-    """Alarm while more than ``percent`` of the requests fail in ``breaches`` of the last ``out_of`` periods."""
+    """Alarm while more than ``percent`` of the requests fail in ``breaches`` of the last ``periods_seen``."""
 
     period: timedelta = timedelta(minutes=5)
     percent: float = 1
     breaches: int = 2
-    out_of: int = 2
+    periods_seen: int = 2
+
+    def conditions(self) -> dict[str, Column]:
+        """What is asked of each period's tally."""
+        return {"breach": F.col("errors") * 100 > F.col("requests") * self.percent}
+
+    def state(self, times_held: TimesHeld) -> Column:
+        """``ALARM`` or ``OK``."""
+        return F.when(times_held("breach", self.periods_seen) >= self.breaches, "ALARM").otherwise("OK")
 
 
 @dataclass(frozen=True)
@@ -38,40 +58,67 @@ class CpuRule:
     low: float = 20
     low_periods: int = 3
 
+    @property
+    def periods_seen(self) -> int:
+        """How many periods a state depends on."""
+        return max(self.high_periods, self.low_periods)
+
+    def conditions(self) -> dict[str, Column]:
+        """What is asked of each period's tally. Rounding keeps summation order from tipping a mean over."""
+        cpu = F.round(_mean_cpu(), 6)
+        return {"high": cpu > self.high, "low": cpu < self.low}
+
+    def state(self, times_held: TimesHeld) -> Column:
+        """``HIGH``, ``LOW`` or ``OK``."""
+        return (
+            F.when(times_held("high", self.high_periods) == self.high_periods, "HIGH")
+            .when(times_held("low", self.low_periods) == self.low_periods, "LOW")
+            .otherwise("OK")
+        )
+
+
+Rule = ErrorRule | CpuRule
+
 
 def _timeline() -> WindowSpec:
     return Window.partitionBy("job").orderBy("period")
 
 
-def _times_held(condition: Column, periods: int, ago: int = 0) -> Column:
-    """In how many of the ``periods`` that ended ``ago`` periods back the condition held. Absent ones did not."""
-    return F.count_if(condition).over(_timeline().rangeBetween(1 - periods - ago, -ago))
+def _state(rule: Rule, ago: int = 0) -> Column:
+    """The state as it was ``ago`` periods before each row. A condition does not hold in a period without a row."""
+
+    def times_held(name: str, periods: int) -> Column:
+        return F.count_if(name).over(_timeline().rangeBetween(1 - periods - ago, -ago))
 
+    return rule.state(times_held)
 
-def _numbered(tallies: DataFrame, period: timedelta) -> DataFrame:
-    return tallies.withColumn("period", period_index(F.col("period_start"), period))
 
+def _assessed(tallies: DataFrame, rule: Rule) -> DataFrame:
+    return tallies.withColumns({"period": period_index(F.col("period_start"), rule.period), **rule.conditions()})
 
-def _with_silence(tallies: DataFrame, period: timedelta, reach: int) -> DataFrame:
-    """Add rows with null tallies for the first ``reach`` periods of each silence, in which an alarm can clear.
 
-    Silence counts only up to the last period that any job has reached.
+def _states(tallies: DataFrame, rule: Rule) -> DataFrame:
+    """The tallies with ``old_state`` and ``new_state``, and null tallies for the first periods of each silence.
+
+    Those are the only silent periods in which a state can change. Silence counts up to the last
+    period that any job has reached.
     """
     current, active = F.col("period"), F.col("active_period")
-    numbered = _numbered(tallies, period)
-    present = numbered.agg(F.max(current)).scalar()
-    measures = [name for name in tallies.columns if name not in ("job", "period_start")]
+    assessed = _assessed(tallies, rule)
+    present = assessed.agg(F.max(current)).scalar()
+    measures = [name for name in assessed.columns if name not in ("job", "period", "period_start")]
     return (
-        numbered.withColumn("next_period", F.lead(current).over(_timeline()))
+        assessed.withColumn("next_period", F.lead(current).over(_timeline()))
         .withColumnRenamed("period", "active_period")
-        .withColumn("until", F.least(F.col("next_period") - 1, active + reach, present))
+        .withColumn("until", F.least(F.col("next_period") - 1, active + rule.periods_seen, present))
         .withColumn("period", F.explode(F.sequence(active, "until")))
         .select(
             "job",
             current,
-            index_time(current, period).alias("period_start"),
+            index_time(current, rule.period).alias("period_start"),
             *[F.when(current == active, F.col(name)).alias(name) for name in measures],
         )
+        .withColumns({"old_state": _state(rule, ago=1), "new_state": _state(rule)})
     )
 
 
@@ -80,19 +127,10 @@ def tally_errors(requests: DataFrame, rule: ErrorRule = ErrorRule()) -> DataFram
     return requests.groupBy("job", period_start(F.col("ts"), rule.period).alias("period_start")).agg(*count_requests())
 
 
-def _error_percent() -> Column:
-    return F.try_divide(F.col("errors") * 100, "requests")
-
-
-def _is_breach(rule: ErrorRule) -> Column:
-    return F.col("errors") * 100 > F.col("requests") * rule.percent
-
-
 def judge_errors(tallies: DataFrame, rule: ErrorRule = ErrorRule()) -> DataFrame:
     """The ``alarm_state`` of each period that has requests or has ``changed`` it. Empty periods do not breach."""
-    now, before = (_times_held(_is_breach(rule), rule.out_of, ago) >= rule.breaches for ago in (0, 1))
     return (
-        _with_silence(tallies, rule.period, reach=rule.out_of - rule.breaches + 1)
+        _states(tallies, rule)
         .fillna(0, ["requests", "errors"])
         .select(
             "job",
@@ -100,8 +138,8 @@ def judge_errors(tallies: DataFrame, rule: ErrorRule = ErrorRule()) -> DataFrame
             "requests",
             "errors",
             _error_percent().alias("error_pct"),
-            F.when(now, "ALARM").otherwise("OK").alias("alarm_state"),
-            (now != before).alias("changed"),
+            F.col("new_state").alias("alarm_state"),
+            (F.col("old_state") != F.col("new_state")).alias("changed"),
         )
         .where((F.col("requests") > 0) | F.col("changed"))
     )
@@ -118,10 +156,10 @@ def error_incidents(tallies: DataFrame, error_output: DataFrame, rule: ErrorRule
     Incidents start and end on period borders, so entries are counted per period and pod and then
     matched by equality, where a join on time ranges would compare all pairs within a job.
     """
-    run = F.col("period") - F.row_number().over(_timeline())
     periods = (
-        _numbered(tallies.where(_is_breach(rule)), rule.period)
-        .withColumn("run", run)
+        _assessed(tallies, rule)
+        .where("breach")
+        .withColumn("run", F.col("period") - F.row_number().over(_timeline()))
         .withColumn("length", F.count("*").over(Window.partitionBy("job", "run")))
         .where(F.col("length") >= rule.breaches)
     )
@@ -147,39 +185,24 @@ def cpu_samples(samples: DataFrame) -> DataFrame:
     return samples.where((F.col("metric") == CPU_METRIC) & is_finite(F.col("sample_value")))
 
 
-def tally_cpu(samples: DataFrame, rule: CpuRule = CpuRule()) -> DataFrame:
-    """The number and the sum of distinct ``cpu_samples`` per job and period."""
-    period = period_start(F.col("ts"), rule.period).alias("period_start")
-    return samples.groupBy("job", period).agg(F.count("*").alias("samples"), F.sum("sample_value").alias("cpu_sum"))
-
-
-def _mean_cpu() -> Column:
-    return F.col("cpu_sum") / F.col("samples")
+def sum_cpu() -> list[Column]:
+    """Aggregates for the number of ``samples`` and their ``cpu_sum``."""
+    return [F.count("*").alias("samples"), F.sum("sample_value").alias("cpu_sum")]
 
 
-def _scale_signal(rule: CpuRule, ago: int = 0) -> Column:
-    # Rounded, so that a mean that is exactly on a threshold is not tipped over it by summation order.
-    cpu = F.round(_mean_cpu(), 6)
-    return (
-        F.when(_times_held(cpu > rule.high, rule.high_periods, ago) == rule.high_periods, 1)
-        .when(_times_held(cpu < rule.low, rule.low_periods, ago) == rule.low_periods, -1)
-        .otherwise(0)
-    )
+def tally_cpu(samples: DataFrame, rule: CpuRule = CpuRule()) -> DataFrame:
+    """The number and the sum of distinct ``cpu_samples`` per job and period."""
+    return samples.groupBy("job", period_start(F.col("ts"), rule.period).alias("period_start")).agg(*sum_cpu())
 
 
 def judge_cpu(tallies: DataFrame, rule: CpuRule = CpuRule()) -> DataFrame:
     """Each tallied period's mean CPU and ``scale_signal``: 1 to scale out, -1 to scale in, else 0."""
-    return _numbered(tallies, rule.period).select(
-        "job", "period_start", "samples", _mean_cpu().alias("avg_cpu"), _scale_signal(rule).alias("scale_signal")
-    )
+    signal = F.when(F.col("state") == "HIGH", 1).when(F.col("state") == "LOW", -1).otherwise(0)
+    states = _assessed(tallies, rule).withColumn("state", _state(rule))
+    return states.select("job", "period_start", "samples", _mean_cpu().alias("avg_cpu"), signal.alias("scale_signal"))
 
 
 def cpu_state_changes(tallies: DataFrame, rule: CpuRule = CpuRule()) -> DataFrame:
     """The periods in which a job moved between ``OK``, ``HIGH`` and ``LOW``. A silent period is ``OK``."""
-    new_state, old_state = (F.get(F.lit(["LOW", "OK", "HIGH"]), _scale_signal(rule, ago) + 1) for ago in (0, 1))
-    return (
-        _with_silence(tallies, rule.period, reach=1)
-        .withColumns({"old_state": old_state, "new_state": new_state, "avg_cpu": _mean_cpu()})
-        .where(F.col("old_state") != F.col("new_state"))
-        .select("job", "period_start", "old_state", "new_state", "avg_cpu")
-    )
+    changes = _states(tallies, rule).where(F.col("old_state") != F.col("new_state"))
+    return changes.select("job", "period_start", "old_state", "new_state", _mean_cpu().alias("avg_cpu"))

@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.session import shuffle_partitions
+
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SHARE = 0.001
 
+# Salts are hashed to tasks, so with just one each, some tasks would get several and others none.
+SALTS_PER_TASK = 8
+
 
 def _measured_bytes(rows: DataFrame) -> int:
     """The size of flat rows in Spark's row format: a word per row and per field, plus their text."""
@@ -28,7 +33,7 @@ def join_dimension(
     # The sketch returns at most 1 / HOT_KEY_SHARE keys, and misses none above that share.
     frequent = facts.where(F.col(key).isNotNull()).freqItems([key], HOT_KEY_SHARE).first()[0]
     is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
-    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
     salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64("*"), F.lit(ways))).otherwise(0))
     last_salt = F.when(is_hot, ways - 1).otherwise(0).cast("bigint")
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

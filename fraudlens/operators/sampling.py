@@ -12,6 +12,7 @@ from fraudlens.functions.columns import named
 from fraudlens.functions.numbers import bin_number, uniform_draw
 from fraudlens.operators.ordered import SLICE, total, with_running
 from fraudlens.schemas import LABEL
+from fraudlens.session import shuffle_partitions
 from fraudlens.sources.tables import stage
 
 SEED = 42
@@ -40,7 +41,7 @@ def _with_draws(counted: DataFrame, seed: int) -> DataFrame:
     """One ``_row`` per copy, with a draw of its own and the slice of the unit interval that the draw is in."""
     columns = [named(name) for name in counted.columns if name != "_copies"]
     copies, first = F.col("_copies"), F.col("_first")
-    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(counted.sparkSession)
     rare = counted.where(copies <= COPIES_PER_TASK).withColumn("_first", F.lit(1))
     frequent = (
         counted.where(copies > COPIES_PER_TASK)

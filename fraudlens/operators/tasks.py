@@ -44,11 +44,11 @@ def request_position() -> Column:
     return F.struct(*REQUEST_ORDER)
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame, atomic: bool = False) -> DataFrame:
     """Each distinct request as a *change*: what it would set if its task is live, null for "leave as it is".
 
     A patch checks the title first and stores it at once, so a bad ``done`` fails the request but does
-    not undo the title.
+    not undo the title. With ``atomic``, a patch that fails changes nothing.
     """
     body, fields = F.col("body"), F.col("json_fields")
     counts_as_empty = body.isNull() | (body == "") | (F.col("json_valid") & body.rlike(r"\A\s*+\["))
@@ -63,8 +63,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
     method, title_is_valid = F.col("http_method"), F.coalesce(F.col("title") != "", F.lit(False))
     has_bad_title = F.col("has_title") & ~title_is_valid
+    has_bad_field = has_bad_title | (F.col("has_done") & F.col("done").isNull())
     inserts = (method == "POST") & title_is_valid
-    patches = (method == "PUT") & ~has_bad_title
+    patches = (method == "PUT") & ~(has_bad_field if atomic else has_bad_title)
     deletes = (method == "DELETE") & ~F.col("is_void")
     return (
         with_json(requests.distinct(), "body")
@@ -75,7 +76,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
             F.when(method != "POST", F.col("task_no")).alias("task_no"),
             method,
             "is_void",
-            (has_bad_title | (F.col("has_done") & F.col("done").isNull())).alias("has_bad_field"),
+            has_bad_field.alias("has_bad_field"),
             F.when(inserts | patches, F.col("title")).alias("new_title"),
             F.when(inserts, False).when(patches, F.col("done")).alias("new_done"),
             F.when(inserts, True).when(deletes, False).alias("new_live"),
@@ -100,21 +101,28 @@ def number_new_tasks(changes: DataFrame, lists: DataFrame | None = None) -> Data
     )
 
 
-def apply_changes(numbered: DataFrame, tasks: DataFrame) -> DataFrame:
+def _after_stored(numbered: DataFrame, tasks: DataFrame | None) -> DataFrame:
+    """The changes preceded by the stored tasks, as inserts without a request, which sort first."""
+    if tasks is None:
+        return numbered
+    stored = tasks.withColumnsRenamed({"title": "new_title", "done": "new_done"}).withColumn("new_live", F.lit(True))
+    return numbered.unionByName(stored, allowMissingColumns=True)
+
+
+def apply_changes(numbered: DataFrame, tasks: DataFrame | None = None) -> DataFrame:
     """The tasks that are live once the numbered changes are applied to the given ones, in one aggregation.
 
     A number is given out only once, so a patch or delete that came too early is overruled by the
     insert after it, and a patch that came too late belongs to a task that is gone anyway.
     """
-    stored = tasks.withColumnsRenamed({"title": "new_title", "done": "new_done"}).withColumn("new_live", F.lit(True))
 
     def last_given(field: str) -> Column:
         return F.max_by(f"new_{field}", F.when(F.col(f"new_{field}").isNotNull(), request_position())).alias(field)
 
     return (
-        numbered.dropna(subset="task_no")
+        _after_stored(numbered, tasks)
+        .dropna(subset="task_no")
         .dropna(how="all", subset=["new_title", "new_done", "new_live"])
-        .unionByName(stored, allowMissingColumns=True)
         .groupBy(*TASK_KEY)
         .agg(last_given("title"), last_given("done"), last_given("live"))
         .where("live")
@@ -149,8 +157,8 @@ def lists_out_of_order(changes: DataFrame, lists: DataFrame) -> DataFrame:
     return earliest.join(lists, "list_id").where(F.col("earliest") <= F.col("last_request")).select("list_id")
 
 
-def request_outcomes(numbered: DataFrame) -> DataFrame:
-    """Each request's HTTP status and its task as it stood right after, for a log that starts with empty lists."""
+def request_outcomes(numbered: DataFrame, tasks: DataFrame | None = None) -> DataFrame:
+    """Each request's HTTP status and its task as it stood right after, starting from the given tasks."""
     method, is_live = F.col("http_method"), F.col("is_live")
     was_live = F.coalesce("was_live", F.lit(False))
     status = (
@@ -162,7 +170,7 @@ def request_outcomes(numbered: DataFrame) -> DataFrame:
         .otherwise(200)
     )
     states = scan_in_order(
-        numbered,
+        _after_stored(numbered, tasks),
         TASK_KEY,
         REQUEST_ORDER,
         was_live=latest(F.col("new_live")).before_row(),
@@ -170,7 +178,7 @@ def request_outcomes(numbered: DataFrame) -> DataFrame:
         title=latest(F.col("new_title")),
         done=latest(F.col("new_done")),
     )
-    return states.select(
+    return states.where(F.col("request_id").isNotNull()).select(
         "request_id",
         "list_id",
         status.alias("status_code"),

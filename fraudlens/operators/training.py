@@ -7,7 +7,12 @@ from datetime import datetime
 from fractions import Fraction
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    MultilayerPerceptronClassifier,
+    ProbabilisticClassifier,
+)
 from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -30,13 +35,13 @@ MOST_ROWS_PER_TASK = 2_000_000
 # Far beyond any real z-score, yet small enough for sums of products to stay finite.
 LARGEST_INPUT = 1e100
 
-_COLUMNS = {
-    "labelCol": LABEL,
-    "featuresCol": "_inputs",
-    "rawPredictionCol": "_margin",
-    "probabilityCol": "_probabilities",
-    "predictionCol": "_class",
-}
+_INPUTS, _PROBABILITIES = "_inputs", "_probabilities"
+
+
+def _with_own_columns(classifier: ProbabilisticClassifier) -> ProbabilisticClassifier:
+    """Name a classifier's working columns so that they cannot clash with those of the rows that it scores."""
+    classifier.setLabelCol(LABEL).setFeaturesCol(_INPUTS).setPredictionCol("_class")
+    return classifier.setRawPredictionCol("_margin").setProbabilityCol(_PROBABILITIES)
 
 
 def _names(prefix: str, scaler: Scaler) -> list[str]:
@@ -44,7 +49,7 @@ def _names(prefix: str, scaler: Scaler) -> list[str]:
 
 
 def _assembler(names: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=names, outputCol=_COLUMNS["featuresCol"])
+    return VectorAssembler(inputCols=names, outputCol=_INPUTS)
 
 
 def _spread(rows: DataFrame, row_count: int) -> DataFrame:
@@ -93,9 +98,8 @@ def fit_logistic(training: TrainingSet, max_iterations: int = 1000, tolerance: f
         regParam=1 / training.size,
         standardization=False,
         weightCol="_weight",
-        **_COLUMNS,
     )
-    return PipelineModel([assembler, regression.fit(assembler.transform(rows))])
+    return PipelineModel([assembler, _with_own_columns(regression).fit(assembler.transform(rows))])
 
 
 def _quantile_bins(training: TrainingSet, bins_per_class: int) -> Bucketizer:
@@ -115,14 +119,14 @@ def fit_boosted_trees(
     learning_rate: float = 0.1,
     fraud_weight: float = FRAUD_WEIGHT,
     bins_per_class: int = 16,
-    min_leaf_share: float = 0.01,
+    min_leaf_frauds: int = 25,
 ) -> PipelineModel:
     """Gradient-boosted trees with log loss, in which a fraud row weighs ``fraud_weight``.
 
     Trees only ever see which bin a value is in. Rows that agree in label and bins are therefore
     merged into one weighted row first, and the thousand passes of boosting run over those cells,
-    whose number stops growing long before the data does. Every leaf must hold ``min_leaf_share`` of
-    the weight, or the heavy fraud rows would be learned one by one.
+    whose number stops growing long before the data does. A leaf must weigh as much as
+    ``min_leaf_frauds`` fraud rows, or those heavy rows would be learned one by one.
     """
     bins = _quantile_bins(training, bins_per_class)
     # Bin numbers come marked as categories, which trees would split as unordered sets.
@@ -136,23 +140,23 @@ def fit_boosted_trees(
         .agg(F.sum(fixed_weight(fraud_weight)).alias("_weight"))
     )
     cells = stage(cells, "training-cells")
+    leaf_share = min_leaf_frauds * fraud_weight / (training.frauds * fraud_weight + training.legitimate)
     booster = GBTClassifier(
         maxIter=trees,
         maxDepth=depth,
         stepSize=learning_rate,
         maxBins=2 * bins_per_class + 1,
-        minWeightFractionPerNode=min_leaf_share,
+        minWeightFractionPerNode=min(leaf_share, 0.1),
         weightCol="_weight",
         seed=SEED,
-        **_COLUMNS,
     )
     assembler = _assembler(ranks)
-    vectors = assembler.transform(_spread(cells, cells.count())).select(LABEL, "_weight", assembler.getOutputCol())
-    return PipelineModel([*binning, assembler, booster.fit(checkpointed(vectors))])
+    vectors = assembler.transform(_spread(cells, cells.count())).select(LABEL, "_weight", _INPUTS)
+    return PipelineModel([*binning, assembler, _with_own_columns(booster).fit(checkpointed(vectors))])
 
 
 def _log_loss(predictions: DataFrame) -> float:
-    chance_of_truth = vector_to_array(F.col(_COLUMNS["probabilityCol"]))[F.col(LABEL).cast("int")]
+    chance_of_truth = vector_to_array(F.col(_PROBABILITIES))[F.col(LABEL).cast("int")]
     return predictions.agg(-F.avg(F.log(F.greatest(chance_of_truth, F.lit(1e-15))))).first()[0]
 
 
@@ -170,10 +174,9 @@ def fit_neural_net(
     """
     assembler = _assembler(_names("_z", training.scaler))
     split = assembler.transform(stratified_split(training.rows, Fraction(1, 10)))
-    network = MultilayerPerceptronClassifier(
-        layers=[len(training.scaler.columns), *hidden_layers, 2], seed=SEED, **_COLUMNS
-    )
-    vectors = checkpointed(_spread(split.select(LABEL, "split_name", assembler.getOutputCol()), training.size))
+    layers = [len(training.scaler.columns), *hidden_layers, 2]
+    network = _with_own_columns(MultilayerPerceptronClassifier(layers=layers, seed=SEED))
+    vectors = checkpointed(_spread(split.select(LABEL, "split_name", _INPUTS), training.size))
     is_fitted = F.col("split_name") == TRAIN
     best, best_loss = None, math.inf
     with persisted(vectors.where(~is_fitted)) as held_back:
@@ -217,7 +220,7 @@ class ModelBundle:
             name: F.greatest(F.least(score, F.lit(LARGEST_INPUT)), F.lit(-LARGEST_INPUT))
             for name, score in zip(_names("_z", self.scaler), self.scaler.standardise(values))
         }
-        probability = vector_to_array(F.col(_COLUMNS["probabilityCol"]))[1].alias(output)
+        probability = vector_to_array(F.col(_PROBABILITIES))[1].alias(output)
         return self.pipeline.transform(rows.withColumns(inputs)).select(*map(named, rows.columns), probability)
 
 

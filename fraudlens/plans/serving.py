@@ -12,7 +12,7 @@ from fraudlens.operators.scoring import STABLE, Model, score_features
 from fraudlens.schemas import FEATURES
 from fraudlens.session import persisted, side_by_side
 from fraudlens.sources.exchange import read_transactions
-from fraudlens.sources.registry import Deployment
+from fraudlens.sources.registry import Deployment, read_registry
 from fraudlens.sources.tables import AppendTable, read_input, replace_table
 
 logger = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def serve_requests(
     desk = ScoringDesk(spark, folder)
     requests = read_input(spark, requests_path, "score_requests").where(F.col("route").isin(*routes))
     try:
-        desk.serve(requests, Deployment.of(read_input(spark, registry_path, "model_registry")).models())
+        desk.serve(requests, Deployment.of(read_registry(spark, registry_path)).models())
     except LogWriteError:
         logger.exception("Requests were answered but not logged; run the job again to log them")
     return desk.answers.read()
@@ -75,6 +75,6 @@ def score_transactions(
     spark: SparkSession, input_path: str, registry_path: str, output_path: str, variant: str = STABLE
 ) -> DataFrame:
     """Replace a table with the score of every raw transaction by one deployed model."""
-    model = Deployment.of(read_input(spark, registry_path, "model_registry")).model(variant)
+    model = Deployment.of(read_registry(spark, registry_path)).model(variant)
     scored = score_features(engineer_features(read_transactions(spark, input_path)), model)
     return replace_table(scored.drop(*FEATURES), output_path)

@@ -57,7 +57,7 @@ def rebuild_tasks(spark: SparkSession, requests_path: str, folder: str) -> DataF
     numbered = stage(number_new_tasks(parse_requests(read_input(spark, requests_path, "task_requests"))), "changes")
 
     def store_state() -> DataFrame:
-        tasks = replace_table(apply_changes(numbered, no_rows(spark, TASK_SCHEMA)), f"{folder}/tasks")
+        tasks = replace_table(apply_changes(numbered), f"{folder}/tasks")
         replace_table(update_lists(numbered, no_rows(spark, LIST_SCHEMA), tasks), f"{folder}/lists")
         return tasks
 

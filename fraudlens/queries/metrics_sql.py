@@ -126,13 +126,14 @@ FROM rates
 GROUP BY eval_time
 HAVING request_rate NOTNULL"""
 
+# NaN is told by its text: DuckDB folds isnan() to false where Parquet statistics, which omit NaN, allow it.
 POD_COUNTS = f"""
 WITH windowed AS (
     SELECT *, {_minutes_that_see_sample(5)} AS tick
     FROM metric_samples
     WHERE metric = 'kube_pod_info' AND kube_namespace IN ('dev', 'staging', 'production') AND sample_value NOTNULL
 ),
-newest AS (SELECT {_SERIES}, tick, arg_max(isnan(sample_value), ts) AS ended FROM windowed GROUP BY ALL)
+newest AS (SELECT {_SERIES}, tick, arg_max(sample_value::VARCHAR LIKE '%nan', ts) AS ended FROM windowed GROUP BY ALL)
 SELECT kube_namespace, to_timestamp(tick * 60) AS eval_time, count(*) AS pods
 FROM newest
 WHERE NOT ended

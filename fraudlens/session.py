@@ -50,6 +50,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/fraudlens/{label}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle spreads its rows over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder."""
     shared_folder(rows.sparkSession)

@@ -18,6 +18,12 @@ from fraudlens.sources.tables import read_input
 CANARY_PERCENT = 20
 
 
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """All versions of a registry, whether it is a plain Parquet table or the one kept in a job folder."""
+    kept = SnapshotTable(spark, path, TABLES["model_registry"])
+    return kept.read() if kept.commits.versions() else read_input(spark, path, "model_registry")
+
+
 @dataclass(frozen=True)
 class Deployment:
     """The registry rows of the stable and the canary model."""
@@ -42,10 +48,8 @@ class Deployment:
     def model(self, variant: str) -> Model:
         """A variant's model: from the numbers in its row if it has them, else from the bundle that it names."""
         row = self.rows[variant]
-        if not row.coefficients and has_bundle(self.spark, row.artifact_path):
+        if not row.coefficients:
             return load_bundle(self.spark, row.artifact_path)
-        if not row.coefficients and not row.intercept:
-            raise ValueError(f"The {variant} model has no coefficients, and no bundle at {row.artifact_path}")
         scaler = Scaler(tuple(row.feature_columns), tuple(row.means), tuple(row.scales))
         return LinearModel(scaler, tuple(row.coefficients), row.intercept)
 
@@ -55,16 +59,17 @@ class Deployment:
 
 
 class ModelRegistry:
-    """A stored registry that jobs add versions to and people approve and roll out. Every change is a snapshot."""
+    """A job folder's registry, which jobs add versions to and people approve and roll out."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, TABLES["model_registry"])
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = SnapshotTable(spark, f"{folder}/registry", TABLES["model_registry"])
 
     @classmethod
     def copy_of(cls, spark: SparkSession, source_path: str, folder: str) -> "ModelRegistry":
         """The registry kept in a job folder, which starts as a copy of the source and leaves that untouched."""
-        registry = cls(spark, f"{folder}/registry")
-        registry.table.commit(read_input(spark, source_path, "model_registry"), version=0)
+        registry = cls(spark, folder)
+        if not registry.table.commits.versions():
+            registry.table.commit(read_registry(spark, source_path))
         return registry
 
     def versions(self) -> DataFrame:
@@ -99,7 +104,10 @@ class ModelRegistry:
         is_it, row = self._locate(model_group, model_version)
         if row.approval_status != APPROVED or row.model_variant == STABLE:
             raise ValueError("Only an approved version other than the stable one can become the canary")
-        self._deploy(F.when(is_it, CANARY).when(F.col("model_variant") == STABLE, STABLE).otherwise(NOT_DEPLOYED), percent)
+        if not row.coefficients and not has_bundle(self.table.spark, row.artifact_path):
+            raise FileNotFoundError(f"There is no model bundle at {row.artifact_path}")
+        variant = F.when(is_it, CANARY).when(F.col("model_variant") == STABLE, STABLE).otherwise(NOT_DEPLOYED)
+        self._deploy(variant, percent)
 
     def promote_canary(self) -> None:
         """Give the canary all traffic. The former stable model idles in its place, so promoting again undoes it."""

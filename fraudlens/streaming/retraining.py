@@ -1,5 +1,6 @@
 """The closed loop: score, log, detect drift, retrain, renew the baseline and roll approved models out."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
@@ -28,12 +29,17 @@ from fraudlens.sources.snapshots import CommitLog
 from fraudlens.sources.tables import no_rows, read_input
 from fraudlens.streaming.runner import start_batches
 
+logger = logging.getLogger(__name__)
+
 COOLING_DOWN = "cooling_down"
 JOURNAL_SCHEMA = """
     cycle bigint, check_time timestamp, requests bigint, stable_version bigint, canary_version bigint,
     drift_status string, sample_size bigint, max_drift_feature string, max_psi double, retrain_outcome string,
-    model_type string, roc_auc double, registered_version bigint, approved boolean, baseline string,
-    retrained_at timestamp"""
+    model_type string, roc_auc double, registered_version bigint, next_canary_version bigint, baseline string"""
+
+# What one cycle's journal entry hands on to the next. Times are in epoch seconds.
+_MEMORY = ("logging_since", "check_time", "retrained_at", "baseline")
+Entry = dict[str, Any]
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,7 @@ class RetrainingLoop:
     ``shared_log_path`` names a string-valued prediction log of other servers, which is checked
     together with the loop's own. The default rule looks at a whole day with the baseline's own
     shares, because a shorter or uniform check finds drift in unchanged data and would retrain for
-    ever. After a retraining, drift only alerts until ``cooldown`` has passed and new labels have come
+    ever. After an attempt to retrain, drift only alerts until ``cooldown`` has let new labels come
     in. New versions wait for ``ModelRegistry.review``, unless ``approve`` accepts their notice.
     """
 
@@ -66,7 +72,7 @@ class RetrainingLoop:
         return ModelRegistry.copy_of(spark, self.registry_path, self.folder)
 
     def journal(self, spark: SparkSession) -> DataFrame:
-        """What each cycle saw and did."""
+        """Per cycle: the models that served it, its drift check, and the canary and baseline that it left."""
         cycles = self._cycles(spark)
         if not cycles.versions():
             return no_rows(spark, JOURNAL_SCHEMA)
@@ -78,79 +84,84 @@ class RetrainingLoop:
     def _baseline_path(self, name: str) -> str:
         return f"{self.folder}/baselines/{name}.json"
 
-    def _take_baseline(self, spark: SparkSession, name: str) -> str:
+    def _take_baseline(self, spark: SparkSession, name: str) -> Entry:
         features = engineer_features(read_transactions(spark, self.raw_path))
         save_baseline(spark, approximate_baseline(features), self._baseline_path(name))
-        return name
+        return {"baseline": name}
 
-    def _roll_out(self, registry: ModelRegistry) -> Deployment:
+    def _roll_out(self, spark: SparkSession) -> Deployment:
         """Make the newest approved version the canary, unless it is serving already."""
+        registry = self.registry(spark)
         deployment = Deployment.of(registry.versions())
         serving = {row.model_version for row in deployment.rows.values() if row.model_group == self.model_group}
         group = champions(registry.versions().where(F.col("model_group") == self.model_group)).first()
         if group is None or group.champion_version in {None, *serving}:
             return deployment
-        registry.deploy_canary(self.model_group, group.champion_version)
+        try:
+            registry.deploy_canary(self.model_group, group.champion_version)
+        except FileNotFoundError as error:
+            logger.warning("The canary stays as it is: %s", error)
         return Deployment.of(registry.versions())
 
-    def _check_drift(self, desk: ScoringDesk, baseline: str, now: datetime) -> DataFrame:
-        spark, start = desk.spark, now - self.rule.lookback
-        dates = [start.date() + days * DAY for days in range((now.date() - start.date()).days + 1)]
-        recent = logged_between(unpack_log_entries(desk.log.read(dates)), start, now)
+    def _check_drift(self, spark: SparkSession, entry: Entry) -> DataFrame:
+        """The loop's own log joins the check once it spans the lookback; part of a day would look like drift."""
+        now = datetime.fromtimestamp(entry["check_time"], timezone.utc)
+        start = now - self.rule.lookback
+        days = (now.date() - start.date()).days + 1 if entry["logging_since"] <= start.timestamp() else 0
+        own_log = ScoringDesk(spark, self.folder).log.read([start.date() + day * DAY for day in range(days)])
+        recent = logged_between(unpack_log_entries(own_log), start, now)
         if self.shared_log_path:
-            shared = read_input(spark, self.shared_log_path, "prediction_log")
-            recent = recent.unionByName(recent_predictions(shared, now, self.rule.lookback))
-        monitor = DriftMonitor(spark, self.folder, self.raw_path, self.rule)
-        return monitor.check(recent, load_baseline(spark, self._baseline_path(baseline)), now)
-
-    def _retrain(self, spark: SparkSession, trigger_reason: str, name: str, now: datetime) -> dict[str, Any]:
+            shared_log = read_input(spark, self.shared_log_path, "prediction_log")
+            recent = recent.unionByName(recent_predictions(shared_log, now, self.rule.lookback))
+        baseline = load_baseline(spark, self._baseline_path(entry["baseline"]))
+        return DriftMonitor(spark, self.folder, self.raw_path, self.rule).check(recent, baseline, now)
+
+    def _react_to_drift(self, spark: SparkSession, trigger_reason: str, entry: Entry) -> Entry:
+        if "retrained_at" in entry and entry["check_time"] < entry["retrained_at"] + self.cooldown.total_seconds():
+            return {"retrain_outcome": COOLING_DOWN}
+        name = f"cycle-{entry['cycle']}"
         notice = retrain(
             spark, trigger_reason, self.raw_path, self.registry_path, self.folder, name, self.model_group, self.trainers
         )
-        if notice.outcome != SUCCEEDED:
-            return {"retrain_outcome": notice.outcome}
-        approved = notice.registered_version is not None and self.approve is not None and self.approve(notice)
-        if approved:
-            self.registry(spark).review(self.model_group, notice.registered_version, approve=True)
-        return {
+        reaction = {
             "retrain_outcome": notice.outcome,
             "model_type": notice.model_type,
             "roc_auc": notice.roc_auc,
             "registered_version": notice.registered_version,
-            "approved": approved,
-            "baseline": self._take_baseline(spark, name),
-            "retrained_at": now.isoformat(),
+            "retrained_at": entry["check_time"],
         }
+        if notice.outcome == SUCCEEDED:
+            reaction |= self._take_baseline(spark, name)
+        if notice.registered_version and self.approve and self.approve(notice):
+            self.registry(spark).review(self.model_group, notice.registered_version, approve=True)
+            reaction["next_canary_version"] = self._roll_out(spark).rows[CANARY].model_version
+        return reaction
 
     def _run_cycle(self, batch: DataFrame, cycle: int) -> None:
         """The loop's clock is the newest request seen, so a replay takes the same decisions as the live run."""
-        spark = batch.sparkSession
-        cycles, desk = self._cycles(spark), ScoringDesk(spark, self.folder)
-        requests, newest_second = batch.agg(F.count("*"), F.unix_seconds(F.max("received_at"))).first()
+        spark, second = batch.sparkSession, F.unix_seconds("received_at")
+        cycles = self._cycles(spark)
+        requests, oldest, newest = batch.agg(F.count("*"), F.min(second), F.max(second)).first()
         if cycle in cycles or not requests:
             return
-        now = datetime.fromtimestamp(newest_second + 1, timezone.utc)
-        if previous := cycles.latest():
-            now = max(now, datetime.fromisoformat(previous["check_time"]))
-        baseline = previous.get("baseline") or self._take_baseline(spark, "initial")
-
-        deployment = self._roll_out(self.registry(spark))
-        desk.serve(batch, deployment.models())
-        report = self._check_drift(desk, baseline, now)
-        entry = {
-            "cycle": cycle,
-            "check_time": now.isoformat(),
-            "requests": requests,
+        previous = cycles.latest() or {"logging_since": oldest, **self._take_baseline(spark, "initial")}
+        entry = {name: previous[name] for name in _MEMORY if name in previous}
+        entry |= {"cycle": cycle, "requests": requests, "check_time": max(newest + 1, entry.get("check_time", newest))}
+
+        deployment = self._roll_out(spark)
+        ScoringDesk(spark, self.folder).serve(batch, deployment.models())
+        report = self._check_drift(spark, entry)
+        finding = report.first()
+        entry |= {
             "stable_version": deployment.rows[STABLE].model_version,
             "canary_version": deployment.rows[CANARY].model_version,
-            **report.selectExpr("status AS drift_status", "sample_size", "max_drift_feature", "max_psi").first().asDict(),
+            "next_canary_version": deployment.rows[CANARY].model_version,
+            "drift_status": finding.status,
+            "sample_size": finding.sample_size,
+            "max_drift_feature": finding.max_drift_feature,
+            "max_psi": finding.max_psi,
             "retrain_outcome": NOT_TRIGGERED,
-            "baseline": baseline,
-            "retrained_at": previous.get("retrained_at"),
         }
         if alert := drift_alerts(report).first():
-            if entry["retrained_at"] and now < datetime.fromisoformat(entry["retrained_at"]) + self.cooldown:
-                entry["retrain_outcome"] = COOLING_DOWN
-            else:
-                entry |= self._retrain(spark, alert.trigger_reason, f"cycle-{cycle}", now)
+            entry |= self._react_to_drift(spark, alert.trigger_reason, entry)
         cycles.add(cycle, entry)
