@@ -17,8 +17,12 @@ def is_finite(value: Column) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """The value if it is finite, else null."""
-    return F.when(is_finite(value), value)
+    """The value if it is finite, else null.
+
+    The remainder by infinity keeps finite numbers and makes the others NaN. Unlike a ``when``, it
+    mentions the value once, so a costly parse behind it is not done twice.
+    """
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def parse_decimal(text: Column) -> Column:
@@ -51,9 +55,14 @@ def bin_number(value: Column, edges: Sequence[float], closed_right: bool = False
     return number.otherwise(len(edges))
 
 
+def seeded_hash(seed: int | str, *columns: Column) -> Column:
+    """A 64-bit hash of the columns. Spark's own skips nulls, and so cannot tell (null, 1) from (1, null)."""
+    return F.xxhash64(F.xxhash64(F.lit(str(seed))), *columns, *map(F.isnull, columns))
+
+
 def uniform_draw(seed: int | str, *identity: Column) -> Column:
     """A pseudo-random number strictly between 0 and 1 that depends only on the seed and the columns.
 
     Unlike ``rand`` it does not change with the partitioning or when a lost task runs again.
     """
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(str(seed)), *identity), 12) + 0.5) / 2.0**52
+    return (F.shiftrightunsigned(seeded_hash(seed, *identity), 12) + 0.5) / 2.0**52

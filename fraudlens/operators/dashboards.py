@@ -6,17 +6,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudlens.functions.numbers import is_finite
 from fraudlens.functions.statistics import ERROR_PERCENT_STEPS, PSI_STEPS, severity_band
 from fraudlens.functions.times import utc_date
 from fraudlens.operators.requests import TYPED_ROUTE
-from fraudlens.operators.series import (
-    RATE_WINDOW,
-    bucket_bound,
-    count_live_series,
-    counter_rates,
-    usable_samples,
-    with_quantiles,
-)
+from fraudlens.operators.series import RATE_WINDOW, bucket_bound, count_live_series, counter_rates, with_quantiles
 
 # The names under which services and jobs expose their metrics.
 REQUESTS = "http_requests_total"
@@ -119,7 +113,9 @@ def published_metric_trend(samples: DataFrame, metrics: Sequence[str] = ("PSI",
     """The daily mean of published metrics per dimension: PSI by feature, with its colour, and ROC-AUC by model."""
     band = F.when(F.col("metric") == "PSI", severity_band(F.round("avg_value", 9), PSI_STEPS))
     return (
-        usable_samples(samples.where(F.col("metric").isin(*metrics) & F.col("dimension").isNotNull()))
+        samples.where(F.col("metric").isin(*metrics) & F.col("dimension").isNotNull())
+        .where(is_finite(F.col("sample_value")))
+        .distinct()
         .groupBy("metric", "dimension", utc_date(F.col("ts")).alias("point_date"))
         .agg(F.count("*").alias("points"), F.avg("sample_value").alias("avg_value"))
         .withColumn("band", band)

@@ -27,24 +27,35 @@ def decide_orders(requests: DataFrame, users: DataFrame, products: DataFrame) ->
     )
 
 
-def order_total(price: Column, quantity: Column) -> Column:
-    """The price, taken as the decimal that it prints as, times the quantity, rounded half up to cents.
+def _total_from_digits(price: Column, quantity: Column) -> Column:
+    """Multiply the printed digits as integers and put the exponent back afterwards.
 
-    The digits are multiplied as integers and the exponent is put back afterwards. A decimal type of
-    fixed scale would either round fine prices twice or overflow on large ones. Null if the price is
-    not finite.
+    A decimal type of fixed scale would either round fine prices twice or overflow on large ones.
     """
-    mantissa, exponent = (F.split_part(price.cast("string"), F.lit("E"), F.lit(part)) for part in (1, 2))
+    scientific = F.concat(price.cast("string"), F.lit("E0"))
+    mantissa, exponent = (F.split_part(scientific, F.lit("E"), F.lit(part)) for part in (1, 2))
     digits = F.replace(mantissa, F.lit(".")).try_cast("decimal(18, 0)")
-    power = F.zeroifnull(exponent.try_cast("int")) - F.length(F.substring_index(mantissa, ".", -1))
+    power = exponent.cast("int") - F.length(F.substring_index(mantissa, ".", -1))
     exact = F.concat((digits * quantity.cast("decimal(19, 0)")).cast("string"), F.lit("E"), power.cast("string"))
     return F.coalesce(exact.try_cast("decimal(38, 2)").cast("double"), exact.try_cast("double"))
 
 
+def order_total(price: Column, quantity: Column) -> Column:
+    """The price, taken as the decimal that it prints as, times the quantity, rounded half up to cents.
+
+    Null if the price is not finite. Whole cents of ordinary size multiply exactly as doubles.
+    """
+    cents = F.rint(price * 100)
+    is_ordinary = (cents / 100 == price) & (F.abs(cents * quantity) < 1e15)
+    return F.when(is_ordinary, cents * quantity / 100 + 0.0).otherwise(_total_from_digits(price, quantity))
+
+
 def create_orders(decisions: DataFrame, first_order_id: int = 1) -> DataFrame:
     """An order for each accepted request, numbered in order of receipt. An omitted quantity means 1."""
     quantity = F.coalesce("quantity", F.lit(1))
-    orders = decisions.where(F.col("outcome") == ACCEPTED).select(
+    accepted = decisions.where(F.col("outcome") == ACCEPTED).drop("outcome", "status_code")
+    return number_rows(accepted, ["received_at", "request_id"], "order_id", first_order_id).select(
+        "order_id",
         "request_id",
         "user_id",
         "product_id",
@@ -52,8 +63,6 @@ def create_orders(decisions: DataFrame, first_order_id: int = 1) -> DataFrame:
         order_total(F.col("price_usd"), quantity).alias("total_usd"),
         F.col("received_at").alias("created_at"),
     )
-    numbered = number_rows(orders, ["created_at", "request_id"], "order_id", first_order_id)
-    return numbered.select("order_id", *orders.columns)
 
 
 def requested_entities(requests: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:

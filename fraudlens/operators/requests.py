@@ -1,6 +1,6 @@
 """Scoring requests: JSON bodies are validated, aligned with the model that got the call, and scored."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,53 +17,48 @@ ROUTES = (TYPED_ROUTE, LOOSE_ROUTE)
 
 PREDICTION_LIFETIME = timedelta(days=30)
 
-_WHOLE_FEATURES = [name for name, kind in FEATURE_TYPES.items() if kind != "double"]
+_REQUIRED = [name for name in FEATURES if name not in MERCHANT_FEATURES]
+_WHOLE = [name for name, kind in FEATURE_TYPES.items() if kind != "double"]
+_PROBLEMS = ("missing", "not_numeric", "not_whole")
 
 
-def _with_numbers(requests: DataFrame) -> DataFrame:
-    """Add ``numbers``: the body's keys, each with its number or with null if it holds anything else.
+def _check_bodies(requests: DataFrame) -> DataFrame:
+    """Add ``numbers``, the body's keys with their numbers, and for each problem the keys that have it.
 
-    The map itself is null if the body is no JSON object. On the typed route it has only the features.
+    All are null if the body is no JSON object. On the typed route only the features are looked at.
     """
     is_loose = F.col("route") == LOOSE_ROUTE
     fields = F.map_filter("json_fields", lambda key, _: is_loose | key.isin(*FEATURES))
     numbers = F.transform_values(fields, lambda _, value: json_number(value))
-    return with_json(requests, "body").select(*requests.columns, numbers.alias("numbers"))
 
+    def keys_where(condition: Callable[[Column], Column]) -> Column:
+        return F.map_keys(F.map_filter("numbers", lambda _, number: condition(number)))
 
-def _is_given(name: Column) -> Column:
-    return F.array_contains(F.map_keys("numbers"), name)
-
-
-def _field_problems() -> Column:
-    """Every field that fails the typed route's checks, with its problem, in feature order."""
-
-    def check(name: Column) -> Column:
-        number = F.col("numbers")[name]
-        problem = (
-            F.when(number.isNotNull(), F.when(name.isin(_WHOLE_FEATURES) & (number % 1 != 0), "not_whole"))
-            .when(_is_given(name), "not_numeric")
-            .when(~name.isin(*MERCHANT_FEATURES), "missing")
-        )
-        return F.struct(name.alias("field_name"), problem.alias("problem"))
-
-    return F.filter(F.transform(F.lit(list(FEATURES)), check), lambda field: field["problem"].isNotNull())
+    problems = {
+        "missing": F.array_except(F.lit(_REQUIRED), F.map_keys("numbers")),
+        "not_numeric": keys_where(F.isnull),
+        "not_whole": F.array_intersect(F.lit(_WHOLE), keys_where(lambda number: number != F.rint(number))),
+    }
+    return with_json(requests, "body").select(*requests.columns, numbers.alias("numbers")).withColumns(problems)
 
 
 def _reject_reason() -> Column:
-    def typed_reason(field: Column) -> Column:
-        return F.concat(F.when(field["problem"] == "missing", "missing:").otherwise("invalid:"), field["field_name"])
+    """The first failing field: in feature order on the typed route, and in the model's order on the loose one."""
+    is_typed = F.col("route") == TYPED_ROUTE
+    order = F.when(is_typed, F.lit(list(FEATURES))).otherwise(F.col("feature_names"))
+    failing = F.when(is_typed, F.concat(*_PROBLEMS)).otherwise(F.col("not_numeric"))
+    first = F.get(F.filter(order, lambda name: F.array_contains(failing, name)), 0)
+    kind = F.when(F.array_contains(F.map_keys("numbers"), first), "invalid:").otherwise("missing:")
+    return F.when(F.col("numbers").isNull(), "bad_body").when(F.size(failing) > 0, F.concat(kind, first))
 
-    unusable = F.filter("feature_names", lambda name: F.col("numbers")[name].isNull() & _is_given(name))
-    return (
-        F.when(F.col("numbers").isNull(), "bad_body")
-        .when(F.col("route") == TYPED_ROUTE, F.get(F.transform(_field_problems(), typed_reason), 0))
-        .otherwise(F.concat(F.lit("invalid:"), F.get(unusable, 0)))
-    )
+
+def _aligned_numbers(names: Sequence[str]) -> Column:
+    numbers, zero = F.col("numbers"), F.lit(0.0)
+    return F.array(*[F.coalesce(numbers[name], zero) for name in names])
 
 
-def _by_variant(canary: Column, stable: Column) -> Column:
-    return F.when(F.col("model_variant") == CANARY, canary).otherwise(stable)
+def _by_variant(columns: Mapping[str, Column]) -> Column:
+    return F.when(F.col("model_variant") == CANARY, columns[CANARY]).otherwise(columns[STABLE])
 
 
 def answer_requests(requests: DataFrame, models: Mapping[str, Model]) -> DataFrame:
@@ -75,11 +70,12 @@ def answer_requests(requests: DataFrame, models: Mapping[str, Model]) -> DataFra
     ``body`` is kept only where the request was rejected.
     """
     is_accepted = F.col("reject_reason").isNull()
-    names = {variant: F.lit(list(models[variant].scaler.columns)).cast("array<string>") for variant in VARIANTS}
-    values = F.transform("feature_names", lambda name: F.coalesce(F.col("numbers")[name], F.lit(0.0)))
+    layouts = {variant: list(models[variant].scaler.columns) for variant in VARIANTS}
+    names = _by_variant({variant: F.lit(layout) for variant, layout in layouts.items()})
+    values = _by_variant({variant: _aligned_numbers(layout) for variant, layout in layouts.items()})
     rows = (
-        _with_numbers(requests.where(F.col("route").isin(*ROUTES)).distinct())
-        .withColumn("feature_names", _by_variant(names[CANARY], names[STABLE]))
+        _check_bodies(requests.where(F.col("route").isin(*ROUTES)).distinct())
+        .withColumn("feature_names", names)
         .withColumns({"reject_reason": _reject_reason(), "feature_values": values})
     )
     for variant in VARIANTS:
@@ -95,7 +91,7 @@ def answer_requests(requests: DataFrame, models: Mapping[str, Model]) -> DataFra
         "reject_reason",
         "feature_names",
         "feature_values",
-        F.when(is_accepted, _by_variant(F.col(CANARY), F.col(STABLE))).alias(SCORE),
+        F.when(is_accepted, _by_variant({variant: F.col(variant) for variant in VARIANTS})).alias(SCORE),
     ).withColumn("predicted_fraud", is_flagged())
 
 
@@ -116,12 +112,17 @@ def to_log_entries(answers: DataFrame, lifetime: timedelta = PREDICTION_LIFETIME
 def count_field_errors(requests: DataFrame) -> DataFrame:
     """How many typed requests each field fails and why, counting every failing field and not just the first."""
     typed = requests.where(F.col("route") == TYPED_ROUTE).select("request_id", "received_at", "route", "body")
-    bad_body = F.array(F.struct(F.lit("body").alias("field_name"), F.lit("bad_body").alias("problem")))
-    problems = F.when(F.col("numbers").isNull(), bad_body).otherwise(_field_problems())
+    fields_by_problem = {
+        **{problem: F.col(problem) for problem in _PROBLEMS},
+        "bad_body": F.when(F.col("numbers").isNull(), F.lit(["body"])),
+    }
+    problems = F.map_from_arrays(F.lit(list(fields_by_problem)), F.array(*fields_by_problem.values()))
     # Redeliveries are dropped after the check, so only failures are shuffled, and without their bodies.
     return (
-        _with_numbers(typed)
-        .select("request_id", "received_at", F.inline(problems))
+        _check_bodies(typed)
+        .select("request_id", "received_at", F.explode(problems).alias("problem", "fields"))
+        .select("request_id", "received_at", "problem", F.explode_outer("fields").alias("field_name"))
+        .where(F.col("field_name").isNotNull())
         .distinct()
         .groupBy("field_name", "problem")
         .agg(

@@ -48,12 +48,10 @@ def _with_draws(counted: DataFrame, seed: int) -> DataFrame:
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_TASK))))
         .repartition(tasks, *columns, first)
     )
-    # The hash skips nulls, so it is told where they are.
-    draw = uniform_draw(seed, F.col("_copy"), *columns, *map(F.isnull, columns))
     return (
         rare.unionByName(frequent)
         .withColumn("_copy", F.explode(F.sequence(first, F.least(first + (COPIES_PER_TASK - 1), copies))))
-        .select(F.struct(*columns).alias("_row"), "_copy", draw.alias("_draw"))
+        .select(F.struct(*columns).alias("_row"), "_copy", uniform_draw(seed, F.col("_copy"), *columns).alias("_draw"))
         .withColumn(SLICE, F.floor(F.col("_draw") * (tasks * SLICES_PER_TASK)))
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import all_of
-from fraudlens.functions.numbers import is_finite, parse_decimal
+from fraudlens.functions.numbers import is_finite, parse_decimal, seeded_hash
 from fraudlens.functions.times import MICROSECOND, MINUTE, index_time, period_index, shifted, whole_steps
 from fraudlens.schemas import SERIES_LABELS
 
@@ -23,6 +23,8 @@ STALE_AFTER = timedelta(minutes=5)
 # borders; shorter ones spread a large series over more tasks.
 WINDOWS_PER_BLOCK = 6
 
+_FINGERPRINT = ["series_high", "series_low"]
+
 
 def label_filter(equals: Mapping[str, str] | None = None, matches: Mapping[str, str] | None = None) -> Column:
     """Labels must equal the given texts and match the given regular expressions whole. Null counts as empty."""
@@ -43,9 +45,12 @@ def select_series(
     return samples.where((F.col("metric") == metric) & label_filter(equals, matches)).distinct()
 
 
-def usable_samples(samples: DataFrame) -> DataFrame:
-    """The distinct samples with a finite value. Copies are dropped on the map side, before they travel."""
-    return samples.where(is_finite(F.col("sample_value"))).select(*SERIES_LABELS, "ts", "sample_value").distinct()
+def _with_fingerprint(rows: DataFrame) -> DataFrame:
+    """Name each series by 128 hash bits, which are far cheaper to shuffle and sort than nine texts.
+
+    Among a billion series, the chance that any two share them is below 1e-20.
+    """
+    return rows.withColumns({name: seeded_hash(name, *map(F.col, SERIES_LABELS)) for name in _FINGERPRINT})
 
 
 def _first_tick(step: timedelta) -> Column:
@@ -83,17 +88,20 @@ def counter_rates(samples: DataFrame, window: timedelta = RATE_WINDOW, step: tim
     value, previous = F.col("sample_value"), F.col("previous_value")
     first_tick, last_tick = F.col("first_tick"), F.col("first_tick") + (ticks - 1)
     block_start = F.col("block") * block_ticks
-    in_order = Window.partitionBy("block", *SERIES_LABELS).orderBy("ts")
+    in_order = Window.partitionBy(*_FINGERPRINT, "block").orderBy("ts")
     ticks_in_block = F.sequence(F.greatest(first_tick, block_start), F.least(last_tick, block_start + (block_ticks - 1)))
     sees_previous = F.coalesce(F.col("previous_tick") > F.col("tick") - ticks, F.lit(False))
+    usable = samples.where(is_finite(value))
     return (
-        usable_samples(samples)
+        _with_fingerprint(usable)
+        .select(*_FINGERPRINT, "ts", value)
+        .distinct()
         .withColumn("first_tick", _first_tick(step))
         .withColumn("block", F.explode(F.sequence(F.floor(first_tick / block_ticks), F.floor(last_tick / block_ticks))))
         .withColumns({"previous_value": F.lag(value).over(in_order), "previous_tick": F.lag(first_tick).over(in_order)})
         .withColumn("growth", F.when(value >= previous, value - previous).otherwise(value))
         .withColumn("tick", F.explode(ticks_in_block))
-        .groupBy("block", *SERIES_LABELS, "tick")
+        .groupBy(*_FINGERPRINT, "block", "tick")
         .agg(
             F.count_if(sees_previous).alias("intervals"),
             F.sum(F.when(sees_previous, F.col("growth"))).alias("increase"),
@@ -103,7 +111,9 @@ def counter_rates(samples: DataFrame, window: timedelta = RATE_WINDOW, step: tim
         )
         .where(F.col("intervals") > 0)
         .withColumn("eval_time", index_time(F.col("tick"), step))
-        .select(*SERIES_LABELS, "eval_time", "increase", _extrapolated_rate(window).alias("rate"))
+        .withColumn("rate", _extrapolated_rate(window))
+        .join(_with_fingerprint(usable.select(*SERIES_LABELS).distinct()), _FINGERPRINT)
+        .select(*SERIES_LABELS, "eval_time", "increase", "rate")
     )
 
 

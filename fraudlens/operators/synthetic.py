@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,13 +52,20 @@ def _poisson_weights(mean: float) -> dict[int, float]:
     return weights
 
 
+def _from_urn(draw: Column, weights: Mapping[str | int, float]) -> Column:
+    """A weighted choice by one array lookup, for weights that are small multiples of a common unit."""
+    unit = math.lcm(*[Fraction(str(weight)).denominator for weight in weights.values()])
+    urn = [value for value, weight in weights.items() for _ in range(round(weight * unit))]
+    return F.get(F.lit(urn), (draw * len(urn)).cast("int"))
+
+
 def _purchase(behaviour: Behaviour) -> dict[str, Column]:
     """Turn the uniform draws into one class's columns, by Box-Muller and inverse distribution functions."""
     normal = F.sqrt(F.log("radius") * -2) * F.cos(F.col("angle") * math.tau)
     purchases = _poisson_weights(behaviour.mean_purchases_last_hour)
     return {
         "amount": F.exp(normal * behaviour.amount_sigma + behaviour.amount_mu),
-        "hour_of_day": weighted_choice(F.col("hour"), behaviour.hour_weights).cast("bigint"),
+        "hour_of_day": _from_urn(F.col("hour"), behaviour.hour_weights).cast("bigint"),
         "txn_count_last_hour": weighted_choice(F.col("purchases"), purchases).cast("bigint"),
         "distance_from_home_km": F.log("distance") * -behaviour.mean_distance_km,
     }
@@ -80,7 +88,7 @@ def synthetic_transactions(spark: SparkSession, rows: int, seed: int = SEED) ->
         F.format_string("txn_%08d", index).alias("transaction_id"),
         round_to(F.col("amount"), 2).alias("amount"),
         "hour_of_day",
-        weighted_choice(F.col("merchant"), MERCHANT_SHARES).alias("merchant_category"),
+        _from_urn(F.col("merchant"), MERCHANT_SHARES).alias("merchant_category"),
         "txn_count_last_hour",
         round_to(F.col("distance_from_home_km"), 1).alias("distance_from_home_km"),
         F.ceil(F.col("age") * OLDEST_CARD_DAYS).alias("card_age_days"),
