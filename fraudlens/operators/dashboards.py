@@ -71,12 +71,13 @@ def variant_dashboard(samples: DataFrame, weights: Mapping[str, int], window: ti
     jobs = [MODEL_JOB_PREFIX + variant for variant in weights]
     scoring = samples.where(F.col("job").isin(jobs) & (F.col("route") == TYPED_ROUTE))
     traffic = _traffic(scoring, ["job"], window).where(F.col("request_rate").isNotNull())
+    all_variants = F.sum("request_rate").over(Window.partitionBy("eval_time"))
     weight = F.map_from_arrays(F.lit(jobs), F.lit(list(weights.values())))[F.col("job")]
     return with_quantiles(traffic, LATENCY_QUANTILES).select(
         F.substr("job", F.lit(len(MODEL_JOB_PREFIX) + 1)).alias("model_variant"),
         "eval_time",
         "request_rate",
-        F.try_divide("request_rate", F.sum("request_rate").over(Window.partitionBy("eval_time"))).alias("observed_share"),
+        F.try_divide("request_rate", all_variants).alias("observed_share"),
         F.try_divide(weight, F.lit(sum(weights.values()))).alias("configured_share"),
         *LATENCY_QUANTILES,
     )

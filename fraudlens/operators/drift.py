@@ -156,7 +156,8 @@ def score_drift(predictions: DataFrame, training_scores: DataFrame, min_rows: in
 
 def sanity_check(alerts: DataFrame, predictions: DataFrame, window: timedelta = LOOKBACK) -> DataFrame:
     """Judge each alerted ``window_start`` by its flagged share, shown beside that of the window before."""
-    flags = count_flags(predictions, window).withColumnsRenamed({"period_start": "window_start", "predictions": "scored"})
+    names = {"period_start": "window_start", "predictions": "scored"}
+    flags = count_flags(predictions, window).withColumnsRenamed(names)
     next_start = shifted(F.col("window_start"), window)
     previous = flags.select(next_start.alias("window_start"), F.col("flagged_share").alias("previous_share"))
     verdict = F.when(F.col("flagged_share").between(*PLAUSIBLE_FLAGGED_SHARES), "plausible").otherwise("suspect_input")

@@ -20,10 +20,11 @@ SCORE_BOUNDS = {**{f"{tenths / 10:.1f}": tenths / 10 for tenths in range(11)}, "
 
 def typed_predictions(log: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """The log's rows that have a readable time, as ``logged_time``, with unreadable numbers turned to null."""
+    numbers = [parse_decimal(F.col(name)).alias(name) for name in (SCORE, *features)]
     return (
         log.withColumn("logged_time", evaluated_once(parse_instant(F.col("logged_at"))))
         .where(F.col("logged_time").isNotNull())
-        .select("prediction_id", "logged_time", *[parse_decimal(F.col(name)).alias(name) for name in (SCORE, *features)])
+        .select("prediction_id", "logged_time", *numbers)
     )
 
 
@@ -45,12 +46,13 @@ def recent_predictions(log: DataFrame, as_of: datetime, lookback: timedelta = LO
     Times are compared as instants. The text is first compared with the widest clock readings that
     any offset allows, because that filter reaches the Parquet scan and skips most of a long log.
     """
-    start = as_of - lookback
+    end = as_of.astimezone(timezone.utc)
+    start = end - lookback
     earliest, latest = (
-        reading.astimezone(timezone.utc).replace(tzinfo=None).isoformat(timespec="seconds")
-        for reading in (start - MAX_UTC_OFFSET, as_of + MAX_UTC_OFFSET + SECOND)
+        reading.replace(tzinfo=None).isoformat(timespec="seconds")
+        for reading in (start - MAX_UTC_OFFSET, end + MAX_UTC_OFFSET + SECOND)
     )
-    return logged_between(typed_predictions(log.where(F.col("logged_at").between(earliest, latest))), start, as_of)
+    return logged_between(typed_predictions(log.where(F.col("logged_at").between(earliest, latest))), start, end)
 
 
 def score_histogram(predictions: DataFrame) -> DataFrame:

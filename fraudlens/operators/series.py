@@ -88,8 +88,9 @@ def counter_rates(samples: DataFrame, window: timedelta = RATE_WINDOW, step: tim
     value, previous = F.col("sample_value"), F.col("previous_value")
     first_tick, last_tick = F.col("first_tick"), F.col("first_tick") + (ticks - 1)
     block_start = F.col("block") * block_ticks
+    block_end = block_start + (block_ticks - 1)
     in_order = Window.partitionBy(*_FINGERPRINT, "block").orderBy("ts")
-    ticks_in_block = F.sequence(F.greatest(first_tick, block_start), F.least(last_tick, block_start + (block_ticks - 1)))
+    ticks_in_block = F.sequence(F.greatest(first_tick, block_start), F.least(last_tick, block_end))
     sees_previous = F.coalesce(F.col("previous_tick") > F.col("tick") - ticks, F.lit(False))
     usable = samples.where(is_finite(value))
     return (

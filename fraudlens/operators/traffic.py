@@ -36,12 +36,13 @@ def request_counters(requests: DataFrame) -> DataFrame:
     Requests are summed per minute first, so a running total has one row per minute however busy its labels are.
     """
     status = F.col("status_code")
+    status_class = F.concat(F.floor(status / 100).cast("string"), F.lit("xx"))
     labels = {
         "job": F.col("job"),
         "pod": F.col("pod"),
         "route": F.coalesce("route", F.lit("none")),
         "http_method": F.col("http_method"),
-        "status_class": F.when(status.between(100, 599), F.concat(F.left(status, F.lit(1)), F.lit("xx"))).otherwise("unknown"),
+        "status_class": F.when(status.between(100, 599), status_class).otherwise("unknown"),
     }
     so_far = Window.partitionBy(*labels).orderBy("minute_start")
     return (
@@ -78,7 +79,9 @@ def tally_health(requests: DataFrame) -> DataFrame:
 def sliding_health(tallies: DataFrame, window: timedelta = HEALTH_WINDOW) -> DataFrame:
     """Request rate, error percentage and p95 latency per job, over windows that start at every minute."""
     minute = period_index(F.col("period_start"), MINUTE)
-    buckets = [F.struct(F.lit(bound).alias("bound"), F.sum(name).alias("count")) for name, bound in LATENCY_BOUNDS.items()]
+    buckets = [
+        F.struct(F.lit(bound).alias("bound"), F.sum(name).alias("count")) for name, bound in LATENCY_BOUNDS.items()
+    ]
     windows = (
         tallies.withColumn("first_minute", F.explode(F.sequence(minute - (whole_steps(window, MINUTE) - 1), minute)))
         .groupBy("job", index_time(F.col("first_minute"), MINUTE).alias("window_start"))

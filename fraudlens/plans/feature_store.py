@@ -37,7 +37,8 @@ class FeatureStore:
         if load_id in self.online.commits:
             return
         accepted, _ = check_records(records)
-        challenged = self.online.read().join(accepted.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        ids = accepted.select("transaction_id").distinct()
+        challenged = self.online.read().join(ids, "transaction_id", "left_semi")
         dates = partition_values(accepted.unionByName(challenged), "event_date")
         self.online.commit(newest_records(self.online.read(dates).unionByName(accepted)), load_id, replacing=dates)
 

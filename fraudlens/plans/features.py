@@ -30,9 +30,14 @@ def generate_transactions(spark: SparkSession, rows: int, output_path: str, seed
     return read_csv(spark, output_path, transactions.schema)
 
 
-def build_feature_table(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Replace the Parquet feature table with the features of the raw transactions (CSV or Parquet)."""
-    return replace_table(engineer_features(read_transactions(spark, input_path)), output_path)
+def build_feature_table(
+    spark: SparkSession, input_path: str, output_path: str, one_line_rows: bool = False
+) -> DataFrame:
+    """Replace the Parquet feature table with the features of the raw transactions (CSV or Parquet).
+
+    ``one_line_rows`` promises that no CSV field holds a line break, which lets huge files be split.
+    """
+    return replace_table(engineer_features(read_transactions(spark, input_path, one_line_rows)), output_path)
 
 
 def report_fraud_rates(

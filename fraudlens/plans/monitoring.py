@@ -9,13 +9,14 @@ from fraudlens.functions.statistics import PSI_STEPS, severity_band
 from fraudlens.functions.times import shifted
 from fraudlens.operators.baseline import Baseline, approximate_baseline, bins_table, exact_baseline
 from fraudlens.operators.drift import DRIFT_THRESHOLD, DriftRule, drift_alerts, drift_reports, feature_psi, windowed_psi
-from fraudlens.operators.predictions import LOOKBACK, recent_predictions, typed_predictions
+from fraudlens.operators.predictions import LOOKBACK
 from fraudlens.operators.publishing import drift_points
 from fraudlens.plans.publishing import publish
 from fraudlens.session import checkpointed, side_by_side
 from fraudlens.sources.artifacts import load_baseline, save_baseline
 from fraudlens.sources.exchange import read_features
-from fraudlens.sources.tables import AppendTable, read_input
+from fraudlens.sources.prediction_logs import read_predictions, read_recent_predictions
+from fraudlens.sources.tables import AppendTable
 
 WINDOW_KEY = ["window_start", "window_end"]
 _WINDOW = "window_start timestamp, window_end timestamp"
@@ -62,7 +63,8 @@ class DriftMonitor:
         """Measure and record every window of the typed predictions in one pass; returns PSI by window and feature."""
         scores = checkpointed(windowed_psi(predictions, baseline, self.rule))
         window_end = shifted(F.col("window_start"), self.rule.lookback)
-        self._record(checkpointed(drift_reports(scores, ["window_start"], self.rule).withColumn("window_end", window_end)))
+        reports = drift_reports(scores, ["window_start"], self.rule).withColumn("window_end", window_end)
+        self._record(checkpointed(reports))
         return scores
 
 
@@ -91,7 +93,7 @@ def check_drift(
     The scores are published, and on drift an alert and a request to retrain on ``raw_path`` are stored.
     """
     monitor = DriftMonitor(spark, folder, raw_path, DriftRule(lookback, threshold, empirical=empirical))
-    recent = recent_predictions(read_input(spark, log_path, "prediction_log"), check_time, lookback)
+    recent = read_recent_predictions(spark, log_path, check_time, lookback)
     return monitor.check(recent, load_baseline(spark, baseline_path), check_time)
 
 
@@ -107,7 +109,7 @@ def backfill_drift(
 ) -> DataFrame:
     """Do what ``check_drift`` does for every clock window of the log, and return PSI and colour per feature."""
     monitor = DriftMonitor(spark, folder, raw_path, DriftRule(window, threshold, empirical=empirical))
-    predictions = typed_predictions(read_input(spark, log_path, "prediction_log"))
+    predictions = read_predictions(spark, log_path)
     scores = monitor.backfill(predictions, load_baseline(spark, baseline_path)).where(F.col("psi").isNotNull())
     band = severity_band(F.col("psi"), PSI_STEPS).alias("band")
     return scores.select("window_start", "feature", "value_count", "psi", band)

@@ -8,7 +8,7 @@ from fraudlens.operators.orders import ACCEPTED, create_orders, decide_orders
 from fraudlens.schemas import TABLES
 from fraudlens.session import checkpointed, side_by_side
 from fraudlens.sources.snapshots import CommitLog
-from fraudlens.sources.tables import LOAD_ID, AppendTable, read_input, without_keys_of
+from fraudlens.sources.tables import LOAD_ID, AppendTable, partition_values, read_input, without_keys_of
 
 ORDER_SCHEMA = """
     order_id bigint, request_id bigint, user_id bigint, product_id bigint, quantity bigint, total_usd double,
@@ -36,9 +36,11 @@ class OrderBook:
 
     def _undecided(self, requests: DataFrame, load_id: int) -> DataFrame:
         """The requests that no earlier load has accepted or refused."""
-        dated = requests.distinct().withColumn("request_date", utc_date(F.col("received_at")))
-        accepted, refused = (table.read_beside(dated).select("request_id", LOAD_ID) for table in (self.accepted, self.refused))
-        return without_keys_of(dated, accepted.union(refused).where(F.col(LOAD_ID) < load_id), ["request_id"])
+        dated = requests.withColumn("request_date", utc_date(F.col("received_at")))
+        dates = partition_values(dated, "request_date") if self.counter.versions() else ()
+        accepted, refused = (table.read(dates).select("request_id", LOAD_ID) for table in (self.accepted, self.refused))
+        decided = accepted.union(refused).where(F.col(LOAD_ID) < load_id)
+        return without_keys_of(dated.distinct(), decided, ["request_id"])
 
     def take(self, requests: DataFrame, users: DataFrame, products: DataFrame, load_id: int) -> None:
         """Decide one load of requests. Its orders get the next numbers, in order of receipt.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.times import utc_date
 from fraudlens.schemas import TABLES
 from fraudlens.session import side_by_side
+from fraudlens.sources.prediction_logs import read_log
 from fraudlens.sources.snapshots import SnapshotTable
 from fraudlens.sources.tables import read_input
 
@@ -38,10 +39,10 @@ def expire_predictions(
 ) -> DataFrame:
     """Drop the predictions that expired before ``sweep_time``; those without an expiry stay.
 
-    The table is swept in place, or filled from the plain prediction log at ``source_path``.
+    The table is swept in place, or filled from the prediction log at ``source_path``.
     """
-    table = SnapshotTable(spark, table_path, TABLES["prediction_log"])
-    log = read_input(spark, source_path, "prediction_log") if source_path else table.read()
+    log = read_log(spark, source_path) if source_path else SnapshotTable.open(spark, table_path).read()
+    table = SnapshotTable(spark, table_path, log.schema)
     table.commit(log.where(F.col("expires_at").isNull() | (F.col("expires_at") >= math.ceil(sweep_time.timestamp()))))
     return table.read()
 

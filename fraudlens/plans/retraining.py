@@ -42,7 +42,6 @@ def retrain(
     spark: SparkSession,
     trigger_reason: str,
     raw_path: str,
-    registry_path: str,
     folder: str,
     training_name: str,
     experiment: str = EXPERIMENT,
@@ -53,7 +52,9 @@ def retrain(
     A better model is registered as pending: approving it is left to people.
     """
     try:
-        models = train_and_select(spark, raw_path, registry_path, folder, training_name, experiment, trainers=trainers)
+        models = train_and_select(
+            spark, raw_path, folder, training_name=training_name, experiment=experiment, trainers=trainers
+        )
         if best := models.where("selected").first():
             notice = Notice(trigger_reason, SUCCEEDED, None, best.model_type, best.roc_auc, best.registered_version)
         else:
@@ -70,9 +71,9 @@ def retrain_on_drift(
     log_path: str,
     baseline_path: str,
     raw_path: str,
-    registry_path: str,
     folder: str,
     check_time: datetime,
+    registry_path: str | None = None,
     lookback: timedelta = LOOKBACK,
     threshold: float = DRIFT_THRESHOLD,
     empirical: bool = False,
@@ -86,7 +87,7 @@ def retrain_on_drift(
         versions = ModelRegistry.copy_of(spark, registry_path, folder).versions()
         champion = champions(versions.where(F.col("model_group") == experiment)).first()
         name = f"drift-{check_time.astimezone(timezone.utc):%Y%m%dT%H%M%SZ}"
-        notice = retrain(spark, alert.trigger_reason, raw_path, registry_path, folder, name, experiment, trainers)
+        notice = retrain(spark, alert.trigger_reason, raw_path, folder, name, experiment, trainers)
         outcome |= asdict(notice)
         outcome["champion_roc_auc"] = champion.champion_roc_auc if champion else 0.0
         outcome["registered"] = notice.registered_version is not None

@@ -27,14 +27,14 @@ def review_version(
 def deploy_canary(
     spark: SparkSession, folder: str, model_version: int, model_group: str = EXPERIMENT, percent: int = CANARY_PERCENT
 ) -> DataFrame:
-    """Give an approved version a share of the traffic, and return the two deployed versions."""
+    """Give an approved version a share of the traffic, and return the deployed versions."""
     registry = ModelRegistry(spark, folder)
     registry.deploy_canary(model_group, model_version, percent)
     return _deployed(registry)
 
 
 def promote_canary(spark: SparkSession, folder: str) -> DataFrame:
-    """Make the canary the stable model, and return the two deployed versions."""
+    """Make the canary the stable model, and return the deployed versions."""
     registry = ModelRegistry(spark, folder)
     registry.promote_canary()
     return _deployed(registry)

@@ -12,6 +12,7 @@ from fraudlens.operators.scoring import STABLE, Model, score_features
 from fraudlens.schemas import FEATURES
 from fraudlens.session import persisted, side_by_side
 from fraudlens.sources.exchange import read_transactions
+from fraudlens.sources.prediction_logs import scoring_log
 from fraudlens.sources.registry import Deployment, read_registry
 from fraudlens.sources.tables import AppendTable, read_input, replace_table
 
@@ -23,9 +24,6 @@ ANSWER_SCHEMA = """
 REJECTED_SCHEMA = """
     request_id bigint, received_at timestamp, route string, model_variant string, body string, reject_reason string,
     log_date date"""
-LOG_SCHEMA = """
-    request_id bigint, prediction_id string, logged_at timestamp, log_date date, expires_at bigint,
-    fraud_probability double, feature_names array<string>, feature_values array<double>"""
 
 
 class LogWriteError(RuntimeError):
@@ -39,7 +37,7 @@ class ScoringDesk:
         self.spark = spark
         self.answers = AppendTable(spark, f"{folder}/answers", ANSWER_SCHEMA, "log_date")
         self.rejected = AppendTable(spark, f"{folder}/rejected_requests", REJECTED_SCHEMA, "log_date")
-        self.log = AppendTable(spark, f"{folder}/prediction_log", LOG_SCHEMA, "log_date")
+        self.log = scoring_log(spark, f"{folder}/prediction_log")
 
     def _write_log(self, answers: DataFrame) -> None:
         try:

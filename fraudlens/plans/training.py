@@ -118,7 +118,8 @@ def _prepare_split(spark: SparkSession, raw_path: str, stages: str) -> DataFrame
     if not files.is_written(spark, f"{stages}/features"):
         build_feature_table(spark, raw_path, f"{stages}/features")
     if not files.is_written(spark, f"{stages}/split"):
-        replace_table(stratified_split(labelled_examples(read_features(spark, f"{stages}/features"))), f"{stages}/split")
+        examples = labelled_examples(read_features(spark, f"{stages}/features"))
+        replace_table(stratified_split(examples), f"{stages}/split")
     return spark.read.parquet(f"{stages}/split")
 
 
@@ -140,8 +141,8 @@ def _train_candidates(split: DataFrame, stages: str, trainers: Mapping[str, Trai
 def train_and_select(
     spark: SparkSession,
     raw_path: str,
-    registry_path: str,
     folder: str,
+    registry_path: str | None = None,
     training_name: str = "initial",
     experiment: str = EXPERIMENT,
     min_gain: float = 0.0,
@@ -151,6 +152,7 @@ def train_and_select(
 
     Returns one row per model; none if training lacks a class. Stages leave their results under
     ``training_name``, so running it again with the same name redoes only what had not finished.
+    The registry lives in ``folder``, and starts as a copy of ``registry_path`` if that is given.
     """
     stages = f"{folder}/trainings/{training_name}"
     bundles = _train_candidates(_prepare_split(spark, raw_path, stages), stages, trainers)

@@ -27,7 +27,8 @@ def utc_date(time: str) -> str:
 
 def band(value: str, yellow: float, red: float) -> str:
     """SQL for a value's traffic-light colour."""
-    return f"CASE WHEN {value} >= {red} THEN 'red' WHEN {value} >= {yellow} THEN 'yellow' WHEN {value} NOTNULL THEN 'green' END"
+    return f"""CASE WHEN {value} >= {red} THEN 'red' WHEN {value} >= {yellow} THEN 'yellow'
+        WHEN {value} NOTNULL THEN 'green' END"""
 
 
 def json_kind(text: str) -> str:

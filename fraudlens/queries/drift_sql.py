@@ -42,7 +42,8 @@ baseline AS (
 
 
 def _psi(share: str, expected: str) -> str:
-    return f"sum((greatest({share}, 1e-4) - greatest({expected}, 1e-4)) * ln(greatest({share}, 1e-4) / greatest({expected}, 1e-4)))"
+    live, baseline = f"greatest({share}, 1e-4)", f"greatest({expected}, 1e-4)"
+    return f"sum(({live} - {baseline}) * ln({live} / {baseline}))"
 
 
 def _scores(by: str, expected: str = "0.1") -> str:
@@ -135,7 +136,9 @@ SELECT window_start, feature, value_count, psi, {band("psi", 0.1, 0.25)} AS band
 DRIFT_CHECK = f"""
 WITH {_WORST}
 SELECT {_STATUS}, {", ".join(f"psi_{name}" for name in NUMERIC_FEATURES)}, max_drift_feature, max_psi
-FROM (SELECT {_LAST_WINDOW} AS window_start) LEFT JOIN sizes USING (window_start) LEFT JOIN worst USING (window_start)"""
+FROM (SELECT {_LAST_WINDOW} AS window_start)
+LEFT JOIN sizes USING (window_start)
+LEFT JOIN worst USING (window_start)"""
 
 STREAM_DRIFT = f"""
 WITH {_WORST}

@@ -67,5 +67,6 @@ budgets AS (
 SELECT b.model_variant, budget_per_mille, min(score) AS threshold,
     coalesce(arg_min(caught, score), 0) AS tp, coalesce(arg_min(mistaken, score), 0) AS fp,
     tp / frauds AS recall, fp / legitimate AS false_positive_rate
-FROM budgets b LEFT JOIN curve c ON c.model_variant = b.model_variant AND 1000 * mistaken <= budget_per_mille * legitimate
+FROM budgets b
+LEFT JOIN curve c ON c.model_variant = b.model_variant AND 1000 * mistaken <= budget_per_mille * legitimate
 GROUP BY b.model_variant, budget_per_mille, frauds, legitimate"""

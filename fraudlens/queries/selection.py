@@ -61,7 +61,9 @@ def publish_winner_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "publishing")
     publish(model_quality_points(selection.winners(read_table(spark, data_dir, "training_runs"))), folder)
     points = published_metrics(spark, folder).read()
-    return points.select("experiment", "metric_namespace", "metric", "dimension_name", "dimension_value", "metric_value")
+    return points.select(
+        "experiment", "metric_namespace", "metric", "dimension_name", "dimension_value", "metric_value"
+    )
 
 
 def retrain_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:

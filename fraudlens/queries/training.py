@@ -47,7 +47,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three models' validation metrics, the one selected, and its version if it beat the champion."""
     raw_path, registry_path = table_path(data_dir, "card_transactions"), table_path(data_dir, "model_registry")
-    return training.train_and_select(spark, raw_path, registry_path, scratch_folder(spark, "training"))
+    return training.train_and_select(spark, raw_path, scratch_folder(spark, "training"), registry_path)
 
 
 def retrain_on_drift(spark: SparkSession, data_dir: str, check_time: datetime = CHECK_TIME) -> DataFrame:

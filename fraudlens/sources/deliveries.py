@@ -1,6 +1,7 @@
 """A stored table taken a few files at a time, for backfilling jobs that normally get their input in batches."""
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +29,9 @@ def _divisible_folder(spark: SparkSession, data_dir: str, name: str, batches: in
 def read_in_batches(spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES) -> list[DataFrame]:
     """An input table as DataFrames that together hold each of its rows once."""
     folder, names = _divisible_folder(spark, data_dir, name, batches)
-    groups = [names[len(names) * batch // batches : len(names) * (batch + 1) // batches] for batch in range(batches)]
-    return [spark.read.schema(TABLES[name]).parquet(*[f"{folder}/{file}" for file in group]) for group in groups if group]
+    paths = [f"{folder}/{file}" for file in names]
+    cuts = sorted({len(paths) * batch // batches for batch in range(batches + 1)})
+    return [spark.read.schema(TABLES[name]).parquet(*paths[start:end]) for start, end in pairwise(cuts)]
 
 
 def read_as_stream(spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:

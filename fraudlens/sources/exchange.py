@@ -11,15 +11,15 @@ from fraudlens.sources.tables import Schema, as_struct
 
 MICROSECOND_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-# RFC 4180, with text kept exactly. Quoted line breaks make a file unsplittable, so parallelism comes
-# from having many files.
+# RFC 4180, with text kept exactly.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+
+# A file that may hold quoted line breaks is read by a single task, so none is written very large.
 CSV_ROWS_PER_FILE = 2_000_000
 
 
@@ -28,15 +28,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
     doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]
     cleaned = rows.withColumns({name: F.nanvl(named(name), F.lit(None)) for name in doubles})
     writer = cleaned.write.options(**CSV_DIALECT, **MICROSECOND_TIMES)
-    writer.options(emptyValue="", maxRecordsPerFile=CSV_ROWS_PER_FILE).mode("overwrite").csv(path)
+    with files.replacing(rows.sparkSession, path) as target:
+        writer.options(emptyValue="", maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(target)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: Schema | None = None, one_line_rows: bool = False) -> DataFrame:
     """Read a CSV file or folder. Without a schema, types are inferred in an extra pass.
 
-    A header or value that does not fit the schema fails the job instead of turning into nulls.
+    A header or value that does not fit the schema fails the job instead of turning into nulls. If no
+    text holds a line break, say so with ``one_line_rows``, and large files are split among tasks.
     """
-    reader = spark.read.options(**CSV_DIALECT, timeZone="UTC", enforceSchema=False, mode="FAILFAST")
+    strict = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+    reader = strict.options(timeZone="UTC", multiLine=not one_line_rows)
     return reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema=schema)
 
 
@@ -45,19 +48,19 @@ def _holds_parquet(spark: SparkSession, path: str) -> bool:
     return path.endswith(".parquet") or any(name.endswith(".parquet") or "=" in name for name in names)
 
 
-def _read_by_header(spark: SparkSession, path: str, known: StructType) -> DataFrame:
+def _read_by_header(spark: SparkSession, path: str, known: StructType, one_line_rows: bool = False) -> DataFrame:
     """Read the columns that the header names: known ones with their types, others as text."""
-    header = spark.read.options(**CSV_DIALECT).csv(path).columns
+    header = spark.read.options(**CSV_DIALECT, multiLine=True).csv(path).columns
     fields = [known[name] if name in known.names else StructField(name, StringType()) for name in header]
     # Every row has an id, so an empty field there stands for the empty string.
-    return read_csv(spark, path, StructType(fields)).fillna({"transaction_id": ""})
+    return read_csv(spark, path, StructType(fields), one_line_rows).fillna({"transaction_id": ""})
 
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+def read_transactions(spark: SparkSession, path: str, one_line_rows: bool = False) -> DataFrame:
     """Read raw transactions from CSV or Parquet. The label and the event time may be absent."""
     if _holds_parquet(spark, path):
         return spark.read.parquet(path)
-    return _read_by_header(spark, path, as_struct(TABLES["card_transactions"]))
+    return _read_by_header(spark, path, as_struct(TABLES["card_transactions"]), one_line_rows)
 
 
 def _number_or_flag(text: Column) -> Column:
@@ -88,5 +91,6 @@ def register_features(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def write_json_report(report: DataFrame, path: str) -> DataFrame:
     """Replace a folder of JSON lines, nulls spelled out, and return the report as read back."""
-    report.write.options(**MICROSECOND_TIMES, ignoreNullFields=False).mode("overwrite").json(path)
+    with files.replacing(report.sparkSession, path) as target:
+        report.write.options(**MICROSECOND_TIMES, ignoreNullFields=False).json(target)
     return report.sparkSession.read.options(**MICROSECOND_TIMES).schema(report.schema).json(path)

@@ -1,7 +1,9 @@
-"""Listings and small JSON documents, through the same Hadoop file systems that Spark reads tables with."""
+"""Listings, small JSON documents and folder swaps, on the Hadoop file systems that Spark itself uses."""
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -49,15 +51,41 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if not system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def _hidden_sibling(path: str, purpose: str) -> str:
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{purpose}-{name}-{uuid.uuid4().hex[:8]}"
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small JSON document. One that is new appears whole or not at all."""
-    system, location = _locate(spark, path)
-    is_new = not system.exists(location)
-    draft = _java(spark, "org.apache.hadoop.fs.Path")(location.getParent(), f"_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft if is_new else location, True)
+    target = path if exists(spark, path) else _hidden_sibling(path, "draft")
+    system, location = _locate(spark, target)
+    stream = system.create(location, True)
     try:
         stream.write(json.dumps(document, indent=2).encode())
     finally:
         stream.close()
-    if is_new and not system.rename(draft, location):
-        raise OSError(f"Could not publish {path}")
+    if target != path:
+        _move(spark, target, path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give an unused path to write a folder's new content to, and put it in place when the block ends.
+
+    Earlier content stays readable until then. It is not deleted, but kept next door as ``_replaced-*``.
+    """
+    if not exists(spark, folder):
+        yield folder
+        return
+    draft = _hidden_sibling(folder, "draft")
+    yield draft
+    _move(spark, folder, _hidden_sibling(folder, "replaced"))
+    _move(spark, draft, folder)
+    spark.catalog.refreshByPath(folder)

@@ -1,4 +1,4 @@
-"""The model registry: versions by group, their approval, and which two of them serve traffic."""
+"""The model registry: versions by group, their approval, and which of them serve traffic."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -26,36 +26,40 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Deployment:
-    """The registry rows of the stable and the canary model."""
+    """The registry rows of the stable model and, if there is one, of the canary."""
 
     spark: SparkSession
     rows: Mapping[str, Row]
 
     @classmethod
     def of(cls, versions: DataFrame) -> "Deployment":
-        """Find the two deployed versions in a registry table, which must mark exactly one of each."""
+        """Find the deployed versions in a registry table."""
         found = versions.where(F.col("model_variant").isin(*VARIANTS)).take(len(VARIANTS) + 1)
-        if sorted(row.model_variant for row in found) != sorted(VARIANTS):
-            raise ValueError("The registry must hold exactly one stable and one canary model")
-        by_variant = {row.model_variant: row for row in found}
-        return cls(versions.sparkSession, {variant: by_variant[variant] for variant in VARIANTS})
+        rows = {row.model_variant: row for row in found}
+        if STABLE not in rows or len(rows) < len(found):
+            raise ValueError("The registry must hold exactly one stable model, and at most one canary")
+        return cls(versions.sparkSession, rows)
 
     @property
     def weights(self) -> dict[str, int]:
         """Each variant's configured share of the traffic."""
-        return {variant: row.traffic_weight for variant, row in self.rows.items()}
+        return {variant: self.rows[variant].traffic_weight if variant in self.rows else 0 for variant in VARIANTS}
+
+    def row(self, variant: str) -> Row:
+        """The version that answers for a variant. While there is no canary, the stable model stands in."""
+        return self.rows.get(variant, self.rows[STABLE]) if variant == CANARY else self.rows[variant]
 
     def model(self, variant: str) -> Model:
         """A variant's model: from the numbers in its row if it has them, else from the bundle that it names."""
-        row = self.rows[variant]
+        row = self.row(variant)
         if not row.coefficients:
             return load_bundle(self.spark, row.artifact_path)
         scaler = Scaler(tuple(row.feature_columns), tuple(row.means), tuple(row.scales))
         return LinearModel(scaler, tuple(row.coefficients), row.intercept)
 
     def models(self) -> dict[str, Model]:
-        """Both models by variant."""
-        return {variant: self.model(variant) for variant in self.rows}
+        """Both variants' models."""
+        return {variant: self.model(variant) for variant in VARIANTS}
 
 
 class ModelRegistry:
@@ -65,10 +69,10 @@ class ModelRegistry:
         self.table = SnapshotTable(spark, f"{folder}/registry", TABLES["model_registry"])
 
     @classmethod
-    def copy_of(cls, spark: SparkSession, source_path: str, folder: str) -> "ModelRegistry":
-        """The registry kept in a job folder, which starts as a copy of the source and leaves that untouched."""
+    def copy_of(cls, spark: SparkSession, source_path: str | None, folder: str) -> "ModelRegistry":
+        """The registry in a job folder. A new one starts as a copy of the source, or empty without one."""
         registry = cls(spark, folder)
-        if not registry.table.commits.versions():
+        if source_path and not registry.table.commits.versions():
             registry.table.commit(read_registry(spark, source_path))
         return registry
 
@@ -94,22 +98,30 @@ class ModelRegistry:
         status = F.when(is_it, APPROVED if approve else REJECTED).otherwise(F.col("approval_status"))
         self.table.commit(self.versions().withColumn("approval_status", status))
 
-    def _deploy(self, variant: Column, canary_percent: int) -> None:
-        weights = F.create_map(F.lit(STABLE), F.lit(100 - canary_percent), F.lit(CANARY), F.lit(canary_percent))
-        weight = F.zeroifnull(weights[F.col("model_variant")]).cast("bigint")
-        self.table.commit(self.versions().withColumn("model_variant", variant).withColumn("traffic_weight", weight))
+    def _has(self, variant: str) -> bool:
+        return not self.versions().where(F.col("model_variant") == variant).isEmpty()
+
+    def _deploy(self, is_stable: Column, is_canary: Column, canary_percent: int) -> None:
+        variant = F.when(is_stable, STABLE).when(is_canary, CANARY).otherwise(NOT_DEPLOYED)
+        weight = F.when(is_stable, 100 - canary_percent).when(is_canary, canary_percent).otherwise(0).cast("bigint")
+        self.table.commit(self.versions().withColumns({"model_variant": variant, "traffic_weight": weight}))
 
     def deploy_canary(self, model_group: str, model_version: int, percent: int = CANARY_PERCENT) -> None:
-        """Let an approved version take the canary's place, with a share of the traffic."""
+        """Let an approved version take the canary's place. The first one ever deployed is stable at once."""
         is_it, row = self._locate(model_group, model_version)
         if row.approval_status != APPROVED or row.model_variant == STABLE:
             raise ValueError("Only an approved version other than the stable one can become the canary")
+        if not 0 <= percent <= 100:
+            raise ValueError(f"{percent} is not a percentage")
         if not row.coefficients and not has_bundle(self.table.spark, row.artifact_path):
             raise FileNotFoundError(f"There is no model bundle at {row.artifact_path}")
-        variant = F.when(is_it, CANARY).when(F.col("model_variant") == STABLE, STABLE).otherwise(NOT_DEPLOYED)
-        self._deploy(variant, percent)
+        if self._has(STABLE):
+            self._deploy(F.col("model_variant") == STABLE, is_it, percent)
+        else:
+            self._deploy(is_it, F.lit(False), 0)
 
     def promote_canary(self) -> None:
         """Give the canary all traffic. The former stable model idles in its place, so promoting again undoes it."""
-        variant = F.col("model_variant")
-        self._deploy(F.when(variant == CANARY, STABLE).when(variant == STABLE, CANARY).otherwise(variant), 0)
+        if not self._has(CANARY):
+            raise ValueError("There is no canary to promote")
+        self._deploy(F.col("model_variant") == CANARY, F.col("model_variant") == STABLE, 0)

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudlens.sources import files
 from fraudlens.sources.tables import Partition, Schema, as_struct, no_rows, partitioned_writer
 
+# The partition value under which a table without partitions lists its one folder.
+_WHOLE = ""
+
 
 class CommitLog:
     """Numbered JSON entries in a folder. A job adds one last of all, to mark a step as done."""
@@ -61,6 +64,13 @@ class SnapshotTable:
         self.partition_by = partition_by
         self.commits = CommitLog(spark, f"{path}/_commits")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "SnapshotTable":
+        """An existing table without partitions, with the schema of its newest version."""
+        if not (folders := CommitLog(spark, f"{path}/_commits").latest()):
+            raise FileNotFoundError(f"There is no snapshot at {path}")
+        return cls(spark, path, spark.read.parquet(f"{path}/{folders[_WHOLE]}").schema)
+
     def _read_folders(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -96,7 +106,7 @@ class SnapshotTable:
         folder = f"snapshot=v{version}-{uuid.uuid4().hex[:8]}"
         partitioned_writer(rows.select(*self.schema.names), self.partition_by).parquet(f"{self.path}/{folder}")
         if self.partition_by is None:
-            folders = {"": folder}
+            folders = {_WHOLE: folder}
         else:
             names = files.list_names(self.spark, f"{self.path}/{folder}")
             folders = {name.partition("=")[2]: f"{folder}/{name}" for name in names}

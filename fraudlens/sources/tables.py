@@ -1,5 +1,6 @@
 """Plain Parquet tables, and appends to them that can be retried without doubling rows."""
 
+import secrets
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any
@@ -66,7 +67,8 @@ def partitioned_writer(rows: DataFrame, *columns: str | None) -> DataFrameWriter
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Make ``rows`` the whole content of a Parquet table, and return the table as read back."""
-    partitioned_writer(rows, partition_by).mode("overwrite").parquet(path)
+    with files.replacing(rows.sparkSession, path) as target:
+        partitioned_writer(rows, partition_by).parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -101,7 +103,7 @@ class AppendTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def read_beside(self, rows: DataFrame) -> DataFrame:
+    def _read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those partitions that ``rows`` fall in: the only place their copies can be."""
         if self.partition_by is None or not files.exists(self.spark, self.path):
             return self.read()
@@ -109,8 +111,10 @@ class AppendTable:
 
     def add_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append those of the distinct ``rows`` whose key is not stored yet. Cache costly rows first."""
-        fresh = without_keys_of(rows, self.read_beside(rows), key).select(*self.schema.names)
-        partitioned_writer(fresh, self.partition_by).mode("append").parquet(self.path)
+        fresh = without_keys_of(rows, self._read_beside(rows), key).select(*self.schema.names)
+        # Under the default attempt id, Hadoop would also commit the task output that a killed job left behind.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        partitioned_writer(fresh, self.partition_by).options(**own_attempt).mode("append").parquet(self.path)
 
     def add_load(self, rows: DataFrame, load_id: int) -> None:
         """Append all rows as one numbered load. A retry of the load takes the place of its first attempt."""

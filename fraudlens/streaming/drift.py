@@ -9,9 +9,12 @@ from fraudlens.operators.baseline import Baseline
 from fraudlens.operators.drift import DriftRule, drift_reports, windowed_psi
 from fraudlens.operators.publishing import POINT_SCHEMA, drift_points
 from fraudlens.plans.monitoring import REPORT_SCHEMA, WINDOW_KEY
-from fraudlens.session import persisted, side_by_side
+from fraudlens.session import persisted, session_setting, side_by_side
 from fraudlens.sources.snapshots import SnapshotTable
-from fraudlens.streaming.runner import start_batches, state_partitions
+from fraudlens.streaming.runner import start_batches
+
+# Every state store writes files in every batch, and this state is tiny.
+STATE_STORES = 4
 
 
 def report_table(spark: SparkSession, folder: str) -> SnapshotTable:
@@ -44,5 +47,5 @@ def start_drift_reports(
                 lambda: points_table(spark, folder).commit(drift_points(windows, F.col("window_end")), batch_id),
             )
 
-    with state_partitions(predictions.sparkSession, 4):
+    with session_setting(predictions.sparkSession, "spark.sql.shuffle.partitions", str(STATE_STORES)):
         return start_batches(windowed_psi(predictions, baseline, rule), store, folder, every, output_mode="complete")

@@ -14,7 +14,7 @@ from fraudlens.functions.times import DAY
 from fraudlens.operators.baseline import approximate_baseline
 from fraudlens.operators.drift import DriftRule, drift_alerts
 from fraudlens.operators.features import engineer_features
-from fraudlens.operators.predictions import logged_between, recent_predictions, unpack_log_entries
+from fraudlens.operators.predictions import unpack_log_entries
 from fraudlens.operators.scoring import CANARY, STABLE
 from fraudlens.operators.selection import champions
 from fraudlens.operators.training import TRAINERS, Trainer
@@ -22,11 +22,13 @@ from fraudlens.plans.monitoring import DriftMonitor
 from fraudlens.plans.retraining import NOT_TRIGGERED, SUCCEEDED, Notice, retrain
 from fraudlens.plans.serving import ScoringDesk
 from fraudlens.plans.training import EXPERIMENT
+from fraudlens.sources import files
 from fraudlens.sources.artifacts import load_baseline, save_baseline
 from fraudlens.sources.exchange import read_transactions
+from fraudlens.sources.prediction_logs import read_recent_predictions
 from fraudlens.sources.registry import Deployment, ModelRegistry
 from fraudlens.sources.snapshots import CommitLog
-from fraudlens.sources.tables import no_rows, read_input
+from fraudlens.sources.tables import no_rows
 from fraudlens.streaming.runner import start_batches
 
 logger = logging.getLogger(__name__)
@@ -106,13 +108,13 @@ class RetrainingLoop:
     def _check_drift(self, spark: SparkSession, entry: Entry) -> DataFrame:
         """The loop's own log joins the check once it spans the lookback; part of a day would look like drift."""
         now = datetime.fromtimestamp(entry["check_time"], timezone.utc)
-        start = now - self.rule.lookback
-        days = (now.date() - start.date()).days + 1 if entry["logging_since"] <= start.timestamp() else 0
-        own_log = ScoringDesk(spark, self.folder).log.read([start.date() + day * DAY for day in range(days)])
-        recent = logged_between(unpack_log_entries(own_log), start, now)
-        if self.shared_log_path:
-            shared_log = read_input(spark, self.shared_log_path, "prediction_log")
-            recent = recent.unionByName(recent_predictions(shared_log, now, self.rule.lookback))
+        lookback, own_log = self.rule.lookback, ScoringDesk(spark, self.folder).log
+        paths = [self.shared_log_path] if self.shared_log_path else []
+        if entry["logging_since"] <= (now - lookback).timestamp() and files.list_names(spark, own_log.path):
+            paths.append(own_log.path)
+        recent = unpack_log_entries(own_log.read(partitions=()))
+        for path in paths:
+            recent = recent.unionByName(read_recent_predictions(spark, path, now, lookback))
         baseline = load_baseline(spark, self._baseline_path(entry["baseline"]))
         return DriftMonitor(spark, self.folder, self.raw_path, self.rule).check(recent, baseline, now)
 
@@ -120,9 +122,7 @@ class RetrainingLoop:
         if "retrained_at" in entry and entry["check_time"] < entry["retrained_at"] + self.cooldown.total_seconds():
             return {"retrain_outcome": COOLING_DOWN}
         name = f"cycle-{entry['cycle']}"
-        notice = retrain(
-            spark, trigger_reason, self.raw_path, self.registry_path, self.folder, name, self.model_group, self.trainers
-        )
+        notice = retrain(spark, trigger_reason, self.raw_path, self.folder, name, self.model_group, self.trainers)
         reaction = {
             "retrain_outcome": notice.outcome,
             "model_type": notice.model_type,
@@ -134,7 +134,7 @@ class RetrainingLoop:
             reaction |= self._take_baseline(spark, name)
         if notice.registered_version and self.approve and self.approve(notice):
             self.registry(spark).review(self.model_group, notice.registered_version, approve=True)
-            reaction["next_canary_version"] = self._roll_out(spark).rows[CANARY].model_version
+            reaction["next_canary_version"] = self._roll_out(spark).row(CANARY).model_version
         return reaction
 
     def _run_cycle(self, batch: DataFrame, cycle: int) -> None:
@@ -153,9 +153,9 @@ class RetrainingLoop:
         report = self._check_drift(spark, entry)
         finding = report.first()
         entry |= {
-            "stable_version": deployment.rows[STABLE].model_version,
-            "canary_version": deployment.rows[CANARY].model_version,
-            "next_canary_version": deployment.rows[CANARY].model_version,
+            "stable_version": deployment.row(STABLE).model_version,
+            "canary_version": deployment.row(CANARY).model_version,
+            "next_canary_version": deployment.row(CANARY).model_version,
             "drift_status": finding.status,
             "sample_size": finding.sample_size,
             "max_drift_feature": finding.max_drift_feature,

@@ -8,28 +8,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.operators.tasks import CHANGE_SCHEMA, lists_out_of_order, number_new_tasks, parse_requests
 from fraudlens.plans.tasks import SHARD, TaskStore
-from fraudlens.session import persisted
+from fraudlens.session import checkpointed, persisted, side_by_side
 from fraudlens.sources.tables import LOAD_ID, AppendTable, partition_values
 from fraudlens.streaming.runner import start_batches
 
 SHARDS = 8
 
 
-def _merge_batch(folder: str, shard_count: int, batch: DataFrame, batch_id: int) -> None:
-    store = TaskStore(batch.sparkSession, folder, shard_count)
+def _merge(store: TaskStore, log: AppendTable, changes: DataFrame, batch_id: int) -> None:
     if batch_id in store.lists.commits:
         return
-    log = AppendTable(batch.sparkSession, f"{folder}/changes", f"{CHANGE_SCHEMA}, {SHARD} bigint, {LOAD_ID} bigint", SHARD)
+    shards = partition_values(changes, SHARD)
+    state = store.state(shards)
+    disordered = checkpointed(lists_out_of_order(changes, state.lists))
+    if replayed_shards := partition_values(store.with_shard(disordered), SHARD):
+        earlier = log.read(replayed_shards).where(F.col(LOAD_ID) < batch_id).drop(LOAD_ID)
+        changes = changes.unionByName(earlier.join(disordered, "list_id", "left_semi")).distinct()
+        state = state.without(disordered)
+    store.merge(state, number_new_tasks(changes, state.lists), batch_id, shards)
+
+
+def _take_batch(folder: str, shards: int, batch: DataFrame, batch_id: int) -> None:
+    spark = batch.sparkSession
+    store = TaskStore(spark, folder, shards)
+    log = AppendTable(spark, f"{folder}/changes", f"{CHANGE_SCHEMA}, {SHARD} bigint, {LOAD_ID} bigint", SHARD)
     with persisted(store.with_shard(parse_requests(batch))) as changes:
-        log.add_load(changes, batch_id)
-        shards = partition_values(changes, SHARD)
-        state = store.state(shards)
-        with persisted(lists_out_of_order(changes, state.lists)) as disordered:
-            earlier = log.read(partition_values(store.with_shard(disordered), SHARD)).where(F.col(LOAD_ID) < batch_id)
-            replayed = earlier.drop(LOAD_ID).join(disordered, "list_id", "left_semi")
-            start = state.without(disordered)
-            numbered = number_new_tasks(changes.unionByName(replayed).distinct(), start.lists)
-            store.merge(start, numbered, batch_id, shards)
+        side_by_side(spark, lambda: log.add_load(changes, batch_id), lambda: _merge(store, log, changes, batch_id))
 
 
 def start_task_lists(
@@ -41,4 +45,4 @@ def start_task_lists(
     the numbers of all later tasks, so that list alone is rebuilt from the kept changes. Only shards
     with a request in the batch are rewritten; their number must stay the same for a folder.
     """
-    return start_batches(requests, partial(_merge_batch, folder, shards), folder, every)
+    return start_batches(requests, partial(_take_batch, folder, shards), folder, every)

@@ -7,12 +7,16 @@ from fraudlens.session import build_session
 from fraudlens.sources.tables import small_table
 from tests.odd_tables import odd_rows, write_table
 
+# On tiny tables the JVM's optimising compiler costs more than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a time zone with an odd offset and daylight saving, which no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": QUICK_START,
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

@@ -21,10 +21,13 @@ from fraudlens.sources.tables import as_struct
 NAN, INF = math.nan, math.inf
 MIDNIGHT = datetime(2025, 3, 31, tzinfo=timezone.utc)
 
-ODD_TEXTS = [None, "", " gas", "Grocery", 'a,"b"', "two\nlines", "cr\r\nlf", "\r", "#x", "a\\", "é", "\uffff", "😀", '""']
+ODD_TEXTS = [None, "", " gas", "Grocery", 'a,"b"', "two\nlines", "cr\r\nlf", "\r", "#x", "a\\"]
+ODD_TEXTS += ["é", "\uffff", "😀", '""']
 NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', "[]", '[{"title": "x"}]', "{", "{} x", "{}{}", "{},{}", "[1] ]"]
-ODD_VALUES = ["null", "true", "false", '"true"', '" 2 "', '"1e1"', '"+.5"', '"1d"', '"NaN"', '""', "[1]", "{}", "2.5", "3.0"]
-ODD_TITLES = ['"a"', '" b\\t"', '"\\u3000c d\\ufeff"', '"\\u0085"', '"\\u00a0\\n"', '""', "null", "5", '["x"]', '"true"']
+ODD_VALUES = ["null", "true", "false", '"true"', '" 2 "', '"1e1"', '"+.5"', '"1d"', '"NaN"', '""']
+ODD_VALUES += ["[1]", "{}", "2.5", "3.0"]
+ODD_TITLES = ['"a"', '" b\\t"', '"\\u3000c d\\ufeff"', '"\\u0085"', '"\\u00a0\\n"', '""']
+ODD_TITLES += ["null", "5", '["x"]', '"true"']
 ODD_DONES = ["true", "true", "false", '"true"', "1", "null"]
 
 
@@ -78,7 +81,8 @@ def _prediction_log(draw):
         if start_hour == 18:
             time = _sometimes(draw, time, *unreadable_times, *border_times, chance=0.2)
         score = _sometimes(draw, draw.choice(["0", "0.3", "0.5", "1.0", f"{draw.random():.6f}"]), "1.5", *odd_numbers)
-        values = [_sometimes(draw, draw.choice(["0", "0.5", "0.49999999999999994", "4"]), *odd_numbers) for _ in FEATURES]
+        near_edges = ["0", "0.5", "0.49999999999999994", "4"]
+        values = [_sometimes(draw, draw.choice(near_edges), *odd_numbers) for _ in FEATURES]
         expiry = draw.choice([None, 1745744399, 1745744400, 1745744401])
         yield f"p{number}", time, expiry, *([None] * 17 if start_hour == -30 else [score, *values])
 
@@ -86,7 +90,10 @@ def _prediction_log(draw):
 def _training_runs(draw):
     for number in range(200):
         kind = _sometimes(draw, draw.choice(["trees", "net", "Net"]), "", None, "rare", chance=0.2)
-        metrics = {name: _sometimes(draw, draw.randrange(5, 10) / 10, None, NAN, INF, -0.5, 1e-5, chance=0.3) for name in ("roc_auc", "f1", "lift")}
+        metrics = {
+            name: _sometimes(draw, draw.randrange(5, 10) / 10, None, NAN, INF, -0.5, 1e-5, chance=0.3)
+            for name in ("roc_auc", "f1", "lift")
+        }
         yield (
             f"run{number:03}",
             draw.choice(["hot", "hot", "hot", "cold", f"group{draw.randrange(25)}", f"group{draw.randrange(25)}"]),
@@ -100,8 +107,9 @@ def _training_runs(draw):
 def _model_registry(draw):
     for number in range(80):
         status = draw.choice(["Approved", "approved", "Rejected", "PendingManualApproval"])
-        texts = draw.choice(["net", None]), f"run{draw.randrange(200):03}", draw.choice(["0.7", " .8", "nan", "n/a", None]), None
-        yield number, f"group{number % 20}", number + 1, at(-draw.randrange(3)), status, "x", *texts, "none", 0, [], [], [], [], 0.0
+        origin = draw.choice(["net", None]), f"run{draw.randrange(200):03}"
+        facts = status, "x", *origin, draw.choice(["0.7", " .8", "nan", "n/a", None]), None
+        yield number, f"group{number % 20}", number + 1, at(-draw.randrange(3)), *facts, "none", 0, [], [], [], [], 0.0
     layouts = {"stable": list(FEATURES), "canary": ["merchant_pharmacy", *reversed(FEATURES[1:-1])]}
     for version, (variant, names) in enumerate(layouts.items(), start=1):
         scales = [1000.0 if name == "card_age_days" else 50.0 if name.endswith("_km") else 1.5 for name in names]
@@ -112,7 +120,8 @@ def _model_registry(draw):
 
 def _scrapes(draw, interval=30):
     jitter = draw.choice([0, 0, 3])
-    times = [second + round(draw.uniform(0, jitter), 3) for second in range(-600, 600, interval)] + [3540, 3570, 3600, 14400]
+    times = [second + round(draw.uniform(0, jitter), 3) for second in range(-600, 600, interval)]
+    times += [3540, 3570, 3600, 14400]
     return [at(second) for second in times if draw.random() > 0.15 and not 100 < second < 100 + 120 * jitter]
 
 
@@ -125,7 +134,8 @@ def _metric_samples(draw):
     ]:
         counters = [("http_requests_total", "/predict", kind, None) for kind in ("2xx", "5xx", "5xxx", None)]
         counters += [("model_fraud_flagged_total", None, None, None)] * (pod == "a")
-        for route, bounds in [("/predict", ["0.1", "0.5", "1.0", "1", "+Inf", "big"]), (None, ["+Inf"]), ("/x", ["0.1"])]:
+        histograms = {"/predict": ["0.1", "0.5", "1.0", "1", "+Inf", "big"], None: ["+Inf"], "/x": ["0.1"]}
+        for route, bounds in histograms.items():
             counters += [("http_request_duration_seconds_bucket", route, None, bound) for bound in bounds]
         for metric, route, kind, bound in counters:
             count = 0.0
@@ -138,10 +148,12 @@ def _metric_samples(draw):
             unlabelled = job, namespace, pod, None, None, None, None
             yield "CPUUtilization", *unlabelled, None, time, _sometimes(draw, level, None, NAN, INF)
             yield "kube_pod_info", *unlabelled, None, time, _sometimes(draw, 1.0, None, NAN, INF, chance=0.3)
-            yield draw.choice(["PSI", "roc_auc", "f1"]), *unlabelled, draw.choice(["x", "", None]), time, draw.choice([0.1, 0.4, NAN])
+            published, dimension = draw.choice(["PSI", "roc_auc", "f1"]), draw.choice(["x", "", None])
+            yield published, *unlabelled, dimension, time, draw.choice([0.1, 0.4, NAN])
 
 
 def _http_requests(draw):
+    odd_durations = [None, NAN, INF, -INF, 0.0, 0.1, 0.5, 1.0]
     periods = [-3, -2, -1, 0, 1, 4, 5, 10, 11, 12, 22, 23, 60]
     for number in range(900):
         job = draw.choice(["hot", "hot", "hot", "calm", "brief", f"job{draw.randrange(4)}"])
@@ -155,7 +167,7 @@ def _http_requests(draw):
             draw.choice(["/predict", None, "none"]),
             "GET",
             _sometimes(draw, 200, None, 99, 404, 500, 503, 599, 600, chance=0.05 if job == "calm" else 0.6),
-            None if job == "job0" else draw.choice([None, NAN, INF, -INF, 0.0, 0.1, 0.5, 1.0, *[draw.expovariate(4)] * 30]),
+            None if job == "job0" else draw.choice([*odd_durations, *[draw.expovariate(4)] * 30]),
         )
 
 
@@ -170,7 +182,8 @@ def _container_logs(draw):
             ("time", draw.choice([*map(json.dumps, times), "0"])),
             (draw.choice(["log", "Log", "ERROR"]), draw.choice(messages)),
         ]
-        line = _sometimes(draw, _object(draw.sample(pairs, draw.choice([3, 4]))), "ERROR plain", *NOT_OBJECTS, chance=0.2)
+        whole_line = _object(draw.sample(pairs, draw.choice([3, 4])))
+        line = _sometimes(draw, whole_line, "ERROR plain", *NOT_OBJECTS, chance=0.2)
         labels = draw.choice(["hot", "brief"]), draw.choice(["production", "preproduction"]), f"pod{draw.randrange(3)}"
         yield number, moment + timedelta(seconds=1), *labels, line
 
@@ -192,7 +205,8 @@ def _order_requests(draw):
 
 def _task_requests(draw):
     for number in range(900):
-        pairs = [("title", draw.choice(ODD_TITLES)), ("done", draw.choice(ODD_DONES)), ("title", f'"t{number}"'), ("Done", "true")]
+        pairs = [("title", draw.choice(ODD_TITLES)), ("done", draw.choice(ODD_DONES))]
+        pairs += [("title", f'"t{number}"'), ("Done", "true")]
         yield (
             number,
             at(draw.randrange(-100, 60) * 1200),
@@ -203,7 +217,15 @@ def _task_requests(draw):
         )
 
 
-_REPEATING = (_card_transactions, _score_requests, _metric_samples, _http_requests, _container_logs, _order_requests, _task_requests)
+_REPEATING = (
+    _card_transactions,
+    _score_requests,
+    _metric_samples,
+    _http_requests,
+    _container_logs,
+    _order_requests,
+    _task_requests,
+)
 _UNIQUE = (_prediction_log, _training_runs, _model_registry, _shop_users, _shop_products)
 
 

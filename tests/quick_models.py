@@ -1,7 +1,10 @@
 """Short training runs, for tests of the workflows around training rather than of model quality."""
 
+from dataclasses import replace
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from fraudlens.operators.training import fit_boosted_trees, fit_logistic, fit_neural_net
 
 QUICK_TRAINERS = {
@@ -16,6 +19,12 @@ def only(model_type: str) -> dict:
     return {model_type: QUICK_TRAINERS[model_type]}
 
 
+def contrary_trainer(training):
+    """A trainer that learns the labels the wrong way, and so ranks worse than chance."""
+    flipped = replace(training, rows=training.rows.withColumn("is_fraud", 1 - F.col("is_fraud")))
+    return fit_boosted_trees(flipped, trees=1, fraud_weight=1)
+
+
 def broken_trainer(_):
     """A trainer that always fails."""
     raise RuntimeError("The cluster went away")

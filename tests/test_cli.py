@@ -1,12 +1,17 @@
+import json
 from datetime import datetime, timedelta, timezone
 
 from fraudlens import cli
 from fraudlens.plans import monitoring
+from fraudlens.plans.training import train_and_select
+from tests.odd_tables import at, write_table
+from tests.quick_models import only
 
 
 def test_options_follow_the_parameters_of_a_job():
     paths = "--log-path a --baseline-path b --raw-path c --folder d"
-    options = cli.build_parser().parse_args(f"check-drift {paths} --check-time 2025-04-01 --lookback 1d --empirical".split())
+    command = f"check-drift {paths} --check-time 2025-04-01 --lookback 1d --empirical"
+    options = cli.build_parser().parse_args(command.split())
     assert options.job is monitoring.check_drift
     assert options.check_time == datetime(2025, 4, 1, tzinfo=timezone.utc)
     assert (options.lookback, options.threshold, options.empirical) == (timedelta(days=1), 0.25, True)
@@ -17,10 +22,27 @@ def test_help_lists_every_job():
     assert all(job.__name__.replace("_", "-") in overview for job in cli.JOBS)
 
 
-def test_from_nothing_to_a_report(spark, folder, monkeypatch, capsys):
+def test_from_nothing_to_a_monitored_model(spark, tmp_path, monkeypatch, capsys):
+    def run(command):
+        cli.main(command.replace("~", str(tmp_path)).split())
+        return capsys.readouterr().out
+
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main(["generate-transactions", "--rows", "500", "--output-path", f"{folder}/raw"])
-    cli.main(["build-feature-table", "--input-path", f"{folder}/raw", "--output-path", f"{folder}/features"])
-    cli.main(["report-fraud-rates", "--features-path", f"{folder}/features", "--results-path", f"{folder}/report"])
-    assert "fraud_rate_pct" in capsys.readouterr().out
-    assert sum(row.total_transactions for row in spark.read.parquet(f"{folder}/report").collect()) == 500
+    run("generate-transactions --rows 2000 --output-path ~/raw")
+    run("build-feature-table --input-path ~/raw --output-path ~/features --one-line-rows")
+    assert "grocery" in run("report-fraud-rates --features-path ~/features --results-path ~/report")
+    run("snapshot-baseline --features-path ~/features --baseline-path ~/baseline.json --approximate")
+
+    train_and_select(spark, f"{tmp_path}/raw", f"{tmp_path}/job", trainers=only("logistic_regression"))
+    assert "Approved" in run("review-version --folder ~/job --model-version 1")
+    assert "stable" in run("deploy-canary --folder ~/job --model-version 1")
+    risky = json.dumps({"amount_log": 7, "txn_count_last_hour": 6, "distance_from_home_km": 450})
+    requests = [(number, at(number), "/invocations", "canary", risky) for number in range(40)]
+    write_table(tmp_path / "requests", "score_requests", requests)
+    assert "true" in run("serve-requests --requests-path ~/requests --registry-path ~/job/registry --folder ~/job")
+
+    paths = "--log-path ~/job/prediction_log --baseline-path ~/baseline.json --raw-path ~/raw --folder ~/job"
+    assert "drift_detected" in run(f"check-drift {paths} --check-time 2025-03-31T01:00")
+    assert "red" in run(f"backfill-drift {paths}")
+    sweep = "expire-predictions --source-path ~/job/prediction_log --table-path ~/swept --sweep-time"
+    assert run(f"{sweep} 2025-04-30T00:00:38").count("prediction-") == 2

@@ -18,7 +18,7 @@ from fraudlens.sources.artifacts import load_baseline, save_baseline
 from fraudlens.sources.tables import table_path
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
-DECILES = np.arange(1, 10) / 10
+DECILES = tuple(tenths / 10 for tenths in range(1, 10))
 
 
 def test_exact_deciles_and_shares_match_numpy(table, many_tasks):
@@ -59,7 +59,7 @@ def test_approximate_deciles_are_close_and_their_shares_exact(spark, request, da
 
 
 def test_baseline_files_keep_infinite_edges_and_may_hold_edges_only(spark, folder):
-    baseline = [FeatureBins("hour_cos", 2, tuple(DECILES.tolist()), tuple(range(10)))]
+    baseline = [FeatureBins("hour_cos", 2, DECILES, tuple(range(10)))]
     save_baseline(spark, baseline, f"{folder}/own.json")
     assert load_baseline(spark, f"{folder}/own.json") == baseline
     edges = json.loads(Path(folder, "own.json").read_text())["hour_cos"]["bin_edges"]
@@ -79,9 +79,10 @@ def test_unchanged_data_drifts_only_against_equal_shares(table):
 
 def test_reports_need_thirty_rows_and_break_ties_by_feature_order(table):
     rows = [("few", 0.0, 0.0)] * 29 + [("enough", 1.0, 0.0)] * 30 + [("blank", None, None)] * 30
-    baseline = [FeatureBins(name, number, tuple(DECILES.tolist())) for number, name in enumerate(["hour_sin", "hour_cos"])]
+    baseline = [FeatureBins("hour_sin", 0, DECILES), FeatureBins("hour_cos", 1, DECILES)]
     scores = feature_psi(table("window string, hour_sin double, hour_cos double", rows), baseline, ["window"])
-    assert rows_of(drift_reports(scores, ["window"]).select("window", "status", "skip_reason", "max_drift_feature")) == [
+    reports = drift_reports(scores, ["window"])
+    assert rows_of(reports.select("window", "status", "skip_reason", "max_drift_feature")) == [
         ("blank", "skipped", "no_features", None),
         ("enough", "drift_detected", None, "hour_sin"),
         ("few", "skipped", "insufficient_data", None),

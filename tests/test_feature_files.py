@@ -19,7 +19,8 @@ def purchase(name, category="gas", label=0):
 
 
 def test_csv_keeps_text_and_numbers_exactly(spark, table, folder):
-    texts = [text for text in ODD_TEXTS if text] + ["\r\nfirst", "text", " ", "nul\0", "null", "\ufeffmark", "x" * 50_000]
+    texts = [text for text in ODD_TEXTS if text]
+    texts += ["\r\nfirst", "text", " ", "nul\0", "null", "\ufeffmark", "x" * 50_000]
     rows = [(text, 0.1 + 0.2, -(2**63), at(-1e-6)) for text in texts] + [("tiny", 5e-324, 2**63 - 1, None)]
     schema = "text string, number double, count bigint, time timestamp"
     write_csv(table(schema, rows).repartition(len(rows)), folder)

@@ -37,7 +37,8 @@ def test_hours_that_are_equal_on_paper_get_equal_features(check):
 
 
 def test_first_hot_merchant_column_wins(table):
-    schema = ", ".join(f"merchant_{name} int" for name in ("gas", "electronics", "grocery", "online", "restaurant", "travel"))
+    categories = "gas", "electronics", "grocery", "online", "restaurant", "travel"
+    schema = ", ".join(f"merchant_{name} int" for name in categories)
     rows = table(schema, [(1, 1, 0, 0, 0, 0), (0, 0, 0, 0, 0, 0), (0, None, 0, 1, 0, 0)])
     assert [row[0] for row in rows.select(features.decode_merchant()).collect()] == ["electronics", "unknown", "online"]
 

@@ -15,7 +15,8 @@ from tests.odd_tables import at
 def test_the_first_failure_counts_and_refusals_use_no_number(table):
     # A shop made up for this test.
     users = table(TABLES["shop_users"], [(1, "Someone", "someone@example.com")])
-    products = table(TABLES["shop_products"], [(1, "Lamp", 89.99, True), (2, "Desk", 349.0, True), (3, "Mat", 24.5, False)])
+    catalogue = [(1, "Lamp", 89.99, True), (2, "Desk", 349.0, True), (3, "Mat", 24.5, False)]
+    products = table(TABLES["shop_products"], catalogue)
     wishes = [(1, 2, None), (9, 3, 1), (1, 9, 1), (1, 3, 1), (None, 9, 1), (1, 1, 2)]
     requests = table(TABLES["order_requests"], [(number, at(0), *wish) for number, wish in enumerate(wishes)])
     decisions = decide_orders(requests, users, products)

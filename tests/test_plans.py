@@ -52,13 +52,20 @@ def test_only_needed_columns_are_read(plan_of, query, columns):
         (quality.classification_metrics, 1),
         (selection.candidate_runs, 1),
         (drift.daily_drift_empirical, 1),
-        (metrics.counter_rates, 2),
+        (metrics.pod_counts, 2),
     ],
 )
 def test_shuffles_are_few(plan_of, query, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(query), re.MULTILINE)) == shuffles
 
 
+def test_samples_are_shuffled_without_their_labels(plan_of):
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of(metrics.counter_rates), re.MULTILINE)
+    with_samples = [columns for columns in shuffled if "sample_value" in columns]
+    assert len(with_samples) == 2
+    assert not [columns for columns in with_samples if "pod" in columns]
+
+
 def test_recent_runs_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(selection.candidate_runs))
 

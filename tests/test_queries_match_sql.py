@@ -27,7 +27,6 @@ from fraudlens.queries import (
     selection_sql,
     tasks,
     tasks_sql,
-    training,
     transactions,
     transactions_sql,
 )

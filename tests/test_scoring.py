@@ -3,8 +3,6 @@ import math
 import random
 from pathlib import Path
 
-import pytest
-
 from fraudlens.operators import quality
 from fraudlens.operators.requests import answer_requests
 from fraudlens.operators.scaling import Scaler

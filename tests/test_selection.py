@@ -41,7 +41,8 @@ def test_evaluating_again_registers_and_publishes_nothing_twice(spark, odd_data,
     for _ in range(2):
         evaluate_runs(spark, *inputs, f"{folder}/report", folder)
     packages = [row.package_id for row in ModelRegistry(spark, folder).versions().collect()]
-    assert len(packages) == len(set(packages)) == len(odd_rows()["model_registry"]) + len(run_sql(REGISTER_WINNERS, odd_data))
+    winners = run_sql(REGISTER_WINNERS, odd_data)
+    assert len(packages) == len(set(packages)) == len(odd_rows()["model_registry"]) + len(winners)
     assert published_metrics(spark, folder).read().count() == len(run_sql(PUBLISH_WINNER_METRICS, odd_data))
     assert {"candidates", "selected", "improved"} <= set(spark.read.json(f"{folder}/report").columns)
 
@@ -66,6 +67,8 @@ def test_a_version_is_approved_tried_and_promoted(spark, table, folder):
     assert Deployment.of(read_registry(spark, f"{folder}/registry")).weights == {"stable": 100, "canary": 0}
 
 
-def test_a_registry_needs_one_model_per_variant(table):
+@pytest.mark.parametrize("variants", [["canary"], ["stable", "stable"], ["stable", "canary", "canary"]])
+def test_a_registry_needs_one_stable_model_and_at_most_one_canary(table, variants):
+    versions = [version(number, "Approved", variant=variant) for number, variant in enumerate(variants)]
     with pytest.raises(ValueError, match="exactly one"):
-        Deployment.of(table(TABLES["model_registry"], [version(1, "Approved", variant="stable")]))
+        Deployment.of(table(TABLES["model_registry"], versions))

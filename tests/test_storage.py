@@ -13,7 +13,7 @@ from fraudlens.queries.retention import PREDICTION_SWEEP_TIME
 from fraudlens.session import scratch_folder
 from fraudlens.sources.deliveries import read_in_batches
 from fraudlens.sources.snapshots import SnapshotTable
-from fraudlens.sources.tables import AppendTable, read_table, table_path
+from fraudlens.sources.tables import AppendTable, read_table, replace_table, table_path
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import at, odd_rows
 
@@ -36,6 +36,24 @@ def test_keyed_append_adds_each_key_once(spark, table, folder):
     assert all("part=3" in path for path in stored.read([3, 9]).inputFiles())
 
 
+def test_an_append_ignores_what_a_killed_job_left_behind(spark, table, folder):
+    rows = table(SCHEMA, [(1, 1)])
+    rows.write.parquet(f"{folder}/_temporary/0/task_202501010000_0001_m_000000")
+    stored = AppendTable(spark, folder, SCHEMA)
+    stored.add_new(rows, ["id"])
+    assert_same_rows(stored.read(), [(1, 1)])
+
+
+def test_replacing_a_table_destroys_nothing(spark, table, tmp_path):
+    path = f"{tmp_path}/table"
+    replace_table(table(SCHEMA, [(1, 1)]), path)
+    with pytest.raises(Exception, match="lost"):
+        replace_table(spark.range(9).select(F.raise_error("lost").cast("int").alias("id")), path)
+    assert_same_rows(replace_table(spark.read.parquet(path).withColumn("id", F.col("id") + 1), path), [(2, 1)])
+    (earlier,) = tmp_path.glob("_replaced-table-*")
+    assert_same_rows(spark.read.parquet(*map(str, earlier.glob("*.parquet"))), [(1, 1)])
+
+
 def test_a_retried_load_replaces_only_itself(spark, table, folder):
     stored = AppendTable(spark, folder, f"{SCHEMA}, load_id bigint", "part")
     for load_id in (0, 1, 1):
@@ -72,7 +90,8 @@ def test_a_failed_commit_leaves_the_last_snapshot(spark, table, folder):
 def test_a_single_file_is_divided_into_batches_without_loss(spark, small_data):
     batches = read_in_batches(spark, small_data, "order_requests", batches=4)
     assert len(batches) == 4
-    assert_same_rows([row for batch in batches for row in rows_of(batch)], read_table(spark, small_data, "order_requests"))
+    together = [row for batch in batches for row in rows_of(batch)]
+    assert_same_rows(together, read_table(spark, small_data, "order_requests"))
 
 
 def test_feature_store_does_not_depend_on_order_or_retries(spark, odd_data, folder):
@@ -112,7 +131,8 @@ def test_telemetry_is_swept_in_place(spark, odd_data, folder):
 
     sweep_time = at(15 * 86400 - 120)
     retention.expire_telemetry(spark, folder, sweep_time)
-    assert_same_rows(metrics.read().drop("data_date"), [row for row in odd_rows()["metric_samples"] if row[9] >= at(-120)])
+    young_rows = [row for row in odd_rows()["metric_samples"] if row[9] >= at(-120)]
+    assert_same_rows(metrics.read().drop("data_date"), young_rows)
     assert metrics.read([date(2025, 3, 31)]).inputFiles() == young_files
     assert retention.LOGS.table(spark, folder).read().count() == 0
     assert {row.dropped_rows for row in retention.expire_telemetry(spark, folder, sweep_time).collect()} == {0}

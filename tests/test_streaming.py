@@ -53,7 +53,8 @@ def test_feature_store(spark, odd_data, stream, folder, monkeypatch):
     stop_and_resume(lambda: ingest.start_feature_store(stream("card_transactions"), folder))
     store = FeatureStore(spark, folder)
     assert_same_rows(store.history.read().drop("load_id"), run_sql(feature_store_sql.FEATURE_STORE_INGEST, odd_data))
-    assert_same_rows(store.online.read().drop("event_date"), run_sql(feature_store_sql.ONLINE_FEATURES_UPSERT, odd_data))
+    online = store.online.read().drop("event_date")
+    assert_same_rows(online, run_sql(feature_store_sql.ONLINE_FEATURES_UPSERT, odd_data))
 
 
 def test_log_ingest(spark, odd_data, stream, folder, monkeypatch):
@@ -113,7 +114,9 @@ def deliver(spark, tmp_path):
 
 def test_silence_clears_an_alarm_and_late_requests_withdraw_it(spark, deliver, folder):
     def changes_after(*requests):
-        rows = [(number, at(second), job, "dev", "pod", "/", "GET", status, 0.1) for number, second, job, status in requests]
+        rows = [
+            (number, at(second), job, "dev", "pod", "/", "GET", status, 0.1) for number, second, job, status in requests
+        ]
         rollups.start_rollup(rollups.ERROR_ALARM, deliver("http_requests", rows), folder).awaitTermination()
         return [row[1:3] for row in rows_of(rollups.ERROR_ALARM.read(spark, folder))]
 
@@ -139,19 +142,19 @@ def test_task_lists_are_right_after_every_batch(spark, deliver, folder, monkeypa
 
 
 @pytest.mark.parametrize(
-    ("pages", "name", "time_index", "statement"),
+    ("pages", "name", "clock", "statement"),
     [
         pytest.param(paging.error_pages, "http_requests", 1, health_sql.STREAM_ERROR_ALARM, id="errors"),
         pytest.param(paging.cpu_pages, "metric_samples", 9, health_sql.STREAM_CPU_ALARMS, id="cpu"),
     ],
 )
-def test_pages_equal_the_batch_changes_for_punctual_events(spark, odd_data, tmp_path, pages, name, time_index, statement):
-    rows = sorted(odd_rows()[name], key=lambda row: row[time_index])
+def test_pages_for_punctual_events_equal_the_batch_result(spark, odd_data, tmp_path, pages, name, clock, statement):
+    rows = sorted(odd_rows()[name], key=lambda row: row[clock])
     write_table(tmp_path / f"{name}.parquet", name, rows + rows[:50])
     writer = pages(read_as_stream(spark, str(tmp_path), name)).writeStream.trigger(availableNow=True)
     writer.start(f"{tmp_path}/pages", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
 
-    settled = rows[-1][time_index] - timedelta(minutes=20)
+    settled = rows[-1][clock] - timedelta(minutes=20)
     sent = spark.read.parquet(f"{tmp_path}/pages").where(F.col("period_start") < settled)
     expected = rows_of(run_sql(f"SELECT job, period_start, new_state FROM ({statement})", odd_data))
     assert len(expected) > 4

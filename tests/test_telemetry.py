@@ -7,6 +7,7 @@ import pytest
 
 from fraudlens.operators import alarms, logs, series
 from fraudlens.plans.telemetry import notifications, watch_error_rate
+from fraudlens.queries.health import latency_percentiles_approx
 from fraudlens.queries.health_sql import STREAM_ERROR_ALARM
 from fraudlens.schemas import TABLES
 from fraudlens.sources.tables import table_path
@@ -34,7 +35,8 @@ def rate_by_hand(points, end, length):
     increase = sum(after - before if after >= before else after for (_, before), (_, after) in pairwise(seen))
     span = seen[-1][0] - seen[0][0]
     interval = span / (len(seen) - 1)
-    head, tail = (interval / 2 if gap >= 1.1 * interval else gap for gap in (seen[0][0] - end + length, end - seen[-1][0]))
+    gaps = seen[0][0] - end + length, end - seen[-1][0]
+    head, tail = (interval / 2 if gap >= 1.1 * interval else gap for gap in gaps)
     if increase > 0 and seen[0][1] >= 0:
         head = min(head, span * seen[0][1] / increase)
     return at(end), increase, increase * (span + head + tail) / span / length
@@ -79,6 +81,22 @@ def test_matchers_cover_the_whole_label_and_take_null_as_empty(table):
     assert selected(equals={"kube_namespace": "", "job": "job"}) == {None, ""}
 
 
+@pytest.mark.parametrize("data", ["odd_data", "medium_data"])
+def test_latency_percentiles_are_durations_of_nearly_the_right_rank(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    timed = run_sql("SELECT DISTINCT * FROM http_requests WHERE isfinite(duration_s)", data_dir).to_pandas()
+    hours = timed.ts.dt.tz_convert("UTC").dt.floor("h")
+    groups = {key: group.duration_s for key, group in timed.groupby(["job", hours])}
+    for job, hour, count, *percentiles in rows_of(latency_percentiles_approx(spark, data_dir)):
+        durations = groups.pop((job, hour))
+        assert count == len(durations)
+        for share, value in zip((0.5, 0.95, 0.99), percentiles):
+            assert (durations == value).any()
+            assert (durations < value).sum() <= (share + 0.001) * count + 1
+            assert (durations <= value).sum() >= (share - 0.001) * count - 1
+    assert not groups
+
+
 def error_states(table, errors_per_hundred, rule):
     tallies = [("job", at(300 * period), 100, errors) for period, errors in enumerate(errors_per_hundred)]
     states = alarms.judge_errors(table(TALLIES, [tally for tally in tallies if tally[3] is not None]), rule)
@@ -105,6 +123,6 @@ def test_each_alarm_and_recovery_is_notified_once(spark, odd_data, folder):
 @pytest.mark.parametrize(("text", "found"), [("a/b", [1]), ('"q"', [2]), ("é", [3]), ("x\ny", [3]), ("log", [4])])
 def test_search_sees_through_escapes_but_not_into_the_envelope(table, text, found):
     # Log lines made up for this test.
-    lines = [r'{"log": "a\/b"}', r'{"log": "\"q\""}', r'{"log": "é x\ny"}', '{"log": cut off']
+    lines = [r'{"log": "a\/b"}', r'{"log": "\"q\""}', r'{"log": "\u00e9 x\ny"}', '{"log": cut off']
     rows = [(number, at(0), "job", "dev", "pod", line) for number, line in enumerate(lines, start=1)]
     assert [row.entry_id for row in logs.search_logs(table(TABLES["container_logs"], rows), text).collect()] == found

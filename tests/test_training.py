@@ -21,7 +21,7 @@ from fraudlens.sources.registry import ModelRegistry
 from fraudlens.sources.tables import read_table, table_path
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import odd_rows, write_table
-from tests.quick_models import QUICK_TRAINERS, broken_trainer, only
+from tests.quick_models import QUICK_TRAINERS, broken_trainer, contrary_trainer, only
 
 
 def rank_auc(labels, scores):
@@ -63,7 +63,7 @@ def test_each_full_size_model_ranks_held_out_rows_better_than_velocity_alone(spa
     trainings = (queries.train_logistic, queries.train_boosted_trees, queries.train_neural_net)
     for result in side_by_side(spark, *[partial(query, spark, medium_data) for query in trainings]):
         scored = result.toPandas()
-        assert sorted(zip(scored.transaction_id, scored.is_fraud)) == sorted(zip(held_out.transaction_id, held_out.is_fraud))
+        assert_same_rows(zip(scored.transaction_id, scored.is_fraud), zip(held_out.transaction_id, held_out.is_fraud))
         assert scored.fraud_probability.between(0, 1).all()
         assert (scored.predicted_fraud == (scored.fraud_probability >= 0.5)).all()
         floor = rank_auc(held_out.is_fraud, held_out.txn_count_last_hour)
@@ -93,7 +93,7 @@ def test_a_run_records_the_metrics_of_its_saved_bundle(spark, odd_data, folder):
 
 
 def test_workflow_resumes_after_a_failed_stage_and_registers_once(spark, odd_data, folder):
-    inputs = table_path(odd_data, "card_transactions"), table_path(odd_data, "model_registry"), folder
+    inputs = table_path(odd_data, "card_transactions"), folder, table_path(odd_data, "model_registry")
     with pytest.raises(RuntimeError, match="went away"):
         training.train_and_select(spark, *inputs, trainers=QUICK_TRAINERS | {"neural_net": broken_trainer})
     finished = dict.fromkeys(QUICK_TRAINERS, broken_trainer)
@@ -124,8 +124,9 @@ def test_nothing_is_trained_without_both_classes(spark, tmp_path):
 @pytest.fixture(scope="module")
 def retrain(spark, odd_data, tmp_path_factory):
     baseline_path = store_baseline(spark, odd_data, str(tmp_path_factory.mktemp("baseline")))
-    log, raw, registry = (table_path(odd_data, name) for name in ("prediction_log", "card_transactions", "model_registry"))
-    return partial(retraining.retrain_on_drift, spark, log, baseline_path, raw, registry, check_time=CHECK_TIME)
+    log, raw, registry = map(partial(table_path, odd_data), ("prediction_log", "card_transactions", "model_registry"))
+    job = partial(retraining.retrain_on_drift, spark, log, baseline_path, raw)
+    return partial(job, check_time=CHECK_TIME, registry_path=registry)
 
 
 def test_no_drift_means_no_training(spark, retrain, folder):
@@ -133,9 +134,9 @@ def test_no_drift_means_no_training(spark, retrain, folder):
     assert not files.exists(spark, f"{folder}/trainings")
 
 
-@pytest.mark.parametrize(("model_type", "is_better"), [("boosted_trees", True), ("logistic_regression", False)])
-def test_drift_triggers_a_retraining_that_registers_only_a_better_model(spark, retrain, folder, model_type, is_better):
-    outcome = retrain(folder, trainers=only(model_type)).first()
+@pytest.mark.parametrize(("trainers", "is_better"), [(only("boosted_trees"), True), ({"bad": contrary_trainer}, False)])
+def test_drift_triggers_a_retraining_that_registers_only_a_better_model(spark, retrain, folder, trainers, is_better):
+    outcome = retrain(folder, trainers=trainers).first()
     assert (outcome.drift_status, outcome.outcome, outcome.champion_roc_auc) == ("drift_detected", "succeeded", 0.6)
     assert outcome.registered == (outcome.roc_auc > 0.6) == is_better
     notice = files.read_json(spark, f"{folder}/notices/drift-20250401T000000Z.json")
