@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from fraudlens.functions.columns import evaluated_once
 from fraudlens.functions.numbers import DECIMAL_TEXT, finite
 
+# A Unicode escape that a non-ASCII character cuts short. Spark's parser takes some of those for hex digits.
+_BROKEN_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u\p{XDigit}{0,3}\P{ASCII}"
+
 
 def with_json(rows: DataFrame, text: str) -> DataFrame:
     """Parse a text column once, adding ``json_valid`` and ``json_fields``.
@@ -20,10 +23,12 @@ def with_json(rows: DataFrame, text: str) -> DataFrame:
     # hash in second place proves that the text was one value and nothing more.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
+    is_one_value = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
+    has_broken_escape = F.col(text).contains("\\u") & F.col(text).rlike(_BROKEN_ESCAPE)
     fields = F.try_variant_get("_sealed", "$[0]", "map<string, variant>")
     return (
         rows.withColumn("_sealed", evaluated_once(F.try_parse_json(sealed)))
-        .withColumn("json_valid", F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal))
+        .withColumn("json_valid", is_one_value & ~has_broken_escape)
         .withColumn("json_fields", F.when(F.col("json_valid"), fields))
         .drop("_sealed")
     )

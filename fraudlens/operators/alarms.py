@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.numbers import is_finite
 from fraudlens.functions.times import MINUTE, index_time, period_index, period_start
 from fraudlens.operators.traffic import count_requests
+from fraudlens.session import checkpointed
 
 CPU_METRIC = "CPUUtilization"
 
@@ -156,7 +157,7 @@ def error_incidents(tallies: DataFrame, error_output: DataFrame, rule: ErrorRule
     Incidents start and end on period borders, so entries are counted per period and pod and then
     matched by equality, where a join on time ranges would compare all pairs within a job.
     """
-    periods = (
+    periods = checkpointed(
         _assessed(tallies, rule)
         .where("breach")
         .withColumn("run", F.col("period") - F.row_number().over(_timeline()))

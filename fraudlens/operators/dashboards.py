@@ -47,14 +47,14 @@ def _traffic(samples: DataFrame, by: Sequence[str], window: timedelta) -> DataFr
     )
 
 
-def service_dashboard(samples: DataFrame, window: timedelta = RATE_WINDOW) -> DataFrame:
-    """Requests per second, percentage of server errors with its colour, and p95 latency, per job and minute."""
-    traffic = _traffic(samples, ["job"], window).where(F.col("request_rate").isNotNull())
+def service_dashboard(samples: DataFrame, by: Sequence[str] = ("job",), window: timedelta = RATE_WINDOW) -> DataFrame:
+    """Requests per second, percentage of server errors with its colour, and p95 latency, per group and minute."""
+    traffic = _traffic(samples, by, window).where(F.col("request_rate").isNotNull())
     return (
         with_quantiles(traffic, {"p95_s": 0.95})
         .withColumn("error_pct", F.try_divide(F.col("error_rate") * 100, "request_rate"))
         .withColumn("error_band", severity_band(F.round("error_pct", 6), ERROR_PERCENT_STEPS))
-        .select("job", "eval_time", "request_rate", "error_pct", "error_band", "p95_s")
+        .select(*by, "eval_time", "request_rate", "error_pct", "error_band", "p95_s")
     )
 
 

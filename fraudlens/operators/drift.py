@@ -17,6 +17,7 @@ from fraudlens.functions.times import period_start, shifted, utc_date
 from fraudlens.operators.baseline import BINS, Baseline, count_bins
 from fraudlens.operators.predictions import LOOKBACK, count_flags
 from fraudlens.operators.scoring import LOGGED_SCORE_DECIMALS, SCORE
+from fraudlens.session import checkpointed
 
 DRIFT_DETECTED, NO_DRIFT, SKIPPED = "drift_detected", "ok", "skipped"
 DRIFT_THRESHOLD = 0.25
@@ -157,7 +158,7 @@ def score_drift(predictions: DataFrame, training_scores: DataFrame, min_rows: in
 def sanity_check(alerts: DataFrame, predictions: DataFrame, window: timedelta = LOOKBACK) -> DataFrame:
     """Judge each alerted ``window_start`` by its flagged share, shown beside that of the window before."""
     names = {"period_start": "window_start", "predictions": "scored"}
-    flags = count_flags(predictions, window).withColumnsRenamed(names)
+    flags = checkpointed(count_flags(predictions, window)).withColumnsRenamed(names)
     next_start = shifted(F.col("window_start"), window)
     previous = flags.select(next_start.alias("window_start"), F.col("flagged_share").alias("previous_share"))
     verdict = F.when(F.col("flagged_share").between(*PLAUSIBLE_FLAGGED_SHARES), "plausible").otherwise("suspect_input")

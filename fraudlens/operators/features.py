@@ -43,7 +43,8 @@ def engineer_features(
 
 def feature_columns(table: DataFrame) -> list[str]:
     """The columns of a feature table that a model takes, whichever merchant categories it was built with."""
-    return [name for name in table.columns if name in FEATURES or name.startswith(MERCHANT_PREFIX)]
+    numbers = [name for name, kind in table.dtypes if kind != "string"]
+    return [name for name in numbers if name in FEATURES or name.startswith(MERCHANT_PREFIX)]
 
 
 def is_complete(table: DataFrame) -> Column:
@@ -62,6 +63,17 @@ def learn_vocabulary(transactions: DataFrame) -> DataFrame:
     return number_rows(categories, ["merchant_category"], "position", start=0)
 
 
+def observed_categories(transactions: DataFrame, most: int = 1000) -> list[str]:
+    """The merchant categories that occur, for a feature table with a column for each of them.
+
+    Raises if they cannot be columns; ``one_hot`` encodes any vocabulary.
+    """
+    found = sorted(row[0] for row in transactions.select("merchant_category").dropna().distinct().take(most + 1))
+    if len(found) > most or len({category.lower() for category in found}) < len(found):
+        raise ValueError(f"There are over {most} merchant categories, or some differ only in case")
+    return found
+
+
 def one_hot(transactions: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Replace the merchant category by ``dummies``, one entry per vocabulary value, and ``hot_column``.
 

@@ -61,27 +61,30 @@ def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
 
     Spark samples the cut points anew for each evaluation, so the result is checkpointed.
     """
-    return checkpointed(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+    sliced = checkpointed(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+    return sliced.withMetadata(SLICE, {"slices": sliced.rdd.getNumPartitions()})
 
 
-def with_running(sliced: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running values per group to sliced rows. ``order`` must be unique within a group."""
-    earlier_slices = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    key = [*by, SLICE]
-    carried = (
-        sliced.groupBy(*key)
+def _carried_values(sliced: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    """For each group that reaches into a slice from an earlier one, its values on entering that slice."""
+    earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sliced.groupBy(*by, SLICE)
         .agg(*[spec.over_slice(spec.value, F.struct(*order)).alias(name) for name, spec in columns.items()])
         .select(
-            *[F.col(name).alias(f"_into_{name}") for name in key],
-            *[
-                spec.over_frame(F.col(name)).over(earlier_slices).alias(f"_carried_{name}")
-                for name, spec in columns.items()
-            ],
-            F.count("*").over(earlier_slices).alias("_earlier_slices"),
+            *[F.col(name).alias(f"_into_{name}") for name in (*by, SLICE)],
+            *[spec.over_frame(F.col(name)).over(earlier).alias(f"_carried_{name}") for name, spec in columns.items()],
+            F.count("*").over(earlier).alias("_earlier_slices"),
         )
         .where(F.col("_earlier_slices") > 0)
     )
-    within_slice = Window.partitionBy(*key).orderBy(*order)
+
+
+def with_running(sliced: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    """Add running values per group to sliced rows. ``order`` must be unique within a group."""
+    slices = sliced.schema[SLICE].metadata.get("slices")
+    carried = _carried_values(sliced.limit(0) if slices == 1 else sliced, by, order, **columns)
+    within_slice = Window.partitionBy(SLICE, *by).orderBy(*order)
     values = {
         name: spec.combine(
             F.col(f"_carried_{name}"),
@@ -89,9 +92,11 @@ def with_running(sliced: DataFrame, by: Sequence[str], order: Sequence[str], **c
         )
         for name, spec in columns.items()
     }
+    # Hashing would put several task-sized slices into one task.
+    placed = sliced.repartitionById(slices, SLICE) if slices else sliced
     # Only the first group of a slice can have begun in an earlier one: at most one row per slice is broadcast.
-    continues = all_of(F.col(name).eqNullSafe(F.col(f"_into_{name}")) for name in key)
-    return sliced.join(F.broadcast(carried), continues, "left").withColumns(values).drop(*carried.columns)
+    continues = all_of(F.col(name).eqNullSafe(F.col(f"_into_{name}")) for name in (*by, SLICE))
+    return placed.join(F.broadcast(carried), continues, "left").withColumns(values).drop(*carried.columns)
 
 
 def scan_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:

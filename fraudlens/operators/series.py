@@ -19,10 +19,6 @@ from fraudlens.schemas import SERIES_LABELS
 RATE_WINDOW = timedelta(minutes=5)
 STALE_AFTER = timedelta(minutes=5)
 
-# A series is worked on in blocks of this many windows. Longer blocks copy fewer samples across their
-# borders; shorter ones spread a large series over more tasks.
-WINDOWS_PER_BLOCK = 6
-
 _FINGERPRINT = ["series_high", "series_low"]
 
 
@@ -77,43 +73,63 @@ def _extrapolated_rate(window: timedelta) -> Column:
     return increase * (span + leading + trailing) / span / window.total_seconds()
 
 
-def counter_rates(samples: DataFrame, window: timedelta = RATE_WINDOW, step: timedelta = MINUTE) -> DataFrame:
-    """Each counter series' ``increase`` and per-second ``rate`` at every ``eval_time`` that sees two samples.
+def _growth(before: Column, after: Column) -> Column:
+    """How much a counter grew between two samples. After a drop it is taken to have restarted from 0."""
+    return F.when(after < before, after).otherwise(after - before)
 
-    After a drop the counter is taken to have restarted from 0. Work is divided by series and time
-    block, with the samples just before a block copied into it, so no task needs a whole series.
-    """
-    ticks = whole_steps(window, step)
-    block_ticks = ticks * WINDOWS_PER_BLOCK
-    value, previous = F.col("sample_value"), F.col("previous_value")
-    first_tick, last_tick = F.col("first_tick"), F.col("first_tick") + (ticks - 1)
-    block_start = F.col("block") * block_ticks
-    block_end = block_start + (block_ticks - 1)
-    in_order = Window.partitionBy(*_FINGERPRINT, "block").orderBy("ts")
-    ticks_in_block = F.sequence(F.greatest(first_tick, block_start), F.least(last_tick, block_end))
-    sees_previous = F.coalesce(F.col("previous_tick") > F.col("tick") - ticks, F.lit(False))
-    usable = samples.where(is_finite(value))
+
+def _summarise_steps(usable: DataFrame, step: timedelta) -> DataFrame:
+    """One row per series and step: its first and last sample, their number, and the growth between them."""
+    value = F.col("sample_value")
+    within_step = Window.partitionBy(*_FINGERPRINT, "own_tick").orderBy("micros")
     return (
         _with_fingerprint(usable)
         .select(*_FINGERPRINT, "ts", value)
         .distinct()
-        .withColumn("first_tick", _first_tick(step))
-        .withColumn("block", F.explode(F.sequence(F.floor(first_tick / block_ticks), F.floor(last_tick / block_ticks))))
-        .withColumns({"previous_value": F.lag(value).over(in_order), "previous_tick": F.lag(first_tick).over(in_order)})
-        .withColumn("growth", F.when(value >= previous, value - previous).otherwise(value))
-        .withColumn("tick", F.explode(ticks_in_block))
-        .groupBy(*_FINGERPRINT, "block", "tick")
+        .select(*_FINGERPRINT, _first_tick(step).alias("own_tick"), F.unix_micros("ts").alias("micros"), value)
+        .withColumn("previous_value", F.lag(value).over(within_step))
+        .groupBy(*_FINGERPRINT, "own_tick")
+        .agg(
+            F.count("*").alias("samples"),
+            F.zeroifnull(F.sum(_growth(F.col("previous_value"), value))).alias("growth"),
+            F.min("micros").alias("first_micros"),
+            F.max("micros").alias("last_micros"),
+            F.min_by(value, "micros").alias("first_value"),
+            F.max_by(value, "micros").alias("last_value"),
+        )
+    )
+
+
+def counter_rates(samples: DataFrame, window: timedelta = RATE_WINDOW, step: timedelta = MINUTE) -> DataFrame:
+    """Each counter series' ``increase`` and per-second ``rate`` at every ``eval_time`` that sees two samples.
+
+    Samples are first summarised step by step, which spreads a dense series over all tasks and leaves
+    it no more rows than any other. Windows are then put together from the summaries.
+    """
+    ticks, own_tick = whole_steps(window, step), F.col("own_tick")
+    usable = samples.where(is_finite(F.col("sample_value")))
+    # The rates are partitioned by series already, so only the labels move, and neither side is sorted.
+    labels = _with_fingerprint(usable.select(*SERIES_LABELS).distinct()).hint("shuffle_hash")
+    timeline = Window.partitionBy(*_FINGERPRINT).orderBy(own_tick)
+    sees_previous_step = F.col("previous_tick") > F.col("tick") - ticks
+    bridge = F.when(sees_previous_step, _growth(F.col("previous_value"), F.col("first_value"))).otherwise(0.0)
+    return (
+        _summarise_steps(usable, step)
+        .withColumn("previous_tick", F.lag(own_tick).over(timeline))
+        .withColumn("previous_value", F.lag("last_value").over(timeline))
+        .withColumn("tick", F.explode(F.sequence(own_tick, own_tick + (ticks - 1))))
+        .groupBy(*_FINGERPRINT, "tick")
         .agg(
-            F.count_if(sees_previous).alias("intervals"),
-            F.sum(F.when(sees_previous, F.col("growth"))).alias("increase"),
-            F.max(F.when(~sees_previous, value)).alias("first_value"),
-            F.unix_micros(F.min("ts")).alias("first_micros"),
-            F.unix_micros(F.max("ts")).alias("last_micros"),
+            (F.sum("samples") - 1).alias("intervals"),
+            F.sum(F.col("growth") + bridge).alias("increase"),
+            F.min("first_micros").alias("first_micros"),
+            F.max("last_micros").alias("last_micros"),
+            F.min_by("first_value", own_tick).alias("first_value"),
         )
         .where(F.col("intervals") > 0)
         .withColumn("eval_time", index_time(F.col("tick"), step))
         .withColumn("rate", _extrapolated_rate(window))
-        .join(_with_fingerprint(usable.select(*SERIES_LABELS).distinct()), _FINGERPRINT)
+        .join(labels, _FINGERPRINT)
         .select(*SERIES_LABELS, "eval_time", "increase", "rate")
     )
 

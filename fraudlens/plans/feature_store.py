@@ -15,9 +15,9 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        dated = f"{_RECORD}, event_date date"
-        self.history = AppendTable(spark, f"{folder}/history", f"{dated}, {LOAD_ID} bigint", "event_date")
-        self.refused = AppendTable(spark, f"{folder}/refused", f"{_RECORD}, reject_reason string, {LOAD_ID} bigint")
+        dated, load = f"{_RECORD}, event_date date", f"{LOAD_ID} bigint"
+        self.history = AppendTable(spark, f"{folder}/history", f"{dated}, {load}", "event_date", gather=False)
+        self.refused = AppendTable(spark, f"{folder}/refused", f"{_RECORD}, reject_reason string, {load}")
         self.online = SnapshotTable(spark, f"{folder}/online", dated, "event_date")
 
     def append_history(self, records: DataFrame, load_id: int) -> None:

@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import named
-from fraudlens.operators.features import engineer_features, feature_columns, learn_vocabulary, one_hot
+from fraudlens.operators.features import (
+    engineer_features,
+    feature_columns,
+    learn_vocabulary,
+    observed_categories,
+    one_hot,
+)
 from fraudlens.operators.reports import fraud_rate_by_merchant
 from fraudlens.operators.sampling import SEED
 from fraudlens.operators.scaling import Scaler
 from fraudlens.operators.synthetic import synthetic_transactions
-from fraudlens.schemas import LABEL
+from fraudlens.schemas import LABEL, MERCHANT_CATEGORIES
 from fraudlens.sources import files
 from fraudlens.sources.artifacts import save_scaler
 from fraudlens.sources.exchange import read_csv, read_transactions, register_features, write_csv
@@ -31,13 +37,16 @@ def generate_transactions(spark: SparkSession, rows: int, output_path: str, seed
 
 
 def build_feature_table(
-    spark: SparkSession, input_path: str, output_path: str, one_line_rows: bool = False
+    spark: SparkSession, input_path: str, output_path: str, one_line_rows: bool = False, learn_merchants: bool = False
 ) -> DataFrame:
     """Replace the Parquet feature table with the features of the raw transactions (CSV or Parquet).
 
     ``one_line_rows`` promises that no CSV field holds a line break, which lets huge files be split.
+    With ``learn_merchants``, every category in the input gets a column, instead of the usual six.
     """
-    return replace_table(engineer_features(read_transactions(spark, input_path, one_line_rows)), output_path)
+    transactions = read_transactions(spark, input_path, one_line_rows)
+    categories = observed_categories(transactions) if learn_merchants else MERCHANT_CATEGORIES
+    return replace_table(engineer_features(transactions, categories), output_path)
 
 
 def report_fraud_rates(

@@ -22,7 +22,8 @@ class OrderBook:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         refusal = f"{TABLES['order_requests']}, outcome string, status_code int, {_PARTITIONS}"
-        self.accepted = AppendTable(spark, f"{folder}/orders", f"{ORDER_SCHEMA}, {_PARTITIONS}", "request_date")
+        order = f"{ORDER_SCHEMA}, {_PARTITIONS}"
+        self.accepted = AppendTable(spark, f"{folder}/orders", order, "request_date", gather=False)
         self.refused = AppendTable(spark, f"{folder}/refused", refusal, "request_date")
         self.counter = CommitLog(spark, f"{folder}/counter")
 

@@ -26,8 +26,9 @@ class Retention:
     keep: timedelta
 
     def table(self, spark: SparkSession, folder: str) -> SnapshotTable:
-        """The swept table in a job folder, partitioned by UTC date."""
-        return SnapshotTable(spark, f"{folder}/{self.store}", f"{TABLES[self.layout]}, data_date date", "data_date")
+        """The swept table in a job folder, partitioned by UTC date. Telemetry arrives in time order, or nearly."""
+        schema = f"{TABLES[self.layout]}, data_date date"
+        return SnapshotTable(spark, f"{folder}/{self.store}", schema, "data_date", gather=False)
 
 
 METRICS = Retention("metrics", "metric_samples", "ts", timedelta(days=15))

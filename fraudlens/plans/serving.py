@@ -35,7 +35,7 @@ class ScoringDesk:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.answers = AppendTable(spark, f"{folder}/answers", ANSWER_SCHEMA, "log_date")
+        self.answers = AppendTable(spark, f"{folder}/answers", ANSWER_SCHEMA, "log_date", gather=False)
         self.rejected = AppendTable(spark, f"{folder}/rejected_requests", REJECTED_SCHEMA, "log_date")
         self.log = scoring_log(spark, f"{folder}/prediction_log")
 

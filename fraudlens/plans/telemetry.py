@@ -17,7 +17,7 @@ NOTIFICATION_SCHEMA = "job string, period_start timestamp, new_state string, err
 
 def log_table(spark: SparkSession, path: str) -> AppendTable:
     """The table of unpacked log entries, partitioned by UTC date."""
-    return AppendTable(spark, path, ENTRY_SCHEMA, "log_date")
+    return AppendTable(spark, path, ENTRY_SCHEMA, "log_date", gather=False)
 
 
 def store_lines(lines: DataFrame, table_path: str) -> None:

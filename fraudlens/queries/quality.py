@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.features import decode_merchant
-from fraudlens.operators import quality
+from fraudlens.operators import canary, quality
 from fraudlens.operators.features import engineer_features, labelled_examples
 from fraudlens.operators.scoring import score_with_each
 from fraudlens.sources.registry import Deployment
@@ -52,3 +52,8 @@ def model_quality_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
         "recall",
         "roc_auc",
     )
+
+
+def canary_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to promote the canary, hold it or roll it back, by its errors, its latency and its ROC-AUC."""
+    return canary.canary_verdict(read_table(spark, data_dir, "http_requests"), roc_auc(spark, data_dir))

@@ -70,3 +70,34 @@ SELECT b.model_variant, budget_per_mille, min(score) AS threshold,
 FROM budgets b
 LEFT JOIN curve c ON c.model_variant = b.model_variant AND 1000 * mistaken <= budget_per_mille * legitimate
 GROUP BY b.model_variant, budget_per_mille, frauds, legitimate"""
+
+
+def _significantly_higher(events: str, trials: str) -> str:
+    pooled = f"((s.{events} + c.{events}) / (s.{trials} + c.{trials}))"
+    return f"""CASE WHEN s.{trials} >= 100 AND c.{trials} >= 100 THEN c.{events} / c.{trials} - s.{events} / s.{trials}
+        > 3 * sqrt({pooled} * (1 - {pooled}) * (1 / s.{trials} + 1 / c.{trials})) END"""
+
+
+_FIGURES = ("requests", "errors", "timed", "slow", "roc_auc")
+
+CANARY_VERDICT = f"""
+WITH served AS (
+    SELECT job, count(*) AS requests, count(*) FILTER (status_code BETWEEN 500 AND 599) AS errors,
+        count(*) FILTER (isfinite(duration_s)) AS timed,
+        count(*) FILTER (isfinite(duration_s) AND duration_s > 1) AS slow
+    FROM (SELECT DISTINCT * FROM http_requests)
+    GROUP BY job
+),
+variants AS (
+    SELECT * FROM (SELECT unnest(['stable', 'canary']) AS model_variant)
+    LEFT JOIN ({ROC_AUC}) USING (model_variant)
+    LEFT JOIN served ON job = 'model-' || model_variant
+)
+SELECT {", ".join(f"s.{name} AS stable_{name}, c.{name} AS canary_{name}" for name in _FIGURES)},
+    {_significantly_higher("errors", "requests")} AS fails_more,
+    {_significantly_higher("slow", "timed")} AS is_slower,
+    c.roc_auc < s.roc_auc - 0.005 AS ranks_worse,
+    CASE (fails_more OR is_slower OR ranks_worse) WHEN true THEN 'roll_back' WHEN false THEN 'promote' ELSE 'hold' END
+        AS verdict
+FROM variants s, variants c
+WHERE s.model_variant = 'stable' AND c.model_variant = 'canary'"""

@@ -68,15 +68,12 @@ def _number_or_flag(text: Column) -> Column:
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """Read every file of a feature table from Parquet or CSV. In CSV, flags may be written True and False."""
-    if _holds_parquet(spark, path):
-        return spark.read.parquet(path)
-    texts = _read_by_header(spark, path, StructType())
-    merchants = [name for name in texts.columns if name.startswith(MERCHANT_PREFIX)]
+    """Read every file of a feature table from Parquet or CSV. Flags stored as booleans become 1 and 0."""
+    table = spark.read.parquet(path) if _holds_parquet(spark, path) else _read_by_header(spark, path, StructType())
+    merchants = {name for name in table.columns if name.startswith(MERCHANT_PREFIX)} - {"merchant_category"}
     types = {**FEATURE_TYPES, **dict.fromkeys(merchants, "int"), LABEL: "bigint"}
-    return texts.withColumns(
-        {name: _number_or_flag(named(name)).try_cast(types[name]) for name in texts.columns if name in types}
-    )
+    untyped = [name for name, kind in table.dtypes if name in types and kind in ("string", "boolean")]
+    return table.withColumns({name: _number_or_flag(named(name)).try_cast(types[name]) for name in untyped})
 
 
 def register_features(spark: SparkSession, path: str, table: str) -> DataFrame:

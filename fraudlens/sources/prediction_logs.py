@@ -16,7 +16,7 @@ ENTRY_SCHEMA = """
 
 def scoring_log(spark: SparkSession, path: str) -> AppendTable:
     """The typed log of the scoring jobs, partitioned by date."""
-    return AppendTable(spark, path, ENTRY_SCHEMA, "log_date")
+    return AppendTable(spark, path, ENTRY_SCHEMA, "log_date", gather=False)
 
 
 def _is_scoring_log(spark: SparkSession, path: str) -> bool:

@@ -57,11 +57,14 @@ class SnapshotTable:
     unused folder, and the earlier version stays readable.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, partition_by: str | None = None, gather: bool = True
+    ):
         self.spark = spark
         self.path = path
         self.schema = as_struct(schema)
         self.partition_by = partition_by
+        self.gather = gather
         self.commits = CommitLog(spark, f"{path}/_commits")
 
     @classmethod
@@ -104,7 +107,8 @@ class SnapshotTable:
         elif version in self.commits:
             return
         folder = f"snapshot=v{version}-{uuid.uuid4().hex[:8]}"
-        partitioned_writer(rows.select(*self.schema.names), self.partition_by).parquet(f"{self.path}/{folder}")
+        writer = partitioned_writer(rows.select(*self.schema.names), self.partition_by, gather=self.gather)
+        writer.parquet(f"{self.path}/{folder}")
         if self.partition_by is None:
             folders = {_WHOLE: folder}
         else:

@@ -59,10 +59,14 @@ def partition_values(rows: DataFrame, column: str) -> set[Partition]:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
-def partitioned_writer(rows: DataFrame, *columns: str | None) -> DataFrameWriter:
-    """A writer that partitions by the given columns, merging small partitions and splitting hot ones."""
+def partitioned_writer(rows: DataFrame, *columns: str | None, gather: bool = True) -> DataFrameWriter:
+    """A writer that partitions by the given columns.
+
+    Gathering shuffles rows by partition first, merging small ones and splitting hot ones, so that
+    files are of a good size. It is wasted where each task holds only a few partitions anyway.
+    """
     names = [name for name in columns if name]
-    return rows.hint("rebalance", *names).write.partitionBy(*names) if names else rows.write
+    return (rows.hint("rebalance", *names) if gather and names else rows).write.partitionBy(*names)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -84,11 +88,14 @@ class AppendTable:
     must all stay.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, partition_by: str | None = None, gather: bool = True
+    ):
         self.spark = spark
         self.path = path
         self.schema = as_struct(schema)
         self.partition_by = partition_by
+        self.gather = gather
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows. With ``partitions``, other folders are not even listed."""
@@ -114,12 +121,13 @@ class AppendTable:
         fresh = without_keys_of(rows, self._read_beside(rows), key).select(*self.schema.names)
         # Under the default attempt id, Hadoop would also commit the task output that a killed job left behind.
         own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        partitioned_writer(fresh, self.partition_by).options(**own_attempt).mode("append").parquet(self.path)
+        writer = partitioned_writer(fresh, self.partition_by, gather=self.gather)
+        writer.options(**own_attempt).mode("append").parquet(self.path)
 
     def add_load(self, rows: DataFrame, load_id: int) -> None:
         """Append all rows as one numbered load. A retry of the load takes the place of its first attempt."""
         load = rows.withColumn(LOAD_ID, F.lit(load_id).cast("bigint")).select(*self.schema.names)
-        writer = partitioned_writer(load, self.partition_by, LOAD_ID)
+        writer = partitioned_writer(load, self.partition_by, LOAD_ID, gather=self.gather)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 

@@ -54,6 +54,21 @@ def test_features_can_follow_any_vocabulary(table):
     assert features.first()[-3:] == (1, 0, 0)
 
 
+def test_merchant_columns_can_be_learned_from_the_input(spark, tmp_path):
+    def merchant_columns(name, categories):
+        raw = write_table(tmp_path / name, "card_transactions", [purchase("a", text) for text in categories])
+        return build_feature_table(spark, raw, f"{tmp_path}/features", learn_merchants=True).columns[11:-1]
+
+    assert merchant_columns("fine", ["toys", None, "café"]) == ["merchant_café", "merchant_toys"]
+    with pytest.raises(ValueError, match="only in case"):
+        merchant_columns("clashing", ["gas", "Gas"])
+
+
+def test_boolean_flags_in_parquet_become_numbers(spark, table, folder):
+    table("transaction_id string, merchant_gas boolean", [("a", True), ("b", False)]).write.parquet(f"{folder}/flags")
+    assert read_features(spark, f"{folder}/flags").agg(F.sum("merchant_gas")).first()[0] == 1
+
+
 def test_feature_csv_from_other_tools_is_read_whole(spark, folder):
     header = "transaction_id,amount_log,card_age_days,merchant_gas,is_fraud"
     Path(folder, "one.csv").write_bytes(f"{header}\r\na,1.5,30.0,True,1\r\n".encode())

@@ -1,10 +1,14 @@
+import json
 import math
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fraudlens.functions import features, json_values, numbers, statistics, times
+from tests.comparison import assert_same_rows
 from tests.odd_tables import INF, NAN, NOT_OBJECTS, at
 
 
@@ -115,3 +119,35 @@ def test_json_values_keep_their_types(check):
     readable = [("2", 2.0), ("1e-2", 0.01), ('" 2.5 "', 2.5), ("true", 1.0), ("1" + "0" * 40, 1e40)]
     unreadable = ["null", '"true"', '"1d"', '"Infinity"', "1e999", "[1]", "{}"]
     check(reading(json_values.json_number), "string", readable + [(text, None) for text in unreadable])
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
+    lambda values: st.lists(values, max_size=3) | st.dictionaries(st.text(max_size=2), values, max_size=4),
+    max_leaves=8,
+)
+
+
+def read_by_hand(text):
+    """Whether the text is JSON, and the string, the boolean and the plain number under its key "v"."""
+    try:
+        document = json.loads(text, parse_int=float)
+    except ValueError:
+        return False, None, None, None
+    value = document.get("v") if isinstance(document, dict) else None
+    value = None if value in (INF, -INF) else value
+    return True, *[value if isinstance(value, kind) else None for kind in (str, bool, float)]
+
+
+@settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(JSON_VALUES, min_size=40, max_size=40))
+def test_json_reading_agrees_with_python_on_damaged_documents(table, values):
+    whole = [json.dumps({"v": value}, ensure_ascii=False) for value in values]
+    texts = {*whole, *(text[:gap] + text[gap + 1 :] for text in whole for gap in range(len(text)))}
+    value = F.col("json_fields")["v"]
+    string, boolean = json_values.json_string(value), json_values.json_boolean(value)
+    number = F.when(string.isNull() & boolean.isNull(), json_values.json_number(value))
+    parsed = json_values.with_json(table("text string", zip(texts)), "text")
+    assert_same_rows(
+        parsed.select("text", "json_valid", string, boolean, number), [(text, *read_by_hand(text)) for text in texts]
+    )

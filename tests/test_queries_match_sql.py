@@ -57,6 +57,7 @@ STATEMENTS = {
     quality.roc_auc: quality_sql.ROC_AUC,
     quality.threshold_tuning: quality_sql.THRESHOLD_TUNING,
     quality.model_quality_by_merchant: quality_sql.MODEL_QUALITY_BY_MERCHANT,
+    quality.canary_verdict: quality_sql.CANARY_VERDICT,
     selection.candidate_runs: selection_sql.CANDIDATE_RUNS,
     selection.champion_models: selection_sql.CHAMPION_MODELS,
     selection.evaluate_runs: selection_sql.EVALUATE_RUNS,

@@ -1,6 +1,7 @@
 import pytest
 
 from fraudlens.operators import selection
+from fraudlens.operators.canary import canary_verdict
 from fraudlens.plans import rollout
 from fraudlens.plans.evaluation import evaluate_runs
 from fraudlens.plans.publishing import published_metrics
@@ -72,3 +73,24 @@ def test_a_registry_needs_one_stable_model_and_at_most_one_canary(table, variant
     versions = [version(number, "Approved", variant=variant) for number, variant in enumerate(variants)]
     with pytest.raises(ValueError, match="exactly one"):
         Deployment.of(table(TABLES["model_registry"], versions))
+
+
+@pytest.mark.parametrize(
+    ("served", "failed", "slow", "roc_auc", "verdict"),
+    [
+        (200, 4, 0, 0.896, "promote"),
+        (200, 12, 0, 0.95, "roll_back"),
+        (200, 2, 12, 0.95, "roll_back"),
+        (99, 0, 0, 0.95, "hold"),
+        (0, 0, 0, 0.89, "roll_back"),
+    ],
+)
+def test_a_canary_is_promoted_only_when_known_to_be_no_worse(table, served, failed, slow, roc_auc, verdict):
+    def traffic(job, count, failures, laggards):
+        answers = [(500 if number < failures else 200, 2.0 if number < laggards else 0.1) for number in range(count)]
+        return [(at(0), job, "production", "pod", "/predict", "POST", *answer) for answer in answers]
+
+    calls = traffic("model-stable", 1000, 10, 10) + traffic("model-canary", served, failed, slow)
+    requests = table(TABLES["http_requests"], [(number, *call) for number, call in enumerate(calls)])
+    quality = table("model_variant string, roc_auc double", [("stable", 0.9), ("canary", roc_auc)])
+    assert canary_verdict(requests, quality).first().verdict == verdict

@@ -43,7 +43,7 @@ def rate_by_hand(points, end, length):
 
 
 @pytest.mark.parametrize("minutes", [1, 5, 15])
-def test_rates_are_seamless_across_time_blocks(table, minutes):
+def test_rates_equal_those_worked_out_window_by_window(table, minutes):
     draw, count, points = random.Random(minutes), 0.0, []
     for microsecond in sorted(draw.sample(range(-6_000_000_000, 6_000_000_000), 300)):
         count = draw.choice([count + draw.random()] * 8 + [0.0, -1.0])
