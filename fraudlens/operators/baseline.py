@@ -8,11 +8,11 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.frames import small_table
 from fraudlens.functions.features import FEATURE_DECIMALS
 from fraudlens.functions.numbers import bin_number, finite, round_to
 from fraudlens.operators.ordered import cut_into_slices, total, with_running
 from fraudlens.schemas import NUMERIC_FEATURES
-from fraudlens.sources.tables import small_table
 
 BINS = 10
 
@@ -73,6 +73,7 @@ def count_bins(rows: DataFrame, baseline: Baseline, by: Sequence[str] = ()) -> D
 def _exact_edges(value_counts: DataFrame) -> Mapping[str, Sequence[float]]:
     """Each feature's deciles, interpolated between the two values around position k * (n - 1) / 10."""
     rows, reached, scaled_position = F.col("count"), F.col("reached"), F.col("scaled_position")
+    # One row per feature, so it can be broadcast.
     sizes = value_counts.groupBy("feature").agg(F.sum(rows).alias("size"))
     # Positions are kept multiplied by the number of bins, which makes them whole numbers.
     is_adjacent = (scaled_position > (reached - rows - 1) * BINS) & (scaled_position < reached * BINS)

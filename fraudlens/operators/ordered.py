@@ -82,7 +82,7 @@ def _carried_values(sliced: DataFrame, by: Sequence[str], order: Sequence[str],
 
 def with_running(sliced: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running values per group to sliced rows. ``order`` must be unique within a group."""
-    slices = sliced.schema[SLICE].metadata.get("slices")
+    slices = sliced.schema[SLICE].metadata.get("slices", 0)
     carried = _carried_values(sliced.limit(0) if slices == 1 else sliced, by, order, **columns)
     within_slice = Window.partitionBy(SLICE, *by).orderBy(*order)
     values = {
@@ -93,7 +93,7 @@ def with_running(sliced: DataFrame, by: Sequence[str], order: Sequence[str], **c
         for name, spec in columns.items()
     }
     # Hashing would put several task-sized slices into one task.
-    placed = sliced.repartitionById(slices, SLICE) if slices else sliced
+    placed = sliced.repartitionById(slices, SLICE) if slices > 1 else sliced
     # Only the first group of a slice can have begun in an earlier one: at most one row per slice is broadcast.
     continues = all_of(F.col(name).eqNullSafe(F.col(f"_into_{name}")) for name in (*by, SLICE))
     return placed.join(F.broadcast(carried), continues, "left").withColumns(values).drop(*carried.columns)

@@ -12,8 +12,7 @@ from fraudlens.functions.columns import named
 from fraudlens.functions.numbers import bin_number, uniform_draw
 from fraudlens.operators.ordered import SLICE, total, with_running
 from fraudlens.schemas import LABEL
-from fraudlens.session import shuffle_partitions
-from fraudlens.sources.tables import stage
+from fraudlens.session import shuffle_partitions, staged
 
 SEED = 42
 VALIDATION_SHARE = Fraction(1, 5)
@@ -34,7 +33,7 @@ def weighted_choice(draw: Column, weights: Mapping[str | int, float]) -> Column:
 
 def _count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows and how often each occurs, staged because every caller reads them several times."""
-    return stage(rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies")), "distinct-rows")
+    return staged(rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies")), "distinct-rows")
 
 
 def _with_draws(counted: DataFrame, seed: int) -> DataFrame:

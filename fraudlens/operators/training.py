@@ -18,14 +18,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.frames import small_table
 from fraudlens.functions.columns import named
 from fraudlens.operators.features import feature_columns
 from fraudlens.operators.reports import FRAUD_WEIGHT, fixed_weight
 from fraudlens.operators.sampling import SEED, TRAIN, stratified_split
 from fraudlens.operators.scaling import Scaler
 from fraudlens.schemas import LABEL
-from fraudlens.session import checkpointed, persisted
-from fraudlens.sources.tables import small_table, stage
+from fraudlens.session import checkpointed, persisted, staged
 
 # An iteration is one or more Spark jobs, so a task should have enough rows to be worth starting,
 # and few enough to stay cached.
@@ -139,7 +139,7 @@ def fit_boosted_trees(
         .groupBy(LABEL, *ranks)
         .agg(F.sum(fixed_weight(fraud_weight)).alias("_weight"))
     )
-    cells = stage(cells, "training-cells")
+    cells = staged(cells, "training-cells")
     leaf_share = min_leaf_frauds * fraud_weight / (training.frauds * fraud_weight + training.legitimate)
     booster = GBTClassifier(
         maxIter=trees,

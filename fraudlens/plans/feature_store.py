@@ -1,6 +1,9 @@
 """The feature store: an append-only history for training, and an online table with each newest record."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlens.operators.feature_group import RECORD_TYPES, check_records, newest_records
 from fraudlens.session import side_by_side
@@ -29,17 +32,27 @@ class FeatureStore:
             lambda: self.refused.add_load(refused, load_id),
         )
 
-    def upsert_online(self, records: DataFrame, load_id: int) -> None:
-        """Insert new transactions into the online table, and replace records by newer ones.
+    def _affected_dates(self, accepted: DataFrame) -> set[date]:
+        """The online table's dates that gain one of these records, or hold a record that one may replace.
 
-        Only the dates that gain a record or may lose one are rewritten; of the others, only the ids are read.
+        Only ids are read. The range of the new ones reaches the scan, and where ids rise with time it
+        rules out the older files.
         """
+        key = F.col("transaction_id")
+        ranges = accepted.groupBy("event_date").agg(F.min(key), F.max(key)).collect()
+        if not ranges:
+            return set()
+        dates, lowest, highest = zip(*ranges)
+        stored = self.online.read().where(key.between(min(lowest), max(highest)))
+        challenged = stored.join(accepted.select(key).distinct(), "transaction_id", "left_semi")
+        return {*dates, *partition_values(challenged, "event_date")}
+
+    def upsert_online(self, records: DataFrame, load_id: int) -> None:
+        """Insert new transactions and replace records by newer ones, rewriting only the dates affected."""
         if load_id in self.online.commits:
             return
         accepted, _ = check_records(records)
-        ids = accepted.select("transaction_id").distinct()
-        challenged = self.online.read().join(ids, "transaction_id", "left_semi")
-        dates = partition_values(accepted.unionByName(challenged), "event_date")
+        dates = self._affected_dates(accepted)
         self.online.commit(newest_records(self.online.read(dates).unionByName(accepted)), load_id, replacing=dates)
 
     def ingest(self, records: DataFrame, load_id: int) -> None:

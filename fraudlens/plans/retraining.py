@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.frames import small_table
 from fraudlens.operators.drift import DRIFT_THRESHOLD, drift_alerts
 from fraudlens.operators.predictions import LOOKBACK
 from fraudlens.operators.selection import champions
@@ -16,7 +17,6 @@ from fraudlens.plans.monitoring import check_drift
 from fraudlens.plans.training import EXPERIMENT, train_and_select
 from fraudlens.sources import files
 from fraudlens.sources.registry import ModelRegistry
-from fraudlens.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.frames import no_rows
 from fraudlens.functions.times import utc_date
 from fraudlens.operators.tasks import (
     LIST_SCHEMA,
@@ -17,9 +18,9 @@ from fraudlens.operators.tasks import (
     request_outcomes,
     update_lists,
 )
-from fraudlens.session import side_by_side
+from fraudlens.session import scratch_folder, side_by_side, staged
 from fraudlens.sources.snapshots import SnapshotTable
-from fraudlens.sources.tables import no_rows, partition_values, read_input, replace_table, stage
+from fraudlens.sources.tables import partition_values, read_input, replace_table
 
 SHARD = "shard"
 
@@ -54,7 +55,7 @@ class TaskStore:
 
 def rebuild_tasks(spark: SparkSession, requests_path: str, folder: str) -> DataFrame:
     """Apply a whole request log to empty lists; store the tasks, the counters and every request's outcome."""
-    numbered = stage(number_new_tasks(parse_requests(read_input(spark, requests_path, "task_requests"))), "changes")
+    numbered = staged(number_new_tasks(parse_requests(read_input(spark, requests_path, "task_requests"))), "changes")
 
     def store_state() -> DataFrame:
         tasks = replace_table(apply_changes(numbered), f"{folder}/tasks")
@@ -77,7 +78,8 @@ def merge_days(spark: SparkSession, requests_path: str, folder: str) -> DataFram
         midnight = datetime.fromordinal(first_pending).replace(tzinfo=timezone.utc)
         requests = requests.where(F.col("received_at") >= midnight)
     numbered = number_new_tasks(parse_requests(requests), store.state().lists)
-    pending = stage(numbered.withColumn("day", utc_date(F.col("received_at"))), "changes", partition_by="day")
+    dated = numbered.withColumn("day", utc_date(F.col("received_at")))
+    pending = replace_table(dated, scratch_folder(spark, "changes"), partition_by="day")
     for day in sorted(partition_values(pending, "day")):
         store.merge(store.state(), pending.where(F.col("day") == day), version=day.toordinal())
     merge_date = utc_date(F.col("last_request.received_at")).alias("merge_date")

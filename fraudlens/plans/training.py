@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.frames import as_struct, no_rows, small_table
 from fraudlens.operators.features import labelled_examples
 from fraudlens.operators.quality import model_quality
 from fraudlens.operators.sampling import TRAIN, VALIDATION, stratified_split
@@ -17,12 +18,12 @@ from fraudlens.operators.training import TRAINERS, ModelBundle, Trainer, Trainin
 from fraudlens.plans.evaluation import evaluate
 from fraudlens.plans.features import build_feature_table
 from fraudlens.schemas import LABEL, TABLES
-from fraudlens.session import side_by_side
+from fraudlens.session import side_by_side, staged
 from fraudlens.sources import files
 from fraudlens.sources.artifacts import has_bundle, load_bundle, save_model, seal_bundle
 from fraudlens.sources.exchange import read_features
 from fraudlens.sources.registry import ModelRegistry
-from fraudlens.sources.tables import AppendTable, as_struct, no_rows, replace_table, small_table, stage
+from fraudlens.sources.tables import AppendTable, replace_table
 
 EXPERIMENT = "card-fraud"
 
@@ -104,7 +105,7 @@ def train_model(
     Returns the validation rows as the saved bundle scores them; none if training lacks a class.
     """
     trainer = trainers[model_type]
-    split = stage(stratified_split(labelled_examples(read_features(spark, features_path))), "split")
+    split = staged(stratified_split(labelled_examples(read_features(spark, features_path))), "split")
     if (training := TrainingSet.of(_side(split, TRAIN))) is None:
         return no_rows(spark, VALIDATION_SCHEMA)
     validation = _side(split, VALIDATION)

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from fraudlens.frames import Schema, as_struct
 from fraudlens.functions.columns import named
 from fraudlens.schemas import FEATURE_TYPES, LABEL, MERCHANT_PREFIX, TABLES
 from fraudlens.sources import files
-from fraudlens.sources.tables import Schema, as_struct
 
 MICROSECOND_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 

@@ -6,8 +6,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlens.frames import Schema, as_struct, no_rows
 from fraudlens.sources import files
-from fraudlens.sources.tables import Partition, Schema, as_struct, no_rows, partitioned_writer
+from fraudlens.sources.tables import Partition, partitioned_writer
 
 # The partition value under which a table without partitions lists its one folder.
 _WHOLE = ""

@@ -1,24 +1,19 @@
 """Plain Parquet tables, and appends to them that can be retried without doubling rows."""
 
 import secrets
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
-from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from fraudlens.frames import Schema, as_struct, no_rows
 from fraudlens.functions.columns import all_of
 from fraudlens.schemas import TABLES
-from fraudlens.session import scratch_folder
 from fraudlens.sources import files
 
 LOAD_ID = "load_id"
 
-Schema = StructType | str
 Partition = date | int
 
 
@@ -37,23 +32,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_input(spark, table_path(data_dir, name), name)
 
 
-def as_struct(schema: Schema) -> StructType:
-    """The schema as a ``StructType``, parsing it if it is given as text."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def small_table(spark: SparkSession, schema: Schema, rows: Iterable[Sequence[Any] | Mapping[str, Any]]) -> DataFrame:
-    """A few rows of metadata, given by position or by name. Going through Arrow needs no Python workers."""
-    struct = as_struct(schema)
-    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
-    """An empty table, which the optimiser removes from joins and unions."""
-    return spark.range(1).select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*").limit(0)
-
-
 def partition_values(rows: DataFrame, column: str) -> set[Partition]:
     """The partitions that these rows fall in. There are no more of them than a table has folders."""
     return {row[0] for row in rows.select(column).distinct().collect()}
@@ -76,11 +54,6 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Cut lineage with a scratch table, for rows that later steps read by column or by filter."""
-    return replace_table(rows, scratch_folder(rows.sparkSession, label), partition_by)
-
-
 class AppendTable:
     """A Parquet table that only grows, with one writer at a time.
 

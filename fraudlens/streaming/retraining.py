@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fraudlens.frames import no_rows
 from fraudlens.functions.times import DAY
 from fraudlens.operators.baseline import approximate_baseline
 from fraudlens.operators.drift import DriftRule, drift_alerts
@@ -28,7 +29,6 @@ from fraudlens.sources.exchange import read_transactions
 from fraudlens.sources.prediction_logs import read_recent_predictions
 from fraudlens.sources.registry import Deployment, ModelRegistry
 from fraudlens.sources.snapshots import CommitLog
-from fraudlens.sources.tables import no_rows
 from fraudlens.streaming.runner import start_batches
 
 logger = logging.getLogger(__name__)

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from fraudlens.frames import small_table
 from fraudlens.session import build_session
-from fraudlens.sources.tables import small_table
 from tests.odd_tables import odd_rows, write_table
 
 # On tiny tables the JVM's optimising compiler costs more than it saves.

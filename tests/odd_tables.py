@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fraudlens.frames import as_struct
 from fraudlens.schemas import FEATURES, MERCHANT_CATEGORIES, TABLES
-from fraudlens.sources.tables import as_struct
 
 NAN, INF = math.nan, math.inf
 MIDNIGHT = datetime(2025, 3, 31, tzinfo=timezone.utc)

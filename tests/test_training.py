@@ -121,6 +121,14 @@ def test_nothing_is_trained_without_both_classes(spark, tmp_path):
     assert [result.count() for result in results] == [0, 0, 0]
 
 
+def test_one_row_of_each_class_is_enough_to_train(spark, tmp_path):
+    rows = [(f"t{number}", 1.0, 1, "gas", 0, 1.0, 50, label, None) for number, label in enumerate([0, 0, 1])]
+    raw_path = write_table(tmp_path / "raw", "card_transactions", rows)
+    models = training.train_and_select(spark, raw_path, str(tmp_path), trainers=QUICK_TRAINERS).collect()
+    assert {(row.train_rows, row.roc_auc, row.registered_version) for row in models} == {(2, None, None)}
+    assert sorted(row.selected for row in models) == [False, False, True]
+
+
 @pytest.fixture(scope="module")
 def retrain(spark, odd_data, tmp_path_factory):
     baseline_path = store_baseline(spark, odd_data, str(tmp_path_factory.mktemp("baseline")))
