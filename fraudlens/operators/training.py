@@ -52,20 +52,18 @@ def _assembler(names: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=names, outputCol=_INPUTS)
 
 
-def _spread(rows: DataFrame, row_count: int) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, row_count // FEWEST_ROWS_PER_TASK), math.ceil(row_count / MOST_ROWS_PER_TASK), 1)
-    return rows.repartition(tasks)
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """Standardised training rows (the label and ``_z0``, ``_z1``, ...), their scaler and their class sizes."""
+    """Standardised training rows (the label and ``_z0``, ``_z1``, ...), their scaler and their class sizes.
+
+    ``core_share`` is the part of the cluster that a fit on a small set keeps to.
+    """
 
     rows: DataFrame
     scaler: Scaler
     frauds: int
     legitimate: int
+    core_share: float = 1.0
 
     @classmethod
     def of(cls, examples: DataFrame) -> "TrainingSet | None":
@@ -82,6 +80,12 @@ class TrainingSet:
         """The number of rows."""
         return self.frauds + self.legitimate
 
+    def spread(self, rows: DataFrame, row_count: int) -> DataFrame:
+        """Divide the rows that a fit iterates over evenly among a suitable number of tasks."""
+        cores = int(rows.sparkSession.sparkContext.defaultParallelism * self.core_share)
+        tasks = max(min(cores, row_count // FEWEST_ROWS_PER_TASK), math.ceil(row_count / MOST_ROWS_PER_TASK), 1)
+        return rows.repartition(tasks)
+
 
 def fit_logistic(training: TrainingSet, max_iterations: int = 1000, tolerance: float = 1e-10) -> PipelineModel:
     """Logistic regression that minimises the class-balanced log loss plus half the squared coefficients.
@@ -91,7 +95,7 @@ def fit_logistic(training: TrainingSet, max_iterations: int = 1000, tolerance: f
     """
     class_size = F.when(F.col(LABEL) == 1, training.frauds).otherwise(training.legitimate)
     assembler = _assembler(_names("_z", training.scaler))
-    rows = _spread(training.rows, training.size).withColumn("_weight", training.size / 2 / class_size)
+    rows = training.spread(training.rows, training.size).withColumn("_weight", training.size / 2 / class_size)
     regression = LogisticRegression(
         maxIter=max_iterations,
         tol=tolerance,
@@ -151,7 +155,7 @@ def fit_boosted_trees(
         seed=SEED,
     )
     assembler = _assembler(ranks)
-    vectors = assembler.transform(_spread(cells, cells.count())).select(LABEL, "_weight", _INPUTS)
+    vectors = assembler.transform(training.spread(cells, cells.count())).select(LABEL, "_weight", _INPUTS)
     return PipelineModel([*binning, assembler, _with_own_columns(booster).fit(checkpointed(vectors))])
 
 
@@ -176,7 +180,7 @@ def fit_neural_net(
     split = assembler.transform(stratified_split(training.rows, Fraction(1, 10)))
     layers = [len(training.scaler.columns), *hidden_layers, 2]
     network = _with_own_columns(MultilayerPerceptronClassifier(layers=layers, seed=SEED))
-    vectors = checkpointed(_spread(split.select(LABEL, "split_name", _INPUTS), training.size))
+    vectors = checkpointed(training.spread(split.select(LABEL, "split_name", _INPUTS), training.size))
     is_fitted = F.col("split_name") == TRAIN
     best, best_loss = None, math.inf
     with persisted(vectors.where(~is_fitted)) as held_back:

@@ -129,6 +129,8 @@ def _train_candidates(split: DataFrame, stages: str, trainers: Mapping[str, Trai
     spark = split.sparkSession
     if (training := TrainingSet.of(_side(split, TRAIN))) is None:
         return {}
+    # Boosting is a long chain of tiny jobs, each of which would otherwise queue behind the network's tasks.
+    training = replace(training, core_share=0.5)
 
     def candidate(model_type: str, folder: str) -> ModelBundle:
         if has_bundle(spark, folder):

@@ -142,6 +142,7 @@ def read_by_hand(text):
 @settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(JSON_VALUES, min_size=40, max_size=40))
 def test_json_reading_agrees_with_python_on_damaged_documents(table, values):
+    # Made up for this test: generated documents, and each of them with one character missing.
     whole = [json.dumps({"v": value}, ensure_ascii=False) for value in values]
     texts = {*whole, *(text[:gap] + text[gap + 1 :] for text in whole for gap in range(len(text)))}
     value = F.col("json_fields")["v"]
