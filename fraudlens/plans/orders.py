@@ -47,7 +47,7 @@ class OrderBook:
         """Decide one load of requests. Its orders get the next numbers, in order of receipt.
 
         The counter moves last. A load that stopped before that is redone from the same number, and
-        takes the place of whatever its first attempt wrote.
+        takes the place of whatever its first attempt wrote, so a retry must bring those requests again.
         """
         if load_id in self.counter:
             return

@@ -66,17 +66,24 @@ def rebuild_tasks(spark: SparkSession, requests_path: str, folder: str) -> DataF
     return tasks
 
 
-def merge_days(spark: SparkSession, requests_path: str, folder: str) -> DataFrame:
+def _midnight(day_number: int) -> datetime:
+    return datetime.fromordinal(day_number).replace(tzinfo=timezone.utc)
+
+
+def merge_days(spark: SparkSession, requests_path: str, folder: str, now: datetime | None = None) -> DataFrame:
     """Merge each UTC day after the last merged one into the stored tasks, and return what every merge did.
 
-    A day must be complete when it is merged; the streaming job is the one that takes late requests.
+    A day is merged only once, so it must be complete: with ``now``, the current day is left for later.
+    The streaming job is the one that takes late requests.
+
     The pending days are parsed and numbered together, and each merge then reads only its own day.
     """
     store = TaskStore(spark, folder)
     requests = read_input(spark, requests_path, "task_requests")
     if first_pending := store.lists.commits.next_version():
-        midnight = datetime.fromordinal(first_pending).replace(tzinfo=timezone.utc)
-        requests = requests.where(F.col("received_at") >= midnight)
+        requests = requests.where(F.col("received_at") >= _midnight(first_pending))
+    if now:
+        requests = requests.where(F.col("received_at") < _midnight(now.astimezone(timezone.utc).toordinal()))
     numbered = number_new_tasks(parse_requests(requests), store.state().lists)
     dated = numbered.withColumn("day", utc_date(F.col("received_at")))
     pending = replace_table(dated, scratch_folder(spark, "changes"), partition_by="day")

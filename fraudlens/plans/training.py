@@ -1,7 +1,7 @@
 """Training jobs: one model from a feature table, or the whole way from raw transactions to a registered winner."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
@@ -20,9 +20,10 @@ from fraudlens.plans.features import build_feature_table
 from fraudlens.schemas import LABEL, TABLES
 from fraudlens.session import side_by_side, staged
 from fraudlens.sources import files
-from fraudlens.sources.artifacts import has_bundle, load_bundle, save_model, seal_bundle
+from fraudlens.sources.artifacts import bundle_path, has_bundle, load_bundle, save_model, seal_bundle
 from fraudlens.sources.exchange import read_features
 from fraudlens.sources.registry import ModelRegistry
+from fraudlens.sources.snapshots import CommitLog
 from fraudlens.sources.tables import AppendTable, replace_table
 
 EXPERIMENT = "card-fraud"
@@ -74,13 +75,13 @@ def _parameters(bundle: ModelBundle) -> dict[str, str | int]:
 
 
 def _log_runs(spark: SparkSession, runs_path: str, experiment: str, bundles: Mapping[str, ModelBundle]) -> DataFrame:
-    """Append a run for each bundle, given by its folder, and return those runs."""
+    """Append a run for each bundle, given by its model folder, and return those runs."""
     rows = [
         {
             "run_id": bundle.run_id,
             "experiment": experiment,
             "start_time": bundle.start_time,
-            "artifact_path": folder,
+            "artifact_path": bundle_path(folder, bundle.run_id),
             "run_params": {name: str(value) for name, value in _parameters(bundle).items()},
             "run_metrics": bundle.metrics,
         }
@@ -104,12 +105,13 @@ def train_model(
 
     Returns the validation rows as the saved bundle scores them; none if training lacks a class.
     """
-    trainer = trainers[model_type]
+    if model_type not in trainers:
+        raise ValueError(f"The model type must be one of {', '.join(trainers)}")
     split = staged(stratified_split(labelled_examples(read_features(spark, features_path))), "split")
     if (training := TrainingSet.of(_side(split, TRAIN))) is None:
         return no_rows(spark, VALIDATION_SCHEMA)
     validation = _side(split, VALIDATION)
-    _make_bundle(training, validation, model_type, trainer, model_folder)
+    _make_bundle(training, validation, model_type, trainers[model_type], model_folder)
     bundle = load_bundle(spark, model_folder)
     _log_runs(spark, runs_path, experiment, {model_folder: bundle})
     return score_features(validation, bundle).select(*as_struct(VALIDATION_SCHEMA).names)
@@ -141,28 +143,10 @@ def _train_candidates(split: DataFrame, stages: str, trainers: Mapping[str, Trai
     return dict(zip(folders.values(), side_by_side(spark, *[partial(candidate, *entry) for entry in folders.items()])))
 
 
-def train_and_select(
-    spark: SparkSession,
-    raw_path: str,
-    folder: str,
-    registry_path: str | None = None,
-    training_name: str = "initial",
-    experiment: str = EXPERIMENT,
-    min_gain: float = 0.0,
-    trainers: Mapping[str, Trainer] = TRAINERS,
+def _select(
+    runs: DataFrame, bundles: Iterable[ModelBundle], registry: ModelRegistry, stages: str, folder: str, min_gain: float
 ) -> DataFrame:
-    """Build features, train every model on one split, and register the best as pending if it beats the champion.
-
-    Returns one row per model; none if training lacks a class. Stages leave their results under
-    ``training_name``, so running it again with the same name redoes only what had not finished.
-    The registry lives in ``folder``, and starts as a copy of ``registry_path`` if that is given.
-    """
-    stages = f"{folder}/trainings/{training_name}"
-    bundles = _train_candidates(_prepare_split(spark, raw_path, stages), stages, trainers)
-    if not bundles:
-        return no_rows(spark, COMPARISON_SCHEMA)
-    runs = _log_runs(spark, f"{folder}/runs", experiment, bundles)
-    registry = ModelRegistry.copy_of(spark, registry_path, folder)
+    """Evaluate the runs, and describe each one's bundle with what the evaluation made of it."""
     report = evaluate(runs, registry, f"{stages}/evaluation", folder, min_gain).first()
     registered = registry.versions().where(F.col("run_id") == report.selected.run_id).first()
 
@@ -176,4 +160,35 @@ def train_and_select(
             "registered_version": registered.model_version if is_selected and registered else None,
         }
 
-    return small_table(spark, COMPARISON_SCHEMA, map(describe, bundles.values()))
+    return small_table(runs.sparkSession, COMPARISON_SCHEMA, map(describe, bundles))
+
+
+def train_and_select(
+    spark: SparkSession,
+    raw_path: str,
+    folder: str,
+    registry_path: str | None = None,
+    training_name: str | None = None,
+    experiment: str = EXPERIMENT,
+    min_gain: float = 0.0,
+    trainers: Mapping[str, Trainer] = TRAINERS,
+) -> DataFrame:
+    """Build features, train every model on one split, and register the best as pending if it beats the champion.
+
+    Returns one row per model; none if training lacks a class. The registry lives in ``folder``, and
+    starts as a copy of ``registry_path`` if that is given.
+
+    Every stage stores its result, so a training that failed goes on where it stopped. Once it has
+    finished, the next call starts a new one, unless both calls give the same ``training_name``.
+    """
+    finished = CommitLog(spark, f"{folder}/trainings/finished")
+    number = finished.next_version()
+    stages = f"{folder}/trainings/{training_name or number}"
+    comparison = no_rows(spark, COMPARISON_SCHEMA)
+    if bundles := _train_candidates(_prepare_split(spark, raw_path, stages), stages, trainers):
+        runs = _log_runs(spark, f"{folder}/runs", experiment, bundles)
+        registry = ModelRegistry.copy_of(spark, registry_path, folder)
+        comparison = _select(runs, bundles.values(), registry, stages, folder, min_gain)
+    if training_name is None:
+        finished.add(number, {"raw_path": raw_path})
+    return comparison

@@ -11,6 +11,7 @@ from fraudlens.operators.scaling import Scaler
 from fraudlens.operators.training import ModelBundle
 from fraudlens.sources import files
 
+_DESCRIPTION, _LATEST = "bundle.json", "latest.json"
 _RUN_FACTS = ("model_type", "run_id", "train_rows", "val_rows", "metrics")
 
 
@@ -24,34 +25,38 @@ def load_scaler(spark: SparkSession, path: str) -> Scaler:
     return Scaler.from_dict(files.read_json(spark, path))
 
 
-def _model_path(folder: str, run_id: str) -> str:
-    return f"{folder}/model-{run_id}"
+def bundle_path(folder: str, run_id: str) -> str:
+    """Where a run's bundle lies in a model folder. Later runs leave it alone, so a registry can point to it."""
+    return f"{folder}/{run_id}"
 
 
 def save_model(bundle: ModelBundle, folder: str) -> ModelBundle:
     """Store a bundle's model, and return the bundle with that model as read back, ready to be measured."""
-    path = _model_path(folder, bundle.run_id)
+    path = f"{bundle_path(folder, bundle.run_id)}/model"
     bundle.pipeline.save(path)
     return replace(bundle, pipeline=PipelineModel.load(path))
 
 
 def seal_bundle(spark: SparkSession, bundle: ModelBundle, folder: str) -> None:
-    """Complete a bundle whose model is stored by writing ``bundle.json``: scaler, column order and metrics."""
+    """Add scaler, column order and metrics to a stored model, and make it the model folder's latest."""
     facts = {name: getattr(bundle, name) for name in _RUN_FACTS}
     description = {**facts, "start_time": bundle.start_time.isoformat(), "scaler": asdict(bundle.scaler)}
-    files.write_json(spark, f"{folder}/bundle.json", description)
+    files.write_json(spark, f"{bundle_path(folder, bundle.run_id)}/{_DESCRIPTION}", description)
+    files.write_json(spark, f"{folder}/{_LATEST}", {"run_id": bundle.run_id})
 
 
-def has_bundle(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder holds a sealed bundle."""
-    return files.exists(spark, f"{folder}/bundle.json")
+def has_bundle(spark: SparkSession, path: str) -> bool:
+    """Whether ``load_bundle`` will find a sealed bundle at the path."""
+    return any(files.exists(spark, f"{path}/{name}") for name in (_DESCRIPTION, _LATEST))
 
 
-def load_bundle(spark: SparkSession, folder: str) -> ModelBundle:
-    """Load a sealed bundle."""
-    description = files.read_json(spark, f"{folder}/bundle.json")
+def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
+    """Load the bundle at a path, or the latest one of a model folder."""
+    if files.exists(spark, f"{path}/{_LATEST}"):
+        path = bundle_path(path, files.read_json(spark, f"{path}/{_LATEST}")["run_id"])
+    description = files.read_json(spark, f"{path}/{_DESCRIPTION}")
     return ModelBundle(
-        pipeline=PipelineModel.load(_model_path(folder, description["run_id"])),
+        pipeline=PipelineModel.load(f"{path}/model"),
         scaler=Scaler.from_dict(description["scaler"]),
         start_time=datetime.fromisoformat(description["start_time"]),
         **{name: description[name] for name in _RUN_FACTS},

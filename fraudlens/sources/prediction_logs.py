@@ -36,11 +36,16 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return to_typed(read_log(spark, path))
 
 
-def read_recent_predictions(spark: SparkSession, path: str, as_of: datetime, lookback: timedelta) -> DataFrame:
-    """The typed predictions of the ``lookback`` before ``as_of``, without reading the rest of the log."""
-    if not _is_scoring_log(spark, path):
-        return recent_predictions(read_log(spark, path), as_of, lookback)
+def recent_entries(log: AppendTable, as_of: datetime, lookback: timedelta) -> DataFrame:
+    """A scoring log's typed predictions of the ``lookback`` before ``as_of``, from those dates' folders only."""
     end = as_of.astimezone(timezone.utc)
     start = end - lookback
     dates = [start.date() + days * DAY for days in range((end.date() - start.date()).days + 1)]
-    return logged_between(unpack_log_entries(scoring_log(spark, path).read(dates)), start, end)
+    return logged_between(unpack_log_entries(log.read(dates)), start, end)
+
+
+def read_recent_predictions(spark: SparkSession, path: str, as_of: datetime, lookback: timedelta) -> DataFrame:
+    """The typed predictions of the ``lookback`` before ``as_of``, without reading the rest of the log."""
+    if _is_scoring_log(spark, path):
+        return recent_entries(scoring_log(spark, path), as_of, lookback)
+    return recent_predictions(read_log(spark, path), as_of, lookback)

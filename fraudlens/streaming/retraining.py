@@ -15,7 +15,6 @@ from fraudlens.functions.times import DAY
 from fraudlens.operators.baseline import approximate_baseline
 from fraudlens.operators.drift import DriftRule, drift_alerts
 from fraudlens.operators.features import engineer_features
-from fraudlens.operators.predictions import unpack_log_entries
 from fraudlens.operators.scoring import CANARY, STABLE
 from fraudlens.operators.selection import champions
 from fraudlens.operators.training import TRAINERS, Trainer
@@ -23,10 +22,9 @@ from fraudlens.plans.monitoring import DriftMonitor
 from fraudlens.plans.retraining import NOT_TRIGGERED, SUCCEEDED, Notice, retrain
 from fraudlens.plans.serving import ScoringDesk
 from fraudlens.plans.training import EXPERIMENT
-from fraudlens.sources import files
 from fraudlens.sources.artifacts import load_baseline, save_baseline
 from fraudlens.sources.exchange import read_transactions
-from fraudlens.sources.prediction_logs import read_recent_predictions
+from fraudlens.sources.prediction_logs import read_recent_predictions, recent_entries
 from fraudlens.sources.registry import Deployment, ModelRegistry
 from fraudlens.sources.snapshots import CommitLog
 from fraudlens.streaming.runner import start_batches
@@ -35,24 +33,28 @@ logger = logging.getLogger(__name__)
 
 COOLING_DOWN = "cooling_down"
 JOURNAL_SCHEMA = """
-    cycle bigint, check_time timestamp, requests bigint, stable_version bigint, canary_version bigint,
+    cycle bigint, clock timestamp, requests bigint, stable_version bigint, canary_version bigint,
     drift_status string, sample_size bigint, max_drift_feature string, max_psi double, retrain_outcome string,
     model_type string, roc_auc double, registered_version bigint, next_canary_version bigint, baseline string"""
 
 # What one cycle's journal entry hands on to the next. Times are in epoch seconds.
-_MEMORY = ("logging_since", "check_time", "retrained_at", "baseline")
+_MEMORY = ("logging_since", "clock", "checked_at", "retrained_at", "baseline")
 Entry = dict[str, Any]
 
 
+def _is_due(entry: Entry, last_done: str, pause: timedelta) -> bool:
+    return last_done not in entry or entry["clock"] >= entry[last_done] + pause.total_seconds()
+
+
 @dataclass(frozen=True)
 class RetrainingLoop:
     """Where the loop finds its inputs and keeps its tables, and the rules that it runs by.
 
-    ``shared_log_path`` names a string-valued prediction log of other servers, which is checked
-    together with the loop's own. The default rule looks at a whole day with the baseline's own
-    shares, because a shorter or uniform check finds drift in unchanged data and would retrain for
-    ever. After an attempt to retrain, drift only alerts until ``cooldown`` has let new labels come
-    in. New versions wait for ``ModelRegistry.review``, unless ``approve`` accepts their notice.
+    ``shared_log_path`` names the prediction log of other servers, which is checked together with the
+    loop's own, at most once per ``check_every``. The default rule looks at a whole day with the
+    baseline's own shares, because a shorter or uniform check finds drift in unchanged data and would
+    retrain for ever. After an attempt to retrain, drift only alerts until ``cooldown`` has let new
+    labels come in. New versions wait for ``ModelRegistry.review``, unless ``approve`` accepts them.
     """
 
     folder: str
@@ -61,6 +63,7 @@ class RetrainingLoop:
     shared_log_path: str | None = None
     model_group: str = EXPERIMENT
     rule: DriftRule = DriftRule(lookback=DAY, empirical=True)
+    check_every: timedelta = timedelta(hours=6)
     cooldown: timedelta = timedelta(days=7)
     approve: Callable[[Notice], bool] | None = None
     trainers: Mapping[str, Trainer] = field(default_factory=lambda: TRAINERS)
@@ -105,21 +108,33 @@ class RetrainingLoop:
             logger.warning("The canary stays as it is: %s", error)
         return Deployment.of(registry.versions())
 
-    def _check_drift(self, spark: SparkSession, entry: Entry) -> DataFrame:
+    def _recent_predictions(self, spark: SparkSession, now: datetime, logging_since: int) -> DataFrame:
         """The loop's own log joins the check once it spans the lookback; part of a day would look like drift."""
-        now = datetime.fromtimestamp(entry["check_time"], timezone.utc)
         lookback, own_log = self.rule.lookback, ScoringDesk(spark, self.folder).log
-        paths = [self.shared_log_path] if self.shared_log_path else []
-        if entry["logging_since"] <= (now - lookback).timestamp() and files.list_names(spark, own_log.path):
-            paths.append(own_log.path)
-        recent = unpack_log_entries(own_log.read(partitions=()))
-        for path in paths:
-            recent = recent.unionByName(read_recent_predictions(spark, path, now, lookback))
+        spans_lookback = logging_since <= (now - lookback).timestamp()
+        recent = recent_entries(own_log, now, lookback).where(F.lit(spans_lookback))
+        if self.shared_log_path:
+            return recent.unionByName(read_recent_predictions(spark, self.shared_log_path, now, lookback))
+        return recent
+
+    def _check_drift(self, spark: SparkSession, entry: Entry) -> Entry:
+        now = datetime.fromtimestamp(entry["clock"], timezone.utc)
+        recent = self._recent_predictions(spark, now, entry["logging_since"])
         baseline = load_baseline(spark, self._baseline_path(entry["baseline"]))
-        return DriftMonitor(spark, self.folder, self.raw_path, self.rule).check(recent, baseline, now)
+        report = DriftMonitor(spark, self.folder, self.raw_path, self.rule).check(recent, baseline, now)
+        finding, alert = report.first(), drift_alerts(report).first()
+        return {
+            "checked_at": entry["clock"],
+            "drift_status": finding.status,
+            "sample_size": finding.sample_size,
+            "max_drift_feature": finding.max_drift_feature,
+            "max_psi": finding.max_psi,
+            "retrain_outcome": NOT_TRIGGERED,
+            **(self._react_to_drift(spark, alert.trigger_reason, entry) if alert else {}),
+        }
 
     def _react_to_drift(self, spark: SparkSession, trigger_reason: str, entry: Entry) -> Entry:
-        if "retrained_at" in entry and entry["check_time"] < entry["retrained_at"] + self.cooldown.total_seconds():
+        if not _is_due(entry, "retrained_at", self.cooldown):
             return {"retrain_outcome": COOLING_DOWN}
         name = f"cycle-{entry['cycle']}"
         notice = retrain(spark, trigger_reason, self.raw_path, self.folder, name, self.model_group, self.trainers)
@@ -128,7 +143,7 @@ class RetrainingLoop:
             "model_type": notice.model_type,
             "roc_auc": notice.roc_auc,
             "registered_version": notice.registered_version,
-            "retrained_at": entry["check_time"],
+            "retrained_at": entry["clock"],
         }
         if notice.outcome == SUCCEEDED:
             reaction |= self._take_baseline(spark, name)
@@ -146,22 +161,12 @@ class RetrainingLoop:
             return
         previous = cycles.latest() or {"logging_since": oldest, **self._take_baseline(spark, "initial")}
         entry = {name: previous[name] for name in _MEMORY if name in previous}
-        entry |= {"cycle": cycle, "requests": requests, "check_time": max(newest + 1, entry.get("check_time", newest))}
+        entry |= {"cycle": cycle, "requests": requests, "clock": max(newest + 1, entry.get("clock", newest))}
 
         deployment = self._roll_out(spark)
         ScoringDesk(spark, self.folder).serve(batch, deployment.models())
-        report = self._check_drift(spark, entry)
-        finding = report.first()
-        entry |= {
-            "stable_version": deployment.row(STABLE).model_version,
-            "canary_version": deployment.row(CANARY).model_version,
-            "next_canary_version": deployment.row(CANARY).model_version,
-            "drift_status": finding.status,
-            "sample_size": finding.sample_size,
-            "max_drift_feature": finding.max_drift_feature,
-            "max_psi": finding.max_psi,
-            "retrain_outcome": NOT_TRIGGERED,
-        }
-        if alert := drift_alerts(report).first():
-            entry |= self._react_to_drift(spark, alert.trigger_reason, entry)
+        entry["stable_version"] = deployment.row(STABLE).model_version
+        entry["canary_version"] = entry["next_canary_version"] = deployment.row(CANARY).model_version
+        if _is_due(entry, "checked_at", self.check_every):
+            entry |= self._check_drift(spark, entry)
         cycles.add(cycle, entry)

@@ -24,7 +24,7 @@ def test_drift_leads_to_a_new_canary_that_then_serves(spark, odd_data, tmp_path,
         (number, at(number * 1200), "/predict", ["stable", "canary"][number % 2], json.dumps(far_away))
         for number in range(150)
     ]
-    write_table(tmp_path / "score_requests.parquet", "score_requests", requests)
+    write_table(tmp_path / "score_requests.parquet", "score_requests", requests + requests[:50], parts=4)
     loop = RetrainingLoop(
         folder=f"{tmp_path}/loop",
         raw_path=table_path(odd_data, "card_transactions"),
@@ -32,17 +32,18 @@ def test_drift_leads_to_a_new_canary_that_then_serves(spark, odd_data, tmp_path,
         approve=lambda notice: True,
         trainers=only("boosted_trees"),
     )
-    stream = read_as_stream(spark, str(tmp_path), "score_requests")
+    stream = read_as_stream(spark, str(tmp_path), "score_requests", batches=4)
     fail_once(monkeypatch, ModelRegistry, "review", call=1, afterwards=False)
     with pytest.raises(StreamingQueryException, match="Outage"):
         loop.start(stream).awaitTermination()
     loop.start(stream).awaitTermination()
 
-    columns = ["check_time", "drift_status", "retrain_outcome", "canary_version", "next_canary_version", "baseline"]
-    assert rows_of(loop.journal(spark).select(*columns)) == [
+    columns = ["clock", "drift_status", "retrain_outcome", "canary_version", "next_canary_version", "baseline"]
+    assert [row[1:] for row in rows_of(loop.journal(spark).select("cycle", *columns))] == [
         (at(49 * 1200 + 1), "skipped", "not_triggered", 2, 2, "initial"),
         (at(99 * 1200 + 1), "drift_detected", "succeeded", 2, 3, "cycle-1"),
         (at(149 * 1200 + 1), "drift_detected", "cooling_down", 3, 3, "cycle-1"),
+        (at(149 * 1200 + 1), None, None, 3, 3, "cycle-1"),
     ]
     (run,) = run_log(spark, f"{loop.folder}/runs").read().collect()
     values = [F.lit(far_away[name]) for name in FEATURES]

@@ -59,6 +59,8 @@ def test_daily_merges_resume_after_a_stop_and_are_not_repeated(spark, odd_data,
         merge_days(spark, requests, folder)
     store = TaskStore(spark, folder)
     assert len(store.lists.commits.versions()) == 1
+    merged_days = {row.merge_date for row in merge_days(spark, requests, folder, now=at(7200)).collect()}
+    assert max(merged_days) == at(-1).date()
     for _ in range(2):
         assert_same_rows(merge_days(spark, requests, folder), run_sql(TASK_DAILY_MERGE, odd_data))
     assert_same_rows(store.state().tasks, replay(odd_rows()["task_requests"])[1])

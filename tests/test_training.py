@@ -86,6 +86,7 @@ def test_a_run_records_the_metrics_of_its_saved_bundle(spark, odd_data, folder):
     assert run.run_metrics["accuracy"] == pytest.approx((scored.predicted_fraud == scored.is_fraud).mean())
 
     bundle = load_bundle(spark, f"{folder}/model")
+    assert load_bundle(spark, run.artifact_path).run_id == bundle.run_id == run.run_id
     assert bundle.scaler.columns == FEATURES
     np.testing.assert_allclose(bundle.scaler.means, train[list(FEATURES)].mean())
     everything = score_features(features, bundle).toPandas()
@@ -106,7 +107,9 @@ def test_workflow_resumes_after_a_failed_stage_and_registers_once(spark, odd_dat
     assert [row for row in models if row.selected or row.registered_version] == [best]
     assert (best.selected, best.registered_version) == (True, 3)
 
-    assert_same_rows(training.train_and_select(spark, *inputs, trainers=finished), models)
+    assert_same_rows(training.train_and_select(spark, *inputs, training_name="0", trainers=finished), models)
+    with pytest.raises(RuntimeError, match="went away"):
+        training.train_and_select(spark, *inputs, trainers=finished)
     added = ModelRegistry(spark, folder).versions().where("model_group = 'card-fraud' AND model_version > 2")
     assert rows_of(added.select("model_type", "approval_status")) == [(best.model_type, "PendingManualApproval")]
     assert training.run_log(spark, f"{folder}/runs").read().count() == 3
