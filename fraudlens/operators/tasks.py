@@ -18,10 +18,11 @@ BLANK = r"[\p{Z}\t-\r\x{FEFF}]"
 
 TASK_KEY = ["list_id", "task_no"]
 REQUEST_ORDER = ["received_at", "request_id"]
+_FIELDS = ("title", "done", "live")
 
-CHANGE_SCHEMA = """
-    request_id bigint, received_at timestamp, list_id bigint, task_no bigint, http_method string, is_void boolean,
-    has_bad_field boolean, new_title string, new_done boolean, new_live boolean"""
+UNDO_SCHEMA = """
+    request_id bigint, received_at timestamp, list_id bigint, task_no bigint, new_title string, new_done boolean,
+    new_live boolean, old_title string, old_done boolean, old_live boolean"""
 TASK_SCHEMA = "list_id bigint, task_no bigint, title string, done boolean"
 LIST_SCHEMA = """
     list_id bigint, next_task_no bigint, last_request struct<received_at: timestamp, request_id: bigint>,
@@ -34,10 +35,6 @@ class TaskState(NamedTuple):
     tasks: DataFrame
     lists: DataFrame
 
-    def without(self, lists: DataFrame) -> "TaskState":
-        """The state as if the given lists had never had a request."""
-        return TaskState(*(table.join(lists, "list_id", "left_anti") for table in self))
-
 
 def request_position() -> Column:
     """A request's place in the order of its list."""
@@ -84,6 +81,13 @@ def parse_requests(requests: DataFrame, atomic: bool = False) -> DataFrame:
     )
 
 
+def effective_changes(changes: DataFrame) -> DataFrame:
+    """The changes that can alter a task, without the columns that only decide a request's status."""
+    values = [f"new_{field}" for field in _FIELDS]
+    addressed = changes.where(F.col("task_no").isNotNull() | F.col("new_live"))
+    return addressed.dropna(how="all", subset=values).select(*REQUEST_ORDER, *TASK_KEY, *values)
+
+
 def number_new_tasks(changes: DataFrame, lists: DataFrame | None = None) -> DataFrame:
     """Give each insert its list's next ``task_no``, going on from the counters in ``lists`` if there are any.
 
@@ -119,15 +123,8 @@ def apply_changes(numbered: DataFrame, tasks: DataFrame | None = None) -> DataFr
     def last_given(field: str) -> Column:
         return F.max_by(f"new_{field}", F.when(F.col(f"new_{field}").isNotNull(), request_position())).alias(field)
 
-    return (
-        _after_stored(numbered, tasks)
-        .dropna(subset="task_no")
-        .dropna(how="all", subset=["new_title", "new_done", "new_live"])
-        .groupBy(*TASK_KEY)
-        .agg(last_given("title"), last_given("done"), last_given("live"))
-        .where("live")
-        .drop("live")
-    )
+    changes = effective_changes(_after_stored(numbered, tasks))
+    return changes.groupBy(*TASK_KEY).agg(*map(last_given, _FIELDS)).where("live").drop("live")
 
 
 def update_lists(changes: DataFrame, lists: DataFrame, tasks_after: DataFrame) -> DataFrame:
@@ -151,10 +148,38 @@ def update_lists(changes: DataFrame, lists: DataFrame, tasks_after: DataFrame) -
     )
 
 
-def lists_out_of_order(changes: DataFrame, lists: DataFrame) -> DataFrame:
-    """The lists for which a change is late or redelivered: not after the last request merged into them."""
-    earliest = changes.groupBy("list_id").agg(F.min(request_position()).alias("earliest"))
-    return earliest.join(lists, "list_id").where(F.col("earliest") <= F.col("last_request")).select("list_id")
+def with_undo(numbered: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Add to each numbered change what its task looked like just before, so that the change can be undone."""
+    earlier = {f"old_{field}": latest(F.col(f"new_{field}")).before_row() for field in _FIELDS}
+    scanned = scan_in_order(_after_stored(numbered, tasks), TASK_KEY, REQUEST_ORDER, **earlier)
+    return scanned.where(F.col("request_id").isNotNull())
+
+
+def rewind_points(changes: DataFrame, lists: DataFrame) -> DataFrame:
+    """The lists for which a change is late or redelivered, each with the time ``since`` which it must be redone."""
+    earliest = changes.groupBy("list_id").agg(F.min("received_at").alias("since"))
+    overtaken = earliest.join(lists, "list_id").where(F.col("since") <= F.col("last_request.received_at"))
+    return overtaken.select("list_id", "since")
+
+
+def rewind(state: TaskState, applied: DataFrame) -> tuple[TaskState, DataFrame]:
+    """Undo the last changes of some lists, given with their undo columns.
+
+    Returns the state before them, and the changes as they were before they got their numbers.
+    """
+    inserts, deletes = F.count_if("new_live"), F.count_if(~F.col("new_live") & F.col("old_live"))
+    before = F.min_by(F.struct(*[F.col(f"old_{field}").alias(field) for field in _FIELDS]), request_position())
+    restored = applied.groupBy(*TASK_KEY).agg(before.alias("before")).select(*TASK_KEY, "before.*")
+    tasks = state.tasks.join(restored, TASK_KEY, "left_anti").unionByName(restored.where("live").drop("live"))
+
+    effects = applied.groupBy("list_id").agg(inserts.alias("numbers"), (inserts - deletes).alias("growth"))
+    counters = {
+        "next_task_no": F.col("next_task_no") - F.zeroifnull("numbers"),
+        "live_tasks": F.col("live_tasks") - F.zeroifnull("growth"),
+    }
+    lists = state.lists.join(effects, "list_id", "left").withColumns(counters).select(*state.lists.columns)
+    unnumbered = applied.withColumn("task_no", F.when(F.col("new_live"), None).otherwise(F.col("task_no")))
+    return TaskState(tasks, lists), effective_changes(unnumbered)
 
 
 def request_outcomes(numbered: DataFrame, tasks: DataFrame | None = None) -> DataFrame:

@@ -6,34 +6,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudlens.operators.tasks import CHANGE_SCHEMA, lists_out_of_order, number_new_tasks, parse_requests
+from fraudlens.functions.times import utc_date
+from fraudlens.operators.lookups import join_dimension
+from fraudlens.operators.tasks import (
+    UNDO_SCHEMA,
+    effective_changes,
+    number_new_tasks,
+    parse_requests,
+    rewind,
+    rewind_points,
+    with_undo,
+)
 from fraudlens.plans.tasks import SHARD, TaskStore
-from fraudlens.session import checkpointed, persisted, side_by_side
+from fraudlens.session import checkpointed
 from fraudlens.sources.tables import LOAD_ID, AppendTable, partition_values
 from fraudlens.streaming.runner import start_batches
 
 SHARDS = 8
 
 
-def _merge(store: TaskStore, log: AppendTable, changes: DataFrame, batch_id: int) -> None:
+def _to_undo(undo_log: AppendTable, points: DataFrame, batch_id: int) -> DataFrame | None:
+    """The changes at or after their list's rewind point, as they were last applied; None without such a point."""
+    first_date = points.agg(utc_date(F.min("since"))).first()[0]
+    if first_date is None:
+        return None
+    recent = undo_log.read().where((F.col("request_date") >= first_date) & (F.col(LOAD_ID) < batch_id))
+    overtaken = join_dimension(recent, points, "list_id").where(F.col("received_at") >= F.col("since"))
+    last_applied = F.max_by(F.struct(*recent.columns), LOAD_ID).alias("change")
+    return checkpointed(overtaken.groupBy("request_id").agg(last_applied).select("change.*"))
+
+
+def _merge_batch(folder: str, shard_count: int, batch: DataFrame, batch_id: int) -> None:
+    store = TaskStore(batch.sparkSession, folder, shard_count)
     if batch_id in store.lists.commits:
         return
-    shards = partition_values(changes, SHARD)
+    schema = f"{UNDO_SCHEMA}, request_date date, {LOAD_ID} bigint"
+    undo_log = AppendTable(batch.sparkSession, f"{folder}/undo_log", schema, "request_date")
+    changes = checkpointed(effective_changes(parse_requests(batch)))
+    shards = partition_values(store.with_shard(changes), SHARD)
     state = store.state(shards)
-    disordered = checkpointed(lists_out_of_order(changes, state.lists))
-    if replayed_shards := partition_values(store.with_shard(disordered), SHARD):
-        earlier = log.read(replayed_shards).where(F.col(LOAD_ID) < batch_id).drop(LOAD_ID)
-        changes = changes.unionByName(earlier.join(disordered, "list_id", "left_semi")).distinct()
-        state = state.without(disordered)
-    store.merge(state, number_new_tasks(changes, state.lists), batch_id, shards)
-
-
-def _take_batch(folder: str, shards: int, batch: DataFrame, batch_id: int) -> None:
-    spark = batch.sparkSession
-    store = TaskStore(spark, folder, shards)
-    log = AppendTable(spark, f"{folder}/changes", f"{CHANGE_SCHEMA}, {SHARD} bigint, {LOAD_ID} bigint", SHARD)
-    with persisted(store.with_shard(parse_requests(batch))) as changes:
-        side_by_side(spark, lambda: log.add_load(changes, batch_id), lambda: _merge(store, log, changes, batch_id))
+    applied = _to_undo(undo_log, checkpointed(rewind_points(changes, state.lists)), batch_id)
+    if applied is not None:
+        state, undone = rewind(state, applied)
+        changes = changes.unionByName(undone).distinct()
+    numbered = with_undo(number_new_tasks(changes, state.lists), state.tasks)
+    undo_log.add_load(numbered.withColumn("request_date", utc_date(F.col("received_at"))), batch_id)
+    store.merge(state, numbered, batch_id, shards)
 
 
 def start_task_lists(
@@ -41,8 +59,9 @@ def start_task_lists(
 ) -> StreamingQuery:
     """Keep the ``TaskStore`` in ``folder`` equal to what all requests so far give in their proper order.
 
-    Requests that continue a list are merged into its stored state. A late or repeated one can change
-    the numbers of all later tasks, so that list alone is rebuilt from the kept changes. Only shards
-    with a request in the batch are rewritten; their number must stay the same for a folder.
+    Requests that continue a list are merged into its stored state. A late one can change the numbers
+    of all later tasks, so its list is first rewound to that moment with an undo log: the work grows
+    with how late the request is, not with the list's history. Only shards with a change in the batch
+    are rewritten; their number must stay the same for a folder.
     """
-    return start_batches(requests, partial(_take_batch, folder, shards), folder, every)
+    return start_batches(requests, partial(_merge_batch, folder, shards), folder, every)
