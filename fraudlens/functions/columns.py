@@ -1,7 +1,7 @@
 """General helpers for building column expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -25,3 +25,8 @@ def evaluated_once(value: Column) -> Column:
     column would be parsed again for each mention. Filters on a generator's output stay above it.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once even if the body uses it inside a loop over an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,8 +1,12 @@
 """Keyed lookups in dimension tables that may be of any size, from facts that may be heavily skewed."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from fraudlens.functions.columns import named
 from fraudlens.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
@@ -12,32 +16,54 @@ HOT_KEY_SHARE = 0.001
 SALTS_PER_TASK = 8
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    """The size of flat rows in Spark's row format: a word per row and per field, plus their text."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    return rows.agg(F.sum(sum(texts, F.lit(8 * (len(rows.columns) + 1))))).first()[0] or 0
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The size of a value in Spark's row format: a word, plus its text, items or fields."""
+    word = F.lit(8).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        return word + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, word, lambda size, item: size + _bytes_of(item, kind.elementType)), word)
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+    return word
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """How much memory the rows take when they are broadcast."""
+    return rows.agg(F.sum(_bytes_of(F.struct(*map(named, rows.columns)), rows.schema))).first()[0] or 0
 
 
 def join_dimension(
-    facts: DataFrame, dimension: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str | Sequence[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join facts to a dimension that has flat columns and a unique key.
+    """Join facts to a dimension with a unique key; ``how`` is left, inner, left_semi or left_anti.
 
     The dimension is measured, and broadcast if it is small. Otherwise both sides are shuffled, and
-    facts with a frequent or null key are spread over all tasks, each of which gets a copy of the
-    matching dimension row.
+    facts with a frequent key, null included, are spread over all tasks, each of which gets a copy of
+    the matching dimension row.
     """
-    if _measured_bytes(dimension) <= broadcast_bytes:
-        return facts.join(F.broadcast(dimension), key, "left")
+    names = [key] if isinstance(key, str) else list(key)
+    if measured_bytes(dimension) <= broadcast_bytes:
+        return facts.join(F.broadcast(dimension), names, how)
 
     # The sketch returns at most 1 / HOT_KEY_SHARE keys, and misses none above that share.
-    frequent = facts.where(F.col(key).isNotNull()).freqItems([key], HOT_KEY_SHARE).first()[0]
-    is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
+    key_hash = F.xxhash64(*names)
+    frequent = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    counts = facts.groupBy(F.when(key_hash.isin(frequent), key_hash)).count().collect()
+    least = HOT_KEY_SHARE * sum(count for _, count in counts)
+    is_hot = key_hash.isin([value for value, count in counts if value is not None and count >= least])
+
     ways = SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
-    salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64("*"), F.lit(ways))).otherwise(0))
+    numbers = [named(field.name) for field in facts.schema if isinstance(field.dataType, NumericType)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), F.lit(ways))
+    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, ways - 1).otherwise(0).cast("bigint")
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [key, "_salt"], "left").drop("_salt")
+    return salted.join(copied, [*names, "_salt"], how).drop("_salt")
 
 
 def lookup(keys: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
