@@ -4,21 +4,30 @@ A plain window sends a whole group to one task. Here the sorted rows are cut int
 slice is scanned on its own, and what the earlier slices of a group amount to is added afterwards.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fraudlens.functions.columns import all_of
-from fraudlens.session import checkpointed
+from fraudlens.functions.numbers import uniform_draw
+from fraudlens.session import shuffle_partitions, staged
 
 SLICE = "_slice"
+_ON_BORDER = "_on_border"
+
+MIN_SLICE_ROWS = 25_000
+SAMPLED_KEYS_PER_SLICE = 100
+
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
 class Running:
-    """How one value accumulates along ordered rows. Build it with ``total``, ``highest`` or ``latest``."""
+    """How one value accumulates along ordered rows. Build it with the functions below."""
 
     value: Column
     over_frame: Callable[[Column], Column]
@@ -56,20 +65,61 @@ def latest(value: Column) -> Running:
     )
 
 
-def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a slice number that rises with ``by`` and ``order``, in slices of about equal size.
+def earliest(value: Column) -> Running:
+    """The first value that is not null."""
+    return Running(
+        value,
+        over_frame=lambda values: F.first(values, ignorenulls=True),
+        over_slice=lambda values, position: F.min_by(values, F.when(values.isNotNull(), position)),
+        combine=F.coalesce,
+    )
+
+
+def _cut_points(keys: DataFrame, size: int, slices: int) -> Column:
+    """Ascending keys that cut the rows into about equal slices, as a literal, so that every task agrees on them."""
+    sample = keys.where(uniform_draw("cuts", F.col("key")) < SAMPLED_KEYS_PER_SLICE * slices / max(size, 1))
+    sampled = sample.agg(F.sort_array(F.collect_set("key")).alias("keys"))
+    numbers = F.sequence(F.lit(1).cast("bigint"), F.lit(slices - 1))
+    cuts = F.transform(numbers, lambda number: F.get("keys", (number * F.size("keys") / slices).cast("int")))
+    spelled = sampled.select(F.to_json(F.array_compact(cuts), _EXACT_TIMES)).first()[0]
+    return F.sort_array(F.from_json(F.lit(spelled), ArrayType(keys.schema["key"].dataType), _EXACT_TIMES))
 
-    Spark samples the cut points anew for each evaluation, so the result is checkpointed.
+
+def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], stored: bool = False) -> DataFrame:
+    """Add a slice number that rises with ``by`` and ``order``, in slices of about equal size, without a shuffle.
+
+    The rows are read more than once, so they are first written down, unless they are ``stored`` already.
     """
-    sliced = checkpointed(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
-    return sliced.withMetadata(SLICE, {"slices": sliced.rdd.getNumPartitions()})
+    spark, rows = rows.sparkSession, rows if stored else staged(rows, "unsliced")
+    size, slices = rows.count(), shuffle_partitions(spark)
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        slices = min(slices, math.ceil(size / MIN_SLICE_ROWS))
+    if slices <= 1:
+        return rows.withColumns({SLICE: F.lit(0), _ON_BORDER: F.lit(False)})
+
+    key = F.struct(*by, *order)
+    cuts = _cut_points(rows.select(key.alias("key")), size, slices)
+    halving = F.lit([2**power for power in reversed(range(slices.bit_length()))])
+    passed = F.aggregate(
+        halving, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= key, at + step).otherwise(at)
+    )
+
+    def in_group_of(cut: Column) -> Column:
+        return all_of(F.col(name).eqNullSafe(F.get(cuts, cut)[name]) for name in by)
+
+    sliced = rows.withColumn(SLICE, passed).withMetadata(SLICE, {"slices": slices})
+    return sliced.withColumn(_ON_BORDER, in_group_of(F.col(SLICE) - 1) | in_group_of(F.col(SLICE)))
 
 
 def _carried_values(sliced: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """For each group that reaches into a slice from an earlier one, its values on entering that slice."""
+    """For each group that reaches into a slice from an earlier one, its values on entering that slice.
+
+    Only the first and the last group of a slice can cross its border, so no other is aggregated.
+    """
     earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sliced.groupBy(*by, SLICE)
+        (sliced.where(_ON_BORDER) if _ON_BORDER in sliced.columns else sliced)
+        .groupBy(*by, SLICE)
         .agg(*[spec.over_slice(spec.value, F.struct(*order)).alias(name) for name, spec in columns.items()])
         .select(
             *[F.col(name).alias(f"_into_{name}") for name in (*by, SLICE)],
@@ -81,9 +131,9 @@ def _carried_values(sliced: DataFrame, by: Sequence[str], order: Sequence[str],
 
 
 def with_running(sliced: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running values per group to sliced rows. ``order`` must be unique within a group."""
+    """Add running values per group to sliced rows, in one shuffle. ``order`` must be unique within a group."""
     slices = sliced.schema[SLICE].metadata.get("slices", 0)
-    carried = _carried_values(sliced.limit(0) if slices == 1 else sliced, by, order, **columns)
+    carried = _carried_values(sliced, by, order, **columns)
     within_slice = Window.partitionBy(SLICE, *by).orderBy(*order)
     values = {
         name: spec.combine(
@@ -99,9 +149,11 @@ def with_running(sliced: DataFrame, by: Sequence[str], order: Sequence[str], **c
     return placed.join(F.broadcast(carried), continues, "left").withColumns(values).drop(*carried.columns)
 
 
-def scan_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+def scan_in_order(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], stored: bool = False, **columns: Running
+) -> DataFrame:
     """Add running values per group, however large a group is."""
-    return with_running(cut_into_slices(rows, by, order), by, order, **columns).drop(SLICE)
+    return with_running(cut_into_slices(rows, by, order, stored), by, order, **columns).drop(SLICE, _ON_BORDER)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
