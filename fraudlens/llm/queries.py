@@ -5,13 +5,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import bpe, mixing, quality, search, sharding
+from fraudlens.llm import bpe, line_dedup, main_text, mixing, near_dedup, pii, quality, search, sharding
+from fraudlens.llm.pii_candidates import BASE_KINDS
 from fraudlens.llm.rows import text_or_empty
 from fraudlens.sources.tables import table_path
 
 SHARDS = 40
 RECORD_HEADER_BYTES = 16
 QUERY_EVERY, NEIGHBOURS = 50, 5
+NEAR_COPIES = near_dedup.Likeness(threshold=0.85)
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -69,9 +71,44 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_token_digests(docs, multilingual_ranks()).drop("token_ids")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked where 85% of their five-word shingles are shared."""
+    return near_dedup.find_groups(read_corpus_table(spark, data_dir, "documents"), NEAR_COPIES)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without the runs of three lines or fifty words that came before, and how many lines went."""
+    return line_dedup.remove_repeated_runs(read_corpus_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number of strictly formatted finds of each kind, their digest, and all spans to redact."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    base = F.filter("pii", lambda span: span.is_base)
+    return pii.find_pii(docs, pii.fit_detector(pii.invented_labels(spark))).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        _sha256(listed(base)).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it breaks a base rule, whether it is kept, and the rules that it breaks."""
     judged = quality.judge_quality(read_corpus_table(spark, data_dir, "documents"))
     base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in quality.BASE_RULES]))
     broken = F.array_join("broken_rules", ",").alias("broken_rules")
     return judged.select("doc_id", *quality.COUNTS, base_failed.alias("base_failed"), "kept", broken)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, and its length in code points."""
+    texts = main_text.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
