@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import evaluated_once, let
-from fraudlens.llm.rows import attach, packed, unpacked
+from fraudlens.llm.rows import attach, callers, packed, unpacked
 from fraudlens.session import staged
 
 _DOCUMENT = ("doc_order", "text_hash")
@@ -118,11 +118,11 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("A run needs at least one line and one word.")
-    rows = packed(docs, **_document_key(), text=F.col("text"))
-    marked, deleted = attach(rows, _later_lines(docs, min_lines, min_words), *_DOCUMENT), F.col("deleted")
-    shortened = F.when(deleted.isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), deleted))
+    marked = attach(packed(docs, **_document_key()), _later_lines(docs, min_lines, min_words), *_DOCUMENT)
+    deleted, text = F.col("deleted"), callers("text")
+    shortened = F.when(deleted.isNull(), text).otherwise(_without_lines(text, deleted))
     results = {"text": F.col("text"), "removed_lines": F.zeroifnull(F.array_size(deleted)).cast("bigint")}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        results["n_chars"] = F.when(deleted.isNull(), F.col("row.n_chars")).otherwise(length)
+        results["n_chars"] = F.when(deleted.isNull(), callers("n_chars")).otherwise(length)
     return unpacked(marked.withColumn("text", shortened), **results)

@@ -12,8 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.functions.columns import evaluated_once
 from fraudlens.functions.numbers import seeded_hash, uniform_draw
-from fraudlens.llm.rows import ROW, attach, packed, text_or_empty, unpacked
+from fraudlens.llm.rows import attach, packed, text_or_empty, unpacked
 from fraudlens.session import shuffle_partitions, staged
 
 Weights = Mapping[str | None, float]
@@ -90,7 +91,7 @@ def mix_sources(
     rated = attach(packed(docs, source_key=_source_key(), identity=identity), rates, "source_key")
 
     copies = poisson_quantile(F.col("rate"), uniform_draw("copies", F.col("identity")))
-    counted = rated.select(ROW, "identity", F.explode(F.array_remove(F.array(copies), 0)).alias("copies"))
+    counted = rated.withColumn("copies", evaluated_once(copies)).where(F.col("copies") > 0)
     runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_RUN))))
     tasks = shuffle_partitions(docs.sparkSession)
     if not rates.where(F.col("rate") > COPIES_PER_RUN).isEmpty():

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.components import connected_components, lowest_reachable
 from fraudlens.llm.min_max_hash import Banding, shingle_sets
-from fraudlens.llm.rows import ROW, attach, packed, text_or_empty, unpacked, with_computed
+from fraudlens.llm.rows import attach, packed, text_or_empty, unpacked, with_computed
 from fraudlens.session import shuffle_partitions, staged
 
 # A block holds about this many shingles, or ``Likeness.block_sets`` sets if those are fewer.
@@ -215,8 +215,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     ids = find_groups(docs, likeness).groupBy("doc_id", "kept").count().dropna()
     exceptions = staged(ids.where(~F.col("kept") | (F.col("count") > 1)).drop("count"), "exceptions")
     marked = attach(packed(docs, doc_id=F.col("doc_id").cast("bigint")), exceptions, "doc_id")
-    survivors = marked.where(F.col("kept").isNull()).select(ROW)
-    if not exceptions.where("kept").isEmpty():
-        greatest = F.max_by(ROW, F.struct(f"{ROW}.text")).alias(ROW)
-        survivors = survivors.unionByName(marked.where("kept").groupBy("doc_id").agg(greatest).select(ROW))
-    return unpacked(survivors)
+    single, repeated = unpacked(marked.where(F.col("kept").isNull())), unpacked(marked.where("kept"))
+    if exceptions.where("kept").isEmpty():
+        return single
+    greatest = F.max_by(F.struct("*"), F.struct("text")).alias("greatest")
+    return single.union(repeated.groupBy("doc_id").agg(greatest).select("greatest.*"))

@@ -13,7 +13,7 @@ from fraudlens.frames import as_struct
 from fraudlens.functions.columns import named
 from fraudlens.operators.lookups import join_dimension
 
-ROW = "row"
+_OWN = "own:"
 
 # Side tables of a corpus grow with it, so they are broadcast only while they are really small.
 BROADCAST_BYTES = 8 * 2**20
@@ -23,15 +23,21 @@ CHUNK_SIZE = 2**20
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
-    """The working columns beside one struct of the caller's columns, whose names then cannot clash with any."""
-    own = F.struct(*map(named, rows.columns)).alias(ROW)
-    return rows.select(own, *[value.alias(name) for name, value in working.items()])
+    """The working columns beside the caller's, whose names get a prefix so that they cannot clash with any."""
+    theirs = [named(name).alias(_OWN + name) for name in rows.columns]
+    return rows.select(*theirs, *[value.alias(name) for name, value in working.items()])
+
+
+def callers(name: str) -> Column:
+    """One of the caller's columns in packed rows."""
+    return named(_OWN + name)
 
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns of packed rows, with the results in place of their namesakes or else at the end."""
-    own = {name.lower(): F.col(ROW)[name].alias(name) for name in rows.schema[ROW].dataType.names}
-    return rows.select(*(own | {name: value.alias(name) for name, value in results.items()}).values())
+    names = [name.removeprefix(_OWN) for name in rows.columns if name.startswith(_OWN)]
+    theirs = {name.lower(): callers(name).alias(name) for name in names}
+    return rows.select(*(theirs | {name: value.alias(name) for name, value in results.items()}).values())
 
 
 def attach(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
