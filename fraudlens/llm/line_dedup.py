@@ -41,17 +41,17 @@ def _hashed_lines(text: Column, min_words: int) -> Column:
     return F.array_compact(F.transform(trimmed, described))
 
 
-def _winnow(lines: Column, min_lines: int, min_words: int) -> Column:
-    """A text's fingerprints, each with the ``extensions`` around it: the windows whose minimum it is."""
+def _windows(lines: Column, min_lines: int, min_words: int) -> Column:
+    """Every stretch of up to ``min_lines`` lines that is a run: its ``minimum``, its content, and where it lies."""
 
     def window(start: Column, length: int) -> Column:
         members = [lines[start + step] for step in range(length)]
-        minimum = F.array_min(F.array(*[line["hash"] for line in members]))
+        ranked = [F.struct(line["hash"].alias("fingerprint"), line["number"].alias("number")) for line in members]
         fields = F.struct(
-            minimum.alias("fingerprint"),
+            F.array_min(F.array(*ranked)).alias("minimum"),
             F.xxhash64(*[line["check"] for line in members]).alias("content"),
             members[0]["number"].alias("first"),
-            members[-1]["number"].alias("last"),
+            F.coalesce(F.get(lines, start + length)["number"] - 1, members[-1]["number"]).alias("last"),
         )
         is_run = F.lit(length == min_lines) | (sum(line["words"] for line in members) >= min_words)
         return F.when(start + length <= F.size(lines), F.when(is_run, fields))
@@ -59,21 +59,24 @@ def _winnow(lines: Column, min_lines: int, min_words: int) -> Column:
     def from_line(_: Column, start: Column) -> Column:
         return F.array_compact(F.array(*[window(start, length) for length in range(1, min_lines + 1)]))
 
-    def by_fingerprint(windows: Column) -> Column:
-        def opens_group(own: Column, place: Column) -> Column:
-            return F.when(~own["fingerprint"].eqNullSafe(F.get(windows, place - 1)["fingerprint"]), place)
+    return F.flatten(F.transform(lines, from_line))
 
-        def groups(starts: Column) -> Column:
-            def group(start: Column, number: Column) -> Column:
-                members = F.slice(windows, start + 1, F.coalesce(F.get(starts, number + 1), F.size(windows)) - start)
-                extensions = F.transform(members, lambda member: member.dropFields("fingerprint"))
-                return F.struct(windows[start]["fingerprint"].alias("fingerprint"), extensions.alias("extensions"))
 
-            return F.transform(starts, group)
+def _winnow(windows: Column) -> Column:
+    """One ``fingerprint`` per line that is a minimum, with its ``extensions``: the sorted windows that chose it."""
 
-        return let(F.array_compact(F.transform(windows, opens_group)), groups)
+    def opens_group(own: Column, place: Column) -> Column:
+        return F.when(~own["minimum"].eqNullSafe(F.get(windows, place - 1)["minimum"]), place)
 
-    return let(F.sort_array(F.flatten(F.transform(lines, from_line))), by_fingerprint)
+    def groups(starts: Column) -> Column:
+        def group(start: Column, number: Column) -> Column:
+            members = F.slice(windows, start + 1, F.coalesce(F.get(starts, number + 1), F.size(windows)) - start)
+            extensions = F.transform(members, lambda member: member.dropFields("minimum")).alias("extensions")
+            return F.struct(windows[start]["minimum"]["fingerprint"].alias("fingerprint"), extensions)
+
+        return F.transform(starts, group)
+
+    return let(F.array_compact(F.transform(windows, opens_group)), groups)
 
 
 def _later_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
@@ -82,8 +85,8 @@ def _later_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         *[value.alias(name) for name, value in _document_key().items()],
         evaluated_once(_hashed_lines(F.col("text"), min_words)).alias("lines"),
     )
-    winnowed = hashed.select(*_DOCUMENT, F.inline(_winnow(F.col("lines"), min_lines, min_words)))
-    positions = staged(winnowed, "fingerprints")
+    fingerprints = let(F.sort_array(_windows(F.col("lines"), min_lines, min_words)), _winnow)
+    positions = staged(hashed.select(*_DOCUMENT, F.inline(fingerprints)), "fingerprints")
     shared = staged(positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"), "shared")
     joined = attach(positions, shared, "fingerprint", how="left_semi")
     extended = joined.select(*_DOCUMENT, "fingerprint", F.inline("extensions"))
@@ -110,7 +113,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     A run has at least ``min_lines`` lines or ``min_words`` words, so a short stock phrase alone stays.
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one; the first copy
     of every line always stays. Lines are compared without the white space around them. Blank lines are
-    passed over, and deleted only inside a run. ``n_chars``, if present, follows a changed text.
+    passed over, and go with the line before them. ``n_chars``, if present, follows a changed text.
 
     Every row comes back, with an empty text if all of it was repeated. Null texts stay null and null ids
     come last. Texts that share an id are ordered by hash, and repeated rows are one document with one
