@@ -10,12 +10,11 @@ def shared_suffixes(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple
     lies on a single page cannot become shared, and is not sorted further. ``pages`` must ascend.
     """
     size = len(tokens)
-    page_at = np.concatenate([pages, np.full(length, -1)])
-    order = np.flatnonzero(pages == page_at[length - 1 : length - 1 + size])
-    rank, depth, spread = tokens.astype(np.int64), 1, np.zeros(0, np.int64)
+    order, rank, depth, spread = np.arange(size), tokens.astype(np.int64), 1, np.zeros(0, np.int64)
     while len(order):
         step = min(depth, length - depth)
-        order = order[rank[order + step] >= 0]
+        order = order[order + step < size]
+        order = order[(rank[order + step] >= 0) & (pages[order + step] == pages[order])]
         keys = rank[order] * (rank.max() + 1) + rank[order + step]
         # A stable sort keeps the positions, and so the pages, of an interval in order.
         by_key = np.argsort(keys, kind="stable")
