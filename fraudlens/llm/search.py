@@ -120,7 +120,7 @@ def top_k(
     Both inputs have a ``vec_id`` and a ``vector`` of integers; other columns are ignored. Ties go to the
     smaller id, and a query gets all candidates if there are fewer than k. A row with a null id, vector or
     component takes no part. An id counts once, with the greatest of its vectors. Short vectors are
-    padded with zeros, and a score beyond 64 bits is given as the nearest that fits. If either input is
+    padded with zeros, and a score beyond 64 bits counts as the nearest that fits. If either input is
     empty, so is the result.
     """
     if k < 1:
