@@ -8,7 +8,8 @@ where searching it for the best pair again and again would take n².
 
 import base64
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -47,88 +48,108 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions by merge rank; the lowest rank comes out first, and within it the leftmost position.
+    """Buckets of positions by merge rank, under a hierarchy of bitmaps.
 
-    A bit of the bottom level says that a bucket is filled, and a bit above that a 64-bit word below is not 0.
+    A bit of the bottom level says that a bucket is there, and a bit above that a 64-bit word below is not 0.
     """
 
-    def __init__(self, ranks: int):
-        self._levels = [[0] * (ranks // 64 + 1)]
+    def __init__(self, highest_rank: int):
+        self._buckets: list[list[int] | None] = [None] * (highest_rank + 1)
+        self._levels = [[0] * (highest_rank // 64 + 1)]
         while len(self._levels[-1]) > 1:
             self._levels.append([0] * (len(self._levels[-1]) // 64 + 1))
-        self._buckets: dict[int, list[int]] = {}
-        self._unsorted: set[int] = set()
-
-    def __bool__(self) -> bool:
-        return bool(self._buckets)
+        self._sorted: set[int] = set()
 
     def push(self, rank: int, position: int) -> None:
         """Put a position into the bucket of a rank."""
-        if rank in self._buckets:
-            self._buckets[rank].append(position)
-            self._unsorted.add(rank)
+        if (bucket := self._buckets[rank]) is not None:
+            bucket.append(position)
+            self._sorted.discard(rank)
             return
         self._buckets[rank] = [position]
         for level in self._levels:
             level[rank >> 6] |= 1 << (rank & 63)
             rank >>= 6
 
-    def pop(self) -> tuple[int, int]:
-        """Take out the next rank and position."""
-        rank = 0
-        for level in reversed(self._levels):
-            word = level[rank]
-            rank = (rank << 6) + (word & -word).bit_length() - 1
-        bucket = self._buckets[rank]
-        if rank in self._unsorted:
-            self._unsorted.remove(rank)
-            bucket.sort(reverse=True)
-        position = bucket.pop()
-        if not bucket:
-            del self._buckets[rank]
-            bit = rank
-            for level in self._levels:
-                level[bit >> 6] ^= 1 << (bit & 63)
-                bit >>= 6
-                if level[bit]:
-                    break
-        return rank, position
-
-
-def merge_bytes(piece: bytes, ranks: Ranks, queue: RankQueue) -> list[int]:
-    """The ids of one pre-token. The queue must be empty, and is so again afterwards."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    # A part is known by the position of its first byte.
-    following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
-    pair_rank: list[int | None] = [None] * size
-
-    def offer(left: int) -> None:
-        right = following[left]
-        rank = pair_rank[left] = ranks.get(piece[left : following[right]]) if right < size else None
+    def _remove(self, rank: int) -> None:
+        self._buckets[rank] = None
+        self._sorted.discard(rank)
+        for level in self._levels:
+            level[rank >> 6] ^= 1 << (rank & 63)
+            rank >>= 6
+            if level[rank]:
+                return
+
+    def lowest(self) -> tuple[int, list[int]] | None:
+        """The lowest rank that has positions, and its bucket, from which the caller pops them leftmost first."""
+        while self._levels[-1][0]:
+            rank = 0
+            for level in reversed(self._levels):
+                word = level[rank]
+                rank = (rank << 6) + (word & -word).bit_length() - 1
+            if bucket := self._buckets[rank]:
+                if rank not in self._sorted:
+                    bucket.sort(reverse=True)
+                    self._sorted.add(rank)
+                return rank, bucket
+            self._remove(rank)
+        return None
+
+
+def _merge(data: bytes, is_border: bytearray, ranks: Ranks, queue: RankQueue) -> array:
+    """Make all merges that cross no border, and return where the part that begins at each position ends."""
+    following, preceding = array("i", range(1, len(data) + 2)), array("i", range(-1, len(data)))
+    rank_of, push = ranks.get, queue.push
+    pair_rank = [None if is_border[at + 1] else rank_of(data[at : at + 2]) for at in range(len(data))]
+    for position, rank in enumerate(pair_rank):
         if rank is not None:
-            queue.push(rank, left)
-
-    for position in range(size - 1):
-        offer(position)
-    while queue:
-        rank, position = queue.pop()
-        if pair_rank[position] != rank:
-            continue
-        swallowed = following[position]
-        pair_rank[swallowed] = None
-        following[position] = following[swallowed]
-        preceding[following[position]] = position
-        offer(position)
-        if position:
-            offer(preceding[position])
-
-    ids, position = [], 0
-    while position < size:
-        ids.append(ranks[piece[position : following[position]]])
-        position = following[position]
-    return ids
+            push(rank, position)
+
+    while waiting := queue.lowest():
+        rank, bucket = waiting
+        is_lowest = True
+        while bucket and is_lowest:
+            start = bucket.pop()
+            if pair_rank[start] != rank:
+                continue
+            swallowed = following[start]
+            end = following[start] = following[swallowed]
+            preceding[end] = start
+            pair_rank[start] = pair_rank[swallowed] = None
+            if not is_border[end] and (onward := rank_of(data[start : following[end]])) is not None:
+                pair_rank[start], is_lowest = onward, onward > rank
+                push(onward, start)
+            if not is_border[start]:
+                before = preceding[start]
+                backward = pair_rank[before] = rank_of(data[before:end])
+                if backward is not None:
+                    is_lowest = is_lowest and backward > rank
+                    push(backward, before)
+    return following
+
+
+def encode_pieces(pieces: Sequence[bytes], ranks: Ranks, queue: RankQueue) -> Iterator[list[int]]:
+    """The ids of each pre-token. They share one list and one queue, so a rank is looked up once for all of them."""
+    data, borders = b"".join(pieces), [0, *accumulate(map(len, pieces))]
+    is_border = bytearray(len(data) + 1)
+    for border in borders:
+        is_border[border] = True
+    following = _merge(data, is_border, ranks, queue)
+    for piece, (start, end) in zip(pieces, pairwise(borders)):
+        ids = []
+        while start < end:
+            ids.append(ranks[data[start : following[start]]])
+            start = following[start]
+        # A whole pre-token that is in the vocabulary is one token, even if no merges lead to it.
+        yield [ranks[piece]] if piece in ranks else ids
+
+
+def _remember(remembered: dict[str, bytes], new: Mapping[str, bytes]) -> None:
+    """When the memory is full, forget its youngest quarter: frequent pre-tokens were met early."""
+    remembered.update(new)
+    if len(remembered) > REMEMBERED_PIECES:
+        for _ in range(len(remembered) - REMEMBERED_PIECES * 3 // 4):
+            remembered.popitem()
 
 
 def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -143,17 +164,15 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
 
     def encode_texts(texts: pa.Array) -> list[pa.Array]:
         vocabulary, remembered = shared.value
-        split, recall, queue = regex.compile(pattern).findall, remembered.get, RankQueue(highest_rank)
-
-        def merge(piece: str) -> bytes:
-            ids = array("i", merge_bytes(piece.encode(), vocabulary, queue)).tobytes()
-            if len(piece) <= REMEMBERED_LENGTH:
-                if len(remembered) >= REMEMBERED_PIECES:
-                    remembered.clear()
-                remembered[piece] = ids
-            return ids
-
-        encoded = [b"".join([recall(piece) or merge(piece) for piece in split(text)]) for text in texts.to_pylist()]
+        split = regex.compile(pattern).findall
+        pieces = [split(text, concurrent=False) for text in texts.to_pylist()]
+        ids = {piece: remembered.get(piece) for piece in set().union(*pieces)}
+        new = [piece for piece, known in ids.items() if known is None]
+        for piece, own in zip(new, encode_pieces(list(map(str.encode, new)), vocabulary, RankQueue(highest_rank))):
+            ids[piece] = array("i", own).tobytes()
+        _remember(remembered, {piece: ids[piece] for piece in new if len(piece) <= REMEMBERED_LENGTH})
+
+        encoded = [b"".join(map(ids.get, own)) for own in pieces]
         offsets = np.cumsum([0, *map(len, encoded)]) // np.dtype(np.int32).itemsize
         return [pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))]
 
