@@ -9,6 +9,7 @@ A large host is dealt into groups of bounded size, each with its own suffix arra
 every group, so every page is judged whole while no task holds a whole host.
 """
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
@@ -24,6 +25,9 @@ from fraudlens.llm.rows import attach, text_or_empty
 from fraudlens.llm.suffixes import pages_covering
 from fraudlens.session import shuffle_partitions, staged
 
+# Pages take far longer to parse than to shuffle, so tasks are sized by their groups.
+GROUPS_PER_TASK = 6
+
 _HOST = r"\A\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
 # A block's words follow this many tokens of markup: those of its element and of the two around that.
@@ -164,7 +168,8 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     host = F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1)
     hosted = pages.select("page_id", "url", text_or_empty("html").alias("html"), host.alias("host"))
     needed = F.greatest(F.count("*") / rules.group_pages, F.sum(F.octet_length("html")) / rules.group_bytes)
-    large_hosts = staged(hosted.groupBy("host").agg(F.ceil(needed).alias("groups")).where("groups > 1"), "hosts")
+    hosts = staged(hosted.groupBy("host").agg(needed.alias("needed")), "hosts")
+    large_hosts = hosts.where(F.col("needed") > 1).select("host", F.ceil("needed").alias("groups"))
     group = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("groups", F.lit(1)))
     grouped = attach(hosted, large_hosts, "host").withColumn("group", group).drop("groups")
 
@@ -173,5 +178,6 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
         return members.select(["page_id", "url"]).append_column("text", texts)
 
     schema = hosted.select("page_id", "url").schema.add("text", "string")
-    dealt = grouped.repartition(shuffle_partitions(pages.sparkSession), "host", "group")
+    tasks = math.ceil((hosts.agg(F.sum("needed")).first()[0] or 0) / GROUPS_PER_TASK)
+    dealt = grouped.repartition(max(tasks, shuffle_partitions(pages.sparkSession)), "host", "group")
     return dealt.groupBy("host", "group").applyInArrow(extract, schema)
