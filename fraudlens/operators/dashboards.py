@@ -33,8 +33,9 @@ def _traffic(samples: DataFrame, by: Sequence[str], window: timedelta) -> DataFr
     """
     rate, bound = F.col("rate"), F.col("bound")
     is_request = F.col("metric") == REQUESTS
+    labels = list(dict.fromkeys([*by, "metric", "le", "status_class"]))
     return (
-        counter_rates(samples.where(F.col("metric").isin(REQUESTS, LATENCY_BUCKETS)), window)
+        counter_rates(samples.where(F.col("metric").isin(REQUESTS, LATENCY_BUCKETS)), window, labels=labels)
         .groupBy(*by, "eval_time", "metric", F.when(~is_request, bucket_bound(F.col("le"))).alias("bound"))
         .agg(F.sum(rate).alias("rate"), F.sum(F.when(F.col("status_class").like("5__"), rate)).alias("error_rate"))
         .where(is_request | bound.isNotNull())
@@ -93,7 +94,7 @@ def flagged_rate(
     is_flag = F.col("metric") == FLAGS
     is_request = (F.col("metric") == REQUESTS) & F.col("route").isin(*routes)
     return (
-        counter_rates(samples.where(is_flag | is_request), window)
+        counter_rates(samples.where(is_flag | is_request), window, labels=["metric"])
         .groupBy("eval_time")
         .agg(
             F.sum(F.when(~is_flag, F.col("rate"))).alias("request_rate"),

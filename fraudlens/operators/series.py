@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import all_of
@@ -18,6 +18,7 @@ from fraudlens.schemas import SERIES_LABELS
 
 RATE_WINDOW = timedelta(minutes=5)
 STALE_AFTER = timedelta(minutes=5)
+WINDOWS_PER_STRETCH = 6
 
 _FINGERPRINT = ["series_high", "series_low"]
 
@@ -49,9 +50,9 @@ def _with_fingerprint(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: seeded_hash(name, *map(F.col, SERIES_LABELS)) for name in _FINGERPRINT})
 
 
-def _first_tick(step: timedelta) -> Column:
+def _first_tick(step: timedelta, time: Column | None = None) -> Column:
     """The number of the first tick at or after a sample's time."""
-    return period_index(shifted(F.col("ts"), -MICROSECOND), step) + 1
+    return period_index(shifted(F.col("ts") if time is None else time, -MICROSECOND), step) + 1
 
 
 def _extrapolated_rate(window: timedelta) -> Column:
@@ -78,59 +79,46 @@ def _growth(before: Column, after: Column) -> Column:
     return F.when(after < before, after).otherwise(after - before)
 
 
-def _summarise_steps(usable: DataFrame, step: timedelta) -> DataFrame:
-    """One row per series and step: its first and last sample, their number, and the growth between them."""
-    value = F.col("sample_value")
-    within_step = Window.partitionBy(*_FINGERPRINT, "own_tick").orderBy("micros")
-    return (
-        _with_fingerprint(usable)
-        .select(*_FINGERPRINT, "ts", value)
-        .distinct()
-        .select(*_FINGERPRINT, _first_tick(step).alias("own_tick"), F.unix_micros("ts").alias("micros"), value)
-        .withColumn("previous_value", F.lag(value).over(within_step))
-        .groupBy(*_FINGERPRINT, "own_tick")
-        .agg(
-            F.count("*").alias("samples"),
-            F.zeroifnull(F.sum(_growth(F.col("previous_value"), value))).alias("growth"),
-            F.min("micros").alias("first_micros"),
-            F.max("micros").alias("last_micros"),
-            F.min_by(value, "micros").alias("first_value"),
-            F.max_by(value, "micros").alias("last_value"),
-        )
-    )
-
-
-def counter_rates(samples: DataFrame, window: timedelta = RATE_WINDOW, step: timedelta = MINUTE) -> DataFrame:
+def counter_rates(
+    samples: DataFrame, window: timedelta = RATE_WINDOW, step: timedelta = MINUTE, labels: Sequence[str] = SERIES_LABELS
+) -> DataFrame:
     """Each counter series' ``increase`` and per-second ``rate`` at every ``eval_time`` that sees two samples.
 
-    Samples are first summarised step by step, which spreads a dense series over all tasks and leaves
-    it no more rows than any other. Windows are then put together from the summaries.
+    This takes one scan and one shuffle. The clock is cut into stretches of a few windows, which spreads
+    a long series over many tasks. Each gathers its distinct samples, and those just before it, map-side.
+    Only ``labels`` are carried along; series that differ in others still get rows of their own.
     """
-    ticks, own_tick = whole_steps(window, step), F.col("own_tick")
-    usable = samples.where(is_finite(F.col("sample_value")))
-    # The rates are partitioned by series already, so only the labels move, and neither side is sorted.
-    labels = _with_fingerprint(usable.select(*SERIES_LABELS).distinct()).hint("shuffle_hash")
-    timeline = Window.partitionBy(*_FINGERPRINT).orderBy(own_tick)
-    sees_previous_step = F.col("previous_tick") > F.col("tick") - ticks
-    bridge = F.when(sees_previous_step, _growth(F.col("previous_value"), F.col("first_value"))).otherwise(0.0)
+    ticks, value, own_tick = whole_steps(window, step), F.col("value"), F.col("own_tick")
+    length, series = ticks * WINDOWS_PER_STRETCH, [*_FINGERPRINT, *labels, "stretch"]
+    point = F.struct(F.unix_micros("ts").alias("micros"), F.col("sample_value").alias("value"))
+    reached = [F.floor((_first_tick(step) + later) / length) for later in (0, ticks - 1)]
+    stretches = (
+        _with_fingerprint(samples.where(is_finite(F.col("sample_value"))))
+        .withColumn("stretch", F.explode(F.sequence(*reached)))
+        .groupBy(*series)
+        .agg(F.sort_array(F.collect_set(point)).alias("points"))
+    )
+
+    first_tick, window_start = F.col("stretch") * length, (F.col("tick") - ticks) * (step // MICROSECOND)
+    seeing_ticks = F.sequence(F.greatest(own_tick, first_tick), F.least(own_tick + ticks, first_tick + length) - 1)
+    growth = F.when(F.col("previous.micros") > window_start, _growth(F.col("previous.value"), value))
+    previous = F.slice(F.array_prepend("points", F.lit(None)), 1, F.size("points")).alias("previous")
     return (
-        _summarise_steps(usable, step)
-        .withColumn("previous_tick", F.lag(own_tick).over(timeline))
-        .withColumn("previous_value", F.lag("last_value").over(timeline))
-        .withColumn("tick", F.explode(F.sequence(own_tick, own_tick + (ticks - 1))))
-        .groupBy(*_FINGERPRINT, "tick")
+        stretches.select(*series, F.inline(F.arrays_zip("points", previous)))
+        .select(*series, "points.*", "previous")
+        .withColumn("own_tick", _first_tick(step, F.timestamp_micros("micros")))
+        .withColumn("tick", F.explode(seeing_ticks))
+        .groupBy(*series, "tick")
         .agg(
-            (F.sum("samples") - 1).alias("intervals"),
-            F.sum(F.col("growth") + bridge).alias("increase"),
-            F.min("first_micros").alias("first_micros"),
-            F.max("last_micros").alias("last_micros"),
-            F.min_by("first_value", own_tick).alias("first_value"),
+            F.count(growth).alias("intervals"),
+            F.sum(growth).alias("increase"),
+            F.min("micros").alias("first_micros"),
+            F.max("micros").alias("last_micros"),
+            F.min_by(value, "micros").alias("first_value"),
         )
         .where(F.col("intervals") > 0)
         .withColumn("eval_time", index_time(F.col("tick"), step))
-        .withColumn("rate", _extrapolated_rate(window))
-        .join(labels, _FINGERPRINT)
-        .select(*SERIES_LABELS, "eval_time", "increase", "rate")
+        .select(*labels, "eval_time", "increase", _extrapolated_rate(window).alias("rate"))
     )
 
 
