@@ -1,5 +1,6 @@
 """Standardisation with statistics that are learned once and then reused."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,10 +10,15 @@ from pyspark.sql import functions as F
 from fraudlens.functions.columns import named
 
 
-def _mean_and_scale(value: Column) -> Column:
-    """Constant columns are told by their range, because a computed deviation can miss 0 by a few bits."""
-    is_constant = F.min(value) == F.max(value)
-    return F.when(is_constant, F.array(F.min(value), F.lit(1.0))).otherwise(F.array(F.avg(value), F.stddev_pop(value)))
+def _moments(value: Column, lowest: float, highest: float) -> Column:
+    """Mean and deviation. Constant columns are told by their range, because a computed deviation can miss 0.
+
+    Moments are taken in a power of two near the largest value, so that squares neither overflow nor vanish.
+    """
+    if lowest == highest:
+        return F.array(F.min(value), F.lit(1.0))
+    unit = 2.0 ** (math.frexp(max(-lowest, highest))[1] - 1)
+    return F.array(F.avg(value / unit) * unit, F.stddev_pop(value / unit) * unit)
 
 
 @dataclass(frozen=True)
@@ -29,16 +35,24 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaler | None":
-        """Learn the statistics of complete rows in one pass; None if there are no rows."""
-        statistics = rows.agg(*[_mean_and_scale(named(name).cast("double")) for name in columns]).first()
-        means, scales = zip(*statistics)
-        return None if None in means else cls(tuple(columns), means, scales)
+        """Learn the statistics of complete rows; None if there are no rows."""
+        values = [named(name).cast("double") for name in columns]
+        ranges = rows.agg(*[F.array(F.min(value), F.max(value)) for value in values]).first()
+        if [None, None] in ranges:
+            return None
+        means, scales = zip(*rows.agg(*[_moments(value, *own) for value, own in zip(values, ranges)]).first())
+        return cls(tuple(columns), means, scales)
 
     @classmethod
     def from_dict(cls, document: Mapping[str, Sequence]) -> "Scaler":
         """The inverse of ``dataclasses.asdict``."""
         return cls(tuple(document["columns"]), tuple(document["means"]), tuple(document["scales"]))
 
+    def rounded(self, digits: int = 11) -> "Scaler":
+        """This scaler without the last digits of its statistics, which depend on the order of summation."""
+        means, scales = ([float(f"{value:.{digits}g}") for value in values] for values in (self.means, self.scales))
+        return Scaler(self.columns, tuple(means), tuple(scales))
+
     def standardise(self, values: Sequence[Column]) -> list[Column]:
         """The z-scores of values given in this scaler's column order."""
         return [(value - mean) / scale for value, mean, scale in zip(values, self.means, self.scales, strict=True)]

@@ -25,7 +25,7 @@ from fraudlens.operators.reports import FRAUD_WEIGHT, fixed_weight
 from fraudlens.operators.sampling import SEED, TRAIN, stratified_split
 from fraudlens.operators.scaling import Scaler
 from fraudlens.schemas import LABEL
-from fraudlens.session import checkpointed, persisted, staged
+from fraudlens.session import checkpointed, persisted
 
 # An iteration is one or more Spark jobs, so a task should have enough rows to be worth starting,
 # and few enough to stay cached.
@@ -54,16 +54,12 @@ def _assembler(names: list[str]) -> VectorAssembler:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Standardised training rows (the label and ``_z0``, ``_z1``, ...), their scaler and their class sizes.
-
-    ``core_share`` is the part of the cluster that a fit on a small set keeps to.
-    """
+    """Standardised training rows (the label and ``_z0``, ``_z1``, ...), their scaler and their class sizes."""
 
     rows: DataFrame
     scaler: Scaler
     frauds: int
     legitimate: int
-    core_share: float = 1.0
 
     @classmethod
     def of(cls, examples: DataFrame) -> "TrainingSet | None":
@@ -71,7 +67,7 @@ class TrainingSet:
         sizes = dict(examples.groupBy(LABEL).count().collect())
         if sizes.keys() != {0, 1}:
             return None
-        scaler = Scaler.fit(examples, feature_columns(examples))
+        scaler = Scaler.fit(examples, feature_columns(examples)).rounded()
         scores = scaler.standardise([named(name) for name in scaler.columns])
         return cls(examples.select(LABEL, *scores).toDF(LABEL, *_names("_z", scaler)), scaler, sizes[1], sizes[0])
 
@@ -80,11 +76,14 @@ class TrainingSet:
         """The number of rows."""
         return self.frauds + self.legitimate
 
-    def spread(self, rows: DataFrame, row_count: int) -> DataFrame:
-        """Divide the rows that a fit iterates over evenly among a suitable number of tasks."""
-        cores = int(rows.sparkSession.sparkContext.defaultParallelism * self.core_share)
-        tasks = max(min(cores, row_count // FEWEST_ROWS_PER_TASK), math.ceil(row_count / MOST_ROWS_PER_TASK), 1)
-        return rows.repartition(tasks)
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Divide the rows that a fit iterates over among tasks, in the same way on any cluster.
+
+        Tasks grow in number and in size with the square root of the rows, until they are full.
+        """
+        tasks = max(math.isqrt(self.size // FEWEST_ROWS_PER_TASK), math.ceil(self.size / MOST_ROWS_PER_TASK))
+        row_hash = F.xxhash64(*rows.columns)
+        return rows.repartition(tasks, row_hash).sortWithinPartitions(row_hash)
 
 
 def fit_logistic(training: TrainingSet, max_iterations: int = 1000, tolerance: float = 1e-10) -> PipelineModel:
@@ -95,7 +94,7 @@ def fit_logistic(training: TrainingSet, max_iterations: int = 1000, tolerance: f
     """
     class_size = F.when(F.col(LABEL) == 1, training.frauds).otherwise(training.legitimate)
     assembler = _assembler(_names("_z", training.scaler))
-    rows = training.spread(training.rows, training.size).withColumn("_weight", training.size / 2 / class_size)
+    rows = training.spread(training.rows).withColumn("_weight", training.size / 2 / class_size)
     regression = LogisticRegression(
         maxIter=max_iterations,
         tol=tolerance,
@@ -123,39 +122,30 @@ def fit_boosted_trees(
     learning_rate: float = 0.1,
     fraud_weight: float = FRAUD_WEIGHT,
     bins_per_class: int = 16,
-    min_leaf_frauds: int = 25,
+    min_leaf_rows: int = 100,
 ) -> PipelineModel:
     """Gradient-boosted trees with log loss, in which a fraud row weighs ``fraud_weight``.
 
-    Trees only ever see which bin a value is in. Rows that agree in label and bins are therefore
-    merged into one weighted row first, and the thousand passes of boosting run over those cells,
-    whose number stops growing long before the data does. A leaf must weigh as much as
-    ``min_leaf_frauds`` fraud rows, or those heavy rows would be learned one by one.
+    Trees only ever see which bin a value is in. A leaf needs ``min_leaf_rows`` rows at any size of the
+    data, or the heavy fraud rows would be learned one by one.
     """
     bins = _quantile_bins(training, bins_per_class)
     # Bin numbers come marked as categories, which trees would split as unordered sets.
     ranks = _names("_rank", training.scaler)
     as_numbers = ", ".join(f"{number} + 0 AS {rank}" for number, rank in zip(bins.getOutputCols(), ranks))
     binning = [bins, SQLTransformer(statement=f"SELECT *, {as_numbers} FROM __THIS__")]
-    cells = (
-        PipelineModel(binning)
-        .transform(training.rows)
-        .groupBy(LABEL, *ranks)
-        .agg(F.sum(fixed_weight(fraud_weight)).alias("_weight"))
-    )
-    cells = staged(cells, "training-cells")
-    leaf_share = min_leaf_frauds * fraud_weight / (training.frauds * fraud_weight + training.legitimate)
     booster = GBTClassifier(
         maxIter=trees,
         maxDepth=depth,
         stepSize=learning_rate,
         maxBins=2 * bins_per_class + 1,
-        minWeightFractionPerNode=min(leaf_share, 0.1),
+        minInstancesPerNode=min_leaf_rows,
         weightCol="_weight",
         seed=SEED,
     )
     assembler = _assembler(ranks)
-    vectors = assembler.transform(training.spread(cells, cells.count())).select(LABEL, "_weight", _INPUTS)
+    binned = PipelineModel([*binning, assembler]).transform(training.spread(training.rows))
+    vectors = binned.select(LABEL, fixed_weight(fraud_weight).alias("_weight"), _INPUTS)
     return PipelineModel([*binning, assembler, _with_own_columns(booster).fit(checkpointed(vectors))])
 
 
@@ -177,15 +167,15 @@ def fit_neural_net(
     from the weights of the one before. The best spell's weights are kept.
     """
     assembler = _assembler(_names("_z", training.scaler))
-    split = assembler.transform(stratified_split(training.rows, Fraction(1, 10)))
+    split = assembler.transform(training.spread(stratified_split(training.rows, Fraction(1, 10))))
     layers = [len(training.scaler.columns), *hidden_layers, 2]
     network = _with_own_columns(MultilayerPerceptronClassifier(layers=layers, seed=SEED))
-    vectors = checkpointed(training.spread(split.select(LABEL, "split_name", _INPUTS), training.size))
+    vectors = checkpointed(split.select(LABEL, "split_name", _INPUTS))
     is_fitted = F.col("split_name") == TRAIN
     best, best_loss = None, math.inf
-    with persisted(vectors.where(~is_fitted)) as held_back:
+    with persisted(vectors.where(is_fitted)) as fitted, persisted(vectors.where(~is_fitted)) as held_back:
         for done in range(0, max_iterations, iterations_per_check):
-            model = network.setMaxIter(min(iterations_per_check, max_iterations - done)).fit(vectors.where(is_fitted))
+            model = network.setMaxIter(min(iterations_per_check, max_iterations - done)).fit(fitted)
             loss = _log_loss(model.transform(held_back))
             gain = best_loss - loss
             if gain > 0:
