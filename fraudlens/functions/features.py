@@ -1,6 +1,7 @@
 """The model's features, one expression each. Flags are 0 or 1, and 0 where their input is missing."""
 
 import math
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -59,9 +60,22 @@ def new_card(age_days: Column) -> Column:
     return _flag(age_days < NEW_CARD_DAYS)
 
 
+def merchant_columns(categories: Sequence[str]) -> list[str]:
+    """A column name for each category.
+
+    Spark does not tell names apart by case, so a category with capitals gets a checksum of its spelling.
+    So does ``category``, which would pass for the raw column.
+    """
+
+    def checksum(name: str) -> str:
+        return "" if name == name.lower() != "category" else f"_{zlib.crc32(name.encode()):08x}"
+
+    return [MERCHANT_PREFIX + name + checksum(name) for name in categories]
+
+
 def merchant_dummies(category: Column, categories: Sequence[str]) -> list[Column]:
     """One named 0/1 column per category. Null and unlisted categories give all zeros."""
-    return [_flag(category == name).alias(MERCHANT_PREFIX + name) for name in categories]
+    return [_flag(category == name).alias(column) for name, column in zip(categories, merchant_columns(categories))]
 
 
 def decode_merchant(order: Sequence[str] = DECODING_ORDER) -> Column:

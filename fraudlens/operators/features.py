@@ -63,15 +63,9 @@ def learn_vocabulary(transactions: DataFrame) -> DataFrame:
     return number_rows(categories, ["merchant_category"], "position", start=0)
 
 
-def observed_categories(transactions: DataFrame, most: int = 1000) -> list[str]:
-    """The merchant categories that occur, for a feature table with a column for each of them.
-
-    Raises if they cannot be columns; ``one_hot`` encodes any vocabulary.
-    """
-    found = sorted(row[0] for row in transactions.select("merchant_category").dropna().distinct().take(most + 1))
-    if len(found) > most or len({category.lower() for category in found}) < len(found):
-        raise ValueError(f"There are over {most} merchant categories, or some differ only in case")
-    return found
+def observed_categories(transactions: DataFrame) -> list[str]:
+    """The merchant categories that occur, for a feature table with a column for each. ``one_hot`` suits very many."""
+    return [row.merchant_category for row in learn_vocabulary(transactions).orderBy("position").collect()]
 
 
 def one_hot(transactions: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import named
@@ -29,8 +29,9 @@ logger = logging.getLogger(__name__)
 def generate_transactions(spark: SparkSession, rows: int, output_path: str, seed: int = SEED) -> DataFrame:
     """Write shuffled synthetic transactions as CSV, and report their count and fraud rate in ``_summary.json``."""
     transactions = synthetic_transactions(spark, rows, seed)
-    write_csv(transactions, output_path)
-    summary = transactions.agg(F.count("*").alias("rows"), F.avg(LABEL).alias("fraud_rate")).first().asDict()
+    written = Observation()
+    write_csv(transactions.observe(written, F.count("*").alias("rows"), F.avg(LABEL).alias("fraud_rate")), output_path)
+    summary = written.get if rows else {"rows": 0, "fraud_rate": None}
     files.write_json(spark, f"{output_path}/_summary.json", summary)
     logger.info("Wrote %s to %s", summary, output_path)
     return read_csv(spark, output_path, transactions.schema)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.operators.features import engineer_features, feature_columns
+from fraudlens.operators.scaling import Scaler
 from fraudlens.plans.features import build_feature_table, encode_merchants, report_fraud_rates, standardise_features
 from fraudlens.schemas import FEATURES, TABLES
 from fraudlens.sources.artifacts import load_scaler
@@ -60,8 +61,23 @@ def test_merchant_columns_can_be_learned_from_the_input(spark, tmp_path):
         return build_feature_table(spark, raw, f"{tmp_path}/features", learn_merchants=True).columns[11:-1]
 
     assert merchant_columns("fine", ["toys", None, "café"]) == ["merchant_café", "merchant_toys"]
-    with pytest.raises(ValueError, match="only in case"):
-        merchant_columns("clashing", ["gas", "Gas"])
+    clashing = merchant_columns("clashing", ["gas", "Gas", "GAS", "category", *(f"kind{n}" for n in range(1000))])
+    assert len({name.lower() for name in clashing}) == 1004
+    assert "merchant_gas" in clashing and "merchant_category" not in clashing
+
+
+def test_learned_merchant_columns_mark_every_category_of_real_data(spark, small_data, folder):
+    raw = f"{small_data}/card_transactions.parquet"
+    dummies = build_feature_table(spark, raw, f"{folder}/features", learn_merchants=True).toArrow().columns[11:-1]
+    counts = spark.read.parquet(raw).groupBy("merchant_category").count().dropna().orderBy("merchant_category")
+    assert [sum(column.to_pylist()) for column in dummies] == [count for _, count in counts.collect()]
+
+
+@pytest.mark.parametrize("values", [[1.0, 2.0, 1e200], [1e-200, 2e-200, 5e-200], [-1e308, 0.0, 1e308]])
+def test_extreme_values_are_standardised_too(table, values):
+    rows = table("distance double", [(value,) for value in values])
+    scaled = Scaler.fit(rows, ["distance"]).transform(rows)
+    assert scaled.agg(F.avg("distance"), F.stddev_pop("distance")).first() == pytest.approx((0, 1))
 
 
 def test_boolean_flags_in_parquet_become_numbers(spark, table, folder):
