@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from fraudlens.plans import (
     evaluation,
+    feature_store,
     features,
     monitoring,
     orders,
@@ -29,24 +30,32 @@ JOBS = (
     features.generate_transactions,
     features.build_feature_table,
     features.report_fraud_rates,
+    feature_store.read_features_as_of,
     training.train_model,
     training.train_and_select,
     evaluation.evaluate_runs,
     rollout.review_version,
     rollout.deploy_canary,
     rollout.promote_canary,
+    rollout.roll_back_canary,
+    rollout.judge_canary,
+    rollout.apply_registry_actions,
+    rollout.record_verdict,
     serving.score_transactions,
     serving.serve_requests,
     monitoring.snapshot_baseline,
     monitoring.check_drift,
     monitoring.backfill_drift,
+    monitoring.renew_baselines,
     retraining.retrain_on_drift,
     telemetry.ingest_logs,
     telemetry.watch_error_rate,
+    retention.sweep_prediction_log,
+    retention.sweep_log_table,
     retention.expire_predictions,
     retention.expire_telemetry,
     orders.take_orders,
-    tasks.rebuild_tasks,
+    tasks.apply_task_requests,
     tasks.merge_days,
 )
 

@@ -55,6 +55,15 @@ def bin_number(value: Column, edges: Sequence[float], closed_right: bool = False
     return number.otherwise(len(edges))
 
 
+def count_at_most(ascending: Column, value: Column, longest: int) -> Column:
+    """How many items of a sorted array of up to ``longest`` lie at or below the value, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(longest.bit_length()))]), F.lit(0), advance)
+
+
 def seeded_hash(seed: int | str, *columns: Column) -> Column:
     """A 64-bit hash of the columns. Spark's own skips nulls, and so cannot tell (null, 1) from (1, null)."""
     return F.xxhash64(F.xxhash64(F.lit(str(seed))), *columns, *map(F.isnull, columns))

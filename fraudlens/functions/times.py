@@ -1,6 +1,6 @@
 """Time expressions on the UTC clock. None of them depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 # The farthest that a readable time's offset can be from UTC.
 MAX_UTC_OFFSET = timedelta(hours=18)
@@ -23,6 +24,11 @@ def whole_steps(length: timedelta, step: timedelta) -> int:
     return steps
 
 
+def epoch_micros(moment: datetime) -> int:
+    """A moment as microseconds since the epoch."""
+    return (moment.astimezone(timezone.utc) - EPOCH) // MICROSECOND
+
+
 def shifted(time: Column, length: timedelta) -> Column:
     """The time moved by an exact length. Adding an interval would follow the session's daylight saving."""
     return F.timestamp_micros(F.unix_micros(time) + length // MICROSECOND)

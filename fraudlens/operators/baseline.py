@@ -70,24 +70,30 @@ def count_bins(rows: DataFrame, baseline: Baseline, by: Sequence[str] = ()) -> D
     )
 
 
+def with_deciles(rows: DataFrame) -> DataFrame:
+    """Repeat rows for each ``edge_no`` k, with its position k * (size - 1) / 10 times ten, a whole number."""
+    numbered = rows.withColumn("edge_no", F.explode(F.lit(list(range(1, BINS)))))
+    return numbered.withColumn("scaled_position", F.col("edge_no") * (F.col("size") - 1))
+
+
+def is_at_decile() -> Column:
+    """Whether the ``count`` values up to rank ``reached`` include one of the two around the decile's position."""
+    reached, position = F.col("reached"), F.col("scaled_position")
+    return (position > (reached - F.col("count") - 1) * BINS) & (position < reached * BINS)
+
+
+def interpolated_edge() -> Column:
+    """The ``edge`` between the values that are at a decile."""
+    below, above = F.min("value"), F.max("value")
+    return _rounded(below + (above - below) * (F.col("scaled_position") % BINS / BINS)).alias("edge")
+
+
 def _exact_edges(value_counts: DataFrame) -> Mapping[str, Sequence[float]]:
-    """Each feature's deciles, interpolated between the two values around position k * (n - 1) / 10."""
-    rows, reached, scaled_position = F.col("count"), F.col("reached"), F.col("scaled_position")
     # One row per feature, so it can be broadcast.
-    sizes = value_counts.groupBy("feature").agg(F.sum(rows).alias("size"))
-    # Positions are kept multiplied by the number of bins, which makes them whole numbers.
-    is_adjacent = (scaled_position > (reached - rows - 1) * BINS) & (scaled_position < reached * BINS)
-    below, above = F.min("value"), F.max("value")
-    edges = (
-        with_running(value_counts, ["feature"], ["value"], reached=total(rows))
-        .join(F.broadcast(sizes), "feature")
-        .withColumn("edge_no", F.explode(F.lit(list(range(1, BINS)))))
-        .withColumn("scaled_position", F.col("edge_no") * (F.col("size") - 1))
-        .where(is_adjacent)
-        .groupBy("feature", "edge_no", "scaled_position")
-        .agg(_rounded(below + (above - below) * (scaled_position % BINS / BINS)).alias("edge"))
-        .collect()
-    )
+    sizes = value_counts.groupBy("feature").agg(F.sum("count").alias("size"))
+    ranked = with_running(value_counts, ["feature"], ["value"], reached=total(F.col("count")))
+    around = with_deciles(ranked.join(F.broadcast(sizes), "feature")).where(is_at_decile())
+    edges = around.groupBy("feature", "edge_no", "scaled_position").agg(interpolated_edge()).collect()
     return {name: sorted(row.edge for row in edges if row.feature == name) for name in {row.feature for row in edges}}
 
 

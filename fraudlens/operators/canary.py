@@ -1,6 +1,7 @@
 """The evidence for promoting a canary or rolling it back: errors and latency in service, and ranking quality."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,39 +11,46 @@ from fraudlens.operators.dashboards import MODEL_JOB_PREFIX
 from fraudlens.operators.scoring import CANARY, STABLE, VARIANTS
 from fraudlens.operators.traffic import count_requests, distinct_requests
 
+PROMOTE, HOLD, ROLL_BACK = "promote", "hold", "roll_back"
+
 
 @dataclass(frozen=True)
 class CanaryRule:
-    """How much worse than the stable model a canary may be, and how much traffic it takes to tell."""
+    """How much worse than the stable model a canary may be, and how much evidence it takes to tell."""
 
     min_requests: int = 100
     standard_errors: float = 3.0
+    share_margin: float = 0.01
     slow_seconds: float = 1.0
     roc_auc_margin: float = 0.005
 
 
 def _is_worse_share(events: str, trials: str, rule: CanaryRule) -> Column:
-    """A two-proportion test of whether the canary's share is higher; null while either has too few trials."""
-    stable_events, canary_events = (F.col(f"{variant}_{events}") for variant in VARIANTS)
-    stable_trials, canary_trials = (F.col(f"{variant}_{trials}") for variant in VARIANTS)
-    pooled = (stable_events + canary_events) / (stable_trials + canary_trials)
-    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / stable_trials + 1 / canary_trials))
-    excess = canary_events / canary_trials - stable_events / stable_trials
-    can_tell = (stable_trials >= rule.min_requests) & (canary_trials >= rule.min_requests)
-    return F.when(can_tell, excess > standard_error * rule.standard_errors)
+    """True if the canary's share is surely higher, false if surely not by the margin, and null in between.
+
+    Each share gets one event and one miss added, so that a count of zero is not taken for certain.
+    """
+    sizes = [F.col(f"{variant}_{trials}") for variant in VARIANTS]
+    stable, canary = shares = [(F.col(f"{name}_{events}") + 1) / (size + 2) for name, size in zip(VARIANTS, sizes)]
+    doubt = rule.standard_errors * F.sqrt(sum(share * (1 - share) / (size + 2) for share, size in zip(shares, sizes)))
+    finding = F.when(canary - stable > doubt, True).when(canary - stable + doubt < rule.share_margin, False)
+    return F.when(F.least(*sizes) >= rule.min_requests, finding)
 
 
-def canary_verdict(requests: DataFrame, quality: DataFrame, rule: CanaryRule = CanaryRule()) -> DataFrame:
+def canary_verdict(
+    requests: DataFrame, quality: DataFrame, since: datetime, rule: CanaryRule = CanaryRule()
+) -> DataFrame:
     """One row with both variants' figures, three findings, and the ``verdict`` that follows from them.
 
-    ``quality`` has each ``model_variant``'s ``roc_auc``. The verdict is ``roll_back`` if the canary
-    fails more, is slower or ranks worse, ``promote`` if it is known to do none of these, else ``hold``.
+    Only requests from ``since`` on count, as earlier ones went to other canaries. ``quality`` has each
+    ``model_variant``'s ``roc_auc``. The verdict is ``roll_back`` if the canary fails more, is slower or
+    ranks worse, ``promote`` if it is known to do none of these, else ``hold``.
     """
     seconds = finite(F.col("duration_s"))
     variant = F.coalesce(*[F.when(F.col("job") == MODEL_JOB_PREFIX + name, name) for name in VARIANTS])
     served = requests.where(F.col("job").isin([MODEL_JOB_PREFIX + name for name in VARIANTS]))
     figures = (
-        distinct_requests(served, "status_code", "duration_s")
+        distinct_requests(served.where(F.col("ts") >= since), "status_code", "duration_s")
         .groupBy(variant.alias("model_variant"))
         .agg(*count_requests(), F.count(seconds).alias("timed"), F.count_if(seconds > rule.slow_seconds).alias("slow"))
         .unionByName(quality.select("model_variant", "roc_auc"), allowMissingColumns=True)
@@ -58,5 +66,5 @@ def canary_verdict(requests: DataFrame, quality: DataFrame, rule: CanaryRule = C
         "ranks_worse": F.col(f"{CANARY}_roc_auc") < F.col(f"{STABLE}_roc_auc") - rule.roc_auc_margin,
     }
     is_worse = F.col("fails_more") | F.col("is_slower") | F.col("ranks_worse")
-    verdict = F.when(is_worse, "roll_back").when(~is_worse, "promote").otherwise("hold")
+    verdict = F.when(is_worse, ROLL_BACK).when(~is_worse, PROMOTE).otherwise(HOLD)
     return figures.agg(*side_by_side).withColumns(findings).withColumn("verdict", verdict)

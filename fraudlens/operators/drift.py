@@ -6,17 +6,19 @@ inputs at once, while the labels that would reveal a worse model take weeks to a
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numbers import bin_number, round_to
 from fraudlens.functions.statistics import PSI_STEPS, population_stability, severity_band
-from fraudlens.functions.times import period_start, shifted, utc_date
+from fraudlens.functions.times import HOUR, index_time, period_index, period_start, shifted, utc_date
 from fraudlens.operators.baseline import BINS, Baseline, count_bins
 from fraudlens.operators.predictions import LOOKBACK, count_flags
 from fraudlens.operators.scoring import LOGGED_SCORE_DECIMALS, SCORE
+from fraudlens.schemas import CLOCK_FEATURES
 from fraudlens.session import checkpointed
 
 DRIFT_DETECTED, NO_DRIFT, SKIPPED = "drift_detected", "ok", "skipped"
@@ -61,6 +63,29 @@ def windowed_psi(predictions: DataFrame, baseline: Baseline, rule: DriftRule = D
     return feature_psi(windowed, baseline, ["window_start"], rule)
 
 
+def sliding_windows(
+    logs: Sequence[DataFrame], ends: Sequence[datetime], step: timedelta, lookback: timedelta
+) -> DataFrame:
+    """The predictions of several logs, once for each ``window_end`` among ``ends``, whole steps, that looks back on them.
+
+    A log that covers only part of a window would make the hour of day seem to drift, so there its clock
+    features are blanked. Its other features count.
+    """
+    time, end = F.col("logged_time"), F.col("window_end")
+
+    def windowed(log: DataFrame) -> DataFrame:
+        first = period_index(time, step) + 1
+        later_steps = F.transform(F.sequence(first, first + lookback // step), lambda index: index_time(index, step))
+        rows = log.withColumn("window_end", F.explode(later_steps))
+        rows = rows.where(end.isin(*ends) & (time >= shifted(end, -lookback)))
+        # One row for each of the ends, so it can be broadcast.
+        spans = rows.groupBy(end).agg((F.max(time) >= shifted(F.min(time), lookback - HOUR)).alias("is_whole"))
+        blanked = {name: F.when(F.col("is_whole"), F.col(name)) for name in CLOCK_FEATURES}
+        return rows.join(F.broadcast(spans), "window_end").withColumns(blanked).drop("is_whole")
+
+    return reduce(DataFrame.unionByName, map(windowed, logs))
+
+
 def drift_reports(scores: DataFrame, by: Sequence[str] = (), rule: DriftRule = DriftRule()) -> DataFrame:
     """Sum up ``feature_psi`` per group: a status, every score and the worst. Without ``by``, always one row.
 

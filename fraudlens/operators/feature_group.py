@@ -1,5 +1,6 @@
 """Feature store records: a transaction id, an event time and the numeric features."""
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.times import utc_date
 from fraudlens.operators.features import engineer_features
-from fraudlens.schemas import FEATURE_TYPES, NUMERIC_FEATURES
+from fraudlens.schemas import FEATURE_TYPES, LABEL, NUMERIC_FEATURES
 
 RECORD_TYPES = {
     "transaction_id": "string",
@@ -46,9 +47,8 @@ def _newest() -> Column:
 
 
 def newest_records(records: DataFrame) -> DataFrame:
-    """Each transaction's newest record, taken whole, with its ``event_date``."""
-    newest = records.groupBy("transaction_id").agg(_newest()).select("transaction_id", "newest.*")
-    return newest.withColumn("event_date", utc_date(F.col("event_time")))
+    """Each transaction's newest record, taken whole."""
+    return records.groupBy("transaction_id").agg(_newest()).select("transaction_id", "newest.*")
 
 
 def records_as_of(history: DataFrame, moment: datetime) -> DataFrame:
@@ -60,3 +60,24 @@ def records_as_of(history: DataFrame, moment: datetime) -> DataFrame:
         .agg(_newest(), F.count_distinct("event_time").alias("known_versions"))
         .select("transaction_id", "newest.*", "known_versions")
     )
+
+
+def training_sets(history: DataFrame, labels: DataFrame, moments: Mapping[str, datetime]) -> DataFrame:
+    """For each named moment, the record and the label that each transaction had then, if it had both.
+
+    The latest label counts, fraud on a tie. Nothing dated after the moment shows, except that
+    ``revised_later`` tells of a later record. All moments take one aggregation and no join.
+    """
+    time, as_of = F.col("event_time"), F.col("as_of")
+    records = history.select("transaction_id", time, F.struct(time, *NUMERIC_FEATURES).alias("record"))
+    verdicts = labels.where(F.col(LABEL).isin(0, 1)).select("transaction_id", time, F.struct(time, LABEL).alias("label"))
+    named = F.map_from_arrays(F.lit(list(moments)), F.lit(list(moments.values()))).cast("map<string, timestamp>")
+    known = [F.max(F.when(time <= as_of, F.col(name))).alias(name) for name in ("record", "label")]
+    return (
+        records.unionByName(verdicts, allowMissingColumns=True)
+        .select("*", F.explode(named).alias("training_set", "as_of"))
+        .groupBy("training_set", "transaction_id", as_of)
+        .agg(*known, F.bool_or((time > as_of) & F.col("record").isNotNull()).alias("revised_later"))
+        .where(F.col("record").isNotNull() & F.col("label").isNotNull())
+        .select("training_set", "transaction_id", as_of, "record.*", f"label.{LABEL}", "revised_later")
+    )

@@ -8,12 +8,12 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fraudlens.functions.columns import all_of
-from fraudlens.functions.numbers import uniform_draw
+from fraudlens.functions.numbers import count_at_most, uniform_draw
 from fraudlens.session import shuffle_partitions, staged
 
 SLICE = "_slice"
@@ -85,29 +85,33 @@ def _cut_points(keys: DataFrame, size: int, slices: int) -> Column:
     return F.sort_array(F.from_json(F.lit(spelled), ArrayType(keys.schema["key"].dataType), _EXACT_TIMES))
 
 
-def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], stored: bool = False) -> DataFrame:
+def _slice_count(spark: SparkSession, size: int) -> int:
+    """One per shuffle partition, or fewer for few rows if the session merges small partitions."""
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        return min(shuffle_partitions(spark), math.ceil(size / MIN_SLICE_ROWS))
+    return shuffle_partitions(spark)
+
+
+def cut_into_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], stored: bool = False, slices: int | None = None
+) -> DataFrame:
     """Add a slice number that rises with ``by`` and ``order``, in slices of about equal size, without a shuffle.
 
     The rows are read more than once, so they are first written down, unless they are ``stored`` already.
     """
-    spark, rows = rows.sparkSession, rows if stored else staged(rows, "unsliced")
-    size, slices = rows.count(), shuffle_partitions(spark)
-    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
-        slices = min(slices, math.ceil(size / MIN_SLICE_ROWS))
+    rows = rows if stored else staged(rows, "unsliced")
+    size = rows.count()
+    slices = slices or _slice_count(rows.sparkSession, size)
     if slices <= 1:
         return rows.withColumns({SLICE: F.lit(0), _ON_BORDER: F.lit(False)})
 
     key = F.struct(*by, *order)
     cuts = _cut_points(rows.select(key.alias("key")), size, slices)
-    halving = F.lit([2**power for power in reversed(range(slices.bit_length()))])
-    passed = F.aggregate(
-        halving, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= key, at + step).otherwise(at)
-    )
 
     def in_group_of(cut: Column) -> Column:
         return all_of(F.col(name).eqNullSafe(F.get(cuts, cut)[name]) for name in by)
 
-    sliced = rows.withColumn(SLICE, passed).withMetadata(SLICE, {"slices": slices})
+    sliced = rows.withColumn(SLICE, count_at_most(cuts, key, slices)).withMetadata(SLICE, {"slices": slices})
     return sliced.withColumn(_ON_BORDER, in_group_of(F.col(SLICE) - 1) | in_group_of(F.col(SLICE)))
 
 
@@ -156,7 +160,7 @@ def scan_in_order(
     return with_running(cut_into_slices(rows, by, order, stored), by, order, **columns).drop(SLICE, _ON_BORDER)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1, stored: bool = False) -> DataFrame:
     """Number all rows without gaps, in the given unique order."""
-    numbered = scan_in_order(rows, [], order, **{name: total(F.lit(1))})
+    numbered = scan_in_order(rows, [], order, stored, **{name: total(F.lit(1))})
     return numbered.withColumn(name, F.col(name) + (start - 1))

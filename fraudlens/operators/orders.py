@@ -50,11 +50,11 @@ def order_total(price: Column, quantity: Column) -> Column:
     return F.when(is_ordinary, cents * quantity / 100 + 0.0).otherwise(_total_from_digits(price, quantity))
 
 
-def create_orders(decisions: DataFrame, first_order_id: int = 1) -> DataFrame:
+def create_orders(decisions: DataFrame, first_order_id: int = 1, stored: bool = False) -> DataFrame:
     """An order for each accepted request, numbered in order of receipt. An omitted quantity means 1."""
     quantity = F.coalesce("quantity", F.lit(1))
     accepted = decisions.where(F.col("outcome") == ACCEPTED).drop("outcome", "status_code")
-    return number_rows(accepted, ["received_at", "request_id"], "order_id", first_order_id).select(
+    return number_rows(accepted, ["received_at", "request_id"], "order_id", first_order_id, stored).select(
         "order_id",
         "request_id",
         "user_id",

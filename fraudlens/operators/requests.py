@@ -1,6 +1,6 @@
 """Scoring requests: JSON bodies are validated, aligned with the model that got the call, and scored."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.json_values import json_number, with_json
 from fraudlens.functions.numbers import round_to
 from fraudlens.functions.times import SECOND, utc_date
-from fraudlens.operators.scoring import CANARY, LOGGED_SCORE_DECIMALS, SCORE, STABLE, VARIANTS, Model, is_flagged
+from fraudlens.operators.scoring import CANARY, LOGGED_SCORE_DECIMALS, SCORE, STABLE, Model, is_flagged
 from fraudlens.schemas import FEATURE_TYPES, FEATURES, MERCHANT_FEATURES
 
 TYPED_ROUTE, LOOSE_ROUTE = "/predict", "/invocations"
@@ -57,55 +57,64 @@ def _aligned_numbers(names: Sequence[str]) -> Column:
     return F.array(*[F.coalesce(numbers[name], zero) for name in names])
 
 
-def _by_variant(columns: Mapping[str, Column]) -> Column:
-    return F.when(F.col("model_variant") == CANARY, columns[CANARY]).otherwise(columns[STABLE])
-
-
-def answer_requests(requests: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, models: Mapping[str | int, Model], choice: Column | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Answer each distinct request to a scoring route with a score or a ``reject_reason``.
 
+    ``choice`` gives the key of a request's model: by default the canary if its ``model_variant`` says so,
+    else the stable one. A request whose model is missing gets neither a score nor a reason.
+
     The typed route requires every feature but the merchant columns, and whole numbers for counts and
     flags. The loose route takes whatever the model's columns find in the body. On both, absent
     columns are 0. ``feature_names`` and ``feature_values`` hold what the model was given, and
-    ``body`` is kept only where the request was rejected.
+    ``body`` is kept only where the request got no score.
     """
-    is_accepted = F.col("reject_reason").isNull()
-    layouts = {variant: list(models[variant].scaler.columns) for variant in VARIANTS}
-    names = _by_variant({variant: F.lit(layout) for variant, layout in layouts.items()})
-    values = _by_variant({variant: _aligned_numbers(layout) for variant, layout in layouts.items()})
+    if choice is None:
+        choice = F.when(F.col("model_variant") == CANARY, CANARY).otherwise(STABLE)
+
+    def chosen(kind: str, columns: Iterable[Column]) -> Column:
+        return F.coalesce(*[F.when(choice == key, column) for key, column in zip(models, columns)], F.lit(None)).cast(kind)
+
+    layouts = [list(model.scaler.columns) for model in models.values()]
+    values = chosen("array<double>", map(_aligned_numbers, layouts))
     rows = (
         _check_bodies(requests.where(F.col("route").isin(*ROUTES)).distinct())
-        .withColumn("feature_names", names)
+        .withColumn("feature_names", chosen("array<string>", map(F.lit, layouts)))
         .withColumns({"reject_reason": _reject_reason(), "feature_values": values})
     )
-    for variant in VARIANTS:
-        positions = range(len(models[variant].scaler.columns))
-        rows = models[variant].predict(rows, [F.get("feature_values", position) for position in positions], variant)
-    return rows.select(
+    outputs = [f"_score_{position}" for position in range(len(models))]
+    for model, layout, output in zip(models.values(), layouts, outputs):
+        rows = model.predict(rows, [F.get("feature_values", position) for position in range(len(layout))], output)
+    score = F.when(F.col("reject_reason").isNull(), chosen("double", map(F.col, outputs)))
+    return rows.withColumn(SCORE, score).select(
         "request_id",
         "received_at",
         utc_date(F.col("received_at")).alias("log_date"),
         "route",
         "model_variant",
-        F.when(~is_accepted, F.col("body")).alias("body"),
+        *keep,
+        F.when(F.col(SCORE).isNull(), F.col("body")).alias("body"),
         "reject_reason",
         "feature_names",
         "feature_values",
-        F.when(is_accepted, _by_variant({variant: F.col(variant) for variant in VARIANTS})).alias(SCORE),
-    ).withColumn("predicted_fraud", is_flagged())
+        SCORE,
+        is_flagged().alias("predicted_fraud"),
+    )
 
 
-def to_log_entries(answers: DataFrame, lifetime: timedelta = PREDICTION_LIFETIME) -> DataFrame:
-    """The prediction log's entry for each accepted request. Its id follows from the request, so retries keep it."""
-    return answers.where(F.col("reject_reason").isNull()).select(
+def to_log_entries(answers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The prediction log's entry for each scored request. Its id follows from the request, so retries keep it."""
+    return answers.where(F.col(SCORE).isNotNull()).select(
         "request_id",
         F.concat(F.lit("prediction-"), F.col("request_id").cast("string")).alias("prediction_id"),
         F.col("received_at").alias("logged_at"),
         "log_date",
-        (F.unix_seconds("received_at") + lifetime // SECOND).alias("expires_at"),
+        (F.unix_seconds("received_at") + PREDICTION_LIFETIME // SECOND).alias("expires_at"),
         round_to(F.col(SCORE), LOGGED_SCORE_DECIMALS).alias(SCORE),
         "feature_names",
         "feature_values",
+        *keep,
     )
 
 

@@ -97,7 +97,11 @@ def stratified_split(rows: DataFrame, share: Fraction = VALIDATION_SHARE, seed:
     return whole.unionByName(divided).select("_row.*", split_name.alias("split_name"))
 
 
+def variant_by_weight(weights: Mapping[str, float]) -> Column:
+    """The variant that a request goes to. The choice depends on its id alone, and a weight of 0 gets none."""
+    return weighted_choice(uniform_draw("variant", F.col("request_id")), weights)
+
+
 def assign_variant(requests: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """Send each distinct request to a variant by weight. The choice depends on its id alone."""
-    drawn = requests.select("request_id").distinct().withColumn("_draw", uniform_draw("variant", F.col("request_id")))
-    return drawn.select("request_id", weighted_choice(F.col("_draw"), weights).alias("assigned_variant"))
+    """Send each distinct request to a variant by weight."""
+    return requests.select("request_id").distinct().withColumn("assigned_variant", variant_by_weight(weights))

@@ -14,6 +14,7 @@ from fraudlens.operators.scaling import Scaler
 
 STABLE, CANARY = "stable", "canary"
 VARIANTS = (STABLE, CANARY)
+CANARY_PERCENT = 20
 
 SCORE = "fraud_probability"
 FRAUD_THRESHOLD = 0.5

@@ -5,12 +5,11 @@ be numbered up front; after that every request belongs to one task, and each fie
 simply the last value that some request gave it.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.json_values import json_boolean, json_string, with_json
+from fraudlens.functions.times import utc_date
 from fraudlens.operators.ordered import latest, scan_in_order, total
 
 # What is trimmed from titles: Unicode separators, tab to carriage return, and the byte order mark.
@@ -20,20 +19,12 @@ TASK_KEY = ["list_id", "task_no"]
 REQUEST_ORDER = ["received_at", "request_id"]
 _FIELDS = ("title", "done", "live")
 
-UNDO_SCHEMA = """
-    request_id bigint, received_at timestamp, list_id bigint, task_no bigint, new_title string, new_done boolean,
-    new_live boolean, old_title string, old_done boolean, old_live boolean"""
 TASK_SCHEMA = "list_id bigint, task_no bigint, title string, done boolean"
-LIST_SCHEMA = """
-    list_id bigint, next_task_no bigint, last_request struct<received_at: timestamp, request_id: bigint>,
-    live_tasks bigint, done_tasks bigint, merged_requests bigint, inserted bigint, deleted bigint"""
-
-
-class TaskState(NamedTuple):
-    """The live tasks, and per list its counter, its totals and what the last merge did to it."""
-
-    tasks: DataFrame
-    lists: DataFrame
+LIST_SCHEMA = "list_id bigint, next_task_no bigint, last_received_at timestamp"
+TRAIL_SCHEMA = """
+    received_at timestamp, request_id bigint, list_id bigint, task_no bigint, http_method string, is_void boolean,
+    has_bad_field boolean, new_title string, new_done boolean, new_live boolean, old_title string, old_done boolean,
+    old_live boolean"""
 
 
 def request_position() -> Column:
@@ -81,13 +72,6 @@ def parse_requests(requests: DataFrame, atomic: bool = False) -> DataFrame:
     )
 
 
-def effective_changes(changes: DataFrame) -> DataFrame:
-    """The changes that can alter a task, without the columns that only decide a request's status."""
-    values = [f"new_{field}" for field in _FIELDS]
-    addressed = changes.where(F.col("task_no").isNotNull() | F.col("new_live"))
-    return addressed.dropna(how="all", subset=values).select(*REQUEST_ORDER, *TASK_KEY, *values)
-
-
 def number_new_tasks(changes: DataFrame, lists: DataFrame | None = None) -> DataFrame:
     """Give each insert its list's next ``task_no``, going on from the counters in ``lists`` if there are any.
 
@@ -113,79 +97,66 @@ def _after_stored(numbered: DataFrame, tasks: DataFrame | None) -> DataFrame:
     return numbered.unionByName(stored, allowMissingColumns=True)
 
 
-def apply_changes(numbered: DataFrame, tasks: DataFrame | None = None) -> DataFrame:
-    """The tasks that are live once the numbered changes are applied to the given ones, in one aggregation.
+def with_undo(numbered: DataFrame, tasks: DataFrame | None = None) -> DataFrame:
+    """The *trail*: each numbered change with what its task looked like just before, starting from the given tasks."""
+    earlier = {f"old_{field}": latest(F.col(f"new_{field}")).before_row() for field in _FIELDS}
+    scanned = scan_in_order(_after_stored(numbered, tasks), TASK_KEY, REQUEST_ORDER, **earlier)
+    return scanned.where(F.col("request_id").isNotNull())
 
-    A number is given out only once, so a patch or delete that came too early is overruled by the
-    insert after it, and a patch that came too late belongs to a task that is gone anyway.
-    """
 
-    def last_given(field: str) -> Column:
-        return F.max_by(f"new_{field}", F.when(F.col(f"new_{field}").isNotNull(), request_position())).alias(field)
+def _after(field: str) -> Column:
+    """A field as a change left it. A patch that came before its task is overruled by the insert."""
+    return F.coalesce(f"new_{field}", f"old_{field}").alias(field)
 
-    changes = effective_changes(_after_stored(numbered, tasks))
-    return changes.groupBy(*TASK_KEY).agg(*map(last_given, _FIELDS)).where("live").drop("live")
 
+def states_before(trail: DataFrame) -> DataFrame:
+    """Each task that the trail names as it was before, with whether it was ``live``."""
+    before = F.min_by(F.struct(*[F.col(f"old_{field}").alias(field) for field in _FIELDS]), request_position())
+    return trail.dropna(subset="task_no").groupBy(*TASK_KEY).agg(before.alias("before")).select(*TASK_KEY, "before.*")
 
-def update_lists(changes: DataFrame, lists: DataFrame, tasks_after: DataFrame) -> DataFrame:
-    """Bring each list's counter and totals up to date after a merge of ``changes``."""
-    requested = changes.select("list_id", "request_id", "new_live", request_position().alias("last_request"))
-    before = lists.select("list_id", "next_task_no", "last_request", "live_tasks")
-    inserted, live = F.count_if("new_live"), F.count("done")
-    return (
-        requested.unionByName(before, allowMissingColumns=True)
-        .unionByName(tasks_after.select("list_id", "done"), allowMissingColumns=True)
-        .groupBy("list_id")
-        .agg(
-            (F.coalesce(F.max("next_task_no"), F.lit(1)) + inserted).alias("next_task_no"),
-            F.max("last_request").alias("last_request"),
-            live.alias("live_tasks"),
-            F.count_if("done").alias("done_tasks"),
-            F.count("request_id").alias("merged_requests"),
-            inserted.alias("inserted"),
-            (F.zeroifnull(F.max("live_tasks")) + inserted - live).alias("deleted"),
-        )
-    )
 
+def states_after(trail: DataFrame, restored: DataFrame | None = None) -> DataFrame:
+    """Each task that the trail changes, or that was ``restored`` before it, as it ends up: ``live`` or not."""
+    changing = trail.where(F.col("old_live") | F.col("new_live")).dropna("all", subset=[f"new_{f}" for f in _FIELDS])
+    states = changing.select(*TASK_KEY, *REQUEST_ORDER, *map(_after, _FIELDS))
+    if restored is not None:
+        states = states.unionByName(restored, allowMissingColumns=True)
+    last = F.max_by(F.struct(*_FIELDS), request_position()).alias("last")
+    return states.groupBy(*TASK_KEY).agg(last).select(*TASK_KEY, "last.*")
+
+
+def _with_inserts(lists: DataFrame, trail: DataFrame, sign: int) -> DataFrame:
+    requests = trail.select("list_id", "new_live", F.col("received_at").alias("last_received_at"))
+    counter = F.coalesce(F.max("next_task_no"), F.lit(1)) + sign * F.count_if("new_live")
+    by_list = lists.unionByName(requests, allowMissingColumns=True).groupBy("list_id")
+    return by_list.agg(counter.alias("next_task_no"), F.max("last_received_at").alias("last_received_at"))
 
-def with_undo(numbered: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Add to each numbered change what its task looked like just before, so that the change can be undone."""
-    earlier = {f"old_{field}": latest(F.col(f"new_{field}")).before_row() for field in _FIELDS}
-    scanned = scan_in_order(_after_stored(numbered, tasks), TASK_KEY, REQUEST_ORDER, **earlier)
-    return scanned.where(F.col("request_id").isNotNull())
+
+def updated_lists(lists: DataFrame, trail: DataFrame) -> DataFrame:
+    """The lists' counters once the trail has followed."""
+    return _with_inserts(lists, trail, 1)
+
+
+def rewound_lists(lists: DataFrame, undone: DataFrame) -> DataFrame:
+    """The lists' counters with the end of their trail undone."""
+    return _with_inserts(lists, undone, -1)
 
 
 def rewind_points(changes: DataFrame, lists: DataFrame) -> DataFrame:
-    """The lists for which a change is late or redelivered, each with the time ``since`` which it must be redone."""
+    """The lists for which a change is late, each with the time ``since`` which it must be redone."""
     earliest = changes.groupBy("list_id").agg(F.min("received_at").alias("since"))
-    overtaken = earliest.join(lists, "list_id").where(F.col("since") <= F.col("last_request.received_at"))
-    return overtaken.select("list_id", "since")
+    return earliest.join(lists, "list_id").where(F.col("since") <= F.col("last_received_at")).select("list_id", "since")
 
 
-def rewind(state: TaskState, applied: DataFrame) -> tuple[TaskState, DataFrame]:
-    """Undo the last changes of some lists, given with their undo columns.
+def as_requested(trail: DataFrame) -> DataFrame:
+    """The trail's changes as they were before they got their numbers."""
+    unnumbered = trail.withColumn("task_no", F.when(F.col("new_live"), None).otherwise(F.col("task_no")))
+    return unnumbered.drop(*[f"old_{field}" for field in _FIELDS])
 
-    Returns the state before them, and the changes as they were before they got their numbers.
-    """
-    inserts, deletes = F.count_if("new_live"), F.count_if(~F.col("new_live") & F.col("old_live"))
-    before = F.min_by(F.struct(*[F.col(f"old_{field}").alias(field) for field in _FIELDS]), request_position())
-    restored = applied.groupBy(*TASK_KEY).agg(before.alias("before")).select(*TASK_KEY, "before.*")
-    tasks = state.tasks.join(restored, TASK_KEY, "left_anti").unionByName(restored.where("live").drop("live"))
-
-    effects = applied.groupBy("list_id").agg(inserts.alias("numbers"), (inserts - deletes).alias("growth"))
-    counters = {
-        "next_task_no": F.col("next_task_no") - F.zeroifnull("numbers"),
-        "live_tasks": F.col("live_tasks") - F.zeroifnull("growth"),
-    }
-    lists = state.lists.join(effects, "list_id", "left").withColumns(counters).select(*state.lists.columns)
-    unnumbered = applied.withColumn("task_no", F.when(F.col("new_live"), None).otherwise(F.col("task_no")))
-    return TaskState(tasks, lists), effective_changes(unnumbered)
-
-
-def request_outcomes(numbered: DataFrame, tasks: DataFrame | None = None) -> DataFrame:
-    """Each request's HTTP status and its task as it stood right after, starting from the given tasks."""
-    method, is_live = F.col("http_method"), F.col("is_live")
-    was_live = F.coalesce("was_live", F.lit(False))
+
+def request_outcomes(trail: DataFrame) -> DataFrame:
+    """Each request's HTTP status, and its task as it stood right after."""
+    method, was_live = F.col("http_method"), F.coalesce("old_live", F.lit(False))
     status = (
         F.when(F.col("is_void"), 400)
         .when(method == "POST", F.when(F.col("new_live"), 201).otherwise(400))
@@ -194,20 +165,24 @@ def request_outcomes(numbered: DataFrame, tasks: DataFrame | None = None) -> Dat
         .when((method == "PUT") & F.col("has_bad_field"), 400)
         .otherwise(200)
     )
-    states = scan_in_order(
-        _after_stored(numbered, tasks),
-        TASK_KEY,
-        REQUEST_ORDER,
-        was_live=latest(F.col("new_live")).before_row(),
-        is_live=latest(F.col("new_live")),
-        title=latest(F.col("new_title")),
-        done=latest(F.col("new_done")),
-    )
-    return states.where(F.col("request_id").isNotNull()).select(
-        "request_id",
-        "list_id",
-        status.alias("status_code"),
-        "task_no",
-        F.when(is_live, F.col("title")).alias("title"),
-        F.when(is_live, F.col("done")).alias("done"),
+    task = [F.when(_after("live"), _after(field)).alias(field) for field in ("title", "done")]
+    return trail.select("request_id", "list_id", status.alias("status_code"), "task_no", *task)
+
+
+def daily_totals(trail: DataFrame) -> DataFrame:
+    """Per list and UTC date with requests: the tasks inserted and deleted, and how the list stood at its end."""
+    was_live = F.col("old_live")
+    finished = F.count_if(_after("live") & _after("done")) - F.count_if(was_live & F.col("old_done"))
+    so_far = Window.partitionBy("list_id").orderBy("merge_date")
+    return (
+        trail.groupBy("list_id", utc_date(F.col("received_at")).alias("merge_date"))
+        .agg(
+            F.count_if("new_live").alias("inserted"),
+            F.count_if(was_live & ~F.col("new_live")).alias("deleted"),
+            finished.alias("finished"),
+        )
+        .withColumn("live_tasks", F.sum(F.col("inserted") - F.col("deleted")).over(so_far))
+        .withColumn("done_tasks", F.sum("finished").over(so_far))
+        .withColumn("next_task_no", F.sum("inserted").over(so_far) + 1)
+        .drop("finished")
     )

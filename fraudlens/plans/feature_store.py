@@ -1,64 +1,80 @@
 """The feature store: an append-only history for training, and an online table with each newest record."""
 
-from datetime import date
+from collections.abc import Callable, Mapping
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fraudlens.operators.feature_group import RECORD_TYPES, check_records, newest_records
+from fraudlens.operators.feature_group import RECORD_TYPES, check_records, newest_records, records_as_of, training_sets
+from fraudlens.schemas import NUMERIC_FEATURES
 from fraudlens.session import side_by_side
-from fraudlens.sources.snapshots import SnapshotTable
-from fraudlens.sources.tables import LOAD_ID, AppendTable, partition_values
+from fraudlens.sources.commits import Delivery, Load, Loads
+from fraudlens.sources.exchange import read_transactions
+from fraudlens.sources.snapshots import KeyedTable
+from fraudlens.sources.tables import LoadTable, replace_table
 
 _RECORD = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
 
 
 class FeatureStore:
-    """The store's tables in one folder. Loads are numbered upwards, and repeating one changes nothing."""
+    """The store's tables in one folder. A load that stops leaves no trace, and a delivery is taken only once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        dated, load = f"{_RECORD}, event_date date", f"{LOAD_ID} bigint"
-        self.history = AppendTable(spark, f"{folder}/history", f"{dated}, {load}", "event_date", gather=False)
-        self.refused = AppendTable(spark, f"{folder}/refused", f"{_RECORD}, reject_reason string, {load}")
-        self.online = SnapshotTable(spark, f"{folder}/online", dated, "event_date")
+        self.folder = folder
+        self.loads = Loads(spark, folder)
 
-    def append_history(self, records: DataFrame, load_id: int) -> None:
-        """Add every acceptable record to the history, repeats included, and quarantine the others."""
+    def _history(self, load: Load) -> LoadTable:
+        schema = f"{_RECORD}, event_date date"
+        return LoadTable(self.spark, f"{self.folder}/history", schema, load, "event_date", gather=False)
+
+    def _refused(self, load: Load) -> LoadTable:
+        return LoadTable(self.spark, f"{self.folder}/refused", f"{_RECORD}, reject_reason string", load)
+
+    def _online(self, load: Load) -> KeyedTable:
+        rank = ["event_time", *NUMERIC_FEATURES]
+        return KeyedTable(self.spark, f"{self.folder}/online", _RECORD, ["transaction_id"], rank=rank, load=load)
+
+    def history(self) -> DataFrame:
+        """Every accepted record, repeats included, partitioned by ``event_date``."""
+        return self._history(self.loads.last()).read()
+
+    def refused(self) -> DataFrame:
+        """The quarantined records, each with its ``reject_reason``."""
+        return self._refused(self.loads.last()).read()
+
+    def online(self) -> DataFrame:
+        """Each transaction's newest record."""
+        return self._online(self.loads.last()).read()
+
+    def ingest(
+        self, records: DataFrame, delivery: Delivery | None = None, history: bool = True, online: bool = True
+    ) -> None:
+        """Add records to the history and merge them into the online table, without reading either."""
         accepted, refused = check_records(records)
-        side_by_side(
-            self.spark,
-            lambda: self.history.add_load(accepted, load_id),
-            lambda: self.refused.add_load(refused, load_id),
-        )
-
-    def _affected_dates(self, accepted: DataFrame) -> set[date]:
-        """The online table's dates that gain one of these records, or hold a record that one may replace.
-
-        Only ids are read. The range of the new ones reaches the scan, and where ids rise with time it
-        rules out the older files.
-        """
-        key = F.col("transaction_id")
-        ranges = accepted.groupBy("event_date").agg(F.min(key), F.max(key)).collect()
-        if not ranges:
-            return set()
-        dates, lowest, highest = zip(*ranges)
-        stored = self.online.read().where(key.between(min(lowest), max(highest)))
-        challenged = stored.join(accepted.select(key).distinct(), "transaction_id", "left_semi")
-        return {*dates, *partition_values(challenged, "event_date")}
-
-    def upsert_online(self, records: DataFrame, load_id: int) -> None:
-        """Insert new transactions and replace records by newer ones, rewriting only the dates affected."""
-        if load_id in self.online.commits:
+        if not (load := self.loads.begin(delivery)):
             return
-        accepted, _ = check_records(records)
-        dates = self._affected_dates(accepted)
-        self.online.commit(newest_records(self.online.read(dates).unionByName(accepted)), load_id, replacing=dates)
-
-    def ingest(self, records: DataFrame, load_id: int) -> None:
-        """Feed the history and the online table with the same records."""
-        side_by_side(
-            self.spark,
-            lambda: self.append_history(records, load_id),
-            lambda: self.upsert_online(records, load_id),
-        )
+        writes: list[Callable[[], None]] = []
+        if history:
+            writes += [partial(self._history(load).add, accepted), partial(self._refused(load).add, refused)]
+        if online:
+            writes.append(partial(self._online(load).upsert, newest_records(accepted)))
+        side_by_side(self.spark, *writes)
+        self.loads.finish(load)
+
+
+def read_features_as_of(spark: SparkSession, folder: str, moment: datetime) -> DataFrame:
+    """Each transaction's stored record as it stood at a past moment. Later dates of the history are not read."""
+    return records_as_of(FeatureStore(spark, folder).history(), moment)
+
+
+def write_training_sets(
+    spark: SparkSession, folder: str, labels_path: str, moments: Mapping[str, datetime], output_path: str
+) -> DataFrame:
+    """Rebuild the labelled data as it stood at each named moment, and store it in one folder per ``training_set``.
+
+    Features come from the store's history and labels from the transactions at ``labels_path``.
+    """
+    sets = training_sets(FeatureStore(spark, folder).history(), read_transactions(spark, labels_path), moments)
+    return replace_table(sets, output_path, partition_by="training_set").select(*sets.columns)

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from fraudlens.functions.statistics import PSI_STEPS, severity_band
 from fraudlens.functions.times import shifted
 from fraudlens.operators.baseline import Baseline, approximate_baseline, bins_table, exact_baseline
+from fraudlens.operators.baseline_history import baselines_as_of, judge_by_baseline_in_force
 from fraudlens.operators.drift import DRIFT_THRESHOLD, DriftRule, drift_alerts, drift_reports, feature_psi, windowed_psi
+from fraudlens.operators.features import engineer_features
 from fraudlens.operators.predictions import LOOKBACK
 from fraudlens.operators.publishing import drift_points
 from fraudlens.plans.publishing import publish
 from fraudlens.session import checkpointed, side_by_side
 from fraudlens.sources.artifacts import load_baseline, save_baseline
-from fraudlens.sources.exchange import read_features
+from fraudlens.sources.baselines import BaselineStore, DatedBaseline
+from fraudlens.sources.exchange import read_features, read_transactions
 from fraudlens.sources.prediction_logs import read_predictions, read_recent_predictions
+from fraudlens.sources.registry import read_registry
+from fraudlens.sources.snapshots import KeyedTable
 from fraudlens.sources.tables import AppendTable
 
 WINDOW_KEY = ["window_start", "window_end"]
@@ -29,14 +34,17 @@ RETRAIN_REQUEST_SCHEMA = f"{_WINDOW}, trigger_reason string, raw_data_path strin
 
 
 class DriftMonitor:
-    """Drift reports, alerts and retrain requests in one folder, each with a window at most once."""
+    """Drift reports, alerts and retrain requests in one folder, each with a window at most once.
+
+    Measuring a window again corrects its report and its published points. An alert is raised only once.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, raw_path: str, rule: DriftRule = DriftRule()):
         self.spark = spark
         self.folder = folder
         self.raw_path = raw_path
         self.rule = rule
-        self.reports = AppendTable(spark, f"{folder}/drift_reports", REPORT_SCHEMA)
+        self.reports = KeyedTable(spark, f"{folder}/drift_reports", REPORT_SCHEMA, WINDOW_KEY)
         self.alerts = AppendTable(spark, f"{folder}/drift_alerts", ALERT_SCHEMA)
         self.retrain_requests = AppendTable(spark, f"{folder}/retrain_requests", RETRAIN_REQUEST_SCHEMA)
 
@@ -46,7 +54,7 @@ class DriftMonitor:
         side_by_side(
             self.spark,
             lambda: publish(drift_points(scores, F.col("window_end")), self.folder),
-            lambda: self.reports.add_new(reports, WINDOW_KEY),
+            lambda: self.reports.upsert(reports),
             lambda: self.alerts.add_new(alerts, WINDOW_KEY),
             lambda: self.retrain_requests.add_new(alerts, WINDOW_KEY),
         )
@@ -59,6 +67,14 @@ class DriftMonitor:
         self._record(report)
         return report
 
+    def check_windows(self, windows: DataFrame, baseline: Baseline) -> DataFrame:
+        """Measure and record typed predictions by their ``window_end``; returns the reports."""
+        scores = feature_psi(windows, baseline, ["window_end"], self.rule)
+        window_start = shifted(F.col("window_end"), -self.rule.lookback)
+        reports = checkpointed(drift_reports(scores, ["window_end"], self.rule).withColumn("window_start", window_start))
+        self._record(reports)
+        return reports
+
     def backfill(self, predictions: DataFrame, baseline: Baseline) -> DataFrame:
         """Measure and record every window of the typed predictions in one pass; returns PSI by window and feature."""
         scores = checkpointed(windowed_psi(predictions, baseline, self.rule))
@@ -90,11 +106,13 @@ def check_drift(
 ) -> DataFrame:
     """Compare the predictions before ``check_time`` with the baseline, and return the one-row report.
 
+    Once a training in ``folder`` has renewed the baseline, that one takes the place of ``baseline_path``.
     The scores are published, and on drift an alert and a request to retrain on ``raw_path`` are stored.
     """
     monitor = DriftMonitor(spark, folder, raw_path, DriftRule(lookback, threshold, empirical=empirical))
     recent = read_recent_predictions(spark, log_path, check_time, lookback)
-    return monitor.check(recent, load_baseline(spark, baseline_path), check_time)
+    renewed = BaselineStore(spark, folder).in_force(check_time)
+    return monitor.check(recent, renewed.features if renewed else load_baseline(spark, baseline_path), check_time)
 
 
 def backfill_drift(
@@ -113,3 +131,21 @@ def backfill_drift(
     scores = monitor.backfill(predictions, load_baseline(spark, baseline_path)).where(F.col("psi").isNotNull())
     band = severity_band(F.col("psi"), PSI_STEPS).alias("band")
     return scores.select("window_start", "feature", "value_count", "psi", band)
+
+
+def renew_baselines(
+    spark: SparkSession, raw_path: str, registry_path: str, log_path: str, folder: str, model_group: str
+) -> DataFrame:
+    """Store a baseline for each of a group's versions that lacks one, and judge the log against those in force.
+
+    A version's baseline covers the transactions dated up to its making. Returns, per version and feature,
+    the edges, how many windows were checked against them, how many of those drifted, and the highest PSI.
+    """
+    store = BaselineStore(spark, folder)
+    versions = read_registry(spark, registry_path).where(F.col("model_group") == model_group)
+    lacking = versions.join(store.table.read(), "model_version", "left_anti").select("model_version", "created_at")
+    made = dict(zip(*lacking.toArrow().to_pydict().values()))
+    features = engineer_features(read_transactions(spark, raw_path), keep=["event_time"])
+    baselines = baselines_as_of(features, list(made.values()))
+    store.add([DatedBaseline(f"version-{version}", time, version, baselines[time]) for version, time in made.items()])
+    return judge_by_baseline_in_force(read_predictions(spark, log_path), store.table.read()).drop("name")

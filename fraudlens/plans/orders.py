@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from fraudlens.functions.times import utc_date
 from fraudlens.operators.orders import ACCEPTED, create_orders, decide_orders
 from fraudlens.schemas import TABLES
-from fraudlens.session import checkpointed, side_by_side
-from fraudlens.sources.snapshots import CommitLog
-from fraudlens.sources.tables import LOAD_ID, AppendTable, partition_values, read_input, without_keys_of
+from fraudlens.session import side_by_side, staged
+from fraudlens.sources.commits import Delivery, Load, Loads
+from fraudlens.sources.ranges import Ranges
+from fraudlens.sources.tables import LoadTable, partition_values, read_input, without_keys_of
 
 ORDER_SCHEMA = """
     order_id bigint, request_id bigint, user_id bigint, product_id bigint, quantity bigint, total_usd double,
-    created_at timestamp"""
-_PARTITIONS = f"request_date date, {LOAD_ID} bigint"
+    created_at timestamp, request_date date"""
+REFUSAL_SCHEMA = f"{TABLES['order_requests']}, outcome string, status_code int, request_date date"
 
 
 class OrderBook:
@@ -21,50 +22,59 @@ class OrderBook:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        refusal = f"{TABLES['order_requests']}, outcome string, status_code int, {_PARTITIONS}"
-        order = f"{ORDER_SCHEMA}, {_PARTITIONS}"
-        self.accepted = AppendTable(spark, f"{folder}/orders", order, "request_date", gather=False)
-        self.refused = AppendTable(spark, f"{folder}/refused", refusal, "request_date")
-        self.counter = CommitLog(spark, f"{folder}/counter")
+        self.folder = folder
+        self.loads = Loads(spark, folder)
+
+    def _orders(self, load: Load) -> LoadTable:
+        path = f"{self.folder}/orders"
+        return LoadTable(self.spark, path, ORDER_SCHEMA, load, "request_date", gather=False, time="created_at")
+
+    def _refusals(self, load: Load) -> LoadTable:
+        return LoadTable(self.spark, f"{self.folder}/refused", REFUSAL_SCHEMA, load, "request_date", time="received_at")
 
     def orders(self) -> DataFrame:
         """All orders."""
-        return self.accepted.read().drop("request_date", LOAD_ID)
+        return self._orders(self.loads.last()).read().drop("request_date")
+
+    def refusals(self) -> DataFrame:
+        """All refused requests, each with the first check that it failed."""
+        return self._refusals(self.loads.last()).read().drop("request_date")
 
     def next_order_id(self) -> int:
         """The number that the next order will get."""
-        return self.counter.latest().get("next_order_id", 1)
+        return self.loads.last().facts.get("next_order_id", 1)
 
-    def _undecided(self, requests: DataFrame, load_id: int) -> DataFrame:
-        """The requests that no earlier load has accepted or refused."""
+    def _undecided(self, requests: DataFrame, load: Load) -> DataFrame:
+        """The requests that no earlier load has accepted or refused. Copies can only be at their own times."""
         dated = requests.withColumn("request_date", utc_date(F.col("received_at")))
-        dates = partition_values(dated, "request_date") if self.counter.versions() else ()
-        accepted, refused = (table.read(dates).select("request_id", LOAD_ID) for table in (self.accepted, self.refused))
-        decided = accepted.union(refused).where(F.col(LOAD_ID) < load_id)
-        return without_keys_of(dated.distinct(), decided, ["request_id"])
+        if load.is_first:
+            return dated
+        dates, times = partition_values(dated, "request_date"), Ranges.of(dated, "received_at")
+        tables = self._orders(load), self._refusals(load)
+        accepted, refused = (table.read(dates).where(times.hold(table.time)).select("request_id") for table in tables)
+        return without_keys_of(dated.distinct(), accepted.union(refused), ["request_id"])
 
-    def take(self, requests: DataFrame, users: DataFrame, products: DataFrame, load_id: int) -> None:
+    def take(self, requests: DataFrame, users: DataFrame, products: DataFrame, delivery: Delivery | None = None) -> None:
         """Decide one load of requests. Its orders get the next numbers, in order of receipt.
 
-        The counter moves last. A load that stopped before that is redone from the same number, and
-        takes the place of whatever its first attempt wrote, so a retry must bring those requests again.
+        Orders, refusals and the counter change together, so a load that stops uses up no number.
         """
-        if load_id in self.counter:
+        if not (load := self.loads.begin(delivery)):
             return
         first_order_id = self.next_order_id()
-        decisions = checkpointed(decide_orders(self._undecided(requests, load_id), users, products))
+        decisions = staged(decide_orders(self._undecided(requests, load), users, products), "decisions")
 
         def store_orders() -> None:
-            orders = create_orders(decisions, first_order_id)
-            self.accepted.add_load(orders.withColumn("request_date", utc_date(F.col("created_at"))), load_id)
+            orders = create_orders(decisions, first_order_id, stored=True)
+            self._orders(load).add(orders.withColumn("request_date", utc_date(F.col("created_at"))))
 
         *_, created = side_by_side(
             self.spark,
             store_orders,
-            lambda: self.refused.add_load(decisions.where(F.col("outcome") != ACCEPTED), load_id),
+            lambda: self._refusals(load).add(decisions.where(F.col("outcome") != ACCEPTED)),
             decisions.where(F.col("outcome") == ACCEPTED).count,
         )
-        self.counter.add(load_id, {"next_order_id": first_order_id + created})
+        self.loads.finish(load, next_order_id=first_order_id + created)
 
 
 def take_orders(spark: SparkSession, requests_path: str, users_path: str, products_path: str, folder: str) -> DataFrame:
@@ -74,6 +84,5 @@ def take_orders(spark: SparkSession, requests_path: str, users_path: str, produc
         read_input(spark, requests_path, "order_requests"),
         read_input(spark, users_path, "shop_users"),
         read_input(spark, products_path, "shop_products"),
-        book.counter.next_version(),
     )
     return book.orders()

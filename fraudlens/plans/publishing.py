@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators.publishing import POINT_KEY, POINT_SCHEMA
-from fraudlens.sources.tables import AppendTable
+from fraudlens.sources.snapshots import KeyedTable
 
 
-def published_metrics(spark: SparkSession, folder: str) -> AppendTable:
+def published_metrics(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of published points in a job folder."""
-    return AppendTable(spark, f"{folder}/published_metrics", POINT_SCHEMA)
+    return KeyedTable(spark, f"{folder}/published_metrics", POINT_SCHEMA, POINT_KEY)
 
 
 def publish(points: DataFrame, folder: str) -> None:
-    """Append the points that are not published yet."""
-    published_metrics(points.sparkSession, folder).add_new(points, POINT_KEY)
+    """Append points. One that was published before takes the new value."""
+    published_metrics(points.sparkSession, folder).upsert(points)

@@ -1,4 +1,4 @@
-"""Retention sweeps. Each publishes a new snapshot, so one that stops midway leaves the last one readable."""
+"""Retention sweeps. Each takes effect in one step, so one that stops midway leaves its table readable."""
 
 import math
 from dataclasses import dataclass
@@ -8,12 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.frames import small_table
 from fraudlens.functions.times import utc_date
+from fraudlens.operators.requests import PREDICTION_LIFETIME
+from fraudlens.plans.telemetry import log_table
 from fraudlens.schemas import TABLES
 from fraudlens.session import side_by_side
-from fraudlens.sources.prediction_logs import read_log
+from fraudlens.sources.prediction_logs import is_scoring_log, read_log, scoring_log
 from fraudlens.sources.snapshots import SnapshotTable
-from fraudlens.sources.tables import read_input
+from fraudlens.sources.tables import EventTable, read_input
 
 
 @dataclass(frozen=True)
@@ -35,17 +38,36 @@ METRICS = Retention("metrics", "metric_samples", "ts", timedelta(days=15))
 LOGS = Retention("logs", "container_logs", "shipped_at", timedelta(days=14))
 
 
+def _sweep_live(table: EventTable, oldest_kept: datetime) -> DataFrame:
+    table.expire(oldest_kept)
+    return small_table(table.spark, "expired_folder string", [(folder,) for folder in table.expired_folders()])
+
+
+def sweep_prediction_log(spark: SparkSession, table_path: str, sweep_time: datetime) -> DataFrame:
+    """Take expired predictions out of the log that scoring appends to, and list the folders that can be removed."""
+    first_second_kept = datetime.fromtimestamp(math.ceil(sweep_time.timestamp()), timezone.utc)
+    return _sweep_live(scoring_log(spark, table_path), first_second_kept - PREDICTION_LIFETIME)
+
+
+def sweep_log_table(spark: SparkSession, table_path: str, sweep_time: datetime, keep: timedelta = LOGS.keep) -> DataFrame:
+    """Take old entries out of the table that log ingestion appends to, and list the folders that can be removed."""
+    return _sweep_live(log_table(spark, table_path), sweep_time.astimezone(timezone.utc) - keep)
+
+
 def expire_predictions(
     spark: SparkSession, table_path: str, sweep_time: datetime, source_path: str | None = None
 ) -> DataFrame:
-    """Drop the predictions that expired before ``sweep_time``; those without an expiry stay.
+    """Drop the predictions that expired before ``sweep_time``, and return the others, those without an expiry too.
 
     The table is swept in place, or filled from the prediction log at ``source_path``.
     """
-    log = read_log(spark, source_path) if source_path else SnapshotTable.open(spark, table_path).read()
-    table = SnapshotTable(spark, table_path, log.schema)
-    table.commit(log.where(F.col("expires_at").isNull() | (F.col("expires_at") >= math.ceil(sweep_time.timestamp()))))
-    return table.read()
+    if source_path is None and is_scoring_log(spark, table_path):
+        sweep_prediction_log(spark, table_path, sweep_time)
+    else:
+        log = read_log(spark, source_path) if source_path else SnapshotTable.open(spark, table_path).read()
+        stays = F.col("expires_at").isNull() | (F.col("expires_at") >= math.ceil(sweep_time.timestamp()))
+        SnapshotTable(spark, table_path, log.schema).commit(log.where(stays))
+    return read_log(spark, table_path)
 
 
 def _sweep(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.frames import small_table
+from fraudlens.functions.times import SECOND
 from fraudlens.operators.drift import DRIFT_THRESHOLD, drift_alerts
 from fraudlens.operators.predictions import LOOKBACK
 from fraudlens.operators.selection import champions
@@ -46,15 +47,15 @@ def retrain(
     training_name: str,
     experiment: str = EXPERIMENT,
     trainers: Mapping[str, Trainer] = TRAINERS,
+    baseline_from: datetime | None = None,
 ) -> Notice:
     """Run the training workflow and store a notice of its completion or failure. A failure does not raise.
 
     A better model is registered as pending: approving it is left to people.
     """
     try:
-        models = train_and_select(
-            spark, raw_path, folder, training_name=training_name, experiment=experiment, trainers=trainers
-        )
+        options = {"experiment": experiment, "trainers": trainers, "baseline_from": baseline_from}
+        models = train_and_select(spark, raw_path, folder, training_name=training_name, **options)
         if best := models.where("selected").first():
             notice = Notice(trigger_reason, SUCCEEDED, None, best.model_type, best.roc_auc, best.registered_version)
         else:
@@ -80,14 +81,17 @@ def retrain_on_drift(
     experiment: str = EXPERIMENT,
     trainers: Mapping[str, Trainer] = TRAINERS,
 ) -> DataFrame:
-    """Run the drift check, retrain on the raw transactions if it finds drift, and return the outcome as one row."""
+    """Run the drift check, retrain on the raw transactions if it finds drift, and return the outcome as one row.
+
+    After a success, all later checks in ``folder`` use the new training's baseline.
+    """
     report = check_drift(spark, log_path, baseline_path, raw_path, folder, check_time, lookback, threshold, empirical)
     outcome = {"drift_status": report.first().status, "outcome": NOT_TRIGGERED}
     if alert := drift_alerts(report).first():
         versions = ModelRegistry.copy_of(spark, registry_path, folder).versions()
         champion = champions(versions.where(F.col("model_group") == experiment)).first()
         name = f"drift-{check_time.astimezone(timezone.utc):%Y%m%dT%H%M%SZ}"
-        notice = retrain(spark, alert.trigger_reason, raw_path, folder, name, experiment, trainers)
+        notice = retrain(spark, alert.trigger_reason, raw_path, folder, name, experiment, trainers, check_time + SECOND)
         outcome |= asdict(notice)
         outcome["champion_roc_auc"] = champion.champion_roc_auc if champion else 0.0
         outcome["registered"] = notice.registered_version is not None

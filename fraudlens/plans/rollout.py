@@ -1,11 +1,21 @@
-"""The steps that people take on a job folder's registry: review a version, try it as canary, and promote it."""
+"""Rolling models out: single steps on a job folder's registry, and a whole log of actions over many sites."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.operators.scoring import VARIANTS
+from fraudlens.frames import small_table
+from fraudlens.functions.numbers import parse_decimal
+from fraudlens.operators import rollout
+from fraudlens.operators.canary import HOLD, PROMOTE, ROLL_BACK, CanaryRule, canary_verdict
+from fraudlens.operators.scoring import CANARY_PERCENT, VARIANTS
 from fraudlens.plans.training import EXPERIMENT
-from fraudlens.sources.registry import CANARY_PERCENT, ModelRegistry
+from fraudlens.schemas import TABLES
+from fraudlens.session import side_by_side
+from fraudlens.sources import files
+from fraudlens.sources.registry import ModelRegistry, read_registry
+from fraudlens.sources.tables import AppendTable, read_input, replace_table
 
 _SHOWN = ("model_group", "model_version", "model_type", "roc_auc", "approval_status", "model_variant", "traffic_weight")
 
@@ -38,3 +48,86 @@ def promote_canary(spark: SparkSession, folder: str) -> DataFrame:
     registry = ModelRegistry(spark, folder)
     registry.promote_canary()
     return _deployed(registry)
+
+
+def roll_back_canary(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the canary out of service, and return the deployed versions."""
+    registry = ModelRegistry(spark, folder)
+    registry.roll_back_canary()
+    return _deployed(registry)
+
+
+def judge_canary(
+    spark: SparkSession, folder: str, traffic_path: str, since: datetime, rule: CanaryRule = CanaryRule()
+) -> DataFrame:
+    """Promote the canary, hold it or roll it back, and return the verdict with its evidence.
+
+    It is judged by the request events from ``since`` on, and by the ROC-AUC that the registry records.
+    """
+    registry = ModelRegistry(spark, folder)
+    quality = _deployed(registry).select("model_variant", parse_decimal(F.col("roc_auc")).alias("roc_auc"))
+    evidence = canary_verdict(read_input(spark, traffic_path, "http_requests"), quality, since, rule)
+    finding = evidence.first()
+    if finding.verdict == PROMOTE:
+        registry.promote_canary()
+    elif finding.verdict == ROLL_BACK:
+        registry.roll_back_canary()
+    return small_table(spark, evidence.schema, [finding])
+
+
+def _action_log(spark: SparkSession, folder: str) -> AppendTable:
+    return AppendTable(spark, f"{folder}/actions", TABLES["registry_actions"])
+
+
+def history_path(folder: str) -> str:
+    """Where ``apply_registry_actions`` keeps the serving history."""
+    return f"{folder}/serving_history"
+
+
+def read_history(spark: SparkSession, path: str, site_id: int, model_group: str) -> DataFrame:
+    """The stored serving periods of one site and group."""
+    files.finish_replacing(spark, path)
+    return spark.read.parquet(path).where((F.col("site_id") == site_id) & (F.col("model_group") == model_group))
+
+
+def apply_registry_actions(spark: SparkSession, actions_path: str, registry_path: str, folder: str) -> DataFrame:
+    """Add actions to the folder's log, work out what the whole log did at each site, and return what served when.
+
+    Stores an ``audit_trail`` with each refusal's reason, the ``approvals`` and ``deployments`` that result,
+    and the ``serving_history``. Actions may come late or twice: the result is that of one run over all.
+    """
+    log, registry = _action_log(spark, folder), read_registry(spark, registry_path)
+    log.add_new(read_input(spark, actions_path, "registry_actions").distinct(), ["action_id"])
+    audit = replace_table(rollout.audit_actions(log.read(), registry), f"{folder}/audit_trail")
+
+    def store_history() -> DataFrame:
+        periods = replace_table(rollout.serving_periods(audit), history_path(folder))
+        replace_table(rollout.deployed_versions(periods, registry), f"{folder}/deployments")
+        return periods
+
+    def store_approvals() -> None:
+        replace_table(rollout.approval_statuses(audit), f"{folder}/approvals")
+
+    return side_by_side(spark, store_history, store_approvals)[0]
+
+
+def record_verdict(
+    spark: SparkSession,
+    folder: str,
+    verdict: str,
+    site_id: int,
+    model_version: int,
+    acted_at: datetime,
+    model_group: str = EXPERIMENT,
+) -> DataFrame:
+    """Add a canary verdict to the folder's log as an action, once, and return that action; a hold adds none.
+
+    Its id is negative, to stay clear of those that people's actions get. It takes effect with the next run.
+    """
+    if verdict not in (PROMOTE, HOLD, ROLL_BACK):
+        raise ValueError(f"A verdict is {PROMOTE}, {HOLD} or {ROLL_BACK}, not {verdict}")
+    rows = [] if verdict == HOLD else [(0, acted_at, site_id, model_group, model_version, verdict)]
+    action_id = F.xxhash64("*").bitwiseOR(-(2**63))
+    action = small_table(spark, TABLES["registry_actions"], rows).withColumn("action_id", action_id)
+    _action_log(spark, folder).add_new(action, ["action_id"])
+    return action

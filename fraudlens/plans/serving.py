@@ -7,20 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.operators.features import engineer_features
-from fraudlens.operators.requests import ROUTES, answer_requests, to_log_entries
-from fraudlens.operators.scoring import STABLE, Model, score_features
+from fraudlens.operators.requests import ROUTES, TYPED_ROUTE, answer_requests, to_log_entries
+from fraudlens.operators.rollout import route_requests
+from fraudlens.operators.scoring import SCORE, STABLE, Model, score_features
 from fraudlens.schemas import FEATURES
 from fraudlens.session import persisted, side_by_side
 from fraudlens.sources.exchange import read_transactions
-from fraudlens.sources.prediction_logs import scoring_log
+from fraudlens.sources.prediction_logs import ENTRY_SCHEMA
+from fraudlens.sources.ranges import Ranges
 from fraudlens.sources.registry import Deployment, read_registry
-from fraudlens.sources.tables import AppendTable, read_input, replace_table
+from fraudlens.sources.tables import EventTable, read_input, replace_table
 
 logger = logging.getLogger(__name__)
 
 ANSWER_SCHEMA = """
     request_id bigint, route string, reject_reason string, fraud_probability double, predicted_fraud boolean,
-    log_date date"""
+    received_at timestamp, log_date date"""
 REJECTED_SCHEMA = """
     request_id bigint, received_at timestamp, route string, model_variant string, body string, reject_reason string,
     log_date date"""
@@ -31,30 +33,63 @@ class LogWriteError(RuntimeError):
 
 
 class ScoringDesk:
-    """The answers, the rejected requests and the prediction log in one folder, each with a request at most once."""
+    """The answers, the unscored requests and the prediction log in one folder, each with a request at most once."""
+
+    # Further columns of all three tables, with their types.
+    labels: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.answers = AppendTable(spark, f"{folder}/answers", ANSWER_SCHEMA, "log_date", gather=False)
-        self.rejected = AppendTable(spark, f"{folder}/rejected_requests", REJECTED_SCHEMA, "log_date")
-        self.log = scoring_log(spark, f"{folder}/prediction_log")
+        more = "".join(f", {name} {kind}" for name, kind in self.labels.items())
+        self._answers = EventTable(spark, f"{folder}/answers", ANSWER_SCHEMA + more, "received_at")
+        self.rejected = EventTable(spark, f"{folder}/rejected_requests", REJECTED_SCHEMA + more, "received_at", True)
+        self.log = EventTable(spark, f"{folder}/prediction_log", ENTRY_SCHEMA + more, "logged_at")
+
+    def answers(self) -> DataFrame:
+        """Every request's score, or the reason why it has none."""
+        return self._answers.read().drop("received_at", "log_date")
 
-    def _write_log(self, answers: DataFrame) -> None:
+    def _write_log(self, answers: DataFrame, times: Ranges) -> None:
         try:
-            self.log.add_new(to_log_entries(answers), ["request_id"])
+            self.log.add_new(to_log_entries(answers, list(self.labels)), ["request_id"], times)
         except Exception as error:
             raise LogWriteError(f"Could not append to {self.log.path}") from error
 
-    def serve(self, requests: DataFrame, models: Mapping[str, Model]) -> None:
-        """Answer, quarantine and log the requests. The three writes succeed or fail independently."""
-        with persisted(answer_requests(requests, models)) as answers:
+    def _record(self, answers: DataFrame) -> None:
+        """The three writes succeed or fail independently, so each looks for copies itself, at the batch's times."""
+        with persisted(answers):
+            times = Ranges.of(answers, "received_at")
+            unscored = answers.where(F.col(SCORE).isNull()).fillna({"reject_reason": "no_model"})
             side_by_side(
                 self.spark,
-                lambda: self.answers.add_new(answers, ["request_id"]),
-                lambda: self.rejected.add_new(answers.where(F.col("reject_reason").isNotNull()), ["request_id"]),
-                lambda: self._write_log(answers),
+                lambda: self._answers.add_new(answers, ["request_id"], times),
+                lambda: self.rejected.add_new(unscored, ["request_id"], times),
+                lambda: self._write_log(answers, times),
             )
 
+    def serve(self, requests: DataFrame, models: Mapping[str, Model]) -> None:
+        """Answer, quarantine and log the requests, each with the model of its ``model_variant``."""
+        self._record(answer_requests(requests, models))
+
+
+class RolloutDesk(ScoringDesk):
+    """A desk that follows a site's serving history, and records which versions there were and which one answered."""
+
+    labels = {
+        "stable_version": "bigint",
+        "canary_version": "bigint",
+        "served_variant": "string",
+        "served_version": "bigint",
+    }
+
+    def serve_by_history(self, requests: DataFrame, periods: DataFrame, models: Mapping[int, Model]) -> None:
+        """Answer typed requests as of their own time. A version that ``models`` lacks leaves them unscored."""
+        routed = route_requests(requests.where(F.col("route") == TYPED_ROUTE), periods)
+        answers = answer_requests(routed, models, F.col("served_version"), list(self.labels))
+        is_unserved = F.col("served_version").isNull()
+        reason = F.when(is_unserved, "no_deployment").otherwise(F.col("reject_reason"))
+        self._record(answers.withColumn("reject_reason", reason))
+
 
 def serve_requests(
     spark: SparkSession, requests_path: str, registry_path: str, folder: str, routes: Sequence[str] = ROUTES
@@ -66,7 +101,7 @@ def serve_requests(
         desk.serve(requests, Deployment.of(read_registry(spark, registry_path)).models())
     except LogWriteError:
         logger.exception("Requests were answered but not logged; run the job again to log them")
-    return desk.answers.read()
+    return desk.answers()
 
 
 def score_transactions(

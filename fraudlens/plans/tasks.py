@@ -1,94 +1,121 @@
-"""Task jobs: build the task table from a whole request log, or merge the log into it day by day."""
+"""Task jobs: merge a request log into the stored task lists, all at once or day by day."""
 
-from collections.abc import Collection
-from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.frames import no_rows
 from fraudlens.functions.times import utc_date
-from fraudlens.operators.tasks import (
-    LIST_SCHEMA,
-    TASK_SCHEMA,
-    TaskState,
-    apply_changes,
-    number_new_tasks,
-    parse_requests,
-    request_outcomes,
-    update_lists,
-)
+from fraudlens.operators import tasks
+from fraudlens.operators.lookups import join_dimension
+from fraudlens.operators.tasks import TASK_KEY
 from fraudlens.session import scratch_folder, side_by_side, staged
-from fraudlens.sources.snapshots import SnapshotTable
+from fraudlens.sources.commits import Delivery, Load, Loads
+from fraudlens.sources.ranges import Ranges
+from fraudlens.sources.snapshots import KeyedTable
 from fraudlens.sources.tables import partition_values, read_input, replace_table
 
-SHARD = "shard"
+
+class _Tables(NamedTuple):
+    tasks: KeyedTable
+    lists: KeyedTable
+    trail: KeyedTable
 
 
 class TaskStore:
-    """The task table and the lists' counters, versioned together. A version counts once its lists are stored.
+    """The tasks, the lists' counters and the trail of all requests in one folder.
 
-    With ``shards``, lists are spread over that many partitions, so that a merge can rewrite only some.
+    After every merge they equal what all requests so far give in their proper order. A merge reads and
+    writes only the lists and tasks that its requests name. A late request can change the numbers of all
+    later tasks, so its list is first rewound along the trail: that work grows with how late it is.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int | None = None):
-        self.shards = shards
-        extra, partition = (f", {SHARD} bigint", SHARD) if shards else ("", None)
-        self.tasks = SnapshotTable(spark, f"{folder}/tasks", TASK_SCHEMA + extra, partition)
-        self.lists = SnapshotTable(spark, f"{folder}/lists", LIST_SCHEMA + extra, partition)
-
-    def with_shard(self, rows: DataFrame) -> DataFrame:
-        """Add the shard of each row's list, if this store has shards."""
-        return rows.withColumn(SHARD, F.pmod(F.xxhash64("list_id"), F.lit(self.shards))) if self.shards else rows
-
-    def state(self, shards: Collection[int] | None = None) -> TaskState:
-        """The last whole version, or some shards of it."""
-        before = self.lists.commits.next_version()
-        return TaskState(*(table.read(shards, before).drop(SHARD) for table in (self.tasks, self.lists)))
-
-    def merge(self, state: TaskState, numbered: DataFrame, version: int, shards: Collection[int] | None = None) -> None:
-        """Store what the numbered changes make of ``state``, which covers the given shards, as a new version."""
-        self.tasks.commit(self.with_shard(apply_changes(numbered, state.tasks)), version, shards)
-        lists = update_lists(numbered, state.lists, self.tasks.read(shards))
-        self.lists.commit(self.with_shard(lists), version, shards)
-
-
-def rebuild_tasks(spark: SparkSession, requests_path: str, folder: str) -> DataFrame:
-    """Apply a whole request log to empty lists; store the tasks, the counters and every request's outcome."""
-    numbered = staged(number_new_tasks(parse_requests(read_input(spark, requests_path, "task_requests"))), "changes")
-
-    def store_state() -> DataFrame:
-        tasks = replace_table(apply_changes(numbered), f"{folder}/tasks")
-        replace_table(update_lists(numbered, no_rows(spark, LIST_SCHEMA), tasks), f"{folder}/lists")
-        return tasks
-
-    tasks, _ = side_by_side(spark, store_state, lambda: replace_table(request_outcomes(numbered), f"{folder}/outcomes"))
-    return tasks
-
-
-def _midnight(day_number: int) -> datetime:
-    return datetime.fromordinal(day_number).replace(tzinfo=timezone.utc)
-
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self.loads = Loads(spark, folder)
+
+    def _tables(self, load: Load) -> _Tables:
+        def table(name: str, schema: str, key: list[str], order: list[str]) -> KeyedTable:
+            return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, order, load=load)
+
+        return _Tables(
+            table("tasks", f"{tasks.TASK_SCHEMA}, live boolean", TASK_KEY, TASK_KEY),
+            table("lists", tasks.LIST_SCHEMA, ["list_id"], ["list_id"]),
+            table("trail", tasks.TRAIL_SCHEMA, ["request_id"], ["received_at"]),
+        )
+
+    def tasks(self) -> DataFrame:
+        """The live tasks."""
+        return self._tables(self.loads.last()).tasks.read().where("live").drop("live")
+
+    def lists(self) -> DataFrame:
+        """Each list's next task number, and the time of its last request."""
+        return self._tables(self.loads.last()).lists.read()
+
+    def trail(self) -> DataFrame:
+        """Every request once, as a change with the state that its task had before."""
+        return self._tables(self.loads.last()).trail.read()
+
+    def unseen(self, changes: DataFrame) -> DataFrame:
+        """The changes whose requests are not merged yet. Copies carry the same time, so only those times are read."""
+        near = Ranges.of(changes, "received_at").hold("received_at")
+        seen = self._tables(self.loads.last()).trail.read(near, changes.select("request_id"))
+        return changes.join(seen, "request_id", "left_anti")
+
+    def _overtaken(self, trail: KeyedTable, changes: DataFrame, lists: DataFrame) -> DataFrame:
+        """The merged requests that a change comes before, or ties with, in their list."""
+        points = staged(tasks.rewind_points(changes, lists), "rewind-points")
+        if (earliest := points.agg(F.unix_micros(F.min("since"))).first()[0]) is None:
+            return no_rows(self.spark, tasks.TRAIL_SCHEMA)
+        recent = trail.read(F.col("received_at") >= F.timestamp_micros(F.lit(earliest)), points.select("list_id"))
+        overtaken = join_dimension(recent, points, "list_id").where(F.col("received_at") >= F.col("since"))
+        return staged(overtaken.drop("since"), "overtaken")
+
+    def merge(self, changes: DataFrame, delivery: Delivery | None = None) -> None:
+        """Take in parsed requests, however late they are and whether or not they came before."""
+        if not (load := self.loads.begin(delivery)):
+            return
+        stored = self._tables(load)
+        addressed, lists, undone = (no_rows(self.spark, table.schema) for table in stored)
+        if not load.is_first:
+            changes = staged(self.unseen(staged(changes, "changes")), "unseen")
+            own_lists = Ranges.of(changes, "list_id").hold("list_id")
+            lists = staged(stored.lists.read(own_lists, changes.select("list_id")), "lists")
+            undone = self._overtaken(stored.trail, changes, lists)
+            changes = changes.unionByName(tasks.as_requested(undone))
+            addressed = stored.tasks.read(own_lists, changes.select(*TASK_KEY))
+
+        lists, restored = tasks.rewound_lists(lists, undone), tasks.states_before(undone)
+        before = addressed.join(restored, TASK_KEY, "left_anti").unionByName(restored).where("live").drop("live")
+        trail = staged(tasks.with_undo(tasks.number_new_tasks(changes, lists), before), "trail")
+        side_by_side(
+            self.spark,
+            lambda: stored.trail.upsert(trail),
+            lambda: stored.tasks.upsert(tasks.states_after(trail, restored)),
+            lambda: stored.lists.upsert(tasks.updated_lists(lists, trail)),
+        )
+        self.loads.finish(load)
+
+
+def apply_task_requests(spark: SparkSession, requests_path: str, folder: str) -> DataFrame:
+    """Merge a request log into the stored tasks, write every request's outcome, and return the live tasks."""
+    store = TaskStore(spark, folder)
+    store.merge(tasks.parse_requests(read_input(spark, requests_path, "task_requests")))
+    replace_table(tasks.request_outcomes(store.trail()), f"{folder}/outcomes")
+    return store.tasks()
 
-def merge_days(spark: SparkSession, requests_path: str, folder: str, now: datetime | None = None) -> DataFrame:
-    """Merge each UTC day after the last merged one into the stored tasks, and return what every merge did.
 
-    A day is merged only once, so it must be complete: with ``now``, the current day is left for later.
-    The streaming job is the one that takes late requests.
+def merge_days(spark: SparkSession, requests_path: str, folder: str) -> DataFrame:
+    """Merge the requests that are new to the store one UTC day at a time, and return what each day did to each list.
 
-    The pending days are parsed and numbered together, and each merge then reads only its own day.
+    Requests for a day that is already merged are taken too, and correct that day and all after it.
     """
     store = TaskStore(spark, folder)
-    requests = read_input(spark, requests_path, "task_requests")
-    if first_pending := store.lists.commits.next_version():
-        requests = requests.where(F.col("received_at") >= _midnight(first_pending))
-    if now:
-        requests = requests.where(F.col("received_at") < _midnight(now.astimezone(timezone.utc).toordinal()))
-    numbered = number_new_tasks(parse_requests(requests), store.state().lists)
-    dated = numbered.withColumn("day", utc_date(F.col("received_at")))
+    changes = tasks.parse_requests(store.unseen(read_input(spark, requests_path, "task_requests")))
+    dated = changes.withColumn("day", utc_date(F.col("received_at")))
     pending = replace_table(dated, scratch_folder(spark, "changes"), partition_by="day")
     for day in sorted(partition_values(pending, "day")):
-        store.merge(store.state(), pending.where(F.col("day") == day), version=day.toordinal())
-    merge_date = utc_date(F.col("last_request.received_at")).alias("merge_date")
-    merges = store.lists.history().where(F.col("merged_requests") > 0)
-    return merges.select("list_id", merge_date, "inserted", "deleted", "live_tasks", "done_tasks", "next_task_no")
+        store.merge(pending.where(F.col("day") == day).drop("day"))
+    return tasks.daily_totals(store.trail())

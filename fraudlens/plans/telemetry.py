@@ -7,7 +7,7 @@ from fraudlens.operators.alarms import ErrorRule, error_state_changes, judge_err
 from fraudlens.operators.logs import unpack_lines
 from fraudlens.operators.traffic import distinct_requests
 from fraudlens.session import checkpointed, persisted
-from fraudlens.sources.tables import AppendTable, read_input
+from fraudlens.sources.tables import AppendTable, EventTable, read_input
 
 ENTRY_SCHEMA = """
     entry_id bigint, job string, kube_namespace string, pod string, ts timestamp, log_stream string, message string,
@@ -15,9 +15,9 @@ ENTRY_SCHEMA = """
 NOTIFICATION_SCHEMA = "job string, period_start timestamp, new_state string, error_pct double, subject string"
 
 
-def log_table(spark: SparkSession, path: str) -> AppendTable:
+def log_table(spark: SparkSession, path: str) -> EventTable:
     """The table of unpacked log entries, partitioned by UTC date."""
-    return AppendTable(spark, path, ENTRY_SCHEMA, "log_date", gather=False)
+    return EventTable(spark, path, ENTRY_SCHEMA, "ts")
 
 
 def store_lines(lines: DataFrame, table_path: str) -> None:

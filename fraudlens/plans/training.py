@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.frames import as_struct, no_rows, small_table
+from fraudlens.operators.baseline import exact_baseline
 from fraudlens.operators.features import labelled_examples
 from fraudlens.operators.quality import model_quality
 from fraudlens.operators.sampling import TRAIN, VALIDATION, stratified_split
@@ -21,9 +22,10 @@ from fraudlens.schemas import LABEL, TABLES
 from fraudlens.session import side_by_side, staged
 from fraudlens.sources import files
 from fraudlens.sources.artifacts import bundle_path, has_bundle, load_bundle, save_model, seal_bundle
+from fraudlens.sources.baselines import BaselineStore, DatedBaseline
+from fraudlens.sources.commits import CommitLog
 from fraudlens.sources.exchange import read_features
 from fraudlens.sources.registry import ModelRegistry
-from fraudlens.sources.snapshots import CommitLog
 from fraudlens.sources.tables import AppendTable, replace_table
 
 EXPERIMENT = "card-fraud"
@@ -131,8 +133,6 @@ def _train_candidates(split: DataFrame, stages: str, trainers: Mapping[str, Trai
     spark = split.sparkSession
     if (training := TrainingSet.of(_side(split, TRAIN))) is None:
         return {}
-    # Boosting is a long chain of tiny jobs, each of which would otherwise queue behind the network's tasks.
-    training = replace(training, core_share=0.5)
 
     def candidate(model_type: str, folder: str) -> ModelBundle:
         if has_bundle(spark, folder):
@@ -172,23 +172,34 @@ def train_and_select(
     experiment: str = EXPERIMENT,
     min_gain: float = 0.0,
     trainers: Mapping[str, Trainer] = TRAINERS,
+    baseline_from: datetime | None = None,
 ) -> DataFrame:
     """Build features, train every model on one split, and register the best as pending if it beats the champion.
 
     Returns one row per model; none if training lacks a class. The registry lives in ``folder``, and
-    starts as a copy of ``registry_path`` if that is given.
+    starts as a copy of ``registry_path`` if that is given. A training that succeeds also renews the
+    folder's drift baseline, with effect from ``baseline_from`` or else from now.
 
-    Every stage stores its result, so a training that failed goes on where it stopped. Once it has
-    finished, the next call starts a new one, unless both calls give the same ``training_name``.
+    Every stage stores its result, so a training that failed goes on where it stopped, unless the raw
+    files are others by then. Once it has finished, the next call starts a new one, unless both calls
+    give the same ``training_name``.
     """
     finished = CommitLog(spark, f"{folder}/trainings/finished")
-    number = finished.next_version()
-    stages = f"{folder}/trainings/{training_name or number}"
-    comparison = no_rows(spark, COMPARISON_SCHEMA)
-    if bundles := _train_candidates(_prepare_split(spark, raw_path, stages), stages, trainers):
+    name = f"{training_name or finished.next_version()}-{files.fingerprint(spark, raw_path)}"
+    stages = f"{folder}/trainings/{name}"
+    split, comparison = _prepare_split(spark, raw_path, stages), no_rows(spark, COMPARISON_SCHEMA)
+    bundles, baseline = side_by_side(
+        spark,
+        partial(_train_candidates, split, stages, trainers),
+        partial(exact_baseline, read_features(spark, f"{stages}/features")),
+    )
+    if bundles:
         runs = _log_runs(spark, f"{folder}/runs", experiment, bundles)
         registry = ModelRegistry.copy_of(spark, registry_path, folder)
         comparison = _select(runs, bundles.values(), registry, stages, folder, min_gain)
+        version = comparison.where("selected").first().registered_version
+        renewed = DatedBaseline(name, baseline_from or datetime.now(timezone.utc), version, baseline)
+        BaselineStore(spark, folder).add([renewed])
     if training_name is None:
-        finished.add(number, {"raw_path": raw_path})
+        finished.add({"raw_path": raw_path, "stages": name})
     return comparison

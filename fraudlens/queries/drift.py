@@ -9,14 +9,15 @@ from fraudlens.operators.baseline import approximate_baseline, edges_table, exac
 from fraudlens.operators.features import engineer_features
 from fraudlens.operators.scoring import CANARY, STABLE, Model, score_features
 from fraudlens.plans.features import build_feature_table
-from fraudlens.plans.monitoring import DriftMonitor, backfill_drift, check_drift, snapshot_baseline
+from fraudlens.plans.monitoring import DriftMonitor, backfill_drift, check_drift, renew_baselines, snapshot_baseline
+from fraudlens.plans.training import EXPERIMENT
 from fraudlens.schemas import NUMERIC_FEATURES
-from fraudlens.session import scratch_folder
+from fraudlens.session import own_session, scratch_folder
 from fraudlens.sources.artifacts import save_baseline
 from fraudlens.sources.deliveries import read_as_stream
 from fraudlens.sources.registry import Deployment
 from fraudlens.sources.tables import read_table, table_path
-from fraudlens.streaming.drift import report_table, start_drift_reports
+from fraudlens.streaming.drift import FEW_STATE_STORES, report_table, start_drift_reports
 
 LOG, TRANSACTIONS = "prediction_log", "card_transactions"
 CHECK_TIME = datetime(2025, 4, 1, tzinfo=timezone.utc)
@@ -104,6 +105,12 @@ def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return DriftMonitor(spark, folder, table_path(data_dir, TRANSACTIONS)).alerts.read().drop("window_end")
 
 
+def baseline_renewal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline that each training of the fraud model left, and how the windows under it fared."""
+    paths = [table_path(data_dir, name) for name in (TRANSACTIONS, "model_registry", LOG)]
+    return renew_baselines(spark, *paths, scratch_folder(spark, "baselines"), EXPERIMENT)
+
+
 def daily_drift_empirical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily drift against the baseline's true shares, which spares features with many equal values false alarms."""
     return drift.daily_drift(_predictions(spark, data_dir), exact_baseline(_features(spark, data_dir)))
@@ -125,6 +132,6 @@ def drift_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of every six-hour window after streaming the whole log."""
     folder, baseline = scratch_folder(spark, "drift"), exact_baseline(_features(spark, data_dir))
-    stream = predictions.typed_predictions(read_as_stream(spark, data_dir, LOG))
+    stream = predictions.typed_predictions(read_as_stream(own_session(spark, FEW_STATE_STORES), data_dir, LOG))
     start_drift_reports(stream, baseline, folder).awaitTermination()
     return report_table(spark, folder).read().drop("window_end", "psi_scores", "threshold")

@@ -192,3 +192,39 @@ SELECT log_date, max(scores) AS predictions, max(mean_score) AS mean_score,
 FROM live JOIN expected USING (bin)
 WHERE scores >= 30
 GROUP BY log_date"""
+
+BASELINE_RENEWAL = f"""
+WITH {_PREDICTIONS}, {FEATURE_TABLE},
+trainings AS (SELECT model_version, created_at FROM model_registry WHERE model_group = 'card-fraud'),
+deciles AS (
+    SELECT model_version, feature, count(*) AS training_values,
+        list_transform(quantile_cont(x, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]), lambda e: round(e, 9))
+            AS inner_edges
+    FROM (SELECT event_time, {_MONITORED} FROM features) JOIN trainings ON event_time <= created_at
+    WHERE x NOTNULL
+    GROUP BY model_version, feature
+),
+owners AS (
+    SELECT window_start, last(model_version ORDER BY created_at, model_version) AS model_version
+    FROM (SELECT window_start FROM predictions GROUP BY ALL HAVING count(*) >= 30)
+    JOIN trainings ON created_at <= window_start + to_hours(6)
+    GROUP BY ALL
+),
+placed AS (
+    SELECT window_start, model_version, feature, len(list_filter(inner_edges, lambda e: e <= round(x, 9))) AS own_bin
+    FROM (SELECT window_start, {_MONITORED} FROM predictions)
+    JOIN owners USING (window_start) JOIN deciles USING (model_version, feature)
+    WHERE x NOTNULL
+),
+scores AS (
+    SELECT model_version, feature, {_psi("bin_share", "0.1")} AS psi
+    FROM (
+        SELECT window_start, model_version, feature, bin, count(*) FILTER (own_bin = bin) / count(*) AS bin_share
+        FROM placed, range(10) numbers(bin)
+        GROUP BY window_start, model_version, feature, bin)
+    GROUP BY window_start, model_version, feature
+)
+SELECT model_version, feature, training_values, inner_edges, count(psi) AS checks,
+    count(*) FILTER (psi > 0.25) AS drifted_checks, max(psi) AS max_psi
+FROM deciles LEFT JOIN scores USING (model_version, feature)
+GROUP BY ALL"""

@@ -5,42 +5,55 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.operators.feature_group import check_records, records_as_of, to_records
-from fraudlens.plans.feature_store import FeatureStore
+from fraudlens.operators.feature_group import to_records
+from fraudlens.operators.scoring import VARIANTS
+from fraudlens.plans.feature_store import FeatureStore, read_features_as_of, write_training_sets
 from fraudlens.session import scratch_folder
+from fraudlens.sources.commits import Delivery
 from fraudlens.sources.deliveries import read_as_stream, read_in_batches
-from fraudlens.sources.tables import LOAD_ID, read_table
+from fraudlens.sources.registry import Deployment
+from fraudlens.sources.tables import read_table, table_path
 from fraudlens.streaming.ingest import start_feature_store
 
+TRANSACTIONS = "card_transactions"
 AS_OF = datetime(2025, 3, 15, tzinfo=timezone.utc)
 
 
+def _filled_store(spark: SparkSession, data_dir: str, batches: int, **tables: bool) -> FeatureStore:
+    store = FeatureStore(spark, scratch_folder(spark, "feature-store"))
+    for number, transactions in enumerate(read_in_batches(spark, data_dir, TRANSACTIONS, batches)):
+        store.ingest(to_records(transactions), Delivery("backfill", number), **tables)
+    return store
+
+
 def feature_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only history after the transactions were loaded into it batch by batch."""
-    store = FeatureStore(spark, scratch_folder(spark, "feature-store"))
-    for load_id, transactions in enumerate(read_in_batches(spark, data_dir, "card_transactions", batches=2)):
-        store.append_history(to_records(transactions), load_id)
-    return store.history.read().drop(LOAD_ID)
+    return _filled_store(spark, data_dir, batches=2, online=False).history()
 
 
 def online_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online table, each transaction's newest record, after merging the transactions batch by batch."""
-    store = FeatureStore(spark, scratch_folder(spark, "feature-store"))
-    for load_id, transactions in enumerate(read_in_batches(spark, data_dir, "card_transactions")):
-        store.upsert_online(to_records(transactions), load_id)
-    return store.online.read().drop("event_date")
+    return _filled_store(spark, data_dir, batches=3, history=False).online()
 
 
 def features_as_of(spark: SparkSession, data_dir: str, moment: datetime = AS_OF) -> DataFrame:
-    """Each transaction's record as it stood at a past moment, without the corrections that came later."""
-    history, _ = check_records(to_records(read_table(spark, data_dir, "card_transactions")))
-    return records_as_of(history, moment)
+    """Each transaction's record in the stored history as it stood at a past moment, without later corrections."""
+    return read_features_as_of(spark, _filled_store(spark, data_dir, batches=2, online=False).folder, moment)
+
+
+def point_in_time_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled records as they stood when each deployed model was made, rebuilt from the stored history."""
+    folder = _filled_store(spark, data_dir, batches=2, online=False).folder
+    deployment = Deployment.of(read_table(spark, data_dir, "model_registry"))
+    moments = {variant: deployment.created_at(variant) for variant in VARIANTS}
+    sets = write_training_sets(spark, folder, table_path(data_dir, TRANSACTIONS), moments, f"{folder}/training_sets")
+    return sets.withColumnRenamed("training_set", "model_variant")
 
 
 def stream_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online table after streaming all transactions, with each id's number of records in the history."""
     folder = scratch_folder(spark, "feature-store")
-    start_feature_store(read_as_stream(spark, data_dir, "card_transactions"), folder).awaitTermination()
+    start_feature_store(read_as_stream(spark, data_dir, TRANSACTIONS), folder).awaitTermination()
     store = FeatureStore(spark, folder)
-    history_rows = store.history.read().groupBy("transaction_id").agg(F.count("*").alias("history_rows"))
-    return store.online.read().drop("event_date").join(history_rows, "transaction_id")
+    history_rows = store.history().groupBy("transaction_id").agg(F.count("*").alias("history_rows"))
+    return store.online().join(history_rows, "transaction_id")

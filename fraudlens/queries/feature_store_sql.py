@@ -29,3 +29,19 @@ QUALIFY {_IS_NEWEST}"""
 STREAM_FEATURE_STORE = f"""
 WITH {_HISTORY}
 SELECT *, count(*) OVER (PARTITION BY transaction_id) AS history_rows FROM history QUALIFY {_IS_NEWEST}"""
+
+POINT_IN_TIME_TRAINING_SETS = f"""
+WITH {_HISTORY},
+moments AS (SELECT model_variant, created_at AS as_of FROM model_registry WHERE model_variant IN ('stable', 'canary')),
+truths AS (
+    SELECT model_variant, transaction_id, as_of, last(is_fraud ORDER BY event_time, is_fraud) AS is_fraud
+    FROM features JOIN moments ON event_time <= as_of
+    WHERE is_fraud IN (0, 1)
+    GROUP BY ALL
+),
+dated AS (SELECT *, max(event_time) OVER (PARTITION BY transaction_id) AS last_time FROM history)
+SELECT model_variant, transaction_id, as_of, event_time, {", ".join(NUMERIC_FEATURES)}, is_fraud,
+    last_time > as_of AS revised_later
+FROM truths JOIN dated USING (transaction_id)
+WHERE event_time <= as_of
+QUALIFY {_IS_NEWEST.replace("PARTITION BY", "PARTITION BY model_variant,")}"""

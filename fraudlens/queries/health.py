@@ -8,6 +8,7 @@ from fraudlens.plans.telemetry import watch_error_rate
 from fraudlens.session import scratch_folder
 from fraudlens.sources.deliveries import read_as_stream
 from fraudlens.sources.tables import read_table, table_path
+from fraudlens.streaming.paging import ERROR_PAGER, standing_pages
 from fraudlens.streaming.rollups import CPU_ALARMS, ERROR_ALARM, SERVICE_HEALTH, Rollup, start_rollup
 
 REQUESTS = "http_requests"
@@ -59,3 +60,11 @@ def stream_error_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cpu_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a service's CPU state, after streaming all samples."""
     return _stream(spark, data_dir, "metric_samples", CPU_ALARMS)
+
+
+def stream_alarm_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that stand after streaming all requests: one for every raising and clearing of an error alarm."""
+    folder = scratch_folder(spark, "paging")
+    ERROR_PAGER.start(read_as_stream(spark, data_dir, REQUESTS), folder).awaitTermination()
+    ERROR_PAGER.flush(spark, folder)
+    return standing_pages(ERROR_PAGER.messages(spark, folder))

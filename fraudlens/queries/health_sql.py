@@ -83,6 +83,11 @@ STREAM_ERROR_ALARM = f"""
 WITH {_ERROR_STATES}
 SELECT job, period_start, alarm_state AS new_state, error_pct FROM states WHERE changed"""
 
+# The columns of ``stream_alarm_pages`` that do not depend on the order of arrival.
+STANDING_PAGES = f"""
+SELECT job, period_start, new_state, job || '-error-rate-over-1pct' AS alarm_name, 1::BIGINT AS standing_pages
+FROM ({STREAM_ERROR_ALARM})"""
+
 ALARM_INCIDENTS = f"""
 WITH {_ERROR_STATES}, {LOG_ENTRIES},
 incidents AS (

@@ -6,16 +6,24 @@ from pyspark.sql import functions as F
 from fraudlens.functions.features import decode_merchant
 from fraudlens.operators import canary, quality
 from fraudlens.operators.features import engineer_features, labelled_examples
-from fraudlens.operators.scoring import score_with_each
+from fraudlens.operators.scoring import CANARY, score_with_each
+from fraudlens.plans.feedback import DecisionLedger
+from fraudlens.session import scratch_folder
+from fraudlens.sources.deliveries import read_as_stream
 from fraudlens.sources.registry import Deployment
 from fraudlens.sources.tables import read_table
+from fraudlens.streaming.ingest import start_label_feedback
 
 BY_MODEL = ["model_variant"]
 
 
+def _deployment(spark: SparkSession, data_dir: str) -> Deployment:
+    return Deployment.of(read_table(spark, data_dir, "model_registry"))
+
+
 def _scored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = labelled_examples(engineer_features(read_table(spark, data_dir, "card_transactions")))
-    return score_with_each(examples, Deployment.of(read_table(spark, data_dir, "model_registry")).models())
+    return score_with_each(examples, _deployment(spark, data_dir).models())
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +64,12 @@ def model_quality_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canary_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to promote the canary, hold it or roll it back, by its errors, its latency and its ROC-AUC."""
-    return canary.canary_verdict(read_table(spark, data_dir, "http_requests"), roc_auc(spark, data_dir))
+    since = _deployment(spark, data_dir).created_at(CANARY)
+    return canary.canary_verdict(read_table(spark, data_dir, "http_requests"), roc_auc(spark, data_dir), since)
+
+
+def stream_label_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deployed model's daily record of decisions, after streaming all transactions and their late labels."""
+    folder, models = scratch_folder(spark, "feedback"), _deployment(spark, data_dir).models()
+    start_label_feedback(read_as_stream(spark, data_dir, "card_transactions"), models, folder).awaitTermination()
+    return DecisionLedger(spark, folder).daily_record()

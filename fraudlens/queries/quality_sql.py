@@ -1,5 +1,6 @@
 """The results of the model quality queries, stated in DuckDB SQL."""
 
+from fraudlens.queries.common_sql import utc_date
 from fraudlens.queries.scoring_sql import SCORED_TRANSACTIONS
 
 _EXAMPLES = f"""{SCORED_TRANSACTIONS},
@@ -73,9 +74,10 @@ GROUP BY b.model_variant, budget_per_mille, frauds, legitimate"""
 
 
 def _significantly_higher(events: str, trials: str) -> str:
-    pooled = f"((s.{events} + c.{events}) / (s.{trials} + c.{trials}))"
-    return f"""CASE WHEN s.{trials} >= 100 AND c.{trials} >= 100 THEN c.{events} / c.{trials} - s.{events} / s.{trials}
-        > 3 * sqrt({pooled} * (1 - {pooled}) * (1 / s.{trials} + 1 / c.{trials})) END"""
+    old, new = (f"(({side}.{events} + 1) / ({side}.{trials} + 2))" for side in "sc")
+    doubt = f"3 * sqrt({old} * (1 - {old}) / (s.{trials} + 2) + {new} * (1 - {new}) / (c.{trials} + 2))"
+    return f"""CASE WHEN s.{trials} < 100 OR c.{trials} < 100 THEN NULL WHEN {new} - {old} - {doubt} > 0 THEN true
+        WHEN {new} - {old} + {doubt} < 0.01 THEN false END"""
 
 
 _FIGURES = ("requests", "errors", "timed", "slow", "roc_auc")
@@ -86,6 +88,7 @@ WITH served AS (
         count(*) FILTER (isfinite(duration_s)) AS timed,
         count(*) FILTER (isfinite(duration_s) AND duration_s > 1) AS slow
     FROM (SELECT DISTINCT * FROM http_requests)
+    WHERE ts >= (SELECT created_at FROM model_registry WHERE model_variant = 'canary')
     GROUP BY job
 ),
 variants AS (
@@ -101,3 +104,26 @@ SELECT {", ".join(f"s.{name} AS stable_{name}, c.{name} AS canary_{name}" for na
         AS verdict
 FROM variants s, variants c
 WHERE s.model_variant = 'stable' AND c.model_variant = 'canary'"""
+
+STREAM_LABEL_FEEDBACK = f"""
+WITH {SCORED_TRANSACTIONS},
+decided AS (
+    SELECT transaction_id, model_variant, event_time, fraud_probability >= 0.5 AS flag
+    FROM scored
+    WHERE event_time NOTNULL AND fraud_probability NOTNULL
+    QUALIFY row_number() OVER (
+        PARTITION BY transaction_id, model_variant ORDER BY event_time, fraud_probability DESC) = 1
+),
+truths AS (
+    SELECT transaction_id, last(is_fraud ORDER BY event_time, is_fraud) = 1 AS fraud, min(event_time) AS known_since
+    FROM features
+    WHERE event_time NOTNULL AND is_fraud IN (0, 1)
+    GROUP BY ALL
+)
+SELECT model_variant, {utc_date("event_time")} AS decision_date, count(*) AS decisions,
+    count(*) FILTER (fraud ISNULL) AS awaiting_label, count(*) FILTER (known_since > event_time) AS labelled_later,
+    count(*) FILTER (flag AND fraud) AS tp, count(*) FILTER (flag AND NOT fraud) AS fp,
+    count(*) FILTER (NOT flag AND fraud) AS fn, count(*) FILTER (NOT flag AND NOT fraud) AS tn,
+    if(tp = 0, 0, tp / (tp + fp)) AS precision_score, if(tp = 0, 0, tp / (tp + fn)) AS recall
+FROM decided LEFT JOIN truths USING (transaction_id)
+GROUP BY model_variant, decision_date"""

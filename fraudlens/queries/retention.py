@@ -3,12 +3,20 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fraudlens.functions.times import HOUR
 from fraudlens.plans import retention
-from fraudlens.session import scratch_folder
-from fraudlens.sources.tables import table_path
+from fraudlens.plans.serving import ScoringDesk
+from fraudlens.plans.telemetry import log_table
+from fraudlens.session import scratch_folder, side_by_side
+from fraudlens.sources.deliveries import read_as_stream
+from fraudlens.sources.registry import Deployment
+from fraudlens.sources.tables import read_table, table_path
+from fraudlens.streaming.ingest import start_log_ingest, start_scoring
 
 PREDICTION_SWEEP_TIME = datetime(2025, 4, 27, 9, tzinfo=timezone.utc)
+LIVE_LOG_SWEEP_TIME = datetime(2025, 4, 29, 9, tzinfo=timezone.utc)
 TELEMETRY_SWEEP_TIME = datetime(2025, 4, 14, 0, 10, tzinfo=timezone.utc)
 
 
@@ -23,3 +31,31 @@ def expire_telemetry(spark: SparkSession, data_dir: str, sweep_time: datetime =
     """How many metric samples and log lines a sweep keeps and drops, per date."""
     metrics_path, logs_path = table_path(data_dir, "metric_samples"), table_path(data_dir, "container_logs")
     return retention.expire_telemetry(spark, scratch_folder(spark, "telemetry"), sweep_time, metrics_path, logs_path)
+
+
+def live_retention(
+    spark: SparkSession,
+    data_dir: str,
+    prediction_sweep: datetime = LIVE_LOG_SWEEP_TIME,
+    log_sweep: datetime = TELEMETRY_SWEEP_TIME,
+) -> DataFrame:
+    """What is left of the prediction log and the log table, swept while streams fill them and again an hour later."""
+
+    def predictions() -> DataFrame:
+        folder, models = scratch_folder(spark, "scoring"), Deployment.of(read_table(spark, data_dir, "model_registry"))
+        requests, log = read_as_stream(spark, data_dir, "score_requests"), ScoringDesk(spark, folder).log
+        start_scoring(requests, models.models(), folder, sweep_clock=lambda: prediction_sweep - HOUR).awaitTermination()
+        retention.sweep_prediction_log(spark, log.path, prediction_sweep)
+        record = F.col("request_id").alias("record_id"), F.col("logged_at").alias("record_time")
+        return log.read().select(F.lit("predictions").alias("store"), *record, "fraud_probability")
+
+    def log_entries() -> DataFrame:
+        folder = scratch_folder(spark, "logs")
+        lines, table = read_as_stream(spark, data_dir, "container_logs"), log_table(spark, f"{folder}/entries")
+        start_log_ingest(lines, table.path, folder, sweep_clock=lambda: log_sweep - HOUR).awaitTermination()
+        retention.sweep_log_table(spark, table.path, log_sweep)
+        record = F.col("entry_id").alias("record_id"), F.col("ts").alias("record_time")
+        return table.read().select(F.lit("logs").alias("store"), *record, "message")
+
+    kept_predictions, kept_entries = side_by_side(spark, predictions, log_entries)
+    return kept_predictions.unionByName(kept_entries, allowMissingColumns=True)

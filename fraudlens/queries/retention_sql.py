@@ -1,6 +1,8 @@
 """The results of the retention queries, stated in DuckDB SQL."""
 
 from fraudlens.queries.common_sql import utc_date
+from fraudlens.queries.logs_sql import CONTAINER_LOG_INGEST
+from fraudlens.queries.scoring_sql import LOG_PREDICTIONS
 
 EXPIRE_PREDICTIONS = """
 SELECT prediction_id, logged_at, expires_at, fraud_probability
@@ -18,3 +20,12 @@ SELECT store, {utc_date("moment")} AS data_date, count(*) FILTER (kept) AS kept_
     count(*) FILTER (NOT kept) AS dropped_rows, min(moment) FILTER (kept) AS oldest_kept
 FROM swept
 GROUP BY ALL"""
+
+LIVE_RETENTION = f"""
+SELECT 'predictions' AS store, request_id AS record_id, logged_at AS record_time, fraud_probability, NULL AS message
+FROM ({LOG_PREDICTIONS})
+WHERE expires_at >= epoch(TIMESTAMPTZ '2025-04-29 09:00:00+00')
+UNION ALL
+SELECT 'logs', entry_id, ts, NULL, message
+FROM ({CONTAINER_LOG_INGEST})
+WHERE ts >= TIMESTAMPTZ '2025-04-14 00:10:00+00' - to_hours(14 * 24)"""

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators import sampling
 from fraudlens.operators.requests import LOOSE_ROUTE, TYPED_ROUTE, count_field_errors
-from fraudlens.plans import serving
+from fraudlens.plans import rollout, serving
+from fraudlens.plans.training import EXPERIMENT
 from fraudlens.session import scratch_folder
 from fraudlens.sources.deliveries import read_as_stream
 from fraudlens.sources.registry import Deployment
 from fraudlens.sources.tables import read_table, table_path
-from fraudlens.streaming.ingest import start_scoring
+from fraudlens.streaming.ingest import start_rollout_serving, start_scoring
+
+# The site whose servers got the scoring requests.
+SCORING_SITE = 1
 
 
 def _deployment(spark: SparkSession, data_dir: str) -> Deployment:
@@ -19,7 +23,7 @@ def _deployment(spark: SparkSession, data_dir: str) -> Deployment:
 def _serve_route(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
     requests_path, registry_path = table_path(data_dir, "score_requests"), table_path(data_dir, "model_registry")
     answers = serving.serve_requests(spark, requests_path, registry_path, scratch_folder(spark, "scoring"), [route])
-    return answers.drop("route", "log_date")
+    return answers.drop("route")
 
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +63,14 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers after streaming all scoring requests, one per request however often it came."""
     folder, models = scratch_folder(spark, "scoring"), _deployment(spark, data_dir).models()
     start_scoring(read_as_stream(spark, data_dir, "score_requests"), models, folder).awaitTermination()
-    return serving.ScoringDesk(spark, folder).answers.read().drop("log_date")
+    return serving.ScoringDesk(spark, folder).answers()
+
+
+def stream_rollout_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers after streaming all typed requests, each routed by the weights that were in force at its time."""
+    folder, registry_path = scratch_folder(spark, "rollout"), table_path(data_dir, "model_registry")
+    rollout.apply_registry_actions(spark, table_path(data_dir, "registry_actions"), registry_path, folder)
+    requests, history_path = read_as_stream(spark, data_dir, "score_requests"), rollout.history_path(folder)
+    start_rollout_serving(requests, history_path, registry_path, SCORING_SITE, EXPERIMENT, folder).awaitTermination()
+    desk = serving.RolloutDesk(spark, folder)
+    return desk.answers().select("request_id", *desk.labels, "reject_reason", "fraud_probability")

@@ -10,7 +10,7 @@ ALIGNED_FEATURES = f"""list_transform(m.feature_columns, lambda name:
 
 SCORED_TRANSACTIONS = f"""{FEATURE_TABLE},
 scored AS (
-    SELECT transaction_id, is_fraud, merchant_category, m.model_variant,
+    SELECT transaction_id, event_time, is_fraud, merchant_category, m.model_variant,
         CASE WHEN {IS_COMPLETE} THEN {probability(ALIGNED_FEATURES)} END AS fraud_probability
     FROM features, model_registry m
     WHERE m.model_variant IN ('stable', 'canary')

@@ -8,6 +8,7 @@ from fraudlens.operators import selection
 from fraudlens.operators.publishing import model_quality_points
 from fraudlens.plans import evaluation
 from fraudlens.plans.publishing import publish, published_metrics
+from fraudlens.plans.rollout import apply_registry_actions
 from fraudlens.session import scratch_folder
 from fraudlens.sources.registry import ModelRegistry
 from fraudlens.sources.tables import read_table, table_path
@@ -69,3 +70,9 @@ def publish_winner_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How ROC-AUC moved from one retraining to the next, for spotting model types that keep declining."""
     return selection.quality_trend(read_table(spark, data_dir, "training_runs"))
+
+
+def registry_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which versions each site served when, and with what weights, after applying the whole log of actions."""
+    paths = table_path(data_dir, "registry_actions"), table_path(data_dir, "model_registry")
+    return apply_registry_actions(spark, *paths, scratch_folder(spark, "rollout"))

@@ -2,24 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.operators.tasks import number_new_tasks, parse_requests, request_outcomes
-from fraudlens.plans.tasks import TaskStore, merge_days, rebuild_tasks
+from fraudlens.operators.tasks import number_new_tasks, parse_requests, request_outcomes, with_undo
+from fraudlens.plans.tasks import TaskStore, apply_task_requests, merge_days
 from fraudlens.session import scratch_folder
 from fraudlens.sources.deliveries import read_as_stream
 from fraudlens.sources.tables import read_table, table_path
-from fraudlens.streaming.tasks import SHARDS, start_task_lists
+from fraudlens.streaming.ingest import start_task_lists
 
 REQUESTS = "task_requests"
 
 
 def task_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tasks that are left once every insert, patch and delete is applied in order."""
-    return rebuild_tasks(spark, table_path(data_dir, REQUESTS), scratch_folder(spark, "tasks"))
+    return apply_task_requests(spark, table_path(data_dir, REQUESTS), scratch_folder(spark, "tasks"))
 
 
 def task_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail: each request's status, and its task as it stood right after."""
-    return request_outcomes(number_new_tasks(parse_requests(read_table(spark, data_dir, REQUESTS))))
+    return request_outcomes(with_undo(number_new_tasks(parse_requests(read_table(spark, data_dir, REQUESTS)))))
 
 
 def task_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +31,4 @@ def stream_task_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The task table after streaming all requests, some of them late or twice."""
     folder = scratch_folder(spark, "tasks")
     start_task_lists(read_as_stream(spark, data_dir, REQUESTS), folder).awaitTermination()
-    return TaskStore(spark, folder, SHARDS).state().tasks
+    return TaskStore(spark, folder).tasks()

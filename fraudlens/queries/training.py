@@ -1,11 +1,12 @@
 """Queries that fit models: one at a time, all three with selection, and again when the data drifts."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators.features import engineer_features, labelled_examples
-from fraudlens.operators.training import logistic_terms
+from fraudlens.operators.training import TRAINERS, Trainer, logistic_terms
 from fraudlens.plans import retraining, training
 from fraudlens.plans.features import build_feature_table
 from fraudlens.queries.drift import CHECK_TIME, store_baseline
@@ -50,7 +51,9 @@ def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_and_select(spark, raw_path, scratch_folder(spark, "training"), registry_path)
 
 
-def retrain_on_drift(spark: SparkSession, data_dir: str, check_time: datetime = CHECK_TIME) -> DataFrame:
+def retrain_on_drift(
+    spark: SparkSession, data_dir: str, check_time: datetime = CHECK_TIME, trainers: Mapping[str, Trainer] = TRAINERS
+) -> DataFrame:
     """Whether the last six hours drifted and, if so, how the retraining ended."""
     folder = scratch_folder(spark, "retraining")
     return retraining.retrain_on_drift(
@@ -61,17 +64,22 @@ def retrain_on_drift(spark: SparkSession, data_dir: str, check_time: datetime =
         registry_path=table_path(data_dir, "model_registry"),
         folder=folder,
         check_time=check_time,
+        trainers=trainers,
     )
 
 
-def continuous_retraining_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+def continuous_retraining_loop(
+    spark: SparkSession, data_dir: str, trainers: Mapping[str, Trainer] = TRAINERS
+) -> DataFrame:
     """The journal of the closed loop over all scoring requests: per cycle, its models, drift and retraining."""
     loop = RetrainingLoop(
         folder=scratch_folder(spark, "loop"),
         raw_path=table_path(data_dir, "card_transactions"),
         registry_path=table_path(data_dir, "model_registry"),
         shared_log_path=table_path(data_dir, "prediction_log"),
+        traffic_path=table_path(data_dir, "http_requests"),
         approve=lambda notice: notice.roc_auc >= AUTO_APPROVAL_ROC_AUC,
+        trainers=trainers,
     )
     loop.start(read_as_stream(spark, data_dir, "score_requests", batches=4)).awaitTermination()
     return loop.journal(spark).orderBy("cycle")

@@ -32,6 +32,7 @@ NUMERIC_FEATURES = (
     "distance_from_home_km",
     "card_age_days",
 )
+CLOCK_FEATURES = ("hour_sin", "hour_cos")
 
 # Samples that agree in all of these columns, nulls alike, form one series.
 SERIES_LABELS = ("metric", "job", "kube_namespace", "pod", "route", "http_method", "status_class", "le", "dimension")
@@ -65,4 +66,7 @@ TABLES = {
     "order_requests": "request_id bigint, received_at timestamp, user_id bigint, product_id bigint, quantity bigint",
     "task_requests": """
         request_id bigint, received_at timestamp, list_id bigint, http_method string, task_no bigint, body string""",
+    "registry_actions": """
+        action_id bigint, acted_at timestamp, site_id bigint, model_group string, model_version bigint,
+        action_type string""",
 }

@@ -1,7 +1,6 @@
 """The Spark session, and the resources that jobs borrow from it: shared scratch space, cache and threads."""
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +17,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -25,8 +25,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_changing_a_setting = threading.RLock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
@@ -73,25 +71,20 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for the moment that it takes to plan a cache or start a stream."""
-    with _changing_a_setting:
-        usual = spark.conf.get(name)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(name, usual)
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which other jobs then do not see."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
 
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside the block, in as few partitions as their size calls for."""
-    with session_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
-        rows.persist()
+    """Cache ``rows`` for the actions inside the block."""
     try:
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()
 

@@ -44,6 +44,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema | None = None, one_l
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    files.finish_replacing(spark, path)
     names = files.list_names(spark, path)
     return path.endswith(".parquet") or any(name.endswith(".parquet") or "=" in name for name in names)
 

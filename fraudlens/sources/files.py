@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _java(spark: SparkSession, class_name: str) -> Any:
@@ -26,6 +27,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_written(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
+    finish_replacing(spark, folder)
     return exists(spark, f"{folder}/_SUCCESS")
 
 
@@ -41,6 +43,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes whenever a file at or below the path is added, removed or rewritten."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))).first()[0]
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a small JSON document."""
     system, location = _locate(spark, path)
@@ -57,22 +71,43 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def _hidden_sibling(path: str, purpose: str) -> str:
+def _hidden_sibling(path: str, purpose: str, unique: bool = True) -> str:
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}_{purpose}-{name}-{uuid.uuid4().hex[:8]}"
+    return f"{parent}{slash}_{purpose}-{name}" + (f"-{uuid.uuid4().hex[:8]}" if unique else "")
+
+
+def _put_in_place(spark: SparkSession, system: Any, draft: Any, target: Any) -> None:
+    """Rename a file over another. A local disk does so by default, while HDFS has to be told."""
+    if not system.rename(draft, target):
+        option = _java(spark, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = _java(spark, "org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, target, options)
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Store a small JSON document. One that is new appears whole or not at all."""
-    target = path if exists(spark, path) else _hidden_sibling(path, "draft")
-    system, location = _locate(spark, target)
-    stream = system.create(location, True)
+    """Store a small JSON document. A stop leaves either all of it or the one that was there before."""
+    (system, draft), (_, target) = _locate(spark, _hidden_sibling(path, "draft")), _locate(spark, path)
+    if system.getScheme() == "file":
+        # A checksum file could not be renamed in the same step as its document.
+        system = system.getRawFileSystem()
+    stream = system.create(draft, True)
     try:
         stream.write(json.dumps(document, indent=2).encode())
     finally:
         stream.close()
-    if target != path:
-        _move(spark, target, path)
+    _put_in_place(spark, system, draft, target)
+
+
+def finish_replacing(spark: SparkSession, folder: str) -> None:
+    """Put a folder's finished new content in place, if there is any: a job may have stopped between its two moves."""
+    ready = _hidden_sibling(folder, "ready", unique=False)
+    if exists(spark, ready):
+        if exists(spark, folder):
+            _move(spark, folder, _hidden_sibling(folder, "replaced"))
+        _move(spark, ready, folder)
+        spark.catalog.refreshByPath(folder)
 
 
 @contextmanager
@@ -81,11 +116,11 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
 
     Earlier content stays readable until then. It is not deleted, but kept next door as ``_replaced-*``.
     """
+    finish_replacing(spark, folder)
     if not exists(spark, folder):
         yield folder
         return
     draft = _hidden_sibling(folder, "draft")
     yield draft
-    _move(spark, folder, _hidden_sibling(folder, "replaced"))
-    _move(spark, draft, folder)
-    spark.catalog.refreshByPath(folder)
+    _move(spark, draft, _hidden_sibling(folder, "ready", unique=False))
+    finish_replacing(spark, folder)

@@ -1,51 +1,66 @@
 """Prediction logs in either layout: the string-valued one of model servers, or the one that the scoring jobs keep."""
 
-from datetime import datetime, timedelta, timezone
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.functions.times import DAY
+from fraudlens.functions.times import epoch_micros
 from fraudlens.operators.predictions import logged_between, recent_predictions, typed_predictions, unpack_log_entries
 from fraudlens.sources import files
-from fraudlens.sources.tables import AppendTable, read_input
+from fraudlens.sources.ranges import Ranges
+from fraudlens.sources.snapshots import SnapshotTable, has_versions
+from fraudlens.sources.tables import EventTable, read_input
 
 ENTRY_SCHEMA = """
     request_id bigint, prediction_id string, logged_at timestamp, log_date date, expires_at bigint,
     fraud_probability double, feature_names array<string>, feature_values array<double>"""
 
 
-def scoring_log(spark: SparkSession, path: str) -> AppendTable:
+def scoring_log(spark: SparkSession, path: str) -> EventTable:
     """The typed log of the scoring jobs, partitioned by date."""
-    return AppendTable(spark, path, ENTRY_SCHEMA, "log_date", gather=False)
+    return EventTable(spark, path, ENTRY_SCHEMA, "logged_at")
 
 
-def _is_scoring_log(spark: SparkSession, path: str) -> bool:
+def is_scoring_log(spark: SparkSession, path: str) -> bool:
+    """Whether the path holds a log that scoring jobs append to."""
     return any(name.startswith("log_date=") for name in files.list_names(spark, path))
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """A prediction log's rows as they are stored."""
-    if _is_scoring_log(spark, path):
+    """A prediction log's rows as they are stored, without those that a sweep has removed."""
+    if is_scoring_log(spark, path):
         return scoring_log(spark, path).read()
+    if has_versions(spark, path):
+        return SnapshotTable.open(spark, path).read()
     return read_input(spark, path, "prediction_log")
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """All of a log's predictions as typed rows."""
-    to_typed = unpack_log_entries if _is_scoring_log(spark, path) else typed_predictions
-    return to_typed(read_log(spark, path))
-
-
-def recent_entries(log: AppendTable, as_of: datetime, lookback: timedelta) -> DataFrame:
-    """A scoring log's typed predictions of the ``lookback`` before ``as_of``, from those dates' folders only."""
-    end = as_of.astimezone(timezone.utc)
-    start = end - lookback
-    dates = [start.date() + days * DAY for days in range((end.date() - start.date()).days + 1)]
-    return logged_between(unpack_log_entries(log.read(dates)), start, end)
+    log = read_log(spark, path)
+    return unpack_log_entries(log) if "feature_values" in log.columns else typed_predictions(log)
 
 
 def read_recent_predictions(spark: SparkSession, path: str, as_of: datetime, lookback: timedelta) -> DataFrame:
     """The typed predictions of the ``lookback`` before ``as_of``, without reading the rest of the log."""
-    if _is_scoring_log(spark, path):
-        return recent_entries(scoring_log(spark, path), as_of, lookback)
-    return recent_predictions(read_log(spark, path), as_of, lookback)
+    if is_scoring_log(spark, path):
+        times = Ranges(((epoch_micros(as_of - lookback), epoch_micros(as_of) - 1),), are_times=True)
+        return unpack_log_entries(scoring_log(spark, path).read_times(times))
+    log = read_log(spark, path)
+    if "feature_values" in log.columns:
+        return logged_between(unpack_log_entries(log), as_of - lookback, as_of)
+    return recent_predictions(log, as_of, lookback)
+
+
+def read_predictions_before(spark: SparkSession, path: str, times: Sequence[datetime], lookback: timedelta) -> DataFrame:
+    """The typed predictions that lie within ``lookback`` before any of the ascending times, each once."""
+    stretches = [[times[0] - lookback, times[0]]]
+    for end in times[1:]:
+        if end - lookback <= stretches[-1][1]:
+            stretches[-1][1] = end
+        else:
+            stretches.append([end - lookback, end])
+    parts = [read_recent_predictions(spark, path, end, end - start) for start, end in stretches]
+    return reduce(DataFrame.unionByName, parts)

@@ -7,16 +7,15 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.functions.times import EPOCH, MICROSECOND
 from fraudlens.operators.scaling import Scaler
-from fraudlens.operators.scoring import CANARY, STABLE, VARIANTS, LinearModel, Model
+from fraudlens.operators.scoring import CANARY, CANARY_PERCENT, STABLE, VARIANTS, LinearModel, Model
 from fraudlens.operators.selection import APPROVED, NOT_DEPLOYED, REJECTED, new_versions
 from fraudlens.schemas import TABLES
 from fraudlens.sources.artifacts import has_bundle, load_bundle
 from fraudlens.sources.snapshots import SnapshotTable
 from fraudlens.sources.tables import read_input
 
-CANARY_PERCENT = 20
-
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """All versions of a registry, whether it is a plain Parquet table or the one kept in a job folder."""
@@ -34,7 +33,8 @@ class Deployment:
     @classmethod
     def of(cls, versions: DataFrame) -> "Deployment":
         """Find the deployed versions in a registry table."""
-        found = versions.where(F.col("model_variant").isin(*VARIANTS)).take(len(VARIANTS) + 1)
+        deployed = versions.where(F.col("model_variant").isin(*VARIANTS))
+        found = deployed.withColumn("created_micros", F.unix_micros("created_at")).take(len(VARIANTS) + 1)
         rows = {row.model_variant: row for row in found}
         if STABLE not in rows or len(rows) < len(found):
             raise ValueError("The registry must hold exactly one stable model, and at most one canary")
@@ -49,6 +49,10 @@ class Deployment:
         """The version that answers for a variant. While there is no canary, the stable model stands in."""
         return self.rows.get(variant, self.rows[STABLE]) if variant == CANARY else self.rows[variant]
 
+    def created_at(self, variant: str) -> datetime:
+        """When a variant's version was made."""
+        return EPOCH + self.row(variant).created_micros * MICROSECOND
+
     def model(self, variant: str) -> Model:
         """A variant's model: from the numbers in its row if it has them, else from the bundle that it names."""
         row = self.row(variant)
@@ -61,6 +65,14 @@ class Deployment:
         """Both variants' models."""
         return {variant: self.model(variant) for variant in VARIANTS}
 
+    def models_by_version(self, model_group: str) -> dict[int, Model]:
+        """The deployed models of one group."""
+        return {row.model_version: self.model(name) for name, row in self.rows.items() if row.model_group == model_group}
+
+
+def _holds(variant: str) -> Column:
+    return F.col("model_variant") == variant
+
 
 class ModelRegistry:
     """A job folder's registry, which jobs add versions to and people approve and roll out."""
@@ -92,19 +104,22 @@ class ModelRegistry:
             raise KeyError(f"{model_group} has no version {model_version}")
         return is_it, row
 
-    def review(self, model_group: str, model_version: int, approve: bool) -> None:
-        """Approve or reject a version."""
-        is_it, _ = self._locate(model_group, model_version)
-        status = F.when(is_it, APPROVED if approve else REJECTED).otherwise(F.col("approval_status"))
-        self.table.commit(self.versions().withColumn("approval_status", status))
-
     def _has(self, variant: str) -> bool:
-        return not self.versions().where(F.col("model_variant") == variant).isEmpty()
+        return not self.versions().where(_holds(variant)).isEmpty()
 
-    def _deploy(self, is_stable: Column, is_canary: Column, canary_percent: int) -> None:
+    def _deploy(self, is_stable: Column, is_canary: Column, canary_percent: int, **changes: Column) -> None:
         variant = F.when(is_stable, STABLE).when(is_canary, CANARY).otherwise(NOT_DEPLOYED)
         weight = F.when(is_stable, 100 - canary_percent).when(is_canary, canary_percent).otherwise(0).cast("bigint")
-        self.table.commit(self.versions().withColumns({"model_variant": variant, "traffic_weight": weight}))
+        self.table.commit(self.versions().withColumns({"model_variant": variant, "traffic_weight": weight, **changes}))
+
+    def review(self, model_group: str, model_version: int, approve: bool) -> None:
+        """Approve or reject a version. A rejected one stops serving, and the other deployed one takes all traffic."""
+        is_it, row = self._locate(model_group, model_version)
+        status = F.when(is_it, APPROVED if approve else REJECTED).otherwise(F.col("approval_status"))
+        if approve or row.model_variant not in VARIANTS:
+            self.table.commit(self.versions().withColumn("approval_status", status))
+        else:
+            self._deploy(F.col("model_variant").isin(*VARIANTS) & ~is_it, F.lit(False), 0, approval_status=status)
 
     def deploy_canary(self, model_group: str, model_version: int, percent: int = CANARY_PERCENT) -> None:
         """Let an approved version take the canary's place. The first one ever deployed is stable at once."""
@@ -116,7 +131,7 @@ class ModelRegistry:
         if not row.coefficients and not has_bundle(self.table.spark, row.artifact_path):
             raise FileNotFoundError(f"There is no model bundle at {row.artifact_path}")
         if self._has(STABLE):
-            self._deploy(F.col("model_variant") == STABLE, is_it, percent)
+            self._deploy(_holds(STABLE), is_it, percent)
         else:
             self._deploy(is_it, F.lit(False), 0)
 
@@ -124,4 +139,10 @@ class ModelRegistry:
         """Give the canary all traffic. The former stable model idles in its place, so promoting again undoes it."""
         if not self._has(CANARY):
             raise ValueError("There is no canary to promote")
-        self._deploy(F.col("model_variant") == CANARY, F.col("model_variant") == STABLE, 0)
+        self._deploy(_holds(CANARY), _holds(STABLE), 0)
+
+    def roll_back_canary(self) -> None:
+        """Undeploy the canary, and give the stable model all traffic."""
+        if not self._has(CANARY):
+            raise ValueError("There is no canary to roll back")
+        self._deploy(_holds(STABLE), F.lit(False), 0)

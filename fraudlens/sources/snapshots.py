@@ -1,72 +1,74 @@
 """Parquet tables that change. Every change goes to a new folder, so readers never see half of one."""
 
 import uuid
-from collections.abc import Collection
-from typing import Any
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlens.frames import Schema, as_struct, no_rows
 from fraudlens.sources import files
+from fraudlens.sources.commits import CommitLog, Load, LoadCommits
+from fraudlens.sources.ranges import SMALL_PAGES
 from fraudlens.sources.tables import Partition, partitioned_writer
 
 # The partition value under which a table without partitions lists its one folder.
 _WHOLE = ""
 
+# A keyed table merges some of its runs when it has this many.
+MOST_RUNS = 8
 
-class CommitLog:
-    """Numbered JSON entries in a folder. A job adds one last of all, to mark a step as done."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/{version}.json"
+def has_versions(spark: SparkSession, path: str) -> bool:
+    """Whether the path holds one of these tables, which must not be read as a plain Parquet folder."""
+    return files.exists(spark, f"{path}/_commits")
 
-    def __contains__(self, version: int) -> bool:
-        return files.exists(self.spark, self._path(version))
 
-    def __getitem__(self, version: int) -> dict[str, Any]:
-        return files.read_json(self.spark, self._path(version))
+class _VersionedTable:
+    """A table with one writer at a time, each of whose versions names the folders that hold its rows.
 
-    def versions(self) -> list[int]:
-        """The numbers in use, ascending."""
-        return sorted(int(name.removesuffix(".json")) for name in files.list_names(self.spark, self.folder))
+    Nothing is overwritten or deleted: a write that stops midway leaves an unused folder, and the earlier
+    version stays readable. A table that is part of a store is read and written through one of its loads.
+    """
 
-    def next_version(self) -> int:
-        """The number after the highest one in use."""
-        return max(self.versions(), default=-1) + 1
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, load: Load | None):
+        self.spark = spark
+        self.path = path
+        self.schema = as_struct(schema)
+        self.commits = LoadCommits(spark, f"{path}/_commits", load) if load else CommitLog(spark, f"{path}/_commits")
 
-    def latest(self, before: int | None = None) -> dict[str, Any]:
-        """The newest entry, or the newest one below ``before``; empty if there is none."""
-        earlier = [version for version in self.versions() if before is None or version < before]
-        return self[earlier[-1]] if earlier else {}
+    def _new_folder(self) -> str:
+        return f"snapshot=v{self.commits.next_version():012}-{uuid.uuid4().hex[:8]}"
 
-    def add(self, version: int, entry: dict[str, Any]) -> None:
-        """Record an entry. Numbers must rise, though not one by one."""
-        if version < self.next_version():
-            raise ValueError(f"{self.folder} is already past version {version}")
-        files.write_json(self.spark, self._path(version), entry)
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders, each with the name of its ``snapshot``; later names sort higher."""
+        if not folders:
+            return no_rows(self.spark, self.schema).withColumn("snapshot", F.lit(""))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*self.schema.names, "snapshot")
 
+    def superseded_folders(self, keep_versions: int = 2) -> list[str]:
+        """Folders that only older versions use, for the storage's own clean-up to remove."""
+        used_by_version = [set(self.commits[version].values()) for version in reversed(self.commits.versions())]
+        superseded = set().union(*used_by_version[keep_versions:]).difference(*used_by_version[:keep_versions])
+        return [f"{self.path}/{folder}" for folder in sorted(superseded)]
 
-class SnapshotTable:
-    """A table with numbered versions and one writer at a time.
 
-    A version names the folder that holds each of its partitions, so it shares unchanged partitions
-    with the version before. Nothing is overwritten or deleted: a write that stops midway leaves an
-    unused folder, and the earlier version stays readable.
-    """
+class SnapshotTable(_VersionedTable):
+    """A table that is replaced whole or by partition. A version shares unchanged partitions with the one before."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: str | None = None, gather: bool = True
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        partition_by: str | None = None,
+        gather: bool = True,
+        load: Load | None = None,
     ):
-        self.spark = spark
-        self.path = path
-        self.schema = as_struct(schema)
+        super().__init__(spark, path, schema, load)
         self.partition_by = partition_by
         self.gather = gather
-        self.commits = CommitLog(spark, f"{path}/_commits")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "SnapshotTable":
@@ -75,39 +77,19 @@ class SnapshotTable:
             raise FileNotFoundError(f"There is no snapshot at {path}")
         return cls(spark, path, spark.read.parquet(f"{path}/{folders[_WHOLE]}").schema)
 
-    def _read_folders(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*self.schema.names)
-
-    def partitions(self, before: int | None = None) -> list[str]:
-        """The partition values of the newest version (below ``before``), as text."""
-        return list(self.commits.latest(before))
+    def partitions(self) -> list[str]:
+        """The partition values of the newest version, as text."""
+        return list(self.commits.latest())
 
-    def read(self, partitions: Collection[Partition] | None = None, before: int | None = None) -> DataFrame:
-        """The newest version (below ``before``), whole or only some of its partitions."""
-        folders = self.commits.latest(before)
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The newest version, whole or only some of its partitions."""
+        folders = self.commits.latest()
         wanted = folders.keys() if partitions is None else folders.keys() & set(map(str, partitions))
-        return self._read_folders([folders[value] for value in sorted(wanted)])
-
-    def history(self) -> DataFrame:
-        """Every row that some version wrote."""
-        versions = (self.commits[version] for version in self.commits.versions())
-        return self._read_folders(sorted({folder for folders in versions for folder in folders.values()}))
+        return self._read_folders([folders[value] for value in sorted(wanted)]).drop("snapshot")
 
-    def commit(
-        self, rows: DataFrame, version: int | None = None, replacing: Collection[Partition] | None = None
-    ) -> None:
-        """Publish ``rows`` as the whole table, or as the new content of the partitions in ``replacing``.
-
-        A version that is already there stays as it is, so a retried step changes nothing.
-        """
-        if version is None:
-            version = self.commits.next_version()
-        elif version in self.commits:
-            return
-        folder = f"snapshot=v{version}-{uuid.uuid4().hex[:8]}"
+    def commit(self, rows: DataFrame, replacing: Collection[Partition] | None = None) -> None:
+        """Publish ``rows`` as the whole table, or as the new content of the partitions in ``replacing``."""
+        folder = self._new_folder()
         writer = partitioned_writer(rows.select(*self.schema.names), self.partition_by, gather=self.gather)
         writer.parquet(f"{self.path}/{folder}")
         if self.partition_by is None:
@@ -120,13 +102,63 @@ class SnapshotTable:
             if strays := folders.keys() - replaced:
                 raise ValueError(f"Rows fall outside the partitions being replaced: {sorted(strays)}")
             folders |= {value: kept for value, kept in self.commits.latest().items() if value not in replaced}
-        self.commits.add(version, folders)
+        self.commits.add(folders)
 
-    def superseded_folders(self, keep_versions: int = 2) -> list[str]:
-        """Folders that only older versions use, for the storage's own clean-up to remove."""
-        used_by_version = [
-            {folder.partition("/")[0] for folder in self.commits[version].values()}
-            for version in reversed(self.commits.versions())
-        ]
-        superseded = set().union(*used_by_version[keep_versions:]).difference(*used_by_version[:keep_versions])
-        return [f"{self.path}/{folder}" for folder in sorted(superseded)]
+
+class KeyedTable(_VersionedTable):
+    """A table of one row per key, in which a change costs what it holds: it is appended as a run of files.
+
+    Of the rows with one key, the greatest in ``rank`` counts, or else the last one stored. Runs of similar
+    size are merged now and then, so there are few, and a row is rewritten only a few times in its life.
+    Runs are sorted by ``order``, which lets a filter on those columns skip most of them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        rank: Sequence[str] = ("snapshot",),
+        load: Load | None = None,
+    ):
+        super().__init__(spark, path, schema, load)
+        self.key = list(key)
+        self.order = list(order)
+        self.rank = list(rank)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in self.schema.names if name not in self.key])
+        winners = rows.groupBy(*self.key).agg(F.max_by(values, F.struct(*self.rank)).alias("winner"))
+        return winners.select(*self.key, "winner.*").select(*self.schema.names)
+
+    def read(self, near: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows that count; if given, only those that pass ``near`` and equal a row of ``matching`` in its columns.
+
+        Both are applied before anything is shuffled, so they must treat all rows of a key alike.
+        """
+        runs = self.commits.latest()
+        rows = self._read_folders(runs.values()).where(F.lit(True) if near is None else near)
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        return self._winners(rows) if len(runs) > 1 else rows.select(*self.schema.names)
+
+    def _write_run(self, rows: DataFrame) -> str:
+        folder = self._new_folder()
+        ordered = rows.orderBy(*self.order) if self.order else rows
+        ordered.select(*self.schema.names).write.options(**SMALL_PAGES).parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _compacted(self, runs: list[str]) -> list[str]:
+        """Merge the youngest runs, back to the oldest that is no larger than all those after it."""
+        sizes = [files.folder_bytes(self.spark, f"{self.path}/{run}") for run in runs]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        if (first := next(outgrown, None)) is None:
+            return runs
+        return [*runs[:first], self._write_run(self._winners(self._read_folders(runs[first:])))]
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store rows with distinct keys."""
+        runs = [*self.commits.latest().values(), self._write_run(rows)]
+        self.commits.add(dict(enumerate(self._compacted(runs) if len(runs) >= MOST_RUNS else runs)))

@@ -2,15 +2,18 @@
 
 import secrets
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import date, datetime, time, timezone
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.frames import Schema, as_struct, no_rows
 from fraudlens.functions.columns import all_of
+from fraudlens.functions.times import DAY, MICROSECOND, epoch_micros
 from fraudlens.schemas import TABLES
 from fraudlens.sources import files
+from fraudlens.sources.commits import CommitLog, Load
+from fraudlens.sources.ranges import SMALL_PAGES, Ranges
 
 LOAD_ID = "load_id"
 
@@ -37,14 +40,18 @@ def partition_values(rows: DataFrame, column: str) -> set[Partition]:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
-def partitioned_writer(rows: DataFrame, *columns: str | None, gather: bool = True) -> DataFrameWriter:
-    """A writer that partitions by the given columns.
+def partitioned_writer(
+    rows: DataFrame, *columns: str | None, gather: bool = True, order: str | None = None
+) -> DataFrameWriter:
+    """A writer that partitions by the given columns, and sorts its files for lookups by ``order``.
 
     Gathering shuffles rows by partition first, merging small ones and splitting hot ones, so that
     files are of a good size. It is wasted where each task holds only a few partitions anyway.
     """
     names = [name for name in columns if name]
-    return (rows.hint("rebalance", *names) if gather and names else rows).write.partitionBy(*names)
+    gathered = rows.hint("rebalance", *names) if gather and names else rows
+    writer = gathered.sortWithinPartitions(*names, order).write.options(**SMALL_PAGES) if order else gathered.write
+    return writer.partitionBy(*names)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -54,21 +61,28 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-class AppendTable:
-    """A Parquet table that only grows, with one writer at a time.
-
-    Fill a table either with ``add_new``, if its rows have a key, or with ``add_load``, if equal rows
-    must all stay.
-    """
+class _GrowingTable:
+    """A Parquet table that is only appended to, by one writer at a time. Files are sorted by ``time``, if given."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: str | None = None, gather: bool = True
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        partition_by: str | None = None,
+        gather: bool = True,
+        time: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = as_struct(schema)
         self.partition_by = partition_by
         self.gather = gather
+        self.time = time
+
+    def _counts(self) -> Column:
+        """Which of the rows in the files belong to the table."""
+        return F.lit(True)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows. With ``partitions``, other folders are not even listed."""
@@ -81,27 +95,82 @@ class AppendTable:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
-
-    def _read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of those partitions that ``rows`` fall in: the only place their copies can be."""
-        if self.partition_by is None or not files.exists(self.spark, self.path):
-            return self.read()
-        return self.read(partition_values(rows, self.partition_by))
+        return reader.parquet(*folders).where(self._counts()).select(*self.schema.names)
 
-    def add_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append those of the distinct ``rows`` whose key is not stored yet. Cache costly rows first."""
-        fresh = without_keys_of(rows, self._read_beside(rows), key).select(*self.schema.names)
+    def _append(self, rows: DataFrame, *more_partitions: str) -> None:
         # Under the default attempt id, Hadoop would also commit the task output that a killed job left behind.
         own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        writer = partitioned_writer(fresh, self.partition_by, gather=self.gather)
+        laid_out = rows.select(*self.schema.names, *more_partitions)
+        writer = partitioned_writer(laid_out, self.partition_by, *more_partitions, gather=self.gather, order=self.time)
         writer.options(**own_attempt).mode("append").parquet(self.path)
 
-    def add_load(self, rows: DataFrame, load_id: int) -> None:
-        """Append all rows as one numbered load. A retry of the load takes the place of its first attempt."""
-        load = rows.withColumn(LOAD_ID, F.lit(load_id).cast("bigint")).select(*self.schema.names)
-        writer = partitioned_writer(load, self.partition_by, LOAD_ID, gather=self.gather)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+class AppendTable(_GrowingTable):
+    """A table of modest size that holds each key once."""
+
+    def add_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append those of the distinct ``rows`` whose key is not stored yet. Cache costly rows first."""
+        self._append(without_keys_of(rows, self.read(), key))
+
+
+class EventTable(_GrowingTable):
+    """Events by UTC date, each once, until they expire. Copies of an event must carry the same ``time``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, time: str, gather: bool = False):
+        super().__init__(spark, path, schema, "log_date", gather, time)
+        self._sweeps = CommitLog(spark, f"{path}/_sweeps")
+
+    def _horizon(self) -> int | None:
+        return self._sweeps.latest().get("horizon")
+
+    def _counts(self) -> Column:
+        horizon = self._horizon()
+        return F.lit(True) if horizon is None else F.col(self.time) >= F.timestamp_micros(F.lit(horizon))
+
+    def _dates(self) -> dict[date, tuple[int, int]]:
+        """The stored dates, each with its first microsecond and that of the next."""
+        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
+        dates = [date.fromisoformat(value) for column, _, value in names if column == self.partition_by]
+        starts = [epoch_micros(datetime.combine(day, time(), timezone.utc)) for day in dates]
+        return {day: (start, start + DAY // MICROSECOND) for day, start in zip(dates, starts)}
+
+    def read_times(self, times: Ranges) -> DataFrame:
+        """The events in some ranges of time. Other dates are not listed, and other pages not read."""
+        return self.read([day for day, span in self._dates().items() if times.overlap(*span)]).where(times.hold(self.time))
+
+    def add_new(self, rows: DataFrame, key: Sequence[str], times: Ranges | None = None) -> None:
+        """Append those of the distinct ``rows`` that are neither stored nor expired. Cache costly rows first.
+
+        Copies are looked for only at the rows' own ``times``, so the cost does not grow with the table.
+        """
+        stored = self.read_times(times or Ranges.of(rows, self.time)) if self._dates() else self.read([])
+        self._append(without_keys_of(rows.where(self._counts()), stored, key))
+
+    def expire(self, before: datetime) -> None:
+        """Take all events before a moment out of the table, at once and without disturbing a running writer."""
+        if (horizon := self._horizon()) is None or horizon < epoch_micros(before):
+            self._sweeps.add({"horizon": epoch_micros(before)})
+
+    def expired_folders(self) -> list[str]:
+        """The folders of the dates that have wholly expired, for the storage's own clean-up to remove."""
+        if (horizon := self._horizon()) is None:
+            return []
+        return [f"{self.path}/{self.partition_by}={day}" for day, (_, end) in self._dates().items() if end <= horizon]
+
+
+class LoadTable(_GrowingTable):
+    """A table in which equal rows all stay, as one load of its store sees it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, load: Load, *layout, **options):
+        super().__init__(spark, path, schema, *layout, **options)
+        self.load = load
+
+    def _counts(self) -> Column:
+        return (F.col(LOAD_ID) <= self.load.number) & ~F.col(LOAD_ID).isin(self.load.void)
+
+    def add(self, rows: DataFrame) -> None:
+        """Append rows, which others see once the load has finished."""
+        self._append(rows.withColumn(LOAD_ID, F.lit(self.load.number)), LOAD_ID)
 
 
 def without_keys_of(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

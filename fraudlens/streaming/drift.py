@@ -9,12 +9,13 @@ from fraudlens.operators.baseline import Baseline
 from fraudlens.operators.drift import DriftRule, drift_reports, windowed_psi
 from fraudlens.operators.publishing import POINT_SCHEMA, drift_points
 from fraudlens.plans.monitoring import REPORT_SCHEMA, WINDOW_KEY
-from fraudlens.session import persisted, session_setting, side_by_side
+from fraudlens.session import persisted, side_by_side
+from fraudlens.sources.commits import Delivery
 from fraudlens.sources.snapshots import SnapshotTable
 from fraudlens.streaming.runner import start_batches
 
-# Every state store writes files in every batch, and this state is tiny.
-STATE_STORES = 4
+# For the session that reads the stream: every state store writes files in every batch, and this state is tiny.
+FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
 
 
 def report_table(spark: SparkSession, folder: str) -> SnapshotTable:
@@ -36,16 +37,13 @@ def start_drift_reports(
     thousand rows a year. That is cheap enough to keep for good, so no prediction is too late to count.
     """
 
-    def store(scores: DataFrame, batch_id: int) -> None:
+    def store(scores: DataFrame, _: Delivery) -> None:
         spark = scores.sparkSession
         with persisted(scores.withColumn("window_end", shifted(F.col("window_start"), rule.lookback))) as windows:
-            # Spark saves a batch's state only if the batch is computed, also when both tables already have it.
-            windows.count()
             side_by_side(
                 spark,
-                lambda: report_table(spark, folder).commit(drift_reports(windows, WINDOW_KEY, rule), batch_id),
-                lambda: points_table(spark, folder).commit(drift_points(windows, F.col("window_end")), batch_id),
+                lambda: report_table(spark, folder).commit(drift_reports(windows, WINDOW_KEY, rule)),
+                lambda: points_table(spark, folder).commit(drift_points(windows, F.col("window_end"))),
             )
 
-    with session_setting(predictions.sparkSession, "spark.sql.shuffle.partitions", str(STATE_STORES)):
-        return start_batches(windowed_psi(predictions, baseline, rule), store, folder, every, output_mode="complete")
+    return start_batches(windowed_psi(predictions, baseline, rule), store, folder, every, output_mode="complete")

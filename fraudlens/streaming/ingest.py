@@ -1,39 +1,88 @@
 """Streams that store what arrives. Each batch goes through the same retry-safe step as the batch job.
 
-Redeliveries are recognised from the stored tables, by the dates that a batch touches. Nothing is
+Redeliveries are recognised from the stored tables, at the times that a batch touches. Nothing is
 kept in executor state, and so no watermark has to drop late rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.operators.feature_group import to_records
 from fraudlens.operators.scoring import Model
+from fraudlens.operators.tasks import parse_requests
 from fraudlens.plans.feature_store import FeatureStore
+from fraudlens.plans.feedback import DecisionLedger
 from fraudlens.plans.orders import OrderBook
-from fraudlens.plans.serving import ScoringDesk
+from fraudlens.plans.retention import sweep_log_table, sweep_prediction_log
+from fraudlens.plans.rollout import read_history
+from fraudlens.plans.serving import RolloutDesk, ScoringDesk
+from fraudlens.plans.tasks import TaskStore
 from fraudlens.plans.telemetry import store_lines
+from fraudlens.sources.commits import Delivery
+from fraudlens.sources.registry import Deployment, read_registry
 from fraudlens.streaming.runner import start_batches
 
+# A stream that is given a clock sweeps its table after each batch.
+Clock = Callable[[], datetime]
+
 
 def start_scoring(
-    requests: DataFrame, models: Mapping[str, Model], folder: str, every: str | None = None
+    requests: DataFrame,
+    models: Mapping[str, Model],
+    folder: str,
+    every: str | None = None,
+    sweep_clock: Clock | None = None,
 ) -> StreamingQuery:
     """Validate, score and log scoring requests into the ``ScoringDesk`` in ``folder``."""
 
-    def serve(batch: DataFrame, _: int) -> None:
-        ScoringDesk(batch.sparkSession, folder).serve(batch, models)
+    def serve(batch: DataFrame, _: Delivery) -> None:
+        desk = ScoringDesk(batch.sparkSession, folder)
+        desk.serve(batch, models)
+        if sweep_clock:
+            sweep_prediction_log(batch.sparkSession, desk.log.path, sweep_clock())
+
+    return start_batches(requests, serve, folder, every)
+
+
+def start_rollout_serving(
+    requests: DataFrame,
+    history_path: str,
+    registry_path: str,
+    site_id: int,
+    model_group: str,
+    folder: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Serve typed requests into the ``RolloutDesk`` in ``folder``. Each batch reads the serving history anew."""
+
+    def serve(batch: DataFrame, _: Delivery) -> None:
+        spark = batch.sparkSession
+        models = Deployment.of(read_registry(spark, registry_path)).models_by_version(model_group)
+        periods = read_history(spark, history_path, site_id, model_group)
+        RolloutDesk(spark, folder).serve_by_history(batch, periods, models)
 
     return start_batches(requests, serve, folder, every)
 
 
+def start_label_feedback(
+    transactions: DataFrame, models: Mapping[str, Model], folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Decide transactions as they arrive, and judge the decisions in the ``DecisionLedger`` as their labels do."""
+
+    def take(batch: DataFrame, delivery: Delivery) -> None:
+        DecisionLedger(batch.sparkSession, folder).take(batch, models, delivery)
+
+    return start_batches(transactions, take, folder, every)
+
+
 def start_feature_store(transactions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Engineer features from raw transactions and feed both tables of the ``FeatureStore`` in ``folder``."""
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        FeatureStore(batch.sparkSession, folder).ingest(batch, batch_id)
+    def ingest(batch: DataFrame, delivery: Delivery) -> None:
+        FeatureStore(batch.sparkSession, folder).ingest(batch, delivery)
 
     return start_batches(to_records(transactions), ingest, folder, every)
 
@@ -43,12 +92,29 @@ def start_orders(
 ) -> StreamingQuery:
     """Validate, price and number order requests into the ``OrderBook`` in ``folder``."""
 
-    def take(batch: DataFrame, batch_id: int) -> None:
-        OrderBook(batch.sparkSession, folder).take(batch, users, products, batch_id)
+    def take(batch: DataFrame, delivery: Delivery) -> None:
+        OrderBook(batch.sparkSession, folder).take(batch, users, products, delivery)
 
     return start_batches(requests, take, folder, every)
 
 
-def start_log_ingest(lines: DataFrame, table_path: str, folder: str, every: str | None = None) -> StreamingQuery:
+def start_task_lists(requests: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Keep the ``TaskStore`` in ``folder`` current from requests that may come late or twice."""
+
+    def merge(batch: DataFrame, delivery: Delivery) -> None:
+        TaskStore(batch.sparkSession, folder).merge(parse_requests(batch), delivery)
+
+    return start_batches(requests, merge, folder, every)
+
+
+def start_log_ingest(
+    lines: DataFrame, table_path: str, folder: str, every: str | None = None, sweep_clock: Clock | None = None
+) -> StreamingQuery:
     """Tail raw container lines into the log table at ``table_path``."""
-    return start_batches(lines, lambda batch, _: store_lines(batch, table_path), folder, every)
+
+    def store(batch: DataFrame, _: Delivery) -> None:
+        store_lines(batch, table_path)
+        if sweep_clock:
+            sweep_log_table(batch.sparkSession, table_path, sweep_clock())
+
+    return start_batches(lines, store, folder, every)

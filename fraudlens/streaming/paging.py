@@ -1,63 +1,97 @@
-"""Watermarked streams for paging people: every row is final, and state is dropped as time moves on.
+"""Pages for the changes of a live alarm table, and retractions for those that late events prove wrong.
 
-The tables in ``rollups`` take any late event and correct themselves. A page cannot be taken back,
-so these streams wait ``lateness`` for stragglers, then emit once and ignore what comes later.
+A change is paged only after a wait, in which most stragglers arrive. The wait delays pages and drops no
+event. Messages are appended together with the alarm table, so a restart sends none twice.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from fraudlens.functions.times import SECOND, period_index, shifted, whole_steps
-from fraudlens.operators.alarms import CpuRule, ErrorRule, Rule, TimesHeld, cpu_samples, sum_cpu
-from fraudlens.operators.traffic import count_requests
-from fraudlens.schemas import SERIES_LABELS
+from fraudlens.functions.times import HOUR, MICROSECOND
+from fraudlens.operators.alarms import CpuRule, ErrorRule
+from fraudlens.sources.commits import Delivery, Load, Loads
+from fraudlens.sources.tables import LoadTable
+from fraudlens.streaming.rollups import CPU_ALARMS, ERROR_ALARM, EVENT_HOUR, Rollup
+from fraudlens.streaming.runner import start_batches
 
-LATENESS = timedelta(minutes=10)
+PAGE, RETRACTION = "page", "retraction"
+WAIT = timedelta(minutes=10)
 
+_CHANGE = ["job", "period_start", "new_state"]
+MESSAGE_SCHEMA = f"""
+    message_id string, kind string, job string, period_start timestamp, new_state string, alarm_name string,
+    {EVENT_HOUR} bigint"""
 
-def _duration(length: timedelta) -> str:
-    return f"{whole_steps(length, SECOND)} seconds"
 
+def _message_counts() -> list[Column]:
+    return [F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in (PAGE, RETRACTION)]
 
-def _state_changes(events: DataFrame, tally: list[Column], rule: Rule) -> DataFrame:
-    """Tally by period, then gather each period with those before it in a sliding window and compare states.
 
-    The windows slide on past a job's last event, which is how silence clears an alarm.
-    """
-    period = _duration(rule.period)
-    tallies = events.groupBy("job", F.window("ts", period)).agg(*tally)
-    span = F.window("window", _duration(rule.period * (rule.periods_seen + 1)), period)
-    number = period_index(F.col("tallied_at"), rule.period)
-    held = [F.collect_list(F.when(condition, number)).alias(name) for name, condition in rule.conditions().items()]
-    judged_at = shifted(F.col("window.end"), -rule.period)
+def standing_pages(messages: DataFrame) -> DataFrame:
+    """The changes that were paged more often than retracted, with both counts."""
+    counted = messages.groupBy(*_CHANGE, "alarm_name").agg(*_message_counts())
+    return counted.withColumn("standing_pages", F.col("pages") - F.col("retractions")).where("standing_pages <> 0")
 
-    def times_held(ago: int) -> TimesHeld:
-        last = period_index(judged_at, rule.period) - ago
-        return lambda name, periods: F.size(F.filter(name, lambda when: when.between(last - (periods - 1), last)))
 
-    return (
-        tallies.withColumn("tallied_at", F.col("window.start"))
-        .groupBy("job", span)
-        .agg(*held)
-        .select(
-            "job",
-            judged_at.alias("period_start"),
-            rule.state(times_held(ago=1)).alias("old_state"),
-            rule.state(times_held(ago=0)).alias("new_state"),
+@dataclass(frozen=True)
+class Pager:
+    """An alarm table whose rows are changes of state, the length of its periods, and what follows a job in its name."""
+
+    alarm: Rollup
+    period: timedelta
+    name_suffix: str
+
+    def _table(self, spark: SparkSession, folder: str, load: Load) -> LoadTable:
+        return LoadTable(spark, f"{folder}/messages", MESSAGE_SCHEMA, load, EVENT_HOUR)
+
+    def messages(self, spark: SparkSession, folder: str) -> DataFrame:
+        """All pages and retractions so far."""
+        return self._table(spark, folder, Loads(spark, folder).last()).read().drop(EVENT_HOUR)
+
+    def _send(self, spark: SparkSession, folder: str, load: Load, changed_hours: set[int], is_due: Column) -> None:
+        """Compare the alarm table with the messages, in the hours that changed or were not wholly due before."""
+        table, sent = self.alarm.table(spark, folder, load), self._table(spark, folder, load)
+        settled = load.facts.get("due_until")
+        waiting = {hour for hour in map(int, table.partitions()) if settled is None or hour >= settled // (HOUR // MICROSECOND)}
+        hours = changed_hours | waiting
+        both = table.read(hours).select(*_CHANGE, EVENT_HOUR).unionByName(sent.read(hours), allowMissingColumns=True)
+        changes = both.groupBy(*_CHANGE, EVENT_HOUR).agg(*_message_counts(), F.bool_or(F.isnull("kind")).alias("holds"))
+
+        stands, holds = F.col("pages") > F.col("retractions"), F.col("holds")
+        identity = F.concat_ws("/", "pages", "retractions", F.unix_micros("period_start"), "new_state", "alarm_name")
+        sent.add(
+            changes.withColumn("kind", F.when(holds & ~stands & is_due, PAGE).when(stands & ~holds, RETRACTION))
+            .where(F.col("kind").isNotNull())
+            .withColumn("alarm_name", F.concat("job", F.lit(self.name_suffix)))
+            .withColumn("message_id", F.sha2(identity, 256))
         )
-        .where(F.col("old_state") != F.col("new_state"))
-    )
 
+    def start(self, events: DataFrame, folder: str, wait: timedelta = WAIT, every: str | None = None) -> StreamingQuery:
+        """Keep the alarm table, and page each change once an event dated ``wait`` past its period has been read."""
+
+        def take(batch: DataFrame, delivery: Delivery) -> None:
+            spark, loads = batch.sparkSession, Loads(batch.sparkSession, folder)
+            newest = batch.agg(F.unix_micros(F.max("ts"))).first()[0]
+            if newest is not None and (load := loads.begin(delivery)):
+                reached = newest - (self.period + wait) // MICROSECOND
+                due_until = max(reached, load.facts.get("due_until", reached))
+                changed_hours = self.alarm.update(batch, folder, load)
+                self._send(spark, folder, load, changed_hours, F.unix_micros("period_start") <= due_until)
+                loads.finish(load, due_until=due_until)
+
+        return start_batches(self.alarm.narrow(events), take, folder, every)
 
-def error_pages(requests: DataFrame, rule: ErrorRule = ErrorRule(), lateness: timedelta = LATENESS) -> DataFrame:
-    """An append-mode stream with a row whenever a job's error alarm is raised or cleared."""
-    events = requests.withWatermark("ts", _duration(lateness)).dropDuplicates(["request_id", "ts"])
-    return _state_changes(events, count_requests(), rule)
+    def flush(self, spark: SparkSession, folder: str) -> None:
+        """Page all changes that are still waiting, because the input has ended."""
+        loads = Loads(spark, folder)
+        load = loads.begin()
+        self._send(spark, folder, load, set(), F.lit(True))
+        loads.finish(load)
 
 
-def cpu_pages(samples: DataFrame, rule: CpuRule = CpuRule(), lateness: timedelta = LATENESS) -> DataFrame:
-    """An append-mode stream with a row whenever a job's CPU state changes."""
-    events = cpu_samples(samples).withWatermark("ts", _duration(lateness)).dropDuplicates([*SERIES_LABELS, "ts"])
-    return _state_changes(events, sum_cpu(), rule)
+ERROR_PAGER = Pager(ERROR_ALARM, ErrorRule().period, f"-error-rate-over-{ErrorRule().percent:g}pct")
+CPU_PAGER = Pager(CPU_ALARMS, CpuRule().period, "-cpu")

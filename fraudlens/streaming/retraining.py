@@ -1,4 +1,4 @@
-"""The closed loop: score, log, detect drift, retrain, renew the baseline and roll approved models out."""
+"""The closed loop: score, log, detect drift, retrain, renew the baseline, and try approved models as canaries."""
 
 import logging
 from collections.abc import Callable, Mapping
@@ -6,63 +6,67 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.frames import no_rows
-from fraudlens.functions.times import DAY
+from fraudlens.functions.times import DAY, EPOCH, period_index
 from fraudlens.operators.baseline import approximate_baseline
-from fraudlens.operators.drift import DriftRule, drift_alerts
+from fraudlens.operators.canary import CanaryRule
+from fraudlens.operators.drift import DriftRule, drift_alerts, sliding_windows
 from fraudlens.operators.features import engineer_features
+from fraudlens.operators.sampling import variant_by_weight
 from fraudlens.operators.scoring import CANARY, STABLE
 from fraudlens.operators.selection import champions
 from fraudlens.operators.training import TRAINERS, Trainer
 from fraudlens.plans.monitoring import DriftMonitor
 from fraudlens.plans.retraining import NOT_TRIGGERED, SUCCEEDED, Notice, retrain
+from fraudlens.plans.rollout import judge_canary
 from fraudlens.plans.serving import ScoringDesk
 from fraudlens.plans.training import EXPERIMENT
-from fraudlens.sources.artifacts import load_baseline, save_baseline
+from fraudlens.sources.baselines import BaselineStore, DatedBaseline
+from fraudlens.sources.commits import CommitLog, Delivery
 from fraudlens.sources.exchange import read_transactions
-from fraudlens.sources.prediction_logs import read_recent_predictions, recent_entries
+from fraudlens.sources.prediction_logs import read_predictions_before
 from fraudlens.sources.registry import Deployment, ModelRegistry
-from fraudlens.sources.snapshots import CommitLog
 from fraudlens.streaming.runner import start_batches
 
 logger = logging.getLogger(__name__)
 
 COOLING_DOWN = "cooling_down"
 JOURNAL_SCHEMA = """
-    cycle bigint, clock timestamp, requests bigint, stable_version bigint, canary_version bigint,
-    drift_status string, sample_size bigint, max_drift_feature string, max_psi double, retrain_outcome string,
-    model_type string, roc_auc double, registered_version bigint, next_canary_version bigint, baseline string"""
+    cycle bigint, requests bigint, stable_version bigint, canary_version bigint, canary_verdict string,
+    checks bigint, drifted_checks bigint, max_drift_feature string, max_psi double, retrain_outcome string,
+    model_type string, roc_auc double, registered_version bigint, baseline string"""
 
 # What one cycle's journal entry hands on to the next. Times are in epoch seconds.
-_MEMORY = ("logging_since", "clock", "checked_at", "retrained_at", "baseline")
+_MEMORY = ("baseline", "retrained_at", "newest_tried", "on_trial", "on_trial_since")
 Entry = dict[str, Any]
 
 
-def _is_due(entry: Entry, last_done: str, pause: timedelta) -> bool:
-    return last_done not in entry or entry["clock"] >= entry[last_done] + pause.total_seconds()
-
-
 @dataclass(frozen=True)
 class RetrainingLoop:
     """Where the loop finds its inputs and keeps its tables, and the rules that it runs by.
 
-    ``shared_log_path`` names the prediction log of other servers, which is checked together with the
-    loop's own, at most once per ``check_every``. The default rule looks at a whole day with the
-    baseline's own shares, because a shorter or uniform check finds drift in unchanged data and would
-    retrain for ever. After an attempt to retrain, drift only alerts until ``cooldown`` has let new
-    labels come in. New versions wait for ``ModelRegistry.review``, unless ``approve`` accepts them.
+    Requests go to the stable model and the canary by their weights. There is a drift check at the end of
+    every ``check_every`` that has requests, made again when late ones come in. It also covers the other
+    servers' predictions at ``shared_log_path``. The default rule looks at a whole day with the baseline's
+    own shares, because a shorter or uniform check finds drift in unchanged data. Within ``cooldown`` of a
+    successful retraining, drift only alerts, so that new labels can come in.
+
+    New versions wait for ``ModelRegistry.review``, unless ``approve`` accepts them, and then become the
+    canary. With the servers' request events at ``traffic_path``, the loop promotes it or rolls it back.
     """
 
     folder: str
     raw_path: str
     registry_path: str
     shared_log_path: str | None = None
+    traffic_path: str | None = None
     model_group: str = EXPERIMENT
     rule: DriftRule = DriftRule(lookback=DAY, empirical=True)
+    canary_rule: CanaryRule = CanaryRule()
     check_every: timedelta = timedelta(hours=6)
     cooldown: timedelta = timedelta(days=7)
     approve: Callable[[Notice], bool] | None = None
@@ -73,11 +77,15 @@ class RetrainingLoop:
         return start_batches(requests, self._run_cycle, self.folder, every)
 
     def registry(self, spark: SparkSession) -> ModelRegistry:
-        """The loop's own registry, in which versions are approved and promoted."""
+        """The loop's own registry, in which versions are approved, promoted and rolled back."""
         return ModelRegistry.copy_of(spark, self.registry_path, self.folder)
 
+    def monitor(self, spark: SparkSession) -> DriftMonitor:
+        """The loop's drift reports and alerts."""
+        return DriftMonitor(spark, self.folder, self.raw_path, self.rule)
+
     def journal(self, spark: SparkSession) -> DataFrame:
-        """Per cycle: the models that served it, its drift check, and the canary and baseline that it left."""
+        """Per cycle: the models that served it, the verdict on the canary, its drift checks and what came of them."""
         cycles = self._cycles(spark)
         if not cycles.versions():
             return no_rows(spark, JOURNAL_SCHEMA)
@@ -86,87 +94,91 @@ class RetrainingLoop:
     def _cycles(self, spark: SparkSession) -> CommitLog:
         return CommitLog(spark, f"{self.folder}/journal")
 
-    def _baseline_path(self, name: str) -> str:
-        return f"{self.folder}/baselines/{name}.json"
+    def _first_baseline(self, spark: SparkSession) -> Entry:
+        features = approximate_baseline(engineer_features(read_transactions(spark, self.raw_path)))
+        BaselineStore(spark, self.folder).add([DatedBaseline("initial", EPOCH, None, features)])
+        return {"baseline": "initial"}
 
-    def _take_baseline(self, spark: SparkSession, name: str) -> Entry:
-        features = engineer_features(read_transactions(spark, self.raw_path))
-        save_baseline(spark, approximate_baseline(features), self._baseline_path(name))
-        return {"baseline": name}
-
-    def _roll_out(self, spark: SparkSession) -> Deployment:
-        """Make the newest approved version the canary, unless it is serving already."""
+    def _roll_out(self, spark: SparkSession, newest_tried: int) -> Entry:
+        """Make the newest approved version the canary, unless it or a newer one has served before."""
         registry = self.registry(spark)
-        deployment = Deployment.of(registry.versions())
-        serving = {row.model_version for row in deployment.rows.values() if row.model_group == self.model_group}
+        serving = Deployment.of(registry.versions()).rows.values()
+        tried = max([newest_tried, *(row.model_version for row in serving if row.model_group == self.model_group)])
         group = champions(registry.versions().where(F.col("model_group") == self.model_group)).first()
-        if group is None or group.champion_version in {None, *serving}:
-            return deployment
-        try:
-            registry.deploy_canary(self.model_group, group.champion_version)
-        except FileNotFoundError as error:
-            logger.warning("The canary stays as it is: %s", error)
-        return Deployment.of(registry.versions())
-
-    def _recent_predictions(self, spark: SparkSession, now: datetime, logging_since: int) -> DataFrame:
-        """The loop's own log joins the check once it spans the lookback; part of a day would look like drift."""
-        lookback, own_log = self.rule.lookback, ScoringDesk(spark, self.folder).log
-        spans_lookback = logging_since <= (now - lookback).timestamp()
-        recent = recent_entries(own_log, now, lookback).where(F.lit(spans_lookback))
-        if self.shared_log_path:
-            return recent.unionByName(read_recent_predictions(spark, self.shared_log_path, now, lookback))
-        return recent
-
-    def _check_drift(self, spark: SparkSession, entry: Entry) -> Entry:
-        now = datetime.fromtimestamp(entry["clock"], timezone.utc)
-        recent = self._recent_predictions(spark, now, entry["logging_since"])
-        baseline = load_baseline(spark, self._baseline_path(entry["baseline"]))
-        report = DriftMonitor(spark, self.folder, self.raw_path, self.rule).check(recent, baseline, now)
-        finding, alert = report.first(), drift_alerts(report).first()
-        return {
-            "checked_at": entry["clock"],
-            "drift_status": finding.status,
-            "sample_size": finding.sample_size,
-            "max_drift_feature": finding.max_drift_feature,
-            "max_psi": finding.max_psi,
-            "retrain_outcome": NOT_TRIGGERED,
-            **(self._react_to_drift(spark, alert.trigger_reason, entry) if alert else {}),
-        }
-
-    def _react_to_drift(self, spark: SparkSession, trigger_reason: str, entry: Entry) -> Entry:
-        if not _is_due(entry, "retrained_at", self.cooldown):
-            return {"retrain_outcome": COOLING_DOWN}
-        name = f"cycle-{entry['cycle']}"
-        notice = retrain(spark, trigger_reason, self.raw_path, self.folder, name, self.model_group, self.trainers)
+        if group and (group.champion_version or 0) > tried:
+            try:
+                registry.deploy_canary(self.model_group, group.champion_version)
+                tried = group.champion_version
+            except FileNotFoundError as error:
+                logger.warning("The canary stays as it is: %s", error)
+        return {"newest_tried": tried}
+
+    def _serve(self, batch: DataFrame) -> Entry:
+        deployment = Deployment.of(self.registry(batch.sparkSession).versions())
+        routed = batch.withColumn("model_variant", variant_by_weight(deployment.weights))
+        ScoringDesk(batch.sparkSession, self.folder).serve(routed, deployment.models())
+        canary = deployment.row(CANARY).model_version if deployment.weights[CANARY] else None
+        return {"stable_version": deployment.row(STABLE).model_version, "canary_version": canary}
+
+    def _judge_canary(self, batch: DataFrame, entry: Entry) -> Entry:
+        """A trial counts from the median time of its first batch, which no stray timestamp can move far."""
+        trial = {"on_trial": entry["canary_version"], "on_trial_since": entry.get("on_trial_since")}
+        if entry.get("on_trial") != entry["canary_version"]:
+            trial["on_trial_since"] = batch.agg(F.percentile_approx(F.unix_seconds("received_at"), 0.5)).first()[0]
+        since = datetime.fromtimestamp(trial["on_trial_since"], timezone.utc)
+        judged = judge_canary(batch.sparkSession, self.folder, self.traffic_path, since, self.canary_rule)
+        return trial | {"canary_verdict": judged.first().verdict}
+
+    def _check_times(self, batch: DataFrame, monitor: DriftMonitor) -> list[datetime]:
+        """The ends of the periods that the batch touches, and the checks made before whose windows hold one."""
+        touched = batch.select(period_index(F.col("received_at"), self.check_every) + 1).distinct()
+        made = monitor.reports.read().select(period_index(F.col("window_end"), self.check_every))
+        due, reach = {row[0] for row in touched.collect()}, -(-self.rule.lookback // self.check_every)
+        due |= {row[0] for row in made.collect()} & {number + step for number in due for step in range(reach)}
+        return [EPOCH + number * self.check_every for number in sorted(due)]
+
+    def _check_drift(self, batch: DataFrame, entry: Entry) -> Entry:
+        spark, monitor = batch.sparkSession, self.monitor(batch.sparkSession)
+        times = self._check_times(batch, monitor)
+        logs = [ScoringDesk(spark, self.folder).log.path, *filter(None, [self.shared_log_path])]
+        sources = [read_predictions_before(spark, path, times, self.rule.lookback) for path in logs]
+        windows = sliding_windows(sources, times, self.check_every, self.rule.lookback)
+        reports = monitor.check_windows(windows, BaselineStore(spark, self.folder).named(entry["baseline"]).features)
+
+        alerts = drift_alerts(reports).withColumn("second", F.unix_seconds("window_end")).orderBy("second").collect()
+        found = {"checks": reports.count(), "drifted_checks": len(alerts), "retrain_outcome": NOT_TRIGGERED}
+        if not alerts:
+            return found
+        worst = max(alerts, key=lambda alert: alert.max_psi)
+        found |= {"max_drift_feature": worst.max_drift_feature, "max_psi": worst.max_psi}
+        last, pause = entry.get("retrained_at"), self.cooldown.total_seconds()
+        if pressing := [alert for alert in alerts if last is None or abs(alert.second - last) >= pause]:
+            return found | self._retrain(spark, pressing[-1], f"cycle-{entry['cycle']}")
+        return found | {"retrain_outcome": COOLING_DOWN}
+
+    def _retrain(self, spark: SparkSession, alert: Row, name: str) -> Entry:
+        notice = retrain(spark, alert.trigger_reason, self.raw_path, self.folder, name, self.model_group, self.trainers)
         reaction = {
             "retrain_outcome": notice.outcome,
             "model_type": notice.model_type,
             "roc_auc": notice.roc_auc,
             "registered_version": notice.registered_version,
-            "retrained_at": entry["clock"],
         }
         if notice.outcome == SUCCEEDED:
-            reaction |= self._take_baseline(spark, name)
+            reaction |= {"retrained_at": alert.second, "baseline": BaselineStore(spark, self.folder).in_force().name}
         if notice.registered_version and self.approve and self.approve(notice):
             self.registry(spark).review(self.model_group, notice.registered_version, approve=True)
-            reaction["next_canary_version"] = self._roll_out(spark).row(CANARY).model_version
         return reaction
 
-    def _run_cycle(self, batch: DataFrame, cycle: int) -> None:
-        """The loop's clock is the newest request seen, so a replay takes the same decisions as the live run."""
-        spark, second = batch.sparkSession, F.unix_seconds("received_at")
-        cycles = self._cycles(spark)
-        requests, oldest, newest = batch.agg(F.count("*"), F.min(second), F.max(second)).first()
-        if cycle in cycles or not requests:
+    def _run_cycle(self, batch: DataFrame, delivery: Delivery) -> None:
+        spark, cycles = batch.sparkSession, self._cycles(batch.sparkSession)
+        if cycles.latest().get("delivery") == list(delivery) or not (requests := batch.count()):
             return
-        previous = cycles.latest() or {"logging_since": oldest, **self._take_baseline(spark, "initial")}
+        previous = cycles.latest() or self._first_baseline(spark)
         entry = {name: previous[name] for name in _MEMORY if name in previous}
-        entry |= {"cycle": cycle, "requests": requests, "clock": max(newest + 1, entry.get("clock", newest))}
-
-        deployment = self._roll_out(spark)
-        ScoringDesk(spark, self.folder).serve(batch, deployment.models())
-        entry["stable_version"] = deployment.row(STABLE).model_version
-        entry["canary_version"] = entry["next_canary_version"] = deployment.row(CANARY).model_version
-        if _is_due(entry, "checked_at", self.check_every):
-            entry |= self._check_drift(spark, entry)
-        cycles.add(cycle, entry)
+        entry |= {"cycle": cycles.next_version(), "delivery": delivery, "requests": requests}
+        entry |= self._roll_out(spark, entry.get("newest_tried", 0))
+        entry |= self._serve(batch)
+        if self.traffic_path and entry["canary_version"]:
+            entry |= self._judge_canary(batch, entry)
+        cycles.add(entry | self._check_drift(batch, entry))

@@ -1,13 +1,12 @@
 """Live health and alarm tables that stay exact however late or often an event arrives.
 
 Three tables are kept, all partitioned by event hour: the identities of the events seen, additive
-tallies per job and period, and the report that is derived from the tallies. A batch reads and
-rewrites only the hours that it can affect, so its cost does not grow with the stream's age.
+tallies per job and period, and the report that is derived from the tallies. A batch looks for copies
+only at its own times and rewrites only the hours that it can affect, so its cost does not grow with age.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +16,10 @@ from fraudlens.functions.times import HOUR, period_index
 from fraudlens.operators import alarms, traffic
 from fraudlens.schemas import SERIES_LABELS
 from fraudlens.session import persisted, side_by_side
+from fraudlens.sources.commits import Delivery, Load, Loads
+from fraudlens.sources.ranges import Ranges
 from fraudlens.sources.snapshots import SnapshotTable
-from fraudlens.sources.tables import LOAD_ID, AppendTable, partition_values, without_keys_of
+from fraudlens.sources.tables import LoadTable, partition_values, without_keys_of
 from fraudlens.streaming.runner import start_batches
 
 EVENT_HOUR = "event_hour"
@@ -43,18 +44,41 @@ class Rollup:
     report_schema: str
     report_time: str = "period_start"
 
-    def table(self, spark: SparkSession, folder: str) -> SnapshotTable:
+    def table(self, spark: SparkSession, folder: str, load: Load) -> SnapshotTable:
         """The live table in a stream's folder."""
-        return SnapshotTable(spark, f"{folder}/report", f"{self.report_schema}, {EVENT_HOUR} bigint", EVENT_HOUR)
+        schema = f"{self.report_schema}, {EVENT_HOUR} bigint"
+        return SnapshotTable(spark, f"{folder}/report", schema, EVENT_HOUR, load=load)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The live table as it stands after the last batch."""
-        return self.table(spark, folder).read().drop(EVENT_HOUR)
+        return self.table(spark, folder, Loads(spark, folder).last()).read().drop(EVENT_HOUR)
+
+    def update(self, batch: DataFrame, folder: str, load: Load) -> set[int]:
+        """Take a batch of narrowed events into all three tables, and return the hours of the report that it redid."""
+        spark = batch.sparkSession
+        with persisted(_with_hour(batch.distinct(), "ts")) as events:
+            hours, identities = partition_values(events, EVENT_HOUR), events.select(*self.identity, EVENT_HOUR)
+            seen = LoadTable(spark, f"{folder}/seen", identities.schema, load, EVENT_HOUR, time="ts")
+            near = F.lit(False) if load.is_first else Ranges.of(events, "ts").hold("ts")
+            fresh = without_keys_of(events, seen.read(hours).where(near), self.identity)
+            added = _with_hour(self.tally(fresh), "period_start")
+            tallies = SnapshotTable(spark, f"{folder}/tallies", added.schema, EVENT_HOUR, load=load)
+            # When time moves on, jobs that were last heard of in the newest hour so far turn out to be silent.
+            affected = _with_neighbours(hours.union(sorted(map(int, tallies.partitions()))[-1:]))
+
+            def bring_up_to_date() -> None:
+                _add_tallies(tallies, added, hours)
+                report = self.report(tallies.read(_with_neighbours(affected)).drop(EVENT_HOUR))
+                rows = _with_hour(report, self.report_time).where(F.col(EVENT_HOUR).isin(affected))
+                self.table(spark, folder, load).commit(rows, replacing=affected)
+
+            side_by_side(spark, bring_up_to_date, lambda: seen.add(identities))
+        return affected
 
 
 SERVICE_HEALTH = Rollup(
     narrow=lambda requests: requests.select("request_id", "job", "ts", "status_code", "duration_s"),
-    identity=["request_id"],
+    identity=["request_id", "ts"],
     tally=traffic.tally_health,
     report=traffic.sliding_health,
     report_schema="""
@@ -63,7 +87,7 @@ SERVICE_HEALTH = Rollup(
 )
 ERROR_ALARM = Rollup(
     narrow=lambda requests: requests.select("request_id", "job", "ts", "status_code"),
-    identity=["request_id"],
+    identity=["request_id", "ts"],
     tally=alarms.tally_errors,
     report=lambda tallies: alarms.error_state_changes(alarms.judge_errors(tallies)),
     report_schema="job string, period_start timestamp, new_state string, error_pct double",
@@ -85,39 +109,19 @@ def _with_neighbours(hours: set[int]) -> set[int]:
     return {hour + step for hour in hours for step in (-1, 0, 1)}
 
 
-def _update(rollup: Rollup, folder: str, batch: DataFrame, batch_id: int) -> None:
-    spark = batch.sparkSession
-    with persisted(_with_hour(batch.distinct(), "ts")) as events:
-        hours = partition_values(events, EVENT_HOUR)
-        identities = events.select(*rollup.identity, EVENT_HOUR)
-        seen = AppendTable(spark, f"{folder}/seen", f"{identities.schema.toDDL()}, {LOAD_ID} bigint", EVENT_HOUR)
-        fresh = without_keys_of(events, seen.read(hours).where(F.col(LOAD_ID) < batch_id), rollup.identity)
-        added = _with_hour(rollup.tally(fresh), "period_start")
-        tallies = SnapshotTable(spark, f"{folder}/tallies", added.schema, EVENT_HOUR)
-
-        def bring_up_to_date() -> None:
-            _add_tallies(tallies, added, hours, batch_id)
-            _refresh_report(rollup, rollup.table(spark, folder), tallies, hours, batch_id)
-
-        side_by_side(spark, bring_up_to_date, lambda: seen.add_load(identities, batch_id))
-
-
-def _add_tallies(tallies: SnapshotTable, added: DataFrame, hours: set[int], batch_id: int) -> None:
+def _add_tallies(tallies: SnapshotTable, added: DataFrame, hours: set[int]) -> None:
     key = [*TALLY_KEY, EVENT_HOUR]
     sums = [F.sum(name).alias(name) for name in added.columns if name not in key]
-    tallies.commit(tallies.read(hours).unionByName(added).groupBy(*key).agg(*sums), batch_id, replacing=hours)
-
-
-def _refresh_report(
-    rollup: Rollup, report: SnapshotTable, tallies: SnapshotTable, hours: set[int], batch_id: int
-) -> None:
-    # When time moves on, jobs that were last heard of in the newest hour so far turn out to be silent.
-    newest_so_far = sorted(map(int, tallies.partitions(before=batch_id)))[-1:]
-    affected = _with_neighbours(hours.union(newest_so_far))
-    rows = _with_hour(rollup.report(tallies.read(_with_neighbours(affected)).drop(EVENT_HOUR)), rollup.report_time)
-    report.commit(rows.where(F.col(EVENT_HOUR).isin(affected)), batch_id, replacing=affected)
+    tallies.commit(tallies.read(hours).unionByName(added).groupBy(*key).agg(*sums), replacing=hours)
 
 
 def start_rollup(rollup: Rollup, events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep a live table up to date. A late event counts in its own period, and withdraws the rows that it undoes."""
-    return start_batches(rollup.narrow(events), partial(_update, rollup, folder), folder, every)
+
+    def take(batch: DataFrame, delivery: Delivery) -> None:
+        loads = Loads(batch.sparkSession, folder)
+        if load := loads.begin(delivery):
+            rollup.update(batch, folder, load)
+            loads.finish(load)
+
+    return start_batches(rollup.narrow(events), take, folder, every)

@@ -5,18 +5,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-BatchHandler = Callable[[DataFrame, int], None]
+from fraudlens.sources import files
+from fraudlens.sources.commits import Delivery
+
+BatchHandler = Callable[[DataFrame, Delivery], None]
 
 
 def start_batches(
     stream: DataFrame, handle: BatchHandler, folder: str, every: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each micro-batch and its number to ``handle``, keeping the checkpoint in ``folder``.
+    """Hand each micro-batch to ``handle``, keeping the checkpoint in ``folder``.
 
     With ``every``, such as ``"1 minute"``, the query runs until it is stopped; without, until it has
-    caught up. After a failure Spark delivers the last batch again under the same number, so a
-    handler must be safe to repeat.
+    caught up. After a failure Spark brings the last batch again as the same delivery, so a handler must
+    be safe to repeat. A new checkpoint counts its batches from 0 again, and is therefore a new writer.
     """
+    checkpoint = f"{folder}/checkpoint"
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        handle(batch, Delivery(files.read_json(batch.sparkSession, f"{checkpoint}/metadata")["id"], number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver).trigger(**trigger)
+    return writer.option("checkpointLocation", checkpoint).start()
