@@ -12,9 +12,10 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a time zone with an odd offset and daylight saving, which no result may depend on."""
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": QUICK_START,
         "spark.sql.shuffle.partitions": "4",

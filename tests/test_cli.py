@@ -46,3 +46,7 @@ def test_from_nothing_to_a_monitored_model(spark, tmp_path, monkeypatch, capsys)
     assert "red" in run(f"backfill-drift {paths}")
     sweep = "expire-predictions --source-path ~/job/prediction_log --table-path ~/swept --sweep-time"
     assert run(f"{sweep} 2025-04-30T00:00:38").count("prediction-") == 2
+
+    for second in (4, 9):
+        run(f"sweep-prediction-log --table-path ~/job/prediction_log --sweep-time 2025-04-30T00:00:0{second}")
+    assert " 31|" in run(f"check-drift {paths} --check-time 2025-03-31T01:00")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from fraudlens.operators.baseline import FeatureBins, approximate_baseline, exact_baseline
+from fraudlens.operators.baseline_history import baselines_as_of
 from fraudlens.operators.drift import DriftRule, drift_reports, feature_psi
 from fraudlens.plans.monitoring import DriftMonitor, backfill_drift, check_drift
 from fraudlens.plans.publishing import published_metrics
@@ -17,6 +18,7 @@ from fraudlens.queries.transactions_sql import BUILD_FEATURES
 from fraudlens.sources.artifacts import load_baseline, save_baseline
 from fraudlens.sources.tables import table_path
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.odd_tables import at
 
 DECILES = tuple(tenths / 10 for tenths in range(1, 10))
 
@@ -89,6 +91,29 @@ def test_reports_need_thirty_rows_and_break_ties_by_feature_order(table):
     ]
 
 
+def test_past_baselines_equal_those_of_the_rows_known_then(table):
+    draw = random.Random(2)
+    rows = [(at(draw.randrange(50)), draw.gauss(0, 1), draw.choice([0, 0, 0, 1, 5])) for _ in range(3000)]
+    dated = table("event_time timestamp, amount_log double, card_age_days bigint", [*rows, (None, 9.0, 9)])
+    baselines = baselines_as_of(dated, [at(second) for second in range(-7, 70, 7)], ["amount_log", "card_age_days"])
+    assert baselines.pop(at(-7)) == []
+    for moment, baseline in baselines.items():
+        for bins, values in zip(baseline, zip(*(row[1:] for row in rows if row[0] <= moment)), strict=True):
+            np.testing.assert_allclose(bins.inner_edges, np.quantile(values, DECILES), atol=1e-9)
+            assert list(bins.counts) == np.histogram(np.round(values, 9), bins.edges)[0].tolist()
+
+
+def test_late_predictions_correct_their_report_and_points(spark, odd_data, folder):
+    log, others = table_path(odd_data, "prediction_log"), (store_baseline(spark, odd_data, folder), "raw/path", folder)
+    early = check_drift(spark, f"{log}/part-0.parquet", *others, CHECK_TIME).first()
+    final = check_drift(spark, log, *others, CHECK_TIME).first()
+    monitor = DriftMonitor(spark, folder, "raw/path")
+    assert [row.psi_scores for row in monitor.reports.read().collect()] == [final.psi_scores] != [early.psi_scores]
+    points = published_metrics(spark, folder).read().select("dimension_value", "metric_value")
+    assert_same_rows(points, list(final.psi_scores.items()))
+    assert monitor.alerts.read().count() == 1
+
+
 def test_a_backfill_after_a_check_repeats_no_alert_or_point(spark, odd_data, folder):
     inputs = table_path(odd_data, "prediction_log"), store_baseline(spark, odd_data, folder), "raw/path", folder
     check_drift(spark, *inputs, CHECK_TIME)

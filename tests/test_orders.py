@@ -48,4 +48,4 @@ def test_a_rerun_creates_no_order_twice(spark, odd_data, folder):
     book = OrderBook(spark, folder)
     assert book.next_order_id() == len(expected) + 1
     refusals = f"SELECT request_id, outcome FROM ({ORDER_OUTCOMES}) WHERE outcome <> 'accepted'"
-    assert_same_rows(book.refused.read().select("request_id", "outcome"), run_sql(refusals, odd_data))
+    assert_same_rows(book.refusals().select("request_id", "outcome"), run_sql(refusals, odd_data))

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from fraudlens.queries import drift, health, logs, metrics, quality, selection, transactions
+from fraudlens.operators.ordered import scan_in_order, total
+from fraudlens.queries import drift, feature_store, health, logs, metrics, quality, selection, transactions
 
 
 @pytest.fixture
@@ -52,6 +54,7 @@ def test_only_needed_columns_are_read(plan_of, query, columns):
         (quality.classification_metrics, 1),
         (selection.candidate_runs, 1),
         (drift.daily_drift_empirical, 1),
+        (metrics.counter_rates, 1),
         (metrics.pod_counts, 2),
     ],
 )
@@ -59,11 +62,24 @@ def test_shuffles_are_few(plan_of, query, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(query), re.MULTILINE)) == shuffles
 
 
-def test_samples_are_shuffled_without_their_labels(plan_of):
-    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of(metrics.counter_rates), re.MULTILINE)
-    with_samples = [columns for columns in shuffled if "sample_value" in columns]
-    assert len(with_samples) == 2
-    assert not [columns for columns in with_samples if "pod" in columns]
+@pytest.mark.parametrize("query", [metrics.service_dashboard, metrics.latency_quantiles, metrics.flagged_rate])
+def test_dashboards_scan_once_and_shuffle_samples_once_without_spare_labels(plan_of, query):
+    plan = plan_of(query)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+    assert plan.count("ReadSchema") == len([columns for columns in shuffled if "series_high" in columns]) == 1
+    assert "Join" not in plan and "pod" not in "".join(shuffled)
+
+
+def test_an_ordered_scan_shuffles_its_rows_once(spark, many_tasks, capsys):
+    rows = spark.range(1000).withColumns({"owner": F.col("id") % 7, "payload": F.lit("x")})
+    scan_in_order(rows, ["owner"], ["id"], number=total(F.lit(1))).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"^\(\d+\) Exchange\nInput .*payload", plan, re.MULTILINE)) == 1
+    assert "from_json" not in plan and "ExistingRDD" not in plan
+
+
+def test_a_point_in_time_read_skips_later_dates(plan_of):
+    assert re.search(r"PartitionFilters: .*event_date#\d+ <= 2025-03-15", plan_of(feature_store.features_as_of))
 
 
 def test_recent_runs_are_cut_before_the_shuffle(plan_of):

@@ -46,6 +46,7 @@ STATEMENTS = {
     feature_store.feature_store_ingest: feature_store_sql.FEATURE_STORE_INGEST,
     feature_store.online_features_upsert: feature_store_sql.ONLINE_FEATURES_UPSERT,
     feature_store.features_as_of: feature_store_sql.FEATURES_AS_OF,
+    feature_store.point_in_time_training_sets: feature_store_sql.POINT_IN_TIME_TRAINING_SETS,
     feature_store.stream_feature_store: feature_store_sql.STREAM_FEATURE_STORE,
     scoring.score_transactions: scoring_sql.SCORE_TRANSACTIONS,
     scoring.score_typed_requests: scoring_sql.SCORE_TYPED_REQUESTS,
@@ -58,6 +59,7 @@ STATEMENTS = {
     quality.threshold_tuning: quality_sql.THRESHOLD_TUNING,
     quality.model_quality_by_merchant: quality_sql.MODEL_QUALITY_BY_MERCHANT,
     quality.canary_verdict: quality_sql.CANARY_VERDICT,
+    quality.stream_label_feedback: quality_sql.STREAM_LABEL_FEEDBACK,
     selection.candidate_runs: selection_sql.CANDIDATE_RUNS,
     selection.champion_models: selection_sql.CHAMPION_MODELS,
     selection.evaluate_runs: selection_sql.EVALUATE_RUNS,
@@ -73,6 +75,7 @@ STATEMENTS = {
     drift.drift_bin_shares: drift_sql.DRIFT_BIN_SHARES,
     drift.psi_history: drift_sql.PSI_HISTORY,
     drift.drift_alerts: drift_sql.DRIFT_ALERTS,
+    drift.baseline_renewal: drift_sql.BASELINE_RENEWAL,
     drift.daily_drift_empirical: drift_sql.DAILY_DRIFT_EMPIRICAL,
     drift.score_drift: drift_sql.SCORE_DRIFT,
     drift.drift_sanity_check: drift_sql.DRIFT_SANITY_CHECK,
@@ -97,6 +100,7 @@ STATEMENTS = {
     logs.stream_log_ingest: logs_sql.STREAM_LOG_INGEST,
     retention.expire_predictions: retention_sql.EXPIRE_PREDICTIONS,
     retention.expire_telemetry: retention_sql.EXPIRE_TELEMETRY,
+    retention.live_retention: retention_sql.LIVE_RETENTION,
     orders.order_outcomes: orders_sql.ORDER_OUTCOMES,
     orders.order_intake: orders_sql.ORDER_INTAKE,
     orders.lookup_users_and_products: orders_sql.LOOKUP_USERS_AND_PRODUCTS,

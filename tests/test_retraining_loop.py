@@ -6,49 +6,94 @@ from pyspark.sql import functions as F
 
 from fraudlens.plans.serving import ScoringDesk
 from fraudlens.plans.training import run_log
+from fraudlens.queries.training import continuous_retraining_loop
 from fraudlens.schemas import FEATURES
 from fraudlens.sources.artifacts import load_bundle
 from fraudlens.sources.deliveries import read_as_stream
 from fraudlens.sources.registry import ModelRegistry
 from fraudlens.sources.tables import table_path
 from fraudlens.streaming.retraining import RetrainingLoop
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.failures import fail_once
 from tests.odd_tables import at, write_table
-from tests.quick_models import only
+from tests.quick_models import broken_trainer, only
 
+FAR_AWAY = dict.fromkeys(FEATURES, 0) | {"distance_from_home_km": 450}
 
-def test_drift_leads_to_a_new_canary_that_then_serves(spark, odd_data, tmp_path, monkeypatch):
-    far_away = dict.fromkeys(FEATURES, 0) | {"distance_from_home_km": 450}
-    requests = [
-        (number, at(number * 1200), "/predict", ["stable", "canary"][number % 2], json.dumps(far_away))
-        for number in range(150)
-    ]
-    write_table(tmp_path / "score_requests.parquet", "score_requests", requests + requests[:50], parts=4)
-    loop = RetrainingLoop(
-        folder=f"{tmp_path}/loop",
-        raw_path=table_path(odd_data, "card_transactions"),
-        registry_path=table_path(odd_data, "model_registry"),
-        approve=lambda notice: True,
-        trainers=only("boosted_trees"),
-    )
-    stream = read_as_stream(spark, str(tmp_path), "score_requests", batches=4)
+
+def drifted_requests(count):
+    return [(number, at(number * 1200), "/predict", "canary", json.dumps(FAR_AWAY)) for number in range(count)]
+
+
+@pytest.fixture
+def loop_in(odd_data, tmp_path):
+    inputs = table_path(odd_data, "card_transactions"), table_path(odd_data, "model_registry")
+    return lambda name, **options: RetrainingLoop(f"{tmp_path}/{name}", *inputs, **options)
+
+
+@pytest.fixture
+def stream_of(spark, tmp_path):
+    def build(requests, batches):
+        write_table(tmp_path / str(batches) / "score_requests.parquet", "score_requests", requests, max(batches, 2))
+        return read_as_stream(spark, f"{tmp_path}/{batches}", "score_requests", batches)
+
+    return build
+
+
+def journal(spark, loop, *columns):
+    return [row[1:] for row in rows_of(loop.journal(spark).select("cycle", *columns))]
+
+
+def scores(spark, loop):
+    return [row[1] for row in rows_of(ScoringDesk(spark, loop.folder).answers().select("request_id", "fraud_probability"))]
+
+
+def test_drift_leads_to_a_new_canary_that_gets_its_share(spark, loop_in, stream_of, monkeypatch):
+    requests = drifted_requests(150)
+    requests[7] = (7, at(365 * 86400), *requests[7][2:])
+    loop, stream = loop_in("loop", approve=lambda notice: True, trainers=only("boosted_trees")), stream_of(requests, 3)
     fail_once(monkeypatch, ModelRegistry, "review", call=1, afterwards=False)
     with pytest.raises(StreamingQueryException, match="Outage"):
         loop.start(stream).awaitTermination()
     loop.start(stream).awaitTermination()
 
-    columns = ["clock", "drift_status", "retrain_outcome", "canary_version", "next_canary_version", "baseline"]
-    assert [row[1:] for row in rows_of(loop.journal(spark).select("cycle", *columns))] == [
-        (at(49 * 1200 + 1), "skipped", "not_triggered", 2, 2, "initial"),
-        (at(99 * 1200 + 1), "drift_detected", "succeeded", 2, 3, "cycle-1"),
-        (at(149 * 1200 + 1), "drift_detected", "cooling_down", 3, 3, "cycle-1"),
-        (at(149 * 1200 + 1), None, None, 3, 3, "cycle-1"),
+    assert journal(spark, loop, "canary_version", "checks", "retrain_outcome", F.left("baseline", F.lit(7))) == [
+        (2, 4, "succeeded", "cycle-0"),
+        (3, 4, "cooling_down", "cycle-0"),
+        (3, 4, "cooling_down", "cycle-0"),
     ]
     (run,) = run_log(spark, f"{loop.folder}/runs").read().collect()
-    values = [F.lit(far_away[name]) for name in FEATURES]
-    expected = load_bundle(spark, run.artifact_path).predict(spark.range(1), values, "score").first().score
-    scores = dict(ScoringDesk(spark, loop.folder).answers.read().select("request_id", "fraud_probability").collect())
-    assert len(scores) == 150
-    assert scores[149] == pytest.approx(expected) != scores[1]
-    assert scores[148] == scores[0]
+    values = [F.lit(FAR_AWAY[name]) for name in FEATURES]
+    expected = pytest.approx(load_bundle(spark, run.artifact_path).predict(spark.range(1), values, "score").first().score)
+    served = scores(spark, loop)
+    assert len(served) == 150
+    assert served[:50].count(expected) == 0 and 8 <= served[50:].count(expected) <= 32
+
+
+def test_the_same_checks_are_made_in_one_batch_or_many_and_a_failure_starts_no_cooldown(spark, loop_in, stream_of):
+    requests = drifted_requests(150)
+    loops = {batches: loop_in(f"loop-{batches}", trainers={"any": broken_trainer}) for batches in (1, 4)}
+    for batches, loop in loops.items():
+        loop.start(stream_of(requests[10:] + requests[:10], batches)).awaitTermination()
+    whole, divided = (loop.monitor(spark).reports.read().drop("psi_scores") for loop in loops.values())
+    assert [row[1] for row in rows_of(whole)] == [at(hours * 3600) for hours in range(6, 55, 6)]
+    assert_same_rows(divided, whole)
+    assert journal(spark, loops[4], "retrain_outcome") == [("failed",)] * 4
+
+
+def test_a_failing_canary_is_rolled_back_and_gets_no_more_traffic(spark, loop_in, stream_of, tmp_path):
+    calls = [(f"model-{variant}", status) for variant, status in (("stable", 200), ("canary", 500))] * 200
+    events = [(n, at(86400), job, "dev", "pod", "/predict", "POST", status, 0.1) for n, (job, status) in enumerate(calls)]
+    loop = loop_in("loop", traffic_path=write_table(tmp_path / "traffic", "http_requests", events))
+    loop.start(stream_of(drifted_requests(28), 2)).awaitTermination()
+    assert journal(spark, loop, "stable_version", "canary_version", "canary_verdict") == [(1, 2, "roll_back"), (1, None, None)]
+    served = scores(spark, loop)
+    assert (len(set(served[:14])), len(set(served[14:]))) == (2, 1)
+
+
+def test_the_loop_query_also_checks_the_shared_log(spark, odd_data):
+    cycles = continuous_retraining_loop(spark, odd_data, only("logistic_regression")).collect()
+    assert [row.cycle for row in cycles] == list(range(len(cycles))) and len(cycles) >= 4
+    assert all(row.checks for row in cycles)
+    assert [row.retrain_outcome for row in cycles].count("succeeded") == 1
+    assert cycles[0].drifted_checks and (cycles[0].registered_version, cycles[0].canary_verdict) == (3, "hold")

@@ -56,10 +56,10 @@ def test_answers_survive_a_failed_log_write_and_a_rerun_logs_them(spark, odd_dat
     obstacle = Path(folder, "prediction_log")
     obstacle.write_text("A file in the way of the log's folder")
     expected = rows_of(run_sql(STREAM_SCORE, odd_data))
-    assert_same_rows(serve_requests(spark, *inputs, folder).drop("log_date"), expected)
+    assert_same_rows(serve_requests(spark, *inputs, folder), expected)
 
     obstacle.unlink()
-    assert_same_rows(serve_requests(spark, *inputs, folder).drop("log_date"), expected)
+    assert_same_rows(serve_requests(spark, *inputs, folder), expected)
     desk = ScoringDesk(spark, folder)
     assert_same_rows(desk.log.read(), run_sql(LOG_PREDICTIONS, odd_data))
     rejected = [(request, reason) for request, _, reason, *_ in expected if reason]

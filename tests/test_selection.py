@@ -10,7 +10,7 @@ from fraudlens.schemas import TABLES
 from fraudlens.sources.registry import Deployment, ModelRegistry, read_registry
 from fraudlens.sources.tables import table_path
 from tests.comparison import rows_of, run_sql
-from tests.odd_tables import at, odd_rows
+from tests.odd_tables import at, odd_rows, write_table
 
 
 def run(number, model_type, roc_auc, experiment="fraud"):
@@ -49,9 +49,6 @@ def test_evaluating_again_registers_and_publishes_nothing_twice(spark, odd_data,
 
 
 def test_a_version_is_approved_tried_and_promoted(spark, table, folder):
-    def deployed(versions):
-        return rows_of(versions.select("model_version", "model_variant", "traffic_weight"))
-
     versions = [version(1, "Approved", variant="stable"), version(2, "Approved", variant="canary")]
     versions += [version(3, "PendingManualApproval"), version(4, "Approved", coefficients=())]
     ModelRegistry(spark, folder).table.commit(table(TABLES["model_registry"], versions))
@@ -75,22 +72,54 @@ def test_a_registry_needs_one_stable_model_and_at_most_one_canary(table, variant
         Deployment.of(table(TABLES["model_registry"], versions))
 
 
+def deployed(versions):
+    return rows_of(versions.where("model_variant <> 'none'").select("model_version", "model_variant", "traffic_weight"))
+
+
+@pytest.fixture
+def registry(spark, table, folder):
+    versions = [version(1, "Approved", variant="stable"), version(2, "Approved", variant="canary")]
+    ModelRegistry(spark, folder).table.commit(table(TABLES["model_registry"], versions))
+    return ModelRegistry(spark, folder)
+
+
+@pytest.mark.parametrize(("rejected", "other"), [(1, 2), (2, 1)])
+def test_a_rejected_version_stops_serving(spark, registry, folder, rejected, other):
+    assert deployed(rollout.review_version(spark, folder, rejected, "fraud", reject=True)) == [(other, "stable", 100)]
+
+
+def traffic(served, failed=0, slow=0):
+    """A healthy stable model, a canary as given, and a broken canary of the day before."""
+
+    def calls(second, job, count, failures, laggards):
+        answers = [(500 if number < failures else 200, 2.0 if number < laggards else 0.1) for number in range(count)]
+        return [(at(second), job, "production", "pod", "/predict", "POST", *answer) for answer in answers]
+
+    together = calls(0, "model-stable", 5000, 50, 50) + calls(0, "model-canary", served, failed, slow)
+    return [(number, *call) for number, call in enumerate(together + calls(-1, "model-canary", 900, 900, 900))]
+
+
 @pytest.mark.parametrize(
     ("served", "failed", "slow", "roc_auc", "verdict"),
     [
-        (200, 4, 0, 0.896, "promote"),
-        (200, 12, 0, 0.95, "roll_back"),
-        (200, 2, 12, 0.95, "roll_back"),
-        (99, 0, 0, 0.95, "hold"),
+        (5000, 55, 40, 0.896, "promote"),
+        (200, 4, 0, 0.95, "hold"),
+        (100, 0, 0, 0.95, "hold"),
+        (200, 20, 0, 0.95, "roll_back"),
+        (200, 2, 20, 0.95, "roll_back"),
+        (99, 99, 0, 0.95, "hold"),
         (0, 0, 0, 0.89, "roll_back"),
     ],
 )
 def test_a_canary_is_promoted_only_when_known_to_be_no_worse(table, served, failed, slow, roc_auc, verdict):
-    def traffic(job, count, failures, laggards):
-        answers = [(500 if number < failures else 200, 2.0 if number < laggards else 0.1) for number in range(count)]
-        return [(at(0), job, "production", "pod", "/predict", "POST", *answer) for answer in answers]
-
-    calls = traffic("model-stable", 1000, 10, 10) + traffic("model-canary", served, failed, slow)
-    requests = table(TABLES["http_requests"], [(number, *call) for number, call in enumerate(calls)])
+    requests = table(TABLES["http_requests"], traffic(served, failed, slow))
     quality = table("model_variant string, roc_auc double", [("stable", 0.9), ("canary", roc_auc)])
-    assert canary_verdict(requests, quality).first().verdict == verdict
+    assert canary_verdict(requests, quality, since=at(0)).first().verdict == verdict
+
+
+@pytest.mark.parametrize(
+    ("failed", "after"), [(50, [(1, "canary", 0), (2, "stable", 100)]), (500, [(1, "stable", 100)])]
+)
+def test_the_verdict_is_carried_out(spark, registry, tmp_path, folder, failed, after):
+    rollout.judge_canary(spark, folder, write_table(tmp_path / "traffic", "http_requests", traffic(5000, failed)), at(0))
+    assert deployed(registry.versions()) == after

@@ -11,20 +11,24 @@ from fraudlens.queries.feature_store_sql import FEATURE_STORE_INGEST, ONLINE_FEA
 from fraudlens.queries.logs_sql import CONTAINER_LOG_INGEST
 from fraudlens.queries.retention import PREDICTION_SWEEP_TIME
 from fraudlens.session import scratch_folder
+from fraudlens.sources import files
+from fraudlens.sources.commits import Delivery, Loads
 from fraudlens.sources.deliveries import read_in_batches
-from fraudlens.sources.snapshots import SnapshotTable
-from fraudlens.sources.tables import AppendTable, read_table, replace_table, table_path
+from fraudlens.sources.prediction_logs import read_log
+from fraudlens.sources.ranges import MOST_RANGES, Ranges
+from fraudlens.sources.snapshots import MOST_RUNS, KeyedTable, SnapshotTable
+from fraudlens.sources.tables import AppendTable, EventTable, LoadTable, read_table, replace_table, table_path
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.failures import Outage, fail_once
 from tests.odd_tables import at, odd_rows
 
 SCHEMA = "id int, part int"
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second
-    assert second.startswith(configured or spark.sparkContext.getCheckpointDir())
+    assert second.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_keyed_append_adds_each_key_once(spark, table, folder):
@@ -54,39 +58,105 @@ def test_replacing_a_table_destroys_nothing(spark, table, tmp_path):
     assert_same_rows(spark.read.parquet(*map(str, earlier.glob("*.parquet"))), [(1, 1)])
 
 
-def test_a_retried_load_replaces_only_itself(spark, table, folder):
-    stored = AppendTable(spark, folder, f"{SCHEMA}, load_id bigint", "part")
-    for load_id in (0, 1, 1):
-        stored.add_load(table(SCHEMA, [(1, 1), (1, 1)]), load_id)
-    assert_same_rows(stored.read(), [(1, 1, 0), (1, 1, 0), (1, 1, 1), (1, 1, 1)])
+def test_a_stop_between_the_moves_of_a_replacement_is_made_good(spark, table, tmp_path, monkeypatch):
+    path = f"{tmp_path}/table"
+    replace_table(table(SCHEMA, [(1, 1)]), path)
+    fail_once(monkeypatch, files, "_move", call=2, afterwards=True)
+    with pytest.raises(Outage):
+        replace_table(table(SCHEMA, [(2, 2)]), path)
+    assert files.is_written(spark, path)
+    assert_same_rows(spark.read.parquet(path), [(2, 2)])
+
+
+def test_a_failed_write_leaves_the_old_document(spark, folder):
+    files.write_json(spark, f"{folder}/latest.json", {"run": 1})
+    with pytest.raises(TypeError):
+        files.write_json(spark, f"{folder}/latest.json", {"run": object()})
+    assert files.read_json(spark, f"{folder}/latest.json") == {"run": 1}
+    files.write_json(spark, f"{folder}/latest.json", {"run": 22})
+    assert files.read_json(spark, f"{folder}/latest.json") == {"run": 22}
+
+
+def test_only_finished_loads_count_and_only_their_deliveries_are_retries(spark, table, folder):
+    loads = Loads(spark, folder)
+
+    def load(value, delivery, finish=True):
+        if own := loads.begin(delivery):
+            LoadTable(spark, f"{folder}/rows", SCHEMA, own, "part").add(table(SCHEMA, [(value, value)] * 2))
+            if finish:
+                loads.finish(own)
+
+    load(1, None)
+    load(2, Delivery("stream", 0), finish=False)
+    load(3, Delivery("other", 0))
+    load(4, Delivery("stream", 0))
+    load(5, Delivery("stream", 0))
+    load(6, None, finish=False)
+    stored = LoadTable(spark, f"{folder}/rows", SCHEMA, loads.last(), "part").read()
+    assert_same_rows(stored, [(1, 1), (3, 3), (4, 4)] * 2)
 
 
 def test_snapshots_share_the_partitions_that_they_do_not_replace(spark, table, folder):
     stored = SnapshotTable(spark, folder, SCHEMA, "part")
     stored.commit(table(SCHEMA, [(1, 1), (2, 2), (3, 3)]))
     untouched = stored.read([1]).inputFiles()
-    stored.commit(table(SCHEMA, [(20, 2)]), version=5, replacing=[2, 3])
-    stored.commit(table(SCHEMA, [(99, 2)]), version=5, replacing=[2])
+    stored.commit(table(SCHEMA, [(20, 2)]), replacing=[2, 3])
     assert_same_rows(stored.read(), [(1, 1), (20, 2)])
-    assert_same_rows(stored.read(before=5), [(1, 1), (2, 2), (3, 3)])
     assert stored.read([1]).inputFiles() == untouched
-    assert stored.superseded_folders(keep_versions=1) == []
-    stored.commit(table(SCHEMA, [(7, 7)]))
-    assert len(stored.superseded_folders(keep_versions=1)) == 2
+    assert [path[-6:] for path in stored.superseded_folders(keep_versions=1)] == ["part=2", "part=3"]
 
 
 def test_a_failed_commit_leaves_the_last_snapshot(spark, table, folder):
     stored = SnapshotTable(spark, folder, SCHEMA, "part")
-    stored.commit(table(SCHEMA, [(1, 1)]), version=3)
+    stored.commit(table(SCHEMA, [(1, 1)]))
     with pytest.raises(Exception, match="lost"):
         stored.commit(spark.range(9).select(F.raise_error("lost").cast("int").alias("id"), F.lit(1).alias("part")))
     with pytest.raises(ValueError, match="outside"):
         stored.commit(table(SCHEMA, [(2, 1)]), replacing=[2])
-    with pytest.raises(ValueError, match="past version"):
-        stored.commit(table(SCHEMA, [(2, 1)]), version=2)
     assert_same_rows(stored.read(), [(1, 1)])
 
 
+def test_upserts_merge_their_small_runs_and_leave_the_large_one_alone(spark, table, folder):
+    stored, expected = KeyedTable(spark, folder, SCHEMA, ["id"], ["id"]), dict.fromkeys(range(20_000), 0)
+    stored.upsert(table(SCHEMA, expected.items()))
+    large_run = set(stored.read().inputFiles())
+    for step in range(1, MOST_RUNS + 4):
+        changes = {step % 3: -step, 30_000 + step: step}
+        stored.upsert(table(SCHEMA, changes.items()))
+        expected |= changes
+    assert_same_rows(stored.read(), list(expected.items()))
+    assert_same_rows(stored.read(F.col("id") < 3, table("id int", [(1,), (1,), (7,)])), [(1, expected[1])])
+    assert large_run <= set(stored.read().inputFiles())
+    assert len(stored.commits.latest()) < MOST_RUNS and stored.superseded_folders()
+
+
+@pytest.mark.parametrize(
+    ("kind", "value"), [("bigint", int), ("string", "it's é{:09}".format), ("timestamp", lambda n: at(n + 1e-6))]
+)
+def test_ranges_hold_all_values_and_leave_out_the_wide_gaps(table, kind, value):
+    inside = [value(number) for number in (*range(0, 12_000, 61), 9_000_000)]
+    ranges = Ranges.of(table(f"key {kind}", [(key,) for key in (*inside, None)]), "key")
+    stored = table(f"key {kind}", [(key,) for key in (*inside, value(5_000_000))])
+    assert len(ranges.bounds) == MOST_RANGES
+    assert_same_rows(stored.where(ranges.hold("key")), [(key,) for key in inside])
+    assert stored.where(Ranges.of(stored.limit(0), "key").hold("key")).count() == 0
+
+
+def test_a_live_table_is_swept_between_appends(spark, table, folder):
+    schema = "id int, ts timestamp, log_date date"
+    stored = EventTable(spark, folder, schema, "ts")
+
+    def add(*seconds):
+        stored.add_new(table(schema, [(second, at(second), at(second).date()) for second in seconds]), ["id"])
+        return sorted(row.id for row in stored.read().collect())
+
+    assert add(-90_000, -5, 10, 20) == [-90_000, -5, 10, 20]
+    stored.expire(at(20))
+    stored.expire(at(0))
+    assert add(-5, 15, 20, 30) == [20, 30]
+    assert stored.expired_folders() == [f"{folder}/log_date=2025-03-29", f"{folder}/log_date=2025-03-30"]
+
+
 def test_a_single_file_is_divided_into_batches_without_loss(spark, small_data):
     batches = read_in_batches(spark, small_data, "order_requests", batches=4)
     assert len(batches) == 4
@@ -97,17 +167,17 @@ def test_a_single_file_is_divided_into_batches_without_loss(spark, small_data):
 def test_feature_store_does_not_depend_on_order_or_retries(spark, odd_data, folder):
     store = FeatureStore(spark, folder)
     batches = [to_records(batch) for batch in read_in_batches(spark, odd_data, "card_transactions")]
-    for load_id, batch in [(0, 2), (1, 0), (1, 0), (2, 1)]:
-        store.ingest(batches[batch], load_id)
-    store.upsert_online(batches[2], load_id=3)
-    history = rows_of(store.history.read().drop("load_id"))
+    for number, batch in [(0, 2), (1, 0), (1, 0), (2, 1)]:
+        store.ingest(batches[batch], Delivery("test", number))
+    store.ingest(batches[2], history=False)
+    history = rows_of(store.history())
     assert_same_rows(history, run_sql(FEATURE_STORE_INGEST, odd_data))
-    assert_same_rows(store.online.read().drop("event_date"), run_sql(ONLINE_FEATURES_UPSERT, odd_data))
-    reasons = [row.reject_reason for row in store.refused.read().collect()]
+    assert_same_rows(store.online(), run_sql(ONLINE_FEATURES_UPSERT, odd_data))
+    reasons = [row.reject_reason for row in store.refused().collect()]
     assert set(reasons) == {"missing:transaction_id", "missing:event_time"}
     assert len(history) + len(reasons) == len(odd_rows()["card_transactions"])
     with pytest.raises(ValueError, match="must have the fields"):
-        store.append_history(batches[0].drop("hour_sin"), load_id=4)
+        store.ingest(batches[0].drop("hour_sin"))
 
 
 def test_ingesting_logs_again_adds_nothing(spark, odd_data, folder):
@@ -121,6 +191,7 @@ def test_predictions_expire_just_after_their_time(spark, odd_data, folder):
     assert_same_rows(retention.expire_predictions(spark, folder, PREDICTION_SWEEP_TIME), kept)
     later = retention.expire_predictions(spark, folder, PREDICTION_SWEEP_TIME + timedelta(seconds=0.5))
     assert_same_rows(later, [row for row in odd_rows()["prediction_log"] if row[2] in (None, 1745744401)])
+    assert_same_rows(read_log(spark, folder), later)
 
 
 def test_telemetry_is_swept_in_place(spark, odd_data, folder):
@@ -134,5 +205,6 @@ def test_telemetry_is_swept_in_place(spark, odd_data, folder):
     young_rows = [row for row in odd_rows()["metric_samples"] if row[9] >= at(-120)]
     assert_same_rows(metrics.read().drop("data_date"), young_rows)
     assert metrics.read([date(2025, 3, 31)]).inputFiles() == young_files
+    assert [path[-10:] for path in metrics.superseded_folders(keep_versions=1)] == ["2025-03-30"]
     assert retention.LOGS.table(spark, folder).read().count() == 0
     assert {row.dropped_rows for row in retention.expire_telemetry(spark, folder, sweep_time).collect()} == {0}

@@ -1,26 +1,36 @@
 """Every stream is stopped halfway through a batch and resumed, on shuffled input full of redeliveries."""
 
-from datetime import timedelta
-
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from fraudlens.operators.baseline import exact_baseline
+from fraudlens.operators.feature_group import to_records
 from fraudlens.operators.features import engineer_features
 from fraudlens.operators.predictions import typed_predictions
+from fraudlens.operators.tasks import request_outcomes
 from fraudlens.plans.feature_store import FeatureStore
+from fraudlens.plans.feedback import DecisionLedger
 from fraudlens.plans.orders import OrderBook
 from fraudlens.plans.serving import ScoringDesk
-from fraudlens.plans.tasks import TaskStore
+from fraudlens.plans.tasks import TaskStore, apply_task_requests
 from fraudlens.plans.telemetry import log_table
-from fraudlens.queries import drift_sql, feature_store_sql, health_sql, logs_sql, orders, orders_sql, scoring_sql
+from fraudlens.queries import (
+    drift_sql,
+    feature_store_sql,
+    health,
+    health_sql,
+    logs_sql,
+    orders,
+    orders_sql,
+    quality_sql,
+    scoring_sql,
+)
 from fraudlens.schemas import TABLES
+from fraudlens.sources.commits import CommitLog, Loads
 from fraudlens.sources.deliveries import read_as_stream, read_in_batches
 from fraudlens.sources.registry import Deployment
-from fraudlens.sources.snapshots import CommitLog
-from fraudlens.sources.tables import AppendTable, read_table
-from fraudlens.streaming import drift, ingest, paging, rollups, tasks
+from fraudlens.sources.tables import EventTable, read_table
+from fraudlens.streaming import drift, ingest, paging, rollups
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.failures import fail_once
 from tests.odd_tables import at, odd_rows, write_file, write_table
@@ -40,25 +50,31 @@ def stream(spark, odd_data):
 
 def test_scoring(spark, odd_data, stream, folder, monkeypatch):
     models = Deployment.of(read_table(spark, odd_data, "model_registry")).models()
-    fail_once(monkeypatch, AppendTable, "add_new", call=5, afterwards=False)
+    fail_once(monkeypatch, EventTable, "add_new", call=5, afterwards=False)
     stop_and_resume(lambda: ingest.start_scoring(stream("score_requests"), models, folder))
     desk = ScoringDesk(spark, folder)
-    assert_same_rows(desk.answers.read().drop("log_date"), run_sql(scoring_sql.STREAM_SCORE, odd_data))
+    assert_same_rows(desk.answers(), run_sql(scoring_sql.STREAM_SCORE, odd_data))
     assert_same_rows(desk.log.read(), run_sql(scoring_sql.LOG_PREDICTIONS, odd_data))
-    assert desk.rejected.read().count() + desk.log.read().count() == desk.answers.read().count()
+    assert desk.rejected.read().count() + desk.log.read().count() == desk.answers().count()
 
 
 def test_feature_store(spark, odd_data, stream, folder, monkeypatch):
-    fail_once(monkeypatch, CommitLog, "add", call=2, afterwards=False)
+    fail_once(monkeypatch, Loads, "finish", call=2, afterwards=False)
     stop_and_resume(lambda: ingest.start_feature_store(stream("card_transactions"), folder))
     store = FeatureStore(spark, folder)
-    assert_same_rows(store.history.read().drop("load_id"), run_sql(feature_store_sql.FEATURE_STORE_INGEST, odd_data))
-    online = store.online.read().drop("event_date")
-    assert_same_rows(online, run_sql(feature_store_sql.ONLINE_FEATURES_UPSERT, odd_data))
+    assert_same_rows(store.history(), run_sql(feature_store_sql.FEATURE_STORE_INGEST, odd_data))
+    assert_same_rows(store.online(), run_sql(feature_store_sql.ONLINE_FEATURES_UPSERT, odd_data))
+
+
+def test_label_feedback(spark, odd_data, stream, folder, monkeypatch):
+    models = Deployment.of(read_table(spark, odd_data, "model_registry")).models()
+    fail_once(monkeypatch, Loads, "finish", call=2, afterwards=False)
+    stop_and_resume(lambda: ingest.start_label_feedback(stream("card_transactions"), models, folder))
+    assert_same_rows(DecisionLedger(spark, folder).daily_record(), run_sql(quality_sql.STREAM_LABEL_FEEDBACK, odd_data))
 
 
 def test_log_ingest(spark, odd_data, stream, folder, monkeypatch):
-    fail_once(monkeypatch, AppendTable, "add_new", call=2, afterwards=True)
+    fail_once(monkeypatch, EventTable, "add_new", call=2, afterwards=True)
     stop_and_resume(lambda: ingest.start_log_ingest(stream("container_logs"), f"{folder}/entries", folder))
     entries = log_table(spark, f"{folder}/entries").read().drop("log_date")
     assert_same_rows(entries, run_sql(logs_sql.CONTAINER_LOG_INGEST, odd_data))
@@ -66,7 +82,7 @@ def test_log_ingest(spark, odd_data, stream, folder, monkeypatch):
 
 def test_orders_are_numbered_by_batch_and_then_by_time(spark, odd_data, stream, folder, monkeypatch):
     users, products = read_table(spark, odd_data, "shop_users"), read_table(spark, odd_data, "shop_products")
-    fail_once(monkeypatch, CommitLog, "add", call=2, afterwards=False)
+    fail_once(monkeypatch, Loads, "finish", call=2, afterwards=False)
     stop_and_resume(lambda: ingest.start_orders(stream("order_requests"), users, products, folder))
 
     batches = list(enumerate(read_in_batches(spark, odd_data, "order_requests")))
@@ -86,7 +102,7 @@ def test_orders_are_numbered_by_batch_and_then_by_time(spark, odd_data, stream,
     ],
 )
 def test_rollups(spark, odd_data, stream, folder, monkeypatch, rollup, name, statement, afterwards):
-    fail_once(monkeypatch, CommitLog, "add", call=3, afterwards=afterwards)
+    fail_once(monkeypatch, Loads, "finish", call=2, afterwards=afterwards)
     stop_and_resume(lambda: rollups.start_rollup(rollup, stream(name), folder))
     assert_same_rows(rollup.read(spark, folder), run_sql(statement, odd_data))
 
@@ -125,37 +141,74 @@ def test_silence_clears_an_alarm_and_late_requests_withdraw_it(spark, deliver, f
     assert changes_after(*[(number, 3001, "shop", 200) for number in range(10, 109)]) == []
 
 
-def test_task_lists_are_right_after_every_batch(spark, deliver, folder, monkeypatch):
-    in_order = sorted(set(odd_rows()["task_requests"]), key=lambda row: (row[1], row[0]))
-    late = [row for row in in_order[:300] if row[2] == 2]
-    batches = [[row for row in in_order[:300] if row not in late], in_order[300:600], in_order[590:] + late]
-    fail_once(monkeypatch, CommitLog, "add", call=5, afterwards=True)
-    seen = []
-    for batch in batches:
-        inbox = deliver("task_requests", batch)
-        if batch is batches[-1]:
-            stop_and_resume(lambda: tasks.start_task_lists(inbox, folder, shards=3))
-        else:
-            tasks.start_task_lists(inbox, folder, shards=3).awaitTermination()
-        seen += batch
-        assert_same_rows(TaskStore(spark, folder, shards=3).state().tasks, replay(seen)[1])
+def reset_checkpoint(tmp_path):
+    (tmp_path / "checkpoint").rename(tmp_path / "old-checkpoint")
 
 
-@pytest.mark.parametrize(
-    ("pages", "name", "clock", "statement"),
-    [
-        pytest.param(paging.error_pages, "http_requests", 1, health_sql.STREAM_ERROR_ALARM, id="errors"),
-        pytest.param(paging.cpu_pages, "metric_samples", 9, health_sql.STREAM_CPU_ALARMS, id="cpu"),
-    ],
-)
-def test_pages_for_punctual_events_equal_the_batch_result(spark, odd_data, tmp_path, pages, name, clock, statement):
-    rows = sorted(odd_rows()[name], key=lambda row: row[clock])
-    write_table(tmp_path / f"{name}.parquet", name, rows + rows[:50])
-    writer = pages(read_as_stream(spark, str(tmp_path), name)).writeStream.trigger(availableNow=True)
-    writer.start(f"{tmp_path}/pages", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
-
-    settled = rows[-1][clock] - timedelta(minutes=20)
-    sent = spark.read.parquet(f"{tmp_path}/pages").where(F.col("period_start") < settled)
-    expected = rows_of(run_sql(f"SELECT job, period_start, new_state FROM ({statement})", odd_data))
-    assert len(expected) > 4
-    assert_same_rows(sent.drop("old_state"), [change for change in expected if change[1] < settled])
+def test_a_stream_on_backfilled_orders_loses_none_even_with_a_new_checkpoint(spark, table, odd_data, deliver, tmp_path):
+    rows, book = odd_rows()["order_requests"], OrderBook(spark, str(tmp_path))
+    shop = read_table(spark, odd_data, "shop_users"), read_table(spark, odd_data, "shop_products")
+    book.take(table(TABLES["order_requests"], rows[0::3]), *shop)
+    ingest.start_orders(deliver("order_requests", rows[1::3]), *shop, book.folder).awaitTermination()
+    reset_checkpoint(tmp_path)
+    ingest.start_orders(deliver("order_requests", rows[2::3]), *shop, book.folder).awaitTermination()
+    expected = run_sql(orders_sql.ORDER_INTAKE, odd_data)
+    assert_same_rows(book.orders().drop("order_id"), expected.drop_columns("order_id"))
+    assert_same_rows(book.orders().select("order_id"), expected.select(["order_id"]))
+
+
+def test_a_stream_on_backfilled_features_overwrites_none(spark, table, odd_data, deliver, folder):
+    rows, store = odd_rows()["card_transactions"], FeatureStore(spark, folder)
+    store.ingest(to_records(table(TABLES["card_transactions"], rows[0::2])))
+    ingest.start_feature_store(deliver("card_transactions", rows[1::2]), folder).awaitTermination()
+    assert_same_rows(store.history(), run_sql(feature_store_sql.FEATURE_STORE_INGEST, odd_data))
+    assert_same_rows(store.online(), run_sql(feature_store_sql.ONLINE_FEATURES_UPSERT, odd_data))
+
+
+def test_backfilled_task_lists_are_right_after_every_batch(spark, deliver, tmp_path, folder, monkeypatch):
+    in_order = sorted(set(odd_rows()["task_requests"]), key=lambda row: (row[1], row[0]))
+    late = [row for row in in_order[:300] if row[2] == 2 or row[0] % 40 == 0]
+    seen, store = [row for row in in_order[:300] if row not in late], TaskStore(spark, folder)
+    apply_task_requests(spark, write_table(tmp_path / "backfill", "task_requests", seen), folder)
+    ingest.start_task_lists(deliver("task_requests", in_order[300:600]), folder).awaitTermination()
+    assert_same_rows(store.tasks(), replay(seen + in_order[300:600])[1])
+
+    reset_checkpoint(tmp_path)
+    inbox = deliver("task_requests", in_order[590:] + late)
+    fail_once(monkeypatch, Loads, "finish", call=1, afterwards=False)
+    stop_and_resume(lambda: ingest.start_task_lists(inbox, folder))
+    outcomes, live = replay(in_order)
+    assert_same_rows(store.tasks(), live)
+    assert_same_rows(request_outcomes(store.trail()), outcomes)
+
+
+def test_a_page_waits_and_is_retracted_when_late_requests_undo_it(spark, deliver, folder, monkeypatch):
+    def start(*requests):
+        rows = [(number, at(second), "shop", "dev", "pod", "/", "GET", status, 0.1) for number, second, status in requests]
+        return paging.ERROR_PAGER.start(deliver("http_requests", rows), folder)
+
+    def sent():
+        return rows_of(paging.ERROR_PAGER.messages(spark, folder).select("kind", "period_start", "new_state"))
+
+    start((1, 0, 500), (2, 300, 500), (3, 1199.999999, 200)).awaitTermination()
+    assert sent() == []
+    fail_once(monkeypatch, Loads, "finish", call=1, afterwards=True)
+    stop_and_resume(lambda: start((4, 1200, 200)))
+    assert sent() == [("page", at(300), "ALARM")]
+    start(*[(number, 1, 200) for number in range(10, 109)]).awaitTermination()
+    paging.ERROR_PAGER.flush(spark, folder)
+    assert sent() == [("page", at(300), "ALARM"), ("retraction", at(300), "ALARM")]
+    assert paging.ERROR_PAGER.messages(spark, folder).select("message_id").distinct().count() == 2
+
+
+def test_standing_pages_are_the_changes_of_the_alarm(spark, odd_data):
+    standing = health.stream_alarm_pages(spark, odd_data)
+    assert_same_rows(standing.drop("pages", "retractions").toArrow(), run_sql(health_sql.STANDING_PAGES, odd_data))
+
+
+def test_punctual_samples_are_paged_without_retractions(spark, odd_data, tmp_path, folder):
+    write_table(tmp_path / "metric_samples.parquet", "metric_samples", sorted(odd_rows()["metric_samples"], key=lambda r: r[9]))
+    paging.CPU_PAGER.start(read_as_stream(spark, folder, "metric_samples"), folder).awaitTermination()
+    paging.CPU_PAGER.flush(spark, folder)
+    expected = run_sql(f"SELECT 'page', job, period_start, new_state FROM ({health_sql.STREAM_CPU_ALARMS})", odd_data)
+    assert_same_rows(paging.CPU_PAGER.messages(spark, folder).drop("message_id", "alarm_name"), expected)

@@ -1,17 +1,22 @@
 import pytest
 
-from fraudlens.operators.tasks import TASK_SCHEMA, apply_changes, number_new_tasks, parse_requests, request_outcomes
-from fraudlens.plans.tasks import TaskStore, merge_days, rebuild_tasks
+from fraudlens.operators import tasks
+from fraudlens.operators.tasks import TASK_SCHEMA, number_new_tasks, parse_requests, request_outcomes, with_undo
+from fraudlens.plans.tasks import TaskStore, apply_task_requests, merge_days
 from fraudlens.queries.tasks_sql import TASK_DAILY_MERGE
 from fraudlens.schemas import TABLES
-from fraudlens.sources.snapshots import CommitLog
+from fraudlens.sources.commits import Loads
 from fraudlens.sources.tables import table_path
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.failures import Outage, fail_once
-from tests.odd_tables import at, odd_rows
+from tests.odd_tables import at, odd_rows, write_table
 from tests.task_model import replay
 
 
+def live_after(trail):
+    return rows_of(tasks.states_after(trail).where("live").drop("live"))
+
+
 def log(table, calls):
     return table(TABLES["task_requests"], [(step, at(0), 1, *call) for step, call in enumerate(calls)])
 
@@ -33,34 +38,41 @@ def test_requests_against_a_list_that_already_has_tasks(table):
     ]
     stored = table(TASK_SCHEMA, [(1, 1, "one", False), (1, 2, "two", False)])
     counters = table("list_id bigint, next_task_no bigint", [(1, 3)])
-    numbered = number_new_tasks(parse_requests(log(table, [call for call, _ in steps])), counters)
-    assert [row[2:] for row in rows_of(request_outcomes(numbered, stored))] == [outcome for _, outcome in steps]
-    assert [row[1:3] for row in rows_of(apply_changes(numbered, stored))] == [(2, "two"), (3, "three"), (4, "four")]
+    trail = with_undo(number_new_tasks(parse_requests(log(table, [call for call, _ in steps])), counters), stored)
+    assert [row[2:] for row in rows_of(request_outcomes(trail))] == [outcome for _, outcome in steps]
+    assert rows_of(tasks.states_after(trail).select("task_no", "title", "live")) == [
+        (1, "one", False),
+        (3, "three", True),
+        (4, "four", True),
+    ]
 
 
 @pytest.mark.parametrize(("atomic", "title"), [(False, "new"), (True, "old")])
 def test_a_bad_done_keeps_the_new_title_unless_patches_are_atomic(table, atomic, title):
     requests = log(table, [("POST", None, '{"title": "old"}'), ("PUT", 1, '{"title": "new", "done": "yes"}')])
-    assert rows_of(apply_changes(number_new_tasks(parse_requests(requests, atomic)))) == [(1, 1, title, False)]
+    assert live_after(with_undo(number_new_tasks(parse_requests(requests, atomic)))) == [(1, 1, title, False)]
 
 
 def test_rebuilding_equals_taking_the_requests_one_by_one(spark, odd_data, folder, many_tasks):
-    outcomes, tasks = replay(odd_rows()["task_requests"])
-    assert_same_rows(rebuild_tasks(spark, table_path(odd_data, "task_requests"), folder), tasks)
+    outcomes, live = replay(odd_rows()["task_requests"])
+    assert_same_rows(apply_task_requests(spark, table_path(odd_data, "task_requests"), folder), live)
     assert_same_rows(spark.read.parquet(f"{folder}/outcomes"), outcomes)
-    for stored in spark.read.parquet(f"{folder}/lists").collect():
+    for stored in TaskStore(spark, folder).lists().collect():
         assert stored.next_task_no == 1 + sum(outcome[1:3] == (stored.list_id, 201) for outcome in outcomes)
 
 
-def test_daily_merges_resume_after_a_stop_and_are_not_repeated(spark, odd_data, folder, monkeypatch):
-    requests = table_path(odd_data, "task_requests")
-    fail_once(monkeypatch, CommitLog, "add", call=3, afterwards=True)
+def test_daily_merges_resume_after_a_stop_and_take_late_requests(spark, odd_data, tmp_path, folder, monkeypatch):
+    rows = odd_rows()["task_requests"]
+    punctual = write_table(tmp_path / "punctual", "task_requests", [row for row in rows if row[1] >= at(-86400) or row[0] % 5])
+    fail_once(monkeypatch, Loads, "finish", call=2, afterwards=False)
     with pytest.raises(Outage):
-        merge_days(spark, requests, folder)
+        merge_days(spark, punctual, folder)
     store = TaskStore(spark, folder)
-    assert len(store.lists.commits.versions()) == 1
-    merged_days = {row.merge_date for row in merge_days(spark, requests, folder, now=at(7200)).collect()}
-    assert max(merged_days) == at(-1).date()
-    for _ in range(2):
-        assert_same_rows(merge_days(spark, requests, folder), run_sql(TASK_DAILY_MERGE, odd_data))
-    assert_same_rows(store.state().tasks, replay(odd_rows()["task_requests"])[1])
+    assert {row.merge_date for row in tasks.daily_totals(store.trail()).collect()} == {at(-86401).date()}
+    merge_days(spark, punctual, folder)
+
+    assert_same_rows(merge_days(spark, table_path(odd_data, "task_requests"), folder), run_sql(TASK_DAILY_MERGE, odd_data))
+    assert_same_rows(store.tasks(), replay(rows)[1])
+    merged = store.loads.last()
+    merge_days(spark, table_path(odd_data, "task_requests"), folder)
+    assert store.loads.last() == merged

@@ -1,4 +1,5 @@
 import math
+from datetime import timedelta
 from functools import partial
 
 import numpy as np
@@ -7,7 +8,9 @@ import pytest
 from fraudlens.operators.features import engineer_features, labelled_examples
 from fraudlens.operators.sampling import stratified_split
 from fraudlens.operators.scoring import score_features
+from fraudlens.operators.training import TrainingSet
 from fraudlens.plans import retraining, training
+from fraudlens.plans.monitoring import check_drift
 from fraudlens.plans.publishing import published_metrics
 from fraudlens.queries import training as queries
 from fraudlens.queries.drift import CHECK_TIME, store_baseline
@@ -16,6 +19,7 @@ from fraudlens.schemas import FEATURES
 from fraudlens.session import side_by_side
 from fraudlens.sources import files
 from fraudlens.sources.artifacts import load_bundle
+from fraudlens.sources.baselines import BaselineStore
 from fraudlens.sources.exchange import write_csv
 from fraudlens.sources.registry import ModelRegistry
 from fraudlens.sources.tables import read_table, table_path
@@ -70,6 +74,17 @@ def test_each_full_size_model_ranks_held_out_rows_better_than_velocity_alone(spa
         assert rank_auc(scored.is_fraud, scored.fraud_probability) > floor
 
 
+def test_models_do_not_depend_on_how_the_input_is_divided(spark, odd_data):
+    examples = labelled_examples(engineer_features(read_table(spark, odd_data, "card_transactions")))
+
+    def fitted(partitions):
+        rows = TrainingSet.of(examples.repartition(partitions))
+        regression, trees, network = (trainer(rows).stages[-1] for trainer in QUICK_TRAINERS.values())
+        return np.r_[regression.coefficients, trees.featureImportances.toArray(), network.weights]
+
+    np.testing.assert_allclose(*side_by_side(spark, partial(fitted, 2), partial(fitted, 8)), atol=1e-6)
+
+
 def test_a_run_records_the_metrics_of_its_saved_bundle(spark, odd_data, folder):
     features = engineer_features(read_table(spark, odd_data, "card_transactions"))
     write_csv(features, f"{folder}/features")
@@ -114,6 +129,17 @@ def test_workflow_resumes_after_a_failed_stage_and_registers_once(spark, odd_dat
     assert rows_of(added.select("model_type", "approval_status")) == [(best.model_type, "PendingManualApproval")]
     assert training.run_log(spark, f"{folder}/runs").read().count() == 3
     assert published_metrics(spark, folder).read().count() == 5
+    assert [row.model_version for row in BaselineStore(spark, folder).table.read().collect()] == [3]
+
+
+def test_stages_of_other_raw_files_are_not_resumed(spark, tmp_path, folder):
+    def raw(count):
+        rows = [(f"t{number}", 1.0 + number, 1, "gas", 0, 1.0, 50, number % 2, None) for number in range(count)]
+        return write_table(tmp_path / "raw", "card_transactions", rows)
+
+    with pytest.raises(RuntimeError, match="went away"):
+        training.train_and_select(spark, raw(10), folder, trainers={"any": broken_trainer})
+    assert training.train_and_select(spark, raw(50), folder, trainers=only("boosted_trees")).first().train_rows == 40
 
 
 def test_nothing_is_trained_without_both_classes(spark, tmp_path):
@@ -154,6 +180,20 @@ def test_drift_triggers_a_retraining_that_registers_only_a_better_model(spark, r
     assert (notice["trigger_reason"], notice["cause"]) == (outcome.trigger_reason, None)
 
 
+def test_checks_after_a_retraining_use_its_baseline(spark, odd_data, retrain, folder):
+    retrain(folder, trainers=only("boosted_trees"))
+    assert BaselineStore(spark, folder).in_force(CHECK_TIME) is None
+    later = CHECK_TIME + timedelta(minutes=1)
+    report = check_drift(spark, table_path(odd_data, "prediction_log"), "no/such/baseline.json", "raw", folder, later)
+    assert len(report.first().psi_scores) == 6
+
+
+def test_the_retraining_query_trains_on_the_given_tables(spark, odd_data):
+    outcome = queries.retrain_on_drift(spark, odd_data, trainers=only("logistic_regression")).first()
+    assert (outcome.outcome, outcome.model_type, outcome.registered) == ("succeeded", "logistic_regression", True)
+
+
 def test_a_failed_retraining_is_reported_with_its_cause(spark, retrain, folder):
     assert retrain(folder, trainers={"any": broken_trainer}).first()[2:] == ("failed", 0.6, None, None, False)
     assert "went away" in files.read_json(spark, f"{folder}/notices/drift-20250401T000000Z.json")["cause"]
+    assert BaselineStore(spark, folder).in_force() is None
