@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import evaluated_once, let
-from fraudlens.llm.rows import attach, callers, packed, unpacked
+from fraudlens.llm.rows import attach, callers, packed, side_table, unpacked
 from fraudlens.session import staged
 
 _DOCUMENT = ("doc_order", "text_hash")
@@ -87,16 +87,16 @@ def _later_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     )
     fingerprints = let(F.sort_array(_windows(F.col("lines"), min_lines, min_words)), _winnow)
     positions = staged(hashed.select(*_DOCUMENT, F.inline(fingerprints)), "fingerprints")
-    shared = staged(positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"), "shared")
+    shared = side_table(positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"), "shared")
     joined = attach(positions, shared, "fingerprint", how="left_semi")
     extended = joined.select(*_DOCUMENT, "fingerprint", F.inline("extensions"))
 
     place = F.struct(*_DOCUMENT, "first")
     matches = extended.groupBy("fingerprint", "content").agg(F.min(place).alias("origin"), F.count("*").alias("count"))
-    origins = staged(matches.where(F.col("count") > 1).drop("count"), "origins")
+    origins = side_table(matches.where(F.col("count") > 1).drop("count"), "origins")
     later = attach(extended, origins, "fingerprint", "content", how="inner").where(place > F.col("origin"))
     lines = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
-    return staged(later.groupBy(*_DOCUMENT).agg(F.sort_array(lines).alias("deleted")), "deletions")
+    return side_table(later.groupBy(*_DOCUMENT).agg(F.sort_array(lines).alias("deleted")), "deletions")
 
 
 def _without_lines(text: Column, deleted: Column) -> Column:

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.markup import HEADINGS, TEXT_TAGS, Block, Element, Page, read_page
-from fraudlens.llm.rows import attach, text_or_empty
+from fraudlens.llm.rows import attach, side_table, text_or_empty
 from fraudlens.llm.suffixes import pages_covering
-from fraudlens.session import shuffle_partitions, staged
+from fraudlens.session import shuffle_partitions
 
 # Pages take far longer to parse than to shuffle, so tasks are sized by their groups.
 GROUPS_PER_TASK = 6
@@ -168,7 +168,7 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     host = F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1)
     hosted = pages.select("page_id", "url", text_or_empty("html").alias("html"), host.alias("host"))
     needed = F.greatest(F.count("*") / rules.group_pages, F.sum(F.octet_length("html")) / rules.group_bytes)
-    hosts = staged(hosted.groupBy("host").agg(needed.alias("needed")), "hosts")
+    hosts = side_table(hosted.groupBy("host").agg(needed.alias("needed")), "hosts")
     large_hosts = hosts.where(F.col("needed") > 1).select("host", F.ceil("needed").alias("groups"))
     group = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("groups", F.lit(1)))
     grouped = attach(hosted, large_hosts, "host").withColumn("group", group).drop("groups")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import evaluated_once
 from fraudlens.functions.numbers import seeded_hash, uniform_draw
-from fraudlens.llm.rows import attach, packed, text_or_empty, unpacked
-from fraudlens.session import shuffle_partitions, staged
+from fraudlens.llm.rows import attach, packed, side_table, text_or_empty, unpacked
+from fraudlens.session import shuffle_partitions
 
 Weights = Mapping[str | None, float]
 
@@ -67,7 +67,7 @@ def repetition_rates(
         raise ValueError("epochs must be finite and not negative.")
     weight = F.pow("size", smoothing) if weights is None else _given_weight(weights)
     sizes = docs.groupBy("source").agg(F.sum(F.octet_length(text_or_empty()) + 1).alias("size"))
-    sources = staged(sizes.withColumn("weight", weight), "sources")
+    sources = side_table(sizes.withColumn("weight", weight), "sources")
     all_sizes, all_weights = sources.agg(F.sum("size"), F.sum("weight")).first()
     share = F.col("weight") / (all_weights or 1.0)
     rate = share * float(epochs * (all_sizes or 0)) / F.col("size")

@@ -10,6 +10,7 @@
 No bucket is capped or sampled, a cell's size is bounded, and it emits one link per member, not pairs.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.components import connected_components, lowest_reachable
 from fraudlens.llm.min_max_hash import Banding, shingle_sets
-from fraudlens.llm.rows import attach, packed, text_or_empty, unpacked, with_computed
+from fraudlens.llm.rows import attach, packed, side_table, text_or_empty, unpacked, with_computed
 from fraudlens.session import shuffle_partitions, staged
 
 # A block holds about this many shingles, or ``Likeness.block_sets`` sets if those are fewer.
 BLOCK_SHINGLES = 2**18
 
+SHINGLES_PER_TASK = 2**21
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -69,8 +71,11 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return staged(with_computed(texts, F.col("text"), schema, sketch, ["text"]), "sketches")
 
 
-def _full_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    wanted = attach(texts, staged(nodes.distinct(), "candidates"), "node", how="left_semi").distinct()
+def _full_sets(texts: DataFrame, partners: DataFrame, width: int) -> DataFrame:
+    """Shingle the texts again that share a bucket; storing all sets at first would take twice the corpus."""
+    nodes = side_table(partners.groupBy("node").agg(F.max("n_shingles").alias("size")), "candidates")
+    tasks = math.ceil((nodes.agg(F.sum("size")).first()[0] or 1) / SHINGLES_PER_TASK)
+    wanted = attach(texts, nodes.select("node"), "node", how="left_semi").distinct().coalesce(tasks)
     sets = with_computed(
         wanted, F.col("text"), "shingles array<bigint>", lambda chunk: [_as_lists(shingle_sets(chunk, width))], ["text"]
     )
@@ -102,7 +107,7 @@ def _confirmed_links(cells: DataFrame, sets: DataFrame, likeness: Likeness) -> D
         return pa.table({"left": nodes[nodes != roots], "right": roots[nodes != roots]})
 
     seated = attach(cells, sets, "node", how="inner").repartition(shuffle_partitions(cells.sparkSession), "cell")
-    return staged(seated.groupBy("cell").applyInArrow(link, "left bigint, right bigint"), "links")
+    return side_table(seated.groupBy("cell").applyInArrow(link, "left bigint, right bigint"), "links")
 
 
 def _blocks(likeness: Likeness, counts: Column | bool = True) -> Column:
@@ -119,8 +124,8 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members of all buckets that have several, each with the bucket's first as ``pivot``."""
     members = originals.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     firsts = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    pivots = staged(firsts.where(F.col("pivot") < F.col("last")).drop("last"), "pivots")
-    return staged(attach(members, pivots, "bucket", how="inner"), "buckets")
+    pivots = side_table(firsts.where(F.col("pivot") < F.col("last")).drop("last"), "pivots")
+    return side_table(attach(members, pivots, "bucket", how="inner"), "buckets")
 
 
 def _pivot_cells(partners: DataFrame, split: DataFrame) -> DataFrame:
@@ -136,10 +141,10 @@ def _unsettled(members: DataFrame, centres: DataFrame) -> DataFrame:
     labelled = attach(members, centres, "node").withColumn("centre", F.coalesce("centre", "node"))
     largest = F.max_by("centre", F.struct("count", "centre")).alias("anchor")
     buckets = labelled.groupBy("bucket", "centre").count().groupBy("bucket").agg(largest, F.count("*").alias("parts"))
-    anchors = staged(buckets.where(F.col("parts") > 1).drop("parts"), "anchors")
+    anchors = side_table(buckets.where(F.col("parts") > 1).drop("parts"), "anchors")
     is_outsider = (F.col("centre") != F.col("anchor")).alias("is_outsider")
     anchored = attach(labelled, anchors, "bucket", how="inner").select("anchor", "node", "n_shingles", is_outsider)
-    return staged(anchored.distinct(), "unsettled")
+    return side_table(anchored.distinct(), "unsettled")
 
 
 def _within_reach(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -154,7 +159,7 @@ def _within_reach(members: DataFrame, sets: DataFrame, likeness: Likeness) -> Da
     )
     totals = tallies.groupBy("node", "set").agg(F.max("size").alias("size"), F.count("count").alias("private"))
     linkable = totals.where(likeness.is_reached(F.col("size") - F.col("private"), F.col("size"))).select("node")
-    return attach(members, staged(linkable, "linkable"), "node", how="left_semi")
+    return attach(members, side_table(linkable, "linkable"), "node", how="left_semi")
 
 
 def _outsider_cells(members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -163,7 +168,7 @@ def _outsider_cells(members: DataFrame, likeness: Likeness) -> DataFrame:
     sizes = members.groupBy("anchor").agg(
         _blocks(likeness, is_outsider).alias("outside"), _blocks(likeness, ~is_outsider).alias("inside")
     )
-    sized = attach(members, staged(sizes.where(outside > 0), "blocks"), "anchor", how="inner")
+    sized = attach(members, side_table(sizes.where(outside > 0), "blocks"), "anchor", how="inner")
     own = F.when(is_outsider, _block_of_node("outside")).otherwise(outside + _block_of_node("inside"))
     last_partner = F.when(is_outsider, outside + F.col("inside")).otherwise(outside) - 1
     seats = sized.withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
@@ -174,15 +179,15 @@ def _centres(texts: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataF
     """A ``centre`` of the component of every linked ``node``."""
     filled = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
     firsts = filled.groupBy("digest").agg(F.min("node").alias("original"), F.max("node").alias("last"))
-    traced = attach(filled, staged(firsts.where(F.col("original") < F.col("last")), "originals"), "digest")
+    traced = attach(filled, side_table(firsts.where(F.col("original") < F.col("last")), "originals"), "digest")
     is_copy = F.coalesce(F.col("original") < F.col("node"), F.lit(False))
     copies = traced.where(is_copy).select(F.col("node").alias("left"), F.col("original").alias("right"))
 
     members = _shared_buckets(traced.where(~is_copy))
-    partners = staged(members.drop("bucket").distinct(), "partners")
-    sets = _full_sets(texts, partners.select("node"), likeness.shingle_words)
-    split = staged(partners.groupBy("pivot").agg(_blocks(likeness).alias("blocks")).where("blocks > 1"), "split")
-    links = staged(copies, "copies").unionByName(_confirmed_links(_pivot_cells(partners, split), sets, likeness))
+    partners = side_table(members.drop("bucket").distinct(), "partners")
+    sets = _full_sets(texts, partners, likeness.shingle_words)
+    split = side_table(partners.groupBy("pivot").agg(_blocks(likeness).alias("blocks")).where("blocks > 1"), "split")
+    links = side_table(copies, "copies").unionByName(_confirmed_links(_pivot_cells(partners, split), sets, likeness))
     centres = connected_components(links)
     if split.isEmpty():
         return centres
@@ -203,8 +208,8 @@ def find_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), text_or_empty().alias("text"))
     sketches = _sketches(texts, likeness)
     centres = _centres(texts, sketches, likeness)
-    smallest = staged(centres.groupBy("centre").agg(F.min("node").alias("smallest")), "smallest")
-    labelled = attach(sketches, staged(attach(centres, smallest, "centre").drop("centre"), "components"), "node")
+    smallest = side_table(centres.groupBy("centre").agg(F.min("node").alias("smallest")), "smallest")
+    labelled = attach(sketches, side_table(attach(centres, smallest, "centre").drop("centre"), "components"), "node")
     component = F.coalesce("smallest", "node")
     kept = component.eqNullSafe(F.col("node")).alias("kept")
     return labelled.select(F.col("node").alias("doc_id"), "n_shingles", component.alias("component_id"), kept)
@@ -213,7 +218,7 @@ def find_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that ``find_groups`` keeps, unchanged. Of rows that share an id, one with the greatest text stays."""
     ids = find_groups(docs, likeness).groupBy("doc_id", "kept").count().dropna()
-    exceptions = staged(ids.where(~F.col("kept") | (F.col("count") > 1)).drop("count"), "exceptions")
+    exceptions = side_table(ids.where(~F.col("kept") | (F.col("count") > 1)).drop("count"), "exceptions")
     marked = attach(packed(docs, doc_id=F.col("doc_id").cast("bigint")), exceptions, "doc_id")
     single, repeated = unpacked(marked.where(F.col("kept").isNull())), unpacked(marked.where("kept"))
     if exceptions.where("kept").isEmpty():

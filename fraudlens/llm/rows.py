@@ -1,5 +1,6 @@
 """What all corpus operators share: carrying a caller's columns along, Arrow passes and skew-proof joins."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -11,12 +12,14 @@ from pyspark.sql.types import StructField, StructType
 
 from fraudlens.frames import as_struct
 from fraudlens.functions.columns import named
-from fraudlens.operators.lookups import join_dimension
+from fraudlens.operators.lookups import join_dimension, measured_bytes
+from fraudlens.session import persisted, staged
 
 _OWN = "own:"
 
 # Side tables of a corpus grow with it, so they are broadcast only while they are really small.
 BROADCAST_BYTES = 8 * 2**20
+SIDE_FILE_BYTES = 32 * 2**20
 
 # How many bytes of text, or items of lists, a task works on at a time.
 CHUNK_SIZE = 2**20
@@ -40,6 +43,12 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*(theirs | {name: value.alias(name) for name, value in results.items()}).values())
 
 
+def side_table(rows: DataFrame, label: str) -> DataFrame:
+    """Store what is mostly a small result of many tasks, in as many files as its size calls for."""
+    with persisted(rows):
+        return staged(rows.coalesce(math.ceil(measured_bytes(rows) / SIDE_FILE_BYTES) or 1), label)
+
+
 def attach(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
     """Join rows to a stored table with a unique key: by broadcast if it is small, else with hot keys salted."""
     return join_dimension(rows, table, key, BROADCAST_BYTES, how)
