@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.llm.rows import text_or_empty, with_computed
+from fraudlens.llm.rows import valid_text, with_computed
 
 Ranks = Mapping[bytes, int]
 
@@ -176,7 +176,7 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
         offsets = np.cumsum([0, *map(len, encoded)]) // np.dtype(np.int32).itemsize
         return [pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))]
 
-    return with_computed(docs, F.make_valid_utf8(text_or_empty()), "token_ids array<int>", encode_texts, ["text"])
+    return with_computed(docs, valid_text(), "token_ids array<int>", encode_texts, ["text"])
 
 
 def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:

@@ -147,7 +147,8 @@ def format_chats(
 
     A window has its ``conv_id``, the place of its ``first_turn`` (from 0), ``n_turns`` of its own after
     ``repeated_turns`` of context, ``n_tokens``, the ``text``, and ``loss_spans`` in code points, the end
-    excluded. ``tokens`` gives the length of a row's text, and is estimated by default.
+    excluded. ``tokens`` gives the length of a row's text, and is estimated by default. The turns are
+    read several times, so they should come from a stored table.
 
     A turn is never cut: one that does not fit gets a window of its own, marked ``over_budget``. The system
     turn that is retained is the conversation's first turn, if it takes at most half the budget. Null roles

@@ -10,9 +10,11 @@ every group, so every page is judged whole while no task holds a whole host.
 """
 
 import math
+import re
 from collections import Counter
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, takewhile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.markup import HEADINGS, TEXT_TAGS, Block, Element, Page, read_page
-from fraudlens.llm.rows import attach, side_table, text_or_empty
+from fraudlens.llm.rows import attach, side_table, text_or_empty, valid_text
 from fraudlens.llm.suffixes import pages_covering
 from fraudlens.session import shuffle_partitions
 
@@ -30,9 +32,16 @@ GROUPS_PER_TASK = 6
 
 _HOST = r"\A\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
+# Headings after which an article is over.
+_AFTERWORD = re.compile(r"(?i)(\d+ |readers?'? )?(comments|responses|replies|leave a \w+|related \w+s)[ (:\d)]*")
+
 # A block's words follow this many tokens of markup: those of its element and of the two around that.
 _MARKUP_TOKENS = 3
 
+# How far a block's home is looked for, and how many blocks may lie between a headline and its article.
+_DEEPEST_NESTING = 32
+_LONGEST_LEAD_IN = 4
+
 
 @dataclass(frozen=True)
 class Boilerplate:
@@ -80,73 +89,103 @@ def _outside_chrome(page: Page, weights: list[float]) -> list[bool]:
     for element in page.chrome:
         first, stop = element.first, element.stop
         is_bulky = stop - first > 1 and weight_before[stop] - weight_before[first] > 0.4 * weight_before[-1]
-        if not (landmarks_before[stop] > landmarks_before[first] and (is_bulky or element.article is element)):
+        has_landmark = landmarks_before[stop] > landmarks_before[first] or stop - first == len(weights) > 2
+        is_wrapper = has_landmark and (is_bulky or element.article is element)
+        if not is_wrapper or element.tag in ("nav", "header", "footer", "aside"):
             depth[first] += 1
             depth[stop] -= 1
     return [level == 0 for level in accumulate(depth[:-1])]
 
 
-def _home(block: Block) -> Element:
-    """The container of which a block is a paragraph. A division with just this text is a paragraph itself."""
-    box = block.box
-    is_paragraph = box.tag == "div" and box.stop - box.first == 1
-    if box.tag == "td" and box.stop - box.first > 1:
-        return box
-    return (box.parent if box.parent.tag == "td" else box.parent.container) if is_paragraph else box.container
+class _Paragraph(NamedTuple):
+    """A block that may be article text. ``home`` holds it with others, inside ``wrappers`` that hold only it."""
+
+    place: int
+    block: Block
+    spread: int
+    weight: float
+    home: Element
+    wrappers: tuple[str, ...]
+
 
+def _housing(block: Block) -> tuple[Element, tuple[str, ...]]:
+    """Lists, quotes and data tables are running text, while a table cell with several blocks is layout."""
+    home, wrappers = block.box, []
+    for _ in range(_DEEPEST_NESTING):
+        is_alone, is_text = home.stop - home.first == 1, home.tag in TEXT_TAGS
+        if home.parent is home or home.tag == "article" or not (is_alone or (is_text and home.tag != "td")):
+            break
+        wrappers += [] if is_text else [home.signature]
+        home = home.parent
+    return home, tuple(wrappers)
 
-def _article_run(page: Page, weights: dict[int, float]) -> tuple[range, set[Element]]:
-    """The stretch of blocks that the article takes, and the containers of its paragraphs."""
-    blocks, scores = page.blocks, Counter()
-    for place, weight in weights.items():
-        scores[_home(blocks[place])] += weight
-    headline = max((place for place in weights if blocks[place].box.tag == "h1"), key=weights.get, default=None)
 
-    def merit(container: Element) -> float:
-        follows_headline = headline is not None and container.first - 3 <= headline < container.stop
-        return scores[container] * (4 if follows_headline else 1) * (3 if container.article else 1)
+def _paragraphs(page: Page, spreads: list[int], common: float) -> list[_Paragraph]:
+    """The blocks outside chrome and link lists, weighed by their text that is neither linked nor ``common``."""
+    weights = [
+        len(block.text) * (1.01 - block.link_share) * (0.02 if spread >= common else 1)
+        for block, spread in zip(page.blocks, spreads)
+    ]
+    return [
+        _Paragraph(place, block, spreads[place], weights[place], *_housing(block))
+        for place, (block, is_outside) in enumerate(zip(page.blocks, _outside_chrome(page, weights)))
+        if is_outside and (block.box.tag in HEADINGS or block.link_share < (0.9 if block.box.tag == "p" else 0.6))
+    ]
 
-    body = max(scores, key=merit)
-    if article := (headline is not None and blocks[headline].box.article) or body.article:
-        return range(article.first, article.stop), {home for home in scores if home.tag != "div"} | {body}
 
+def _core(paragraphs: list[_Paragraph], headline: _Paragraph | None) -> _Paragraph:
+    """The weightiest paragraph of the home with the most unique text. Following the headline counts fourfold."""
+    scores = Counter()
+    for own in paragraphs:
+        follows_headline = headline and own.home.first - 3 <= headline.place < own.home.stop
+        scores[own.home, own.wrappers] += own.weight * (4 if follows_headline else 1) * (3 if own.home.article else 1)
+    return max(paragraphs, key=lambda own: (scores[own.home, own.wrappers], own.weight))
+
+
+def _sections(paragraphs: list[_Paragraph], core: _Paragraph, headline: _Paragraph | None) -> set[Element]:
+    """The core's home, its namesakes beside it, and the unique parts of an element that opens with the headline."""
+    body, openers = core.home, {own.home: own for own in reversed(paragraphs)}
     homes = {body}
     if body.label or body.tag == "section":
-        homes |= {home for home in scores if home.parent is body.parent and home.signature == body.signature}
-    places = [place for place in weights if _home(blocks[place]) in homes]
-    leads_in = headline is not None and 0 < sum(headline <= place < places[0] for place in weights) <= 4
-    return range(headline if leads_in else places[0], places[-1] + 1), homes
+        homes |= {home for home in openers if home.parent is body.parent and home.signature == body.signature}
+    frame = body if headline and body.first <= headline.place else body.parent
+    if headline and 0 <= headline.place - frame.first <= 1 and frame.tag not in ("page", "body"):
+        parts = sorted(own for home, own in openers.items() if home.parent is frame and home.first == own.place)
+        homes |= {frame, *(own.home for own in takewhile(lambda own: own.spread <= core.spread, parts))}
+    return homes
 
 
 def article_text(page: Page, spreads: list[int], group_size: int, rules: Boilerplate) -> str:
     """Join the blocks of a page's article, given on how many of the group's distinct pages each block is."""
-    blocks, common = page.blocks, max(2, rules.template_share * group_size / 2)
-    unique_text = [
-        len(block.text) * (1.01 - block.link_share) * (0.02 if spread >= common else 1)
-        for block, spread in zip(blocks, spreads)
-    ]
-    weights = {
-        place: unique_text[place]
-        for place, (block, is_outside) in enumerate(zip(blocks, _outside_chrome(page, unique_text)))
-        if is_outside and (block.box.tag in HEADINGS or block.link_share < (0.9 if block.box.tag == "p" else 0.6))
-    }
-    if not weights:
+    if not (paragraphs := _paragraphs(page, spreads, common=max(2, rules.template_share * group_size / 2))):
         return ""
-    run, homes = _article_run(page, weights)
-    places = [place for place in run if place in weights]
-
-    # An article that the host publishes in several versions is not its own boilerplate.
-    core = max(places, key=weights.get)
-    versions, usual_box = spreads[core], blocks[core].box.signature
+    headline = max((own for own in paragraphs if own.block.box.tag == "h1"), key=lambda own: own.weight, default=None)
+    article = headline and headline.home.article
+    core = _core([own for own in paragraphs if not article or own.home.article is article], headline)
+    homes = _sections(paragraphs, core, headline)
     template = max(rules.template_pages, rules.template_share * group_size)
 
-    def is_boilerplate(place: int) -> bool:
-        box = blocks[place].box
-        is_plain = box.signature == usual_box or box.tag in HEADINGS or (box.tag in TEXT_TAGS and not box.label)
-        is_paragraph = box.tag == "h1" or (is_plain and _home(blocks[place]) in homes)
-        return spreads[place] > versions and (spreads[place] >= template or not is_paragraph)
+    def is_running_text(own: _Paragraph) -> bool:
+        return own.home in homes and own.wrappers in ((), core.wrappers)
+
+    def is_boilerplate(own: _Paragraph) -> bool:
+        """An article that the host publishes in several versions is not its own boilerplate."""
+        box = own.block.box
+        is_plain = box.tag in HEADINGS or (is_running_text(own) and box.label in ("", core.block.box.label))
+        return own.spread > core.spread and (own.spread >= template or not is_plain)
+
+    def goes_on(own: _Paragraph) -> bool:
+        return own.place <= core.place or not (own.block.box.tag in HEADINGS and _AFTERWORD.fullmatch(own.block.text))
 
-    return "\n".join(blocks[place].text for place in places if not is_boilerplate(place))
+    if core.home.article:
+        run = [own for own in paragraphs if own.home.article is core.home.article]
+    else:
+        places = [own.place for own in paragraphs if is_running_text(own)]
+        run = [own for own in paragraphs if places[0] <= own.place <= places[-1]]
+    lead_in = [own for own in paragraphs if headline and headline.place <= own.place < run[0].place]
+    if len(lead_in) <= _LONGEST_LEAD_IN and not any(map(is_boilerplate, lead_in[:1])):
+        run = lead_in + run
+    return "\n".join(own.block.text for own in takewhile(goes_on, run) if not is_boilerplate(own))
 
 
 def extract_group(htmls: list[str], rules: Boilerplate) -> list[str]:
@@ -166,7 +205,7 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     Other columns are ignored, and no rows give no rows.
     """
     host = F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1)
-    hosted = pages.select("page_id", "url", text_or_empty("html").alias("html"), host.alias("host"))
+    hosted = pages.select("page_id", "url", valid_text("html").alias("html"), host.alias("host"))
     needed = F.greatest(F.count("*") / rules.group_pages, F.sum(F.octet_length("html")) / rules.group_bytes)
     hosts = side_table(hosted.groupBy("host").agg(needed.alias("needed")), "hosts")
     large_hosts = hosts.where(F.col("needed") > 1).select("host", F.ceil("needed").alias("groups"))

@@ -26,7 +26,9 @@ _CHROME_WORDS = """
     copyright sidebar side aside complementary widgets? related recommended ads? advert\\w* sponsor\\w* promo\\w*
     banner cookies? consent notices? newsletter subscribe signup popup modal dialog share sharing social
     comments? commentlist reply replies respond discussion"""
-_CHROME_NAME = re.compile(rf"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:{'|'.join(_CHROME_WORDS.split())})(?![a-z0-9])")
+_CHROME_NAME = re.compile(
+    rf"(?<![a-z0-9])(?<!has-)(?<!with-)(?<!no-)(?:{'|'.join(_CHROME_WORDS.split())})(?![a-z0-9])"
+)
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
@@ -44,14 +46,13 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,}+;?")
 class Element:
     """An element, which holds the blocks from ``first`` up to ``stop``.
 
-    ``box`` is the nearest block-level element and ``container`` the nearest that is not just running text.
+    ``box`` is the nearest block-level element, which may be this one, and ``parent`` the nearest around it.
     """
 
     tag: str
     label: str = ""
     parent: "Element | None" = None
     box: "Element | None" = None
-    container: "Element | None" = None
     article: "Element | None" = None
     is_mute: bool = False
     is_link: bool = False
@@ -74,7 +75,7 @@ class Block(NamedTuple):
 
 @dataclass
 class Page:
-    """The blocks in page order, and the elements whose tag or name says that they are not the article."""
+    """The blocks in page order, and the elements that by tag or name are not the article, or point to it."""
 
     blocks: list[Block] = field(default_factory=list)
     chrome: list[Element] = field(default_factory=list)
@@ -84,7 +85,7 @@ class Page:
 class _PageReader:
     def __init__(self):
         root = Element("page")
-        root.parent = root.box = root.container = root
+        root.parent = root.box = root
         self.page, self.open, self.open_tags = Page(), [root], Counter()
         self.pieces: list[str] = []
         self.link_chars = 0
@@ -131,9 +132,6 @@ class _PageReader:
         around = self.open[-1]
         own = Element(tag, ".".join(values.get("class", "").split()), around.box, first=len(self.page.blocks))
         own.box = own if is_block else around.box
-        # A table cell with paragraphs in it is layout.
-        holder = around.box if is_block and around.box.tag == "td" else around.container
-        own.container = own if is_block and tag not in TEXT_TAGS else holder
         own.article = around.article or (own if tag == "article" else None)
         own.is_link = "href" in values or (around.is_link and tag != "p")
         is_hidden = "hidden" in values or ("style" in values and _INVISIBLE_STYLE.search(values["style"].lower()))

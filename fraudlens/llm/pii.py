@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.numbers import uniform_draw
 from fraudlens.llm.boosting import BoostedTrees, fit_trees
-from fraudlens.llm.pii_candidates import KINDS, Span, base_spans, candidates, features, lines_to_search
+from fraudlens.llm.pii_candidates import KINDS, base_spans, candidates, features, lines_to_search
 from fraudlens.llm.pii_examples import invented_example
-from fraudlens.llm.rows import text_or_empty, with_computed
+from fraudlens.llm.rows import valid_text, with_computed
 
 HELD_OUT_SHARE = 0.25
 _SCORED_AT_ONCE = 10_000
@@ -104,7 +104,7 @@ def fit_detector(labelled: DataFrame, max_candidates: int = 30_000, precision: f
     truth = F.col("spans").cast(f"array<struct<{_SPAN}>>")
     texts = labelled.select("text", truth, uniform_draw("held out", F.col("text")).alias("draw"))
     schema = f"found array<struct<span: struct<{_SPAN}>, features: array<double>>>"
-    described = with_computed(texts, text_or_empty(), schema, describe, ["text"]).select("*", F.inline("found"))
+    described = with_computed(texts, valid_text(), schema, describe, ["text"]).select("*", F.inline("found"))
     label = F.coalesce(F.array_contains("spans", F.col("span")), F.lit(False)).alias("label")
     keyed = described.select("features", "draw", label, F.xxhash64("draw", "span").alias("key"))
     sample = keyed.orderBy("key").limit(max_candidates).toArrow()
@@ -127,9 +127,11 @@ def find_pii(docs: DataFrame, detector: Detector) -> DataFrame:
     """
     spans = pa.list_(pa.struct([*_SPAN_FIELDS, ("probability", pa.float64()), ("is_base", pa.bool_())]))
     schema = f"pii array<struct<{_SPAN}, probability: double, is_base: boolean>>"
-    return with_computed(
-        docs, text_or_empty(), schema, lambda texts: [pa.array(detector.findings(texts.to_pylist()), spans)]
-    )
+
+    def find(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(detector.findings(texts.to_pylist()), spans)]
+
+    return with_computed(docs, valid_text(), schema, find)
 
 
 def _masked(text: str, findings: list[Finding]) -> str:
@@ -149,4 +151,4 @@ def redact_pii(docs: DataFrame, detector: Detector) -> DataFrame:
         found = detector.findings([text or "" for text in texts])
         return [pa.array([text and _masked(text, own) for text, own in zip(texts, found)], pa.string())]
 
-    return with_computed(docs, F.col("text"), "text string", redact)
+    return with_computed(docs, F.make_valid_utf8("text"), "text string", redact)

@@ -89,3 +89,8 @@ def with_computed(
 def text_or_empty(name: str = "text") -> Column:
     """The text column, with the empty text for null."""
     return F.coalesce(F.col(name), F.lit(""))
+
+
+def valid_text(name: str = "text") -> Column:
+    """Like ``text_or_empty``, with the replacement character for broken UTF-8, which Python could not read."""
+    return F.make_valid_utf8(text_or_empty(name))

@@ -49,7 +49,8 @@ def test_merges_are_right_when_a_merge_makes_a_lower_rank(seed, texts):
 def test_texts_get_the_standard_ids_and_come_back_whole(documents, ranks):
     long_word = "".join(Random(1).choices("etaoinshr", k=50_000))
     signs = "".join(chr(point) + "a1 "[point % 3] for point in range(0x800))
-    texts = [None, "", " ", "it's  <|endoftext|>\r\n\n 12345 日本語 🙂\x00 ", signs, "a" * 50_001, long_word, prose(1, 300_000)]
+    texts = [None, "", " ", "it's  <|endoftext|>\r\n\n 12345 日本語 🙂\x00 ", signs]
+    texts += ["a" * 50_001, long_word, prose(1, 300_000)]
     rows = decode(encode(documents([*texts, *texts[:4]]), ranks), ranks).orderBy("doc_id").collect()
     standard = standard_encoder(ranks)
     for row, text in zip(rows, [*texts, *texts[:4]], strict=True):

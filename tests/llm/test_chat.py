@@ -1,6 +1,7 @@
 """All turns in these tests are made up."""
 
 import hashlib
+from itertools import starmap
 from random import Random
 
 import pytest
@@ -32,10 +33,12 @@ def test_a_huge_conversation_is_windowed_whole_across_tasks(table, many_tasks):
     turns = [("system", "rules"), *((random.choice(["user", "assistant"]), "x" * length) for length in lengths)]
     others = [(key, 0, "user", "hi") for key in range(8, 900)]
     rows = table(TURNS, [*others, *((7, number, *turn) for number, turn in enumerate(turns))][::-1])
-    windows = read_back(format_chats(rows, 100, 30, 2, F.length("text"))).where("conv_id = 7").orderBy("first_turn").collect()
+    formatted = format_chats(rows, budget=100, history_tokens=30, history_turns=2, tokens=F.length("text"))
+    windows = read_back(formatted).where("conv_id = 7").orderBy("first_turn").collect()
 
     assert [tuple(turn) for window in windows for turn in window.turns] == turns
-    assert "".join(window.loss_text for window in windows) == "".join(text for role, text in turns if role == "assistant")
+    answers = [text for role, text in turns if role == "assistant"]
+    assert "".join(window.loss_text for window in windows) == "".join(answers)
     costs = [len(text) + TEMPLATE_TOKENS for _, text in turns]
     for window in windows[1:]:
         first, stop = window.first_turn, window.first_turn + window.n_turns
@@ -68,7 +71,7 @@ def test_odd_rows_are_read_back_as_they_came(table):
         return key, len(turns), digests[0], len(loss), digests[1]
 
     digests = conversation_digests(format_chats(with_clashing_columns(rows, "tokens", "start", "system")))
-    assert_same_rows(digests.drop("formatted_chars", "n_windows"), [expected(*entry) for entry in conversations.items()])
+    assert_same_rows(digests.drop("formatted_chars", "n_windows"), starmap(expected, conversations.items()))
     assert format_chats(rows.limit(0)).count() == 0
     with pytest.raises(ValueError):
         format_chats(rows, budget=100, history_tokens=100)

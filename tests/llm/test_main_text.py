@@ -27,6 +27,9 @@ LAYOUTS = {
         <h3>Readers say</h3><div class="q7"><b>{advert}</b><p>{comment}</p></div></div><div>{advert}</div>""",
     "sections": """<form><div>{links}</div><h1>{title}</h1><div class="t">{opening}</div><div class="u">{notice}</div>
         <div class="t">{rest}</div><div><p>{about}</p></div></form>""",
+    "parts": """<div>{links}</div><div><h1>{title}</h1><div class="a">{opening}</div><div class="b">{rest}</div>
+        <div class="c"><p>Join in</p><p>{comment}</p></div></div><div>{advert}</div><p>{notice}</p>""",
+    "afterword": """<h1>{title}</h1><article>{opening}{rest}<h2>3 Comments</h2><div><p>{advert}</p></div></article>""",
     "table": """<table><tr><td>{links}<td><h2>{title}</h2>{opening}{rest}<td><p>{about}<p>{advert}
         <tr><td>{notice}</table>""",
 }
@@ -34,9 +37,11 @@ LAYOUTS = {
 
 def page(layout, seed):
     """A page and its article."""
-    title, paragraphs = prose(f"title {seed}", 6), [prose(f"{seed} {place}", size) for place, size in enumerate((40, 3, 30, 2))]
+    title = prose(f"title {seed}", 6)
+    paragraphs = [prose(f"{seed} {place}", size) for place, size in enumerate((40, 3, 30, 2))]
     marked = [f"<p>{text}</p>" for text in paragraphs]
-    parts = {"links": LINKS, "notice": NOTICE, "about": ABOUT, "advert": prose(f"ad {seed}", 8), "comment": prose(-seed, 90)}
+    parts = {"links": LINKS, "notice": NOTICE, "about": ABOUT}
+    parts |= {"advert": prose(f"ad {seed}", 8), "comment": prose(f"comment {seed}", 90)}
     html = LAYOUTS[layout].format(title=title, opening="".join(marked[:2]), rest="".join(marked[2:]), **parts)
     return f"<html><head><title>{title}</title></head><body>{html}", "\n".join([title, *paragraphs])
 
@@ -56,13 +61,17 @@ def test_the_suffix_array_finds_what_a_search_finds(streams, length):
 
 
 def test_blocks_survive_broken_markup():
-    html = """<!DOCTYPE html><script>x = "</p><p>no"</script><!-- <p>no --><P title='a>b'> One <b>t</b>wo\n &amp;lt; &#x1F642;
+    html = """<!DOCTYPE html><script>x = "</p><p>no"</script><!-- <p>no -->
+        <P title='a>b'> One <b>t</b>wo\n &amp;lt; &#x1F642;
         <p><i>a < b<br>c<ul><li>d<li hidden>no<li>e</i>f</ul></span><button>no</button>g<div style="display: none">no"""
     assert [block.text for block in read_page(html).blocks] == ["One two &lt; 🙂", "a < b", "c", "d", "ef", "g"]
 
 
-@settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from("< > / p td div h1 article page a x &# \" = <p> <td> </ <h1> <div> <nav> <".split())).map("".join))
+SCRAPS = '< > / p td div h1 page a x y &# " = <p> <td> </ <h1> <div> </div> <nav> <article> </article>'.split()
+
+
+@settings(max_examples=2000, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from(SCRAPS), min_size=10).map("".join))
 def test_no_markup_breaks_the_extraction(html):
     assert len(extract_group([html, html[1:], ""], Boilerplate())) == 3
 
@@ -73,15 +82,22 @@ def test_articles_are_found_in_any_layout(layout):
     assert extract_group(list(htmls), Boilerplate()) == list(articles)
 
 
+@pytest.mark.parametrize(("opening", "closing"), [("<div><p>", "</p></div>"), ("<div>", "</div>"), ("", "<br><br>")])
+def test_paragraphs_may_be_marked_in_any_way(opening, closing):
+    htmls, articles = zip(*(page("nameless", seed) for seed in range(1, 7)))
+    marked = [html.replace("<p>", opening).replace("</p>", closing) for html in htmls]
+    assert extract_group(marked, Boilerplate()) == list(articles)
+
+
 def test_only_other_pages_of_the_host_reveal_nameless_boilerplate():
-    assert NOTICE in extract_group([page("nameless", 1)[0]], Boilerplate())[0]
+    assert "Advertisement" in extract_group([page("nameless", 1)[0]], Boilerplate())[0]
 
 
 def test_copies_and_quotes_of_an_article_are_not_boilerplate():
     html, article = page("nameless", 1)
     last_words, quote = article.rpartition("\n")[2], prose("quote", 20)
-    versions = [(html.replace(last_words, f"v{number}"), article.replace(last_words, f"v{number}")) for number in range(3)]
-    quoting = [tuple(part.replace(prose(f"{seed} 1", 3), quote) for part in page("nameless", seed)) for seed in (2, 3, 4)]
+    versions = [(html.replace(last_words, ending), article.replace(last_words, ending)) for ending in "xyz"]
+    quoting = [[part.replace(prose(f"{seed} 1", 3), quote) for part in page("nameless", seed)] for seed in (2, 3, 4)]
     pages = [*[(html, article)] * 30, *versions, *quoting, *(page("nameless", seed) for seed in range(5, 15))]
     assert extract_group([own for own, _ in pages], Boilerplate()) == [own for _, own in pages]
 

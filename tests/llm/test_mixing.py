@@ -13,7 +13,7 @@ from tests.llm.texts import assert_carried, with_clashing_columns
 @pytest.fixture
 def corpus(spark):
     source = F.when(F.col("id") < 9000, "web").when(F.col("id") < 9990, "books")
-    return spark.range(10_000).select(F.col("id").alias("doc_id"), F.lit("nine char").alias("text"), source.alias("source"))
+    return spark.range(10_000).select("id", F.lit("nine char"), source).toDF("doc_id", "text", "source")
 
 
 def test_quantiles_equal_a_sum_of_poisson_terms(table):
@@ -32,7 +32,8 @@ def test_sources_reach_their_weights_even_at_a_rate_of_hundreds(corpus):
     shares = {source: count / 20_000 for source, count in Counter(row.source for row in mixed).items()}
     assert shares == pytest.approx({"web": 0.2, "books": 0.5, None: 0.3}, abs=0.02)
     copies = {row.doc_id: row.copies for row in mixed}
-    assert sorted((row.doc_id, row.copy) for row in mixed) == [(key, n) for key in sorted(copies) for n in range(copies[key])]
+    expected = [(key, copy) for key in sorted(copies) for copy in range(copies[key])]
+    assert sorted((row.doc_id, row.copy) for row in mixed) == expected
 
 
 def test_smoothing_lifts_small_sources(corpus):

@@ -59,7 +59,8 @@ def test_contraction_in_many_passes_finds_chains_and_hubs(table):
     centres = dict(connected_components(table("left bigint, right bigint", links), links_per_task=80).collect())
     expected = smallest_reachable({end for link in links for end in link}, links)
     assert centres.keys() == expected.keys()
-    assert len(set(centres.values())) == len(set(expected.values())) == len({(centres[n], expected[n]) for n in centres})
+    pairings = {(centres[node], expected[node]) for node in centres}
+    assert len(set(centres.values())) == len(set(expected.values())) == len(pairings)
 
 
 def test_buckets_of_many_blocks_lose_no_link(documents):
@@ -93,7 +94,7 @@ def test_the_threshold_is_exact_and_odd_texts_are_defined(documents, monkeypatch
 
 def test_one_row_of_each_group_stays(documents):
     one, other, third = prose(1), prose(2), prose(3)
-    docs = documents([(None, one), (None, one), (1, one), (1, one), (2, one + " more"), (2, other), (3, other), (4, third)])
+    docs = documents([(None, one), (1, one)] * 2 + [(2, one + " more"), (2, other), (3, other), (4, third)])
     kept = drop_near_duplicates(with_clashing_columns(docs, "kept", "node"))
     assert_same_rows(kept.select("doc_id", "text"), [(None, one), (None, one), (1, one), (4, third)])
     assert_carried(kept, "kept", "node")

@@ -32,7 +32,8 @@ def plain_base_spans(text):
         return kind == "email" or 9 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text)]
-    return sorted([(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])], key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +41,7 @@ def detector(spark):
     return fit_detector(invented_labels(spark))
 
 
-PIECES = ["a", "a@b.c", "_", "é", "@", ".", "-", " ", "\n", "+", "+1", "(", "0000", "00255", "256", "1.2.", "4111 1111 "]
+PIECES = [*"a_é@.- \n+(", "a@b.c", "+1", "0000", "00255", "256", "1.2.", "4111 1111 "]
 
 
 @settings(max_examples=3000, deadline=None, derandomize=True, database=None)

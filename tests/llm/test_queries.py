@@ -35,17 +35,20 @@ def run_sql(statement, data_dir):
 
 @pytest.fixture(scope="module")
 def texts(small_data):
-    return {row["doc_id"]: row["text"] for row in pq.read_table(f"{small_data}/documents.parquet").sort_by("doc_id").to_pylist()}
+    rows = pq.read_table(f"{small_data}/documents.parquet").sort_by("doc_id").to_pylist()
+    return {row["doc_id"]: row["text"] for row in rows}
 
 
 def test_shards(spark, small_data, texts):
     rows = queries.document_shards(spark, small_data).collect()
-    assert_same_rows([row[:3] for row in rows], [(k, len(t.encode()) + 16, zlib.crc32(t.encode())) for k, t in texts.items()])
+    expected = [(key, len(text.encode()) + 16, zlib.crc32(text.encode())) for key, text in texts.items()]
+    assert_same_rows([row[:3] for row in rows], expected)
     assert all(0 <= row.shard < 40 and row.grown_shard in (row.shard, 40) for row in rows)
 
 
 def test_nearest_vectors(spark, small_data):
-    assert_same_rows(queries.nearest_vectors(spark, small_data).toArrow(), run_sql(queries_sql.NEAREST_VECTORS, small_data))
+    found = queries.nearest_vectors(spark, small_data)
+    assert_same_rows(found.toArrow(), run_sql(queries_sql.NEAREST_VECTORS, small_data))
 
 
 def test_token_digests(spark, small_data, texts):
