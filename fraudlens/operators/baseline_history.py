@@ -110,7 +110,9 @@ def baselines_as_of(
     return baselines
 
 
-def judge_by_baseline_in_force(predictions: DataFrame, baselines: DataFrame, rule: DriftRule = DriftRule()) -> DataFrame:
+def judge_by_baseline_in_force(
+    predictions: DataFrame, baselines: DataFrame, rule: DriftRule = DriftRule()
+) -> DataFrame:
     """Per stored baseline and feature: how many windows were checked against it, how many drifted, and the worst.
 
     A window belongs to the newest baseline made at or before its end; without one it is not judged.
@@ -121,7 +123,7 @@ def judge_by_baseline_in_force(predictions: DataFrame, baselines: DataFrame, rul
     made = baselines.select(F.col("created_at").alias("moment"), "model_version", "name")
     timeline = measured.unionByName(made, allowMissingColumns=True)
     scanned = scan_in_order(timeline, [], ["moment", "count", "model_version", "name"], in_force=latest(F.col("name")))
-    owners = staged(scanned.where(F.col("count").isNotNull()).select("moment", F.col("in_force").alias("name")), "owners")
+    owners = staged(scanned.dropna(subset="count").select("moment", F.col("in_force").alias("name")), "owners")
 
     bins = baselines.select("name", "model_version", F.inline("features"))
     owned = join_dimension(windowed, owners, "moment", how="inner")

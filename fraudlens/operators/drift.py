@@ -66,10 +66,10 @@ def windowed_psi(predictions: DataFrame, baseline: Baseline, rule: DriftRule = D
 def sliding_windows(
     logs: Sequence[DataFrame], ends: Sequence[datetime], step: timedelta, lookback: timedelta
 ) -> DataFrame:
-    """The predictions of several logs, once for each ``window_end`` among ``ends``, whole steps, that looks back on them.
+    """The predictions of several logs, once for each ``window_end`` among ``ends`` that looks back on them.
 
-    A log that covers only part of a window would make the hour of day seem to drift, so there its clock
-    features are blanked. Its other features count.
+    The ends must be whole steps of the clock. A log that covers only part of a window would make the hour
+    of day seem to drift, so there its clock features are blanked. Its other features count.
     """
     time, end = F.col("logged_time"), F.col("window_end")
 

@@ -70,7 +70,8 @@ def training_sets(history: DataFrame, labels: DataFrame, moments: Mapping[str, d
     """
     time, as_of = F.col("event_time"), F.col("as_of")
     records = history.select("transaction_id", time, F.struct(time, *NUMERIC_FEATURES).alias("record"))
-    verdicts = labels.where(F.col(LABEL).isin(0, 1)).select("transaction_id", time, F.struct(time, LABEL).alias("label"))
+    labelled = labels.where(F.col(LABEL).isin(0, 1))
+    verdicts = labelled.select("transaction_id", time, F.struct(time, LABEL).alias("label"))
     named = F.map_from_arrays(F.lit(list(moments)), F.lit(list(moments.values()))).cast("map<string, timestamp>")
     known = [F.max(F.when(time <= as_of, F.col(name))).alias(name) for name in ("record", "label")]
     return (

@@ -21,6 +21,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     word = F.lit(8).cast("bigint")
     if isinstance(kind, (StringType, BinaryType)):
         return word + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return word * (F.zeroifnull(F.array_size(value)) + 1)
     if isinstance(kind, ArrayType):
         return F.coalesce(F.aggregate(value, word, lambda size, item: size + _bytes_of(item, kind.elementType)), word)
     if isinstance(kind, StructType):

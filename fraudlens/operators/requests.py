@@ -74,7 +74,8 @@ def answer_requests(
         choice = F.when(F.col("model_variant") == CANARY, CANARY).otherwise(STABLE)
 
     def chosen(kind: str, columns: Iterable[Column]) -> Column:
-        return F.coalesce(*[F.when(choice == key, column) for key, column in zip(models, columns)], F.lit(None)).cast(kind)
+        options = [F.when(choice == key, column) for key, column in zip(models, columns)]
+        return F.coalesce(*options, F.lit(None).cast(kind))
 
     layouts = [list(model.scaler.columns) for model in models.values()]
     values = chosen("array<double>", map(_aligned_numbers, layouts))

@@ -52,7 +52,8 @@ def audit_actions(actions: DataFrame, registry: DataFrame) -> DataFrame:
     deploys = F.coalesce((kind == DEPLOY_CANARY) & F.col("is_approved"), F.lit(False))
     rows = _scan_sites(rows, trial=latest(F.when(deploys, F.struct("action_id", version))))
 
-    names_trial = F.coalesce(kind.isin(PROMOTE, ROLL_BACK, REJECT) & (version == F.col("trial.model_version")), F.lit(False))
+    is_on_trial = version == F.col("trial.model_version")
+    names_trial = F.coalesce(kind.isin(PROMOTE, ROLL_BACK, REJECT) & is_on_trial, F.lit(False))
     rows = _scan_sites(rows, ended_trial=latest(F.when(names_trial, F.col("trial.action_id"))).before_row())
     is_running = ~F.col("ended_trial").eqNullSafe(F.col("trial.action_id"))
     ends_trial, canary = is_running & names_trial, F.when(is_running & ~names_trial, F.col("trial.model_version"))

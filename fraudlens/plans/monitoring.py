@@ -70,8 +70,8 @@ class DriftMonitor:
     def check_windows(self, windows: DataFrame, baseline: Baseline) -> DataFrame:
         """Measure and record typed predictions by their ``window_end``; returns the reports."""
         scores = feature_psi(windows, baseline, ["window_end"], self.rule)
-        window_start = shifted(F.col("window_end"), -self.rule.lookback)
-        reports = checkpointed(drift_reports(scores, ["window_end"], self.rule).withColumn("window_start", window_start))
+        start = shifted(F.col("window_end"), -self.rule.lookback)
+        reports = checkpointed(drift_reports(scores, ["window_end"], self.rule).withColumn("window_start", start))
         self._record(reports)
         return reports
 

@@ -54,7 +54,9 @@ class OrderBook:
         accepted, refused = (table.read(dates).where(times.hold(table.time)).select("request_id") for table in tables)
         return without_keys_of(dated.distinct(), accepted.union(refused), ["request_id"])
 
-    def take(self, requests: DataFrame, users: DataFrame, products: DataFrame, delivery: Delivery | None = None) -> None:
+    def take(
+        self, requests: DataFrame, users: DataFrame, products: DataFrame, delivery: Delivery | None = None
+    ) -> None:
         """Decide one load of requests. Its orders get the next numbers, in order of receipt.
 
         Orders, refusals and the counter change together, so a load that stops uses up no number.

@@ -49,7 +49,9 @@ def sweep_prediction_log(spark: SparkSession, table_path: str, sweep_time: datet
     return _sweep_live(scoring_log(spark, table_path), first_second_kept - PREDICTION_LIFETIME)
 
 
-def sweep_log_table(spark: SparkSession, table_path: str, sweep_time: datetime, keep: timedelta = LOGS.keep) -> DataFrame:
+def sweep_log_table(
+    spark: SparkSession, table_path: str, sweep_time: datetime, keep: timedelta = LOGS.keep
+) -> DataFrame:
     """Take old entries out of the table that log ingestion appends to, and list the folders that can be removed."""
     return _sweep_live(log_table(spark, table_path), sweep_time.astimezone(timezone.utc) - keep)
 

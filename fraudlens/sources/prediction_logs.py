@@ -54,7 +54,9 @@ def read_recent_predictions(spark: SparkSession, path: str, as_of: datetime, loo
     return recent_predictions(log, as_of, lookback)
 
 
-def read_predictions_before(spark: SparkSession, path: str, times: Sequence[datetime], lookback: timedelta) -> DataFrame:
+def read_predictions_before(
+    spark: SparkSession, path: str, times: Sequence[datetime], lookback: timedelta
+) -> DataFrame:
     """The typed predictions that lie within ``lookback`` before any of the ascending times, each once."""
     stretches = [[times[0] - lookback, times[0]]]
     for end in times[1:]:

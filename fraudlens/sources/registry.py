@@ -67,7 +67,8 @@ class Deployment:
 
     def models_by_version(self, model_group: str) -> dict[int, Model]:
         """The deployed models of one group."""
-        return {row.model_version: self.model(name) for name, row in self.rows.items() if row.model_group == model_group}
+        in_group = (row for row in self.rows.values() if row.model_group == model_group)
+        return {row.model_version: self.model(row.model_variant) for row in in_group}
 
 
 def _holds(variant: str) -> Column:

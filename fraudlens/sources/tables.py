@@ -136,7 +136,8 @@ class EventTable(_GrowingTable):
 
     def read_times(self, times: Ranges) -> DataFrame:
         """The events in some ranges of time. Other dates are not listed, and other pages not read."""
-        return self.read([day for day, span in self._dates().items() if times.overlap(*span)]).where(times.hold(self.time))
+        dates = [day for day, span in self._dates().items() if times.overlap(*span)]
+        return self.read(dates).where(times.hold(self.time))
 
     def add_new(self, rows: DataFrame, key: Sequence[str], times: Ranges | None = None) -> None:
         """Append those of the distinct ``rows`` that are neither stored nor expired. Cache costly rows first.

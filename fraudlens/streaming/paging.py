@@ -4,6 +4,7 @@ A change is paged only after a wait, in which most stragglers arrive. The wait d
 event. Messages are appended together with the alarm table, so a restart sends none twice.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -55,8 +56,8 @@ class Pager:
     def _send(self, spark: SparkSession, folder: str, load: Load, changed_hours: set[int], is_due: Column) -> None:
         """Compare the alarm table with the messages, in the hours that changed or were not wholly due before."""
         table, sent = self.alarm.table(spark, folder, load), self._table(spark, folder, load)
-        settled = load.facts.get("due_until")
-        waiting = {hour for hour in map(int, table.partitions()) if settled is None or hour >= settled // (HOUR // MICROSECOND)}
+        settled = load.facts.get("due_until", -math.inf)
+        waiting = {hour for hour in map(int, table.partitions()) if (hour + 1) * (HOUR // MICROSECOND) > settled}
         hours = changed_hours | waiting
         both = table.read(hours).select(*_CHANGE, EVENT_HOUR).unionByName(sent.read(hours), allowMissingColumns=True)
         changes = both.groupBy(*_CHANGE, EVENT_HOUR).agg(*_message_counts(), F.bool_or(F.isnull("kind")).alias("holds"))

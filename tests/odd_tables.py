@@ -218,12 +218,14 @@ def _task_requests(draw):
 
 
 def _registry_actions(draw):
-    kinds = ["approve"] * 4 + ["deploy_canary"] * 4 + ["promote"] * 3 + ["roll_back", "reject", "Promote", " reject", ""]
+    kinds = ["approve"] * 4 + ["deploy_canary"] * 4 + ["promote"] * 3 + ["roll_back", "reject"]
+    kinds += ["Promote", " reject", ""]
     for number in range(900):
         group = draw.choice(["card-fraud"] * 4 + ["group1", "group1", "nowhere"])
         versions = [2, 22, 42] if group == "group1" else [1, 2]
         version = _sometimes(draw, draw.choice(versions), None, 99)
-        yield number, at(draw.randrange(-20, 200) * 400), draw.choice([1, 1, 1, 2, 3]), group, version, draw.choice(kinds)
+        time, site = at(draw.randrange(-20, 200) * 400), draw.choice([1, 1, 1, 2, 3])
+        yield number, time, site, group, version, draw.choice(kinds)
 
 
 _REPEATING = (

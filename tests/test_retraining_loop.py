@@ -45,7 +45,7 @@ def journal(spark, loop, *columns):
 
 
 def scores(spark, loop):
-    return [row[1] for row in rows_of(ScoringDesk(spark, loop.folder).answers().select("request_id", "fraud_probability"))]
+    return [row.fraud_probability for row in ScoringDesk(spark, loop.folder).answers().orderBy("request_id").collect()]
 
 
 def test_drift_leads_to_a_new_canary_that_gets_its_share(spark, loop_in, stream_of, monkeypatch):
@@ -64,7 +64,8 @@ def test_drift_leads_to_a_new_canary_that_gets_its_share(spark, loop_in, stream_
     ]
     (run,) = run_log(spark, f"{loop.folder}/runs").read().collect()
     values = [F.lit(FAR_AWAY[name]) for name in FEATURES]
-    expected = pytest.approx(load_bundle(spark, run.artifact_path).predict(spark.range(1), values, "score").first().score)
+    new_model = load_bundle(spark, run.artifact_path)
+    expected = pytest.approx(new_model.predict(spark.range(1), values, "score").first().score)
     served = scores(spark, loop)
     assert len(served) == 150
     assert served[:50].count(expected) == 0 and 8 <= served[50:].count(expected) <= 32
@@ -83,10 +84,10 @@ def test_the_same_checks_are_made_in_one_batch_or_many_and_a_failure_starts_no_c
 
 def test_a_failing_canary_is_rolled_back_and_gets_no_more_traffic(spark, loop_in, stream_of, tmp_path):
     calls = [(f"model-{variant}", status) for variant, status in (("stable", 200), ("canary", 500))] * 200
-    events = [(n, at(86400), job, "dev", "pod", "/predict", "POST", status, 0.1) for n, (job, status) in enumerate(calls)]
+    events = [(n, at(86400), job, "dev", "pod", "/", "POST", status, 0.1) for n, (job, status) in enumerate(calls)]
     loop = loop_in("loop", traffic_path=write_table(tmp_path / "traffic", "http_requests", events))
     loop.start(stream_of(drifted_requests(28), 2)).awaitTermination()
-    assert journal(spark, loop, "stable_version", "canary_version", "canary_verdict") == [(1, 2, "roll_back"), (1, None, None)]
+    assert journal(spark, loop, "canary_version", "canary_verdict") == [(2, "roll_back"), (None, None)]
     served = scores(spark, loop)
     assert (len(set(served[:14])), len(set(served[14:]))) == (2, 1)
 

@@ -12,6 +12,8 @@ from fraudlens.sources.tables import read_table, table_path
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import at, odd_rows, write_table
 
+UNSERVED = (None, None, None, None, "no_deployment", None)
+
 
 def replay(actions, registry):
     """Take the actions one by one; returns the serving periods and the ids of the actions that were applied."""
@@ -46,7 +48,8 @@ def replay(actions, registry):
 
 
 def test_the_history_equals_taking_the_actions_one_by_one(spark, small_data):
-    periods, _ = replay(*(rows_of(read_table(spark, small_data, name)) for name in ("registry_actions", "model_registry")))
+    tables = [rows_of(read_table(spark, small_data, name)) for name in ("registry_actions", "model_registry")]
+    periods, _ = replay(*tables)
     assert_same_rows(registry_rollout(spark, small_data), periods)
 
 
@@ -59,7 +62,8 @@ def test_late_actions_leave_what_one_run_over_all_would(spark, odd_data, folder,
 
     trail = spark.read.parquet(f"{folder}/audit_trail").collect()
     assert len(trail) == 900 and {row.action_id for row in trail if row.refusal is None} == applied
-    serving = [(*period[:2], version, "x") for period in periods if period[3] is None for version in period[4:6] if version]
+    ongoing = [period for period in periods if period[3] is None]
+    serving = [(*period[:2], version, "x") for period in ongoing for version in period[4:6] if version]
     deployments = spark.read.parquet(f"{folder}/deployments")
     assert_same_rows(deployments.select("site_id", "model_group", "model_version", "artifact_path"), serving)
 
@@ -79,19 +83,20 @@ def test_a_verdict_becomes_an_action_unless_it_is_to_hold(spark, odd_data, tmp_p
 
 
 def test_requests_are_served_by_the_versions_of_their_own_time(spark, odd_data):
-    periods = [row for row in replay(odd_rows()["registry_actions"], odd_rows()["model_registry"])[0] if row[:2] == (1, "card-fraud")]
+    actions = [action for action in odd_rows()["registry_actions"] if action[2:4] == (1, "card-fraud")]
+    periods, _ = replay(actions, odd_rows()["model_registry"])
     times = {row[0]: row[1] for row in odd_rows()["score_requests"] if row[2] == "/predict"}
 
     def answers_of(variant):
         statement = SCORE_TYPED_REQUESTS.replace("r.model_variant = 'canary'", f"'{variant}' = 'canary'")
         return {row[0]: row[1:3] for row in rows_of(run_sql(statement, odd_data))}
 
-    by_version, served = {1: answers_of("stable"), 2: answers_of("canary")}, rows_of(stream_rollout_serving(spark, odd_data))
-    expected = []
+    by_version = {1: answers_of("stable"), 2: answers_of("canary")}
+    served, expected = rows_of(stream_rollout_serving(spark, odd_data)), []
     for (key, time), (*_, variant, _, _, _) in zip(sorted(times.items()), served, strict=True):
         slots = next((row[4:6] for row in periods if row[2] <= time and (row[3] is None or time < row[3])), None)
         version = slots and slots[variant == "canary"]
-        answer = (*slots, variant, version, *by_version[version][key]) if slots else (*[None] * 4, "no_deployment", None)
+        answer = (*slots, variant, version, *by_version[version][key]) if slots else UNSERVED
         expected.append((key, *answer))
     assert_same_rows(served, expected)
     split = [row[3] for row in served if row[1] and row[2]]

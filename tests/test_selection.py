@@ -121,5 +121,6 @@ def test_a_canary_is_promoted_only_when_known_to_be_no_worse(table, served, fail
     ("failed", "after"), [(50, [(1, "canary", 0), (2, "stable", 100)]), (500, [(1, "stable", 100)])]
 )
 def test_the_verdict_is_carried_out(spark, registry, tmp_path, folder, failed, after):
-    rollout.judge_canary(spark, folder, write_table(tmp_path / "traffic", "http_requests", traffic(5000, failed)), at(0))
+    events = write_table(tmp_path / "traffic", "http_requests", traffic(5000, failed))
+    rollout.judge_canary(spark, folder, events, since=at(0))
     assert deployed(registry.versions()) == after

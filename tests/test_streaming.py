@@ -184,7 +184,7 @@ def test_backfilled_task_lists_are_right_after_every_batch(spark, deliver, tmp_p
 
 def test_a_page_waits_and_is_retracted_when_late_requests_undo_it(spark, deliver, folder, monkeypatch):
     def start(*requests):
-        rows = [(number, at(second), "shop", "dev", "pod", "/", "GET", status, 0.1) for number, second, status in requests]
+        rows = [(key, at(second), "shop", "dev", "pod", "/", "GET", status, 0.1) for key, second, status in requests]
         return paging.ERROR_PAGER.start(deliver("http_requests", rows), folder)
 
     def sent():
@@ -207,7 +207,8 @@ def test_standing_pages_are_the_changes_of_the_alarm(spark, odd_data):
 
 
 def test_punctual_samples_are_paged_without_retractions(spark, odd_data, tmp_path, folder):
-    write_table(tmp_path / "metric_samples.parquet", "metric_samples", sorted(odd_rows()["metric_samples"], key=lambda r: r[9]))
+    in_time_order = sorted(odd_rows()["metric_samples"], key=lambda row: row[9])
+    write_table(tmp_path / "metric_samples.parquet", "metric_samples", in_time_order)
     paging.CPU_PAGER.start(read_as_stream(spark, folder, "metric_samples"), folder).awaitTermination()
     paging.CPU_PAGER.flush(spark, folder)
     expected = run_sql(f"SELECT 'page', job, period_start, new_state FROM ({health_sql.STREAM_CPU_ALARMS})", odd_data)

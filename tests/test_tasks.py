@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from fraudlens.operators import tasks
@@ -61,9 +62,19 @@ def test_rebuilding_equals_taking_the_requests_one_by_one(spark, odd_data, folde
         assert stored.next_task_no == 1 + sum(outcome[1:3] == (stored.list_id, 201) for outcome in outcomes)
 
 
+def test_a_merge_writes_only_what_it_changes(spark, table, odd_data, tmp_path, folder):
+    apply_task_requests(spark, table_path(odd_data, "task_requests"), folder)
+    earlier_files = set(tmp_path.rglob("*.parquet"))
+    request = table(TABLES["task_requests"], [(10**6, at(10**6), 1, "POST", None, '{"title": "new"}')])
+    TaskStore(spark, folder).merge(parse_requests(request))
+    written = [pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - earlier_files]
+    assert written == [1, 1, 1]
+
+
 def test_daily_merges_resume_after_a_stop_and_take_late_requests(spark, odd_data, tmp_path, folder, monkeypatch):
-    rows = odd_rows()["task_requests"]
-    punctual = write_table(tmp_path / "punctual", "task_requests", [row for row in rows if row[1] >= at(-86400) or row[0] % 5])
+    rows, whole_log = odd_rows()["task_requests"], table_path(odd_data, "task_requests")
+    on_time = [row for row in rows if row[1] >= at(-86400) or row[0] % 5]
+    punctual = write_table(tmp_path / "punctual", "task_requests", on_time)
     fail_once(monkeypatch, Loads, "finish", call=2, afterwards=False)
     with pytest.raises(Outage):
         merge_days(spark, punctual, folder)
@@ -71,8 +82,8 @@ def test_daily_merges_resume_after_a_stop_and_take_late_requests(spark, odd_data
     assert {row.merge_date for row in tasks.daily_totals(store.trail()).collect()} == {at(-86401).date()}
     merge_days(spark, punctual, folder)
 
-    assert_same_rows(merge_days(spark, table_path(odd_data, "task_requests"), folder), run_sql(TASK_DAILY_MERGE, odd_data))
+    assert_same_rows(merge_days(spark, whole_log, folder), run_sql(TASK_DAILY_MERGE, odd_data))
     assert_same_rows(store.tasks(), replay(rows)[1])
     merged = store.loads.last()
-    merge_days(spark, table_path(odd_data, "task_requests"), folder)
+    merge_days(spark, whole_log, folder)
     assert store.loads.last() == merged

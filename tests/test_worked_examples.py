@@ -23,7 +23,8 @@ def at_minute_15(result):
 def test_flags_are_set_against_typed_requests_only(table):
     samples = counter(dashboards.FLAGS, 0.5, route=None) + counter(dashboards.REQUESTS, 8)
     samples += counter(dashboards.REQUESTS, 2, job="model-canary") + counter(dashboards.REQUESTS, 99, route="/health")
-    assert_same_rows(at_minute_15(dashboards.flagged_rate(table(TABLES["metric_samples"], samples))), [(at(900), 10, 0.5, 0.05)])
+    result = dashboards.flagged_rate(table(TABLES["metric_samples"], samples))
+    assert_same_rows(at_minute_15(result), [(at(900), 10, 0.5, 0.05)])
 
 
 def test_variants_show_their_share_and_latency(table):
@@ -54,7 +55,8 @@ def test_score_drift_compares_tenths_with_the_training_scores(table):
 
 
 def test_an_alert_is_suspect_when_everything_is_flagged(table):
-    alerts = table("window_start timestamp, max_drift_feature string, max_psi double", [(at(0), "a", 1.0), (at(21600), "b", 2.0)])
+    drifted = [(at(0), "a", 1.0), (at(21600), "b", 2.0)]
+    alerts = table("window_start timestamp, max_drift_feature string, max_psi double", drifted)
     live = table(SCORES, [(at(5), 0.5), *[(at(5), 0.49)] * 3, *[(at(21600), 0.9)] * 2])
     assert_same_rows(
         drift.sanity_check(alerts, live),
