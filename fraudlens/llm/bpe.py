@@ -8,7 +8,7 @@ where searching it for the best pair again and again would take n².
 
 import base64
 from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm.rows import valid_text, with_computed
@@ -152,17 +152,11 @@ def _remember(remembered: dict[str, bytes], new: Mapping[str, bytes]) -> None:
             remembered.popitem()
 
 
-def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Replace ``text`` by its ``token_ids``. Each match of the pattern is encoded on its own.
-
-    There are no special tokens: their spellings are ordinary text. A null or empty text has no ids, and
-    a text of any length is encoded whole. Each row gives one row, so repeated rows stay.
-    """
+def _encoder(spark: SparkSession, ranks: Ranks, pattern: str) -> Callable[[pa.Array], pa.Array]:
     # A worker keeps a broadcast from task to task, and with it the pre-tokens that it has met.
-    shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), {}))
-    highest_rank = max(ranks.values())
+    shared, highest_rank = spark.sparkContext.broadcast((dict(ranks), {})), max(ranks.values())
 
-    def encode_texts(texts: pa.Array) -> list[pa.Array]:
+    def encode_texts(texts: pa.Array) -> pa.Array:
         vocabulary, remembered = shared.value
         split = regex.compile(pattern).findall
         pieces = [split(text, concurrent=False) for text in texts.to_pylist()]
@@ -174,25 +168,51 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
 
         encoded = [b"".join(map(ids.get, own)) for own in pieces]
         offsets = np.cumsum([0, *map(len, encoded)]) // np.dtype(np.int32).itemsize
-        return [pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))
 
-    return with_computed(docs, valid_text(), "token_ids array<int>", encode_texts, ["text"])
+    return encode_texts
 
 
-def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add ``decoded``, the bytes that the ``token_ids`` stand for; those of a whole text are its UTF-8.
-
-    A null list gives no bytes. A null or unknown id gives the replacement character.
-    """
+def _decoder(spark: SparkSession, ranks: Ranks) -> Callable[[pa.Array], pa.Array]:
     by_id = {rank: token for token, rank in ranks.items()}
     unknown = max(by_id) + 1
     spellings = pa.array([by_id.get(rank, UNKNOWN_TOKEN) for rank in range(unknown + 1)], pa.binary())
-    shared = rows.sparkSession.sparkContext.broadcast(spellings)
+    shared = spark.sparkContext.broadcast(spellings)
 
-    def decode_lists(lists: pa.Array) -> list[pa.Array]:
+    def decode_lists(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy()
         tokens = shared.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
-        return [pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), tokens), b"")]
+        return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), tokens), b"")
+
+    return decode_lists
+
+
+def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Replace ``text`` by its ``token_ids``. Each match of the pattern is encoded on its own.
+
+    There are no special tokens: their spellings are ordinary text. A null or empty text has no ids, and
+    a text of any length is encoded whole. Each row gives one row, so repeated rows stay.
+    """
+    to_ids = _encoder(docs.sparkSession, ranks, pattern)
+    return with_computed(docs, valid_text(), "token_ids array<int>", lambda texts: [to_ids(texts)], ["text"])
+
+
+def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
+    """Add ``decoded``, the bytes that the ``token_ids`` stand for; those of a whole text are its UTF-8.
+
+    A null list gives no bytes. A null or unknown id gives the replacement character.
+    """
+    to_bytes = _decoder(rows.sparkSession, ranks)
+    return with_computed(rows, F.col("token_ids"), "decoded binary", lambda lists: [to_bytes(lists)])
+
+
+def encode_and_decode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The same as ``decode`` after ``encode``, with one Python worker per task instead of two."""
+    to_ids, to_bytes = _encoder(docs.sparkSession, ranks, pattern), _decoder(docs.sparkSession, ranks)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids = to_ids(texts)
+        return [ids, to_bytes(ids)]
 
-    return with_computed(rows, F.col("token_ids"), "decoded binary", decode_lists)
+    return with_computed(docs, valid_text(), "token_ids array<int>, decoded binary", both, ["text"])

@@ -62,7 +62,7 @@ def with_token_digests(docs: DataFrame, ranks: bpe.Ranks) -> DataFrame:
         "ids_sha256": _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")),
         "decoded_sha256": _sha256(F.col("decoded")),
     }
-    return bpe.decode(bpe.encode(docs, ranks), ranks).withColumns(digests).drop("decoded")
+    return bpe.encode_and_decode(docs, ranks).withColumns(digests).drop("decoded")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
