@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import evaluated_once, let
-from fraudlens.llm.rows import attach, callers, packed, side_table, unpacked
+from fraudlens.llm.rows import attach, attach_to_texts, callers, packed, side_table, unpacked
 from fraudlens.session import staged
 
 _DOCUMENT = ("doc_order", "text_hash")
@@ -121,7 +121,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("A run needs at least one line and one word.")
-    marked = attach(packed(docs, **_document_key()), _later_lines(docs, min_lines, min_words), *_DOCUMENT)
+    marked = attach_to_texts(packed(docs, **_document_key()), _later_lines(docs, min_lines, min_words), *_DOCUMENT)
     deleted, text = F.col("deleted"), callers("text")
     shortened = F.when(deleted.isNull(), text).otherwise(_without_lines(text, deleted))
     results = {"text": F.col("text"), "removed_lines": F.zeroifnull(F.array_size(deleted)).cast("bigint")}

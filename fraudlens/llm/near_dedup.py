@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.components import connected_components, lowest_reachable
 from fraudlens.llm.min_max_hash import Banding, shingle_sets
-from fraudlens.llm.rows import attach, packed, side_table, text_or_empty, unpacked, with_computed
+from fraudlens.llm.rows import attach, attach_to_texts, packed, side_table, text_or_empty, unpacked, with_computed
 from fraudlens.session import shuffle_partitions, staged
 
 # A block holds about this many shingles, or ``Likeness.block_sets`` sets if those are fewer.
@@ -75,7 +75,7 @@ def _full_sets(texts: DataFrame, partners: DataFrame, width: int) -> DataFrame:
     """Shingle the texts again that share a bucket; storing all sets at first would take twice the corpus."""
     nodes = side_table(partners.groupBy("node").agg(F.max("n_shingles").alias("size")), "candidates")
     tasks = math.ceil((nodes.agg(F.sum("size")).first()[0] or 1) / SHINGLES_PER_TASK)
-    wanted = attach(texts, nodes.select("node"), "node", how="left_semi").distinct().coalesce(tasks)
+    wanted = attach_to_texts(texts, nodes.select("node"), "node", how="left_semi").distinct().coalesce(tasks)
     sets = with_computed(
         wanted, F.col("text"), "shingles array<bigint>", lambda chunk: [_as_lists(shingle_sets(chunk, width))], ["text"]
     )
@@ -219,7 +219,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """The rows that ``find_groups`` keeps, unchanged. Of rows that share an id, one with the greatest text stays."""
     ids = find_groups(docs, likeness).groupBy("doc_id", "kept").count().dropna()
     exceptions = side_table(ids.where(~F.col("kept") | (F.col("count") > 1)).drop("count"), "exceptions")
-    marked = attach(packed(docs, doc_id=F.col("doc_id").cast("bigint")), exceptions, "doc_id")
+    marked = attach_to_texts(packed(docs, doc_id=F.col("doc_id").cast("bigint")), exceptions, "doc_id")
     single, repeated = unpacked(marked.where(F.col("kept").isNull())), unpacked(marked.where("kept"))
     if exceptions.where("kept").isEmpty():
         return single

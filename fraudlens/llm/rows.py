@@ -54,6 +54,11 @@ def attach(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     return join_dimension(rows, table, key, BROADCAST_BYTES, how)
 
 
+def attach_to_texts(docs: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
+    """Like ``attach``, for rows with texts. Sparing the corpus a shuffle is worth a larger broadcast."""
+    return join_dimension(docs, table, key, 4 * BROADCAST_BYTES, how)
+
+
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch by the size of its first column. No value is cut, however long it is."""
     values = batch.column(0)
