@@ -28,7 +28,7 @@ from fraudlens.session import shuffle_partitions, staged
 # A block holds about this many shingles, or ``Likeness.block_sets`` sets if those are fewer.
 BLOCK_SHINGLES = 2**18
 
-SHINGLES_PER_TASK = 2**21
+SHINGLES_PER_TASK = 2**20
 _COLUMNS_AT_ONCE = 4096
 
 
