@@ -2,8 +2,11 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Results
 are written to the shared folder between stages, so a lost executor costs the work of one stage at most.
+Columns beyond the usual ones are carried along.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,30 +17,36 @@ from fraudlens.session import staged
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _with_same_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator without the columns that it adds, and without losing extra ones of the same names."""
+    names = [name if name in DOCUMENT_COLUMNS else f"extra_{place}" for place, name in enumerate(docs.columns)]
+    return operator(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a rule, null and empty ones among them. No stage passes extra columns on."""
-    return quality.keep_good_documents(docs.select(*DOCUMENT_COLUMNS))
+    """Drop the documents that break a rule, null and empty ones among them."""
+    return quality.keep_good_documents(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete runs of lines that came before, and the documents that this empties. Null texts pass unchanged."""
-    shortened = line_dedup.remove_repeated_runs(docs.select(*DOCUMENT_COLUMNS))
-    return shortened.where((F.col("removed_lines") == 0) | F.col("text").rlike(quality.WORD)).select(*DOCUMENT_COLUMNS)
+    has_text_left = (F.col("removed_lines") == 0) | F.col("text").rlike(quality.WORD)
+    return _with_same_columns(docs, lambda rows: line_dedup.remove_repeated_runs(rows).where(has_text_left))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked at a similarity of 0.8. Those without words or id all stay."""
-    return near_dedup.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return near_dedup.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Resample and shuffle, giving each source, the null one too, a share by the square root of its size."""
-    return mixing.mix_sources(docs.select(*DOCUMENT_COLUMNS)).select(*DOCUMENT_COLUMNS)
+    return _with_same_columns(docs, mixing.mix_sources)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its token ids, none for null, with digests of them and of their decoding."""
-    return with_token_digests(docs.select(*DOCUMENT_COLUMNS), multilingual_ranks())
+    return with_token_digests(docs, multilingual_ranks())
 
 
 STAGES = [

@@ -14,12 +14,13 @@ import corpus_pipeline
 from fraudlens.llm import queries, queries_sql
 from fraudlens.llm.chat import format_chats
 from fraudlens.session import staged
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.llm.test_bpe import standard_encoder
 from tests.llm.test_line_dedup import brute_force as plain_line_dedup
 from tests.llm.test_near_dedup import brute_force as plain_groups
 from tests.llm.test_pii import plain_base_spans
 from tests.llm.texts import prose, with_clashing_columns
+from tests.test_lost_work import losing_work
 
 
 def sha256(text):
@@ -90,6 +91,13 @@ def test_page_texts(spark, medium_data):
     assert_same_rows(queries.page_texts(spark, medium_data), expected)
 
 
+@pytest.mark.parametrize("query", [queries.source_mix, queries.document_shards, queries.near_duplicate_groups])
+def test_results_survive_lost_work(spark, small_data, many_tasks, query):
+    undisturbed = rows_of(query(spark, small_data))
+    with losing_work(spark):
+        assert_same_rows(query(spark, small_data), undisturbed)
+
+
 def test_native_operators_run_no_python(spark, small_data, capsys):
     format_chats(queries.read_corpus_table(spark, small_data, "conversations")).explain()
     for query in (queries.deduplicated_lines, queries.source_mix, queries.document_shards):
@@ -103,15 +111,16 @@ def test_every_stage_takes_effect(spark, documents):
     passage, twice = prose("passage"), prose("twice")
     entries = [(1, f"{prose(1, 900)}\n{passage}"), (2, f"{prose(2)}\n{passage}"), (3, prose(1, 899)), (4, passage)]
     entries += [(5, "spam " * 90), (6, None), (7, ""), (8, twice), (8, twice), (None, prose("nameless", 50_000))]
-    docs, seen = with_clashing_columns(documents(entries, source=None), "kept", "copy", "token_ids"), []
+    given = with_clashing_columns(documents(entries, source=None), "kept", "copy", "removed_lines", "token_ids")
+    docs, seen = given, []
     for name, stage in corpus_pipeline.STAGES:
         docs = staged(stage(spark, docs, ""), name)
         seen.append(docs.collect())
     ids = [sorted(row.doc_id or 0 for row in rows) for rows in seen]
     assert ids[:3] == [[0, 1, 2, 3, 4, 8, 8], [0, 1, 2, 3, 8, 8], [0, 1, 2, 8]]
     assert [row.text for row in seen[2] if row.doc_id == 2] == [prose(2)]
-    assert set(seen[3]) <= set(seen[2])
-    assert all(tuple(rows[0].asDict()) == corpus_pipeline.DOCUMENT_COLUMNS for rows in seen[:4])
+    assert all(row in seen[2] for row in seen[3])
+    assert all(list(rows[0].asDict()) == given.columns and rows[0]["copy"] == "mine" for rows in seen[:4])
     assert sorted(row.decoded_sha256 for row in seen[4]) == sorted(sha256(row.text) for row in seen[3])
 
 
