@@ -73,14 +73,14 @@ class TaskStore:
         overtaken = join_dimension(recent, points, "list_id").where(F.col("received_at") >= F.col("since"))
         return staged(overtaken.drop("since"), "overtaken")
 
-    def merge(self, changes: DataFrame, delivery: Delivery | None = None) -> None:
-        """Take in parsed requests, however late they are and whether or not they came before."""
+    def merge(self, changes: DataFrame, delivery: Delivery | None = None, are_unseen: bool = False) -> None:
+        """Take in parsed requests, however late. Those that came before are left out, unless all ``are_unseen``."""
         if not (load := self.loads.begin(delivery)):
             return
         stored = self._tables(load)
         addressed, lists, undone = (no_rows(self.spark, table.schema) for table in stored)
         if not load.is_first:
-            changes = staged(self.unseen(staged(changes, "changes")), "unseen")
+            changes = changes if are_unseen else staged(self.unseen(staged(changes, "changes")), "unseen")
             own_lists = Ranges.of(changes, "list_id").hold("list_id")
             lists = staged(stored.lists.read(own_lists, changes.select("list_id")), "lists")
             undone = self._overtaken(stored.trail, changes, lists)
@@ -117,5 +117,5 @@ def merge_days(spark: SparkSession, requests_path: str, folder: str) -> DataFram
     dated = changes.withColumn("day", utc_date(F.col("received_at")))
     pending = replace_table(dated, scratch_folder(spark, "changes"), partition_by="day")
     for day in sorted(partition_values(pending, "day")):
-        store.merge(pending.where(F.col("day") == day).drop("day"))
+        store.merge(pending.where(F.col("day") == day).drop("day"), are_unseen=True)
     return tasks.daily_totals(store.trail())

@@ -55,9 +55,15 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return listing.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))).first()[0]
 
 
+def _locate_document(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Local documents go without a checksum file, which could not be renamed in the same step."""
+    system, location = _locate(spark, path)
+    return system.getRawFileSystem() if system.getScheme() == "file" else system, location
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a small JSON document."""
-    system, location = _locate(spark, path)
+    system, location = _locate_document(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -88,10 +94,7 @@ def _put_in_place(spark: SparkSession, system: Any, draft: Any, target: Any) ->
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small JSON document. A stop leaves either all of it or the one that was there before."""
-    (system, draft), (_, target) = _locate(spark, _hidden_sibling(path, "draft")), _locate(spark, path)
-    if system.getScheme() == "file":
-        # A checksum file could not be renamed in the same step as its document.
-        system = system.getRawFileSystem()
+    (system, target), (_, draft) = _locate_document(spark, path), _locate(spark, _hidden_sibling(path, "draft"))
     stream = system.create(draft, True)
     try:
         stream.write(json.dumps(document, indent=2).encode())
