@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from fraudlens.functions.columns import all_of
+from fraudlens.functions.columns import all_of, evaluated_once
 from fraudlens.functions.numbers import count_at_most, uniform_draw
 from fraudlens.session import shuffle_partitions, staged
 
 SLICE = "_slice"
 _ON_BORDER = "_on_border"
 
-MIN_SLICE_ROWS = 25_000
+MIN_SLICE_ROWS = 300_000
 SAMPLED_KEYS_PER_SLICE = 100
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -111,7 +111,8 @@ def cut_into_slices(
     def in_group_of(cut: Column) -> Column:
         return all_of(F.col(name).eqNullSafe(F.get(cuts, cut)[name]) for name in by)
 
-    sliced = rows.withColumn(SLICE, count_at_most(cuts, key, slices)).withMetadata(SLICE, {"slices": slices})
+    numbered = rows.withColumn(SLICE, evaluated_once(count_at_most(cuts, key, slices)))
+    sliced = numbered.withMetadata(SLICE, {"slices": slices})
     return sliced.withColumn(_ON_BORDER, in_group_of(F.col(SLICE) - 1) | in_group_of(F.col(SLICE)))
 
 
