@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import bpe, line_dedup, main_text, mixing, near_dedup, pii, quality, search, sharding
+from fraudlens.llm import bpe, chat, line_dedup, main_text, mixing, near_dedup, pii, quality, search, sharding
 from fraudlens.llm.pii_candidates import BASE_KINDS
 from fraudlens.llm.rows import text_or_empty
 from fraudlens.sources.tables import table_path
@@ -71,6 +71,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_token_digests(docs, multilingual_ranks()).drop("token_ids")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as training windows of 2,048 tokens, with their loss spans."""
+    return chat.format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked where 85% of their five-word shingles are shared."""
     return near_dedup.find_groups(read_corpus_table(spark, data_dir, "documents"), NEAR_COPIES)

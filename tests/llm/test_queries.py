@@ -12,7 +12,6 @@ import pytest
 
 import corpus_pipeline
 from fraudlens.llm import queries, queries_sql
-from fraudlens.llm.chat import format_chats
 from fraudlens.session import staged
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.test_bpe import standard_encoder
@@ -99,8 +98,7 @@ def test_results_survive_lost_work(spark, small_data, many_tasks, query):
 
 
 def test_native_operators_run_no_python(spark, small_data, capsys):
-    format_chats(queries.read_corpus_table(spark, small_data, "conversations")).explain()
-    for query in (queries.deduplicated_lines, queries.source_mix, queries.document_shards):
+    for query in (queries.formatted_chats, queries.deduplicated_lines, queries.source_mix, queries.document_shards):
         query(spark, small_data).explain()
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", capsys.readouterr().out)
     queries.quality_verdicts(spark, small_data).explain()
