@@ -49,6 +49,7 @@ JOBS = (
     monitoring.renew_baselines,
     retraining.retrain_on_drift,
     telemetry.ingest_logs,
+    telemetry.search_log_table,
     telemetry.watch_error_rate,
     retention.sweep_prediction_log,
     retention.sweep_log_table,

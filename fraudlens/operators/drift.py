@@ -68,8 +68,8 @@ def sliding_windows(
 ) -> DataFrame:
     """The predictions of several logs, once for each ``window_end`` among ``ends`` that looks back on them.
 
-    The ends must be whole steps of the clock. A log that covers only part of a window would make the hour
-    of day seem to drift, so there its clock features are blanked. Its other features count.
+    The ends must be whole steps of the clock. A log that lacks some hour of a window would make the hour of
+    day seem to drift, so there its clock features are blanked. Its other features count.
     """
     time, end = F.col("logged_time"), F.col("window_end")
 
@@ -78,8 +78,9 @@ def sliding_windows(
         later_steps = F.transform(F.sequence(first, first + lookback // step), lambda index: index_time(index, step))
         rows = log.withColumn("window_end", F.explode(later_steps))
         rows = rows.where(end.isin(*ends) & (time >= shifted(end, -lookback)))
+        hours = F.count_distinct(F.when(F.coalesce(*CLOCK_FEATURES).isNotNull(), period_index(time, HOUR)))
         # One row for each of the ends, so it can be broadcast.
-        spans = rows.groupBy(end).agg((F.max(time) >= shifted(F.min(time), lookback - HOUR)).alias("is_whole"))
+        spans = rows.groupBy(end).agg((hours >= lookback // HOUR).alias("is_whole"))
         blanked = {name: F.when(F.col("is_whole"), F.col(name)) for name in CLOCK_FEATURES}
         return rows.join(F.broadcast(spans), "window_end").withColumns(blanked).drop("is_whole")
 

@@ -109,8 +109,8 @@ def _quantile_bins(training: TrainingSet, bins_per_class: int) -> Bucketizer:
     """Bins at each class's own quantiles, so that the range where the rare class lives is resolved too."""
     inputs = _names("_z", training.scaler)
     shares = F.lit([step / bins_per_class for step in range(1, bins_per_class + 1)])
-    sketches = training.rows.groupBy(LABEL).agg(*[F.percentile_approx(z, shares, 1000).alias(z) for z in inputs])
-    by_class = sketches.collect()
+    sketches = [F.percentile_approx(z, shares, 1000).alias(z) for z in inputs]
+    by_class = training.spread(training.rows).groupBy(LABEL).agg(*sketches).collect()
     splits = [sorted({-math.inf, math.inf}.union(*(row[z] for row in by_class))) for z in inputs]
     return Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=_names("_bin", training.scaler))
 

@@ -39,8 +39,7 @@ LOGS = Retention("logs", "container_logs", "shipped_at", timedelta(days=14))
 
 
 def _sweep_live(table: EventTable, oldest_kept: datetime) -> DataFrame:
-    table.expire(oldest_kept)
-    return small_table(table.spark, "expired_folder string", [(folder,) for folder in table.expired_folders()])
+    return small_table(table.spark, "expired_folder string", [(folder,) for folder in table.expire(oldest_kept)])
 
 
 def sweep_prediction_log(spark: SparkSession, table_path: str, sweep_time: datetime) -> DataFrame:

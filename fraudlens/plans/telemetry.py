@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators.alarms import ErrorRule, error_state_changes, judge_errors, tally_errors
 from fraudlens.operators.logs import unpack_lines
+from fraudlens.operators.series import label_filter
 from fraudlens.operators.traffic import distinct_requests
 from fraudlens.session import checkpointed, persisted
 from fraudlens.sources.tables import AppendTable, EventTable, read_input
@@ -32,6 +33,14 @@ def ingest_logs(spark: SparkSession, input_path: str, table_path: str) -> DataFr
     return log_table(spark, table_path).read()
 
 
+def search_log_table(
+    spark: SparkSession, table_path: str, text: str, namespace: str | None = None, service: str | None = None
+) -> DataFrame:
+    """The stored entries that have not expired and contain the text, optionally of one namespace or service."""
+    labels = {label: value for label, value in {"kube_namespace": namespace, "job": service}.items() if value}
+    return log_table(spark, table_path).read().where(label_filter(labels) & F.col("message").contains(text))
+
+
 def notifications(spark: SparkSession, path: str) -> AppendTable:
     """The table with one notification per alarm and per recovery."""
     return AppendTable(spark, path, NOTIFICATION_SCHEMA)

@@ -18,6 +18,12 @@ _WHOLE = ""
 # A keyed table merges some of its runs when it has this many.
 MOST_RUNS = 8
 
+_FOLDER = "snapshot=v"
+
+
+def _folder_prefix(version: int) -> str:
+    return f"{_FOLDER}{version:012}"
+
 
 def has_versions(spark: SparkSession, path: str) -> bool:
     """Whether the path holds one of these tables, which must not be read as a plain Parquet folder."""
@@ -38,7 +44,7 @@ class _VersionedTable:
         self.commits = LoadCommits(spark, f"{path}/_commits", load) if load else CommitLog(spark, f"{path}/_commits")
 
     def _new_folder(self) -> str:
-        return f"snapshot=v{self.commits.next_version():012}-{uuid.uuid4().hex[:8]}"
+        return f"{_folder_prefix(self.commits.next_version())}-{uuid.uuid4().hex[:8]}"
 
     def _read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some folders, each with the name of its ``snapshot``; later names sort higher."""
@@ -48,10 +54,14 @@ class _VersionedTable:
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*self.schema.names, "snapshot")
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
-        """Folders that only older versions use, for the storage's own clean-up to remove."""
-        used_by_version = [set(self.commits[version].values()) for version in reversed(self.commits.versions())]
+        """Folders that only older versions use, or that older writes left unused, for the storage's clean-up."""
+        versions = self.commits.versions()[::-1]
+        used_by_version = [set(self.commits[version].values()) for version in versions]
         superseded = set().union(*used_by_version[keep_versions:]).difference(*used_by_version[:keep_versions])
-        return [f"{self.path}/{folder}" for folder in sorted(superseded)]
+        ever_used = {folder.partition("/")[0] for used in used_by_version for folder in used}
+        oldest_kept = _folder_prefix(min(versions[:keep_versions], default=0))
+        unused = {name for name in files.list_names(self.spark, self.path) if _FOLDER < name < oldest_kept} - ever_used
+        return [f"{self.path}/{folder}" for folder in sorted(superseded | unused)]
 
 
 class SnapshotTable(_VersionedTable):

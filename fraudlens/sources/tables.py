@@ -147,16 +147,18 @@ class EventTable(_GrowingTable):
         stored = self.read_times(times or Ranges.of(rows, self.time)) if self._dates() else self.read([])
         self._append(without_keys_of(rows.where(self._counts()), stored, key))
 
-    def expire(self, before: datetime) -> None:
-        """Take all events before a moment out of the table, at once and without disturbing a running writer."""
-        if (horizon := self._horizon()) is None or horizon < epoch_micros(before):
-            self._sweeps.add({"horizon": epoch_micros(before)})
-
-    def expired_folders(self) -> list[str]:
-        """The folders of the dates that have wholly expired, for the storage's own clean-up to remove."""
-        if (horizon := self._horizon()) is None:
-            return []
-        return [f"{self.path}/{self.partition_by}={day}" for day, (_, end) in self._dates().items() if end <= horizon]
+    def expire(self, before: datetime) -> list[str]:
+        """Take all events before a moment out of the table, at once and without disturbing a running writer.
+
+        Returns, and records, the folders of the dates that have wholly expired, for the storage's clean-up.
+        """
+        last = self._sweeps.latest()
+        horizon = max(epoch_micros(before), last.get("horizon", epoch_micros(before)))
+        past = (day for day, (_, end) in self._dates().items() if end <= horizon)
+        expired = [f"{self.path}/{self.partition_by}={day}" for day in past]
+        if (sweep := {"horizon": horizon, "expired_folders": expired}) != last:
+            self._sweeps.add(sweep)
+        return expired
 
 
 class LoadTable(_GrowingTable):

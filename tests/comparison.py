@@ -7,16 +7,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from fraudlens.schemas import TABLES
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement with each table of the folder as a view."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

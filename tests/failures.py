@@ -2,6 +2,9 @@
 
 from itertools import count
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 
 class Outage(Exception):
     """A failure that a test injected."""
@@ -19,3 +22,10 @@ def fail_once(monkeypatch, owner, method: str, call: int, afterwards: bool) -> N
         raise Outage
 
     monkeypatch.setattr(owner, method, failing)
+
+
+def stop_and_resume(start) -> None:
+    """Run a stream into the injected failure, and then to its end."""
+    with pytest.raises(StreamingQueryException, match="Outage"):
+        start().awaitTermination()
+    start().awaitTermination()

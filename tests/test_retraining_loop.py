@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fraudlens.plans.serving import ScoringDesk
@@ -14,7 +13,7 @@ from fraudlens.sources.registry import ModelRegistry
 from fraudlens.sources.tables import table_path
 from fraudlens.streaming.retraining import RetrainingLoop
 from tests.comparison import assert_same_rows, rows_of
-from tests.failures import fail_once
+from tests.failures import fail_once, stop_and_resume
 from tests.odd_tables import at, write_table
 from tests.quick_models import broken_trainer, only
 
@@ -53,9 +52,7 @@ def test_drift_leads_to_a_new_canary_that_gets_its_share(spark, loop_in, stream_
     requests[7] = (7, at(365 * 86400), *requests[7][2:])
     loop, stream = loop_in("loop", approve=lambda notice: True, trainers=only("boosted_trees")), stream_of(requests, 3)
     fail_once(monkeypatch, ModelRegistry, "review", call=1, afterwards=False)
-    with pytest.raises(StreamingQueryException, match="Outage"):
-        loop.start(stream).awaitTermination()
-    loop.start(stream).awaitTermination()
+    stop_and_resume(lambda: loop.start(stream))
 
     assert journal(spark, loop, "canary_version", "checks", "retrain_outcome", F.left("baseline", F.lit(7))) == [
         (2, 4, "succeeded", "cycle-0"),

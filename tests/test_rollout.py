@@ -4,12 +4,16 @@ from itertools import groupby
 
 import pytest
 
-from fraudlens.plans.rollout import apply_registry_actions, record_verdict
+from fraudlens.plans.rollout import apply_registry_actions, history_path, record_verdict
+from fraudlens.plans.serving import RolloutDesk
 from fraudlens.queries.scoring import stream_rollout_serving
 from fraudlens.queries.scoring_sql import SCORE_TYPED_REQUESTS
 from fraudlens.queries.selection import registry_rollout
-from fraudlens.sources.tables import read_table, table_path
+from fraudlens.sources.deliveries import read_as_stream
+from fraudlens.sources.tables import EventTable, read_table, table_path
+from fraudlens.streaming.ingest import start_rollout_serving
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.failures import fail_once, stop_and_resume
 from tests.odd_tables import at, odd_rows, write_table
 
 UNSERVED = (None, None, None, None, "no_deployment", None)
@@ -82,6 +86,22 @@ def test_a_verdict_becomes_an_action_unless_it_is_to_hold(spark, odd_data, tmp_p
     assert_same_rows(spark.read.parquet(f"{folder}/approvals"), [(1, "card-fraud", 2, "Approved")])
 
 
+def test_serving_resumes_and_quarantines_what_a_version_without_a_model_gets(spark, odd_data, tmp_path, monkeypatch):
+    steps = [(number, at(0), 7, "group1", 22, kind) for number, kind in enumerate(["approve", "deploy_canary"])]
+    folder, registry = f"{tmp_path}/job", table_path(odd_data, "model_registry")
+    apply_registry_actions(spark, write_table(tmp_path / "log", "registry_actions", steps), registry, folder)
+    requests = read_as_stream(spark, odd_data, "score_requests")
+    fail_once(monkeypatch, EventTable, "add_new", call=5, afterwards=True)
+    stop_and_resume(lambda: start_rollout_serving(requests, history_path(folder), registry, 7, "group1", folder))
+
+    desk = RolloutDesk(spark, folder)
+    times = {row[0]: row[1] for row in odd_rows()["score_requests"]}
+    reasons = {row[0]: row[1] or "no_model" for row in rows_of(run_sql(SCORE_TYPED_REQUESTS, odd_data))}
+    expected = [(key, 22, why) if times[key] >= at(0) else (key, None, "no_deployment") for key, why in reasons.items()]
+    assert_same_rows(desk.rejected.read().select("request_id", "served_version", "reject_reason"), expected)
+    assert desk.log.read().count() == 0
+
+
 def test_requests_are_served_by_the_versions_of_their_own_time(spark, odd_data):
     actions = [action for action in odd_rows()["registry_actions"] if action[2:4] == (1, "card-fraud")]
     periods, _ = replay(actions, odd_rows()["model_registry"])

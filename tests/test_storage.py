@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fraudlens.operators.feature_group import to_records
 from fraudlens.plans import retention
 from fraudlens.plans.feature_store import FeatureStore
-from fraudlens.plans.telemetry import ingest_logs
+from fraudlens.plans.telemetry import ingest_logs, search_log_table
 from fraudlens.queries.feature_store_sql import FEATURE_STORE_INGEST, ONLINE_FEATURES_UPSERT
-from fraudlens.queries.logs_sql import CONTAINER_LOG_INGEST
+from fraudlens.queries.logs_sql import CONTAINER_LOG_INGEST, SEARCH_LOGS
 from fraudlens.queries.retention import PREDICTION_SWEEP_TIME
 from fraudlens.session import scratch_folder
 from fraudlens.sources import files
@@ -114,6 +114,9 @@ def test_a_failed_commit_leaves_the_last_snapshot(spark, table, folder):
     with pytest.raises(ValueError, match="outside"):
         stored.commit(table(SCHEMA, [(2, 1)]), replacing=[2])
     assert_same_rows(stored.read(), [(1, 1)])
+    for _ in range(2):
+        stored.commit(table(SCHEMA, [(2, 2)]), replacing=[2])
+    assert len([path for path in stored.superseded_folders(keep_versions=1) if "part=" not in path]) == 2
 
 
 def test_upserts_merge_their_small_runs_and_leave_the_large_one_alone(spark, table, folder):
@@ -151,10 +154,8 @@ def test_a_live_table_is_swept_between_appends(spark, table, folder):
         return sorted(row.id for row in stored.read().collect())
 
     assert add(-90_000, -5, 10, 20) == [-90_000, -5, 10, 20]
-    stored.expire(at(20))
-    stored.expire(at(0))
+    assert stored.expire(at(20)) == stored.expire(at(-9)) == [f"{folder}/log_date=2025-03-{day}" for day in (29, 30)]
     assert add(-5, 15, 20, 30) == [20, 30]
-    assert stored.expired_folders() == [f"{folder}/log_date=2025-03-29", f"{folder}/log_date=2025-03-30"]
 
 
 def test_a_single_file_is_divided_into_batches_without_loss(spark, small_data):
@@ -184,6 +185,8 @@ def test_ingesting_logs_again_adds_nothing(spark, odd_data, folder):
     lines = table_path(odd_data, "container_logs")
     ingest_logs(spark, f"{lines}/part-1.parquet", folder)
     assert_same_rows(ingest_logs(spark, lines, folder).drop("log_date"), run_sql(CONTAINER_LOG_INGEST, odd_data))
+    found = search_log_table(spark, folder, "ERROR", namespace="production").select("entry_id")
+    assert_same_rows(found, run_sql(f"SELECT entry_id FROM ({SEARCH_LOGS})", odd_data))
 
 
 def test_predictions_expire_just_after_their_time(spark, odd_data, folder):

@@ -1,7 +1,6 @@
 """Every stream is stopped halfway through a batch and resumed, on shuffled input full of redeliveries."""
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from fraudlens.operators.baseline import exact_baseline
 from fraudlens.operators.feature_group import to_records
@@ -32,17 +31,11 @@ from fraudlens.sources.registry import Deployment
 from fraudlens.sources.tables import EventTable, read_table
 from fraudlens.streaming import drift, ingest, paging, rollups
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.failures import fail_once
+from tests.failures import fail_once, stop_and_resume
 from tests.odd_tables import at, odd_rows, write_file, write_table
 from tests.task_model import replay
 
 
-def stop_and_resume(start):
-    with pytest.raises(StreamingQueryException, match="Outage"):
-        start().awaitTermination()
-    start().awaitTermination()
-
-
 @pytest.fixture
 def stream(spark, odd_data):
     return lambda name: read_as_stream(spark, odd_data, name)
