@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import evaluated_once, let
 from fraudlens.llm.rows import attach, attach_to_texts, callers, packed, side_table, unpacked
-from fraudlens.session import staged
+from fraudlens.session import persisted
 
 _DOCUMENT = ("doc_order", "text_hash")
 _BLANKS = " \t\r\x0b\x0c"
@@ -79,14 +79,18 @@ def _winnow(windows: Column) -> Column:
     return let(F.array_compact(F.transform(windows, opens_group)), groups)
 
 
-def _later_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """For each document that repeats a run, the ascending numbers of the lines to delete."""
+def _positions(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Every document's fingerprints."""
     hashed = docs.select(
         *[value.alias(name) for name, value in _document_key().items()],
         evaluated_once(_hashed_lines(F.col("text"), min_words)).alias("lines"),
     )
     fingerprints = let(F.sort_array(_windows(F.col("lines"), min_lines, min_words)), _winnow)
-    positions = staged(hashed.select(*_DOCUMENT, F.inline(fingerprints)), "fingerprints")
+    return hashed.select(*_DOCUMENT, F.inline(fingerprints))
+
+
+def _later_lines(positions: DataFrame) -> DataFrame:
+    """For each document that repeats a run, the ascending numbers of the lines to delete."""
     shared = side_table(positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"), "shared")
     joined = attach(positions, shared, "fingerprint", how="left_semi")
     extended = joined.select(*_DOCUMENT, "fingerprint", F.inline("extensions"))
@@ -121,7 +125,10 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("A run needs at least one line and one word.")
-    marked = attach_to_texts(packed(docs, **_document_key()), _later_lines(docs, min_lines, min_words), *_DOCUMENT)
+    # Fingerprints follow from one scan, so those of a lost executor are simply made again.
+    with persisted(_positions(docs, min_lines, min_words)) as positions:
+        deletions = _later_lines(positions)
+    marked = attach_to_texts(packed(docs, **_document_key()), deletions, *_DOCUMENT)
     deleted, text = F.col("deleted"), callers("text")
     shortened = F.when(deleted.isNull(), text).otherwise(_without_lines(text, deleted))
     results = {"text": F.col("text"), "removed_lines": F.zeroifnull(F.array_size(deleted)).cast("bigint")}
