@@ -137,7 +137,7 @@ def _core(paragraphs: list[_Paragraph], headline: _Paragraph | None) -> _Paragra
     """The weightiest paragraph of the home with the most unique text. Following the headline counts fourfold."""
     scores = Counter()
     for own in paragraphs:
-        follows_headline = headline and own.home.first - 3 <= headline.place < own.home.stop
+        follows_headline = headline and own.home.first - 3 <= headline.place <= own.place
         scores[own.home, own.wrappers] += own.weight * (4 if follows_headline else 1) * (3 if own.home.article else 1)
     return max(paragraphs, key=lambda own: (scores[own.home, own.wrappers], own.weight))
 
