@@ -116,7 +116,8 @@ def test_a_failed_commit_leaves_the_last_snapshot(spark, table, folder):
     assert_same_rows(stored.read(), [(1, 1)])
     for _ in range(2):
         stored.commit(table(SCHEMA, [(2, 2)]), replacing=[2])
-    assert len([path for path in stored.superseded_folders(keep_versions=1) if "part=" not in path]) == 2
+    (unused,) = [path for path in stored.superseded_folders(keep_versions=1) if "part=" not in path]
+    assert_same_rows(spark.read.parquet(unused), [(2, 1)])
 
 
 def test_upserts_merge_their_small_runs_and_leave_the_large_one_alone(spark, table, folder):
