@@ -26,6 +26,16 @@ Ranks = Mapping[bytes, int]
 # The pre-tokens of the 50k vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that came after Unicode 16. To the vocabularies' own tokenizer they are other signs.
+RECENT_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_RECENT = "[" + regex.sub(r"\s*(\w+)", lambda point: chr(int(point[1], 16)), RECENT_CODE_POINTS) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 # A vocabulary is broadcast, so its size is checked.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
@@ -144,6 +154,18 @@ def encode_pieces(pieces: Sequence[bytes], ranks: Ranks, queue: RankQueue) -> It
         yield [ranks[piece]] if piece in ranks else ids
 
 
+def pre_tokens(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> list[list[str]]:
+    """The matches of the pattern in each text, by the character classes of Unicode 16."""
+    splitter = regex.compile(pattern)
+
+    def split(text: str, has_recent: bool) -> list[str]:
+        if not has_recent:
+            return splitter.findall(text, concurrent=False)
+        return [text[slice(*match.span())] for match in splitter.finditer(regex.sub(_RECENT, _NEVER_ASSIGNED, text))]
+
+    return list(map(split, texts.to_pylist(), pc.match_substring_regex(texts, _RECENT).to_pylist()))
+
+
 def _remember(remembered: dict[str, bytes], new: Mapping[str, bytes]) -> None:
     """When the memory is full, forget its youngest quarter: frequent pre-tokens were met early."""
     remembered.update(new)
@@ -158,8 +180,7 @@ def _encoder(spark: SparkSession, ranks: Ranks, pattern: str) -> Callable[[pa.Ar
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         vocabulary, remembered = shared.value
-        split = regex.compile(pattern).findall
-        pieces = [split(text, concurrent=False) for text in texts.to_pylist()]
+        pieces = pre_tokens(texts, pattern)
         ids = {piece: remembered.get(piece) for piece in set().union(*pieces)}
         new = [piece for piece, known in ids.items() if known is None]
         for piece, own in zip(new, encode_pieces(list(map(str.encode, new)), vocabulary, RankQueue(highest_rank))):

@@ -2,12 +2,13 @@ import heapq
 from itertools import product
 from random import Random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fraudlens.llm.bpe import SPLIT_PATTERN, RankQueue, decode, encode, encode_pieces, load_ranks
+from fraudlens.llm.bpe import SPLIT_PATTERN, RankQueue, decode, encode, encode_pieces, load_ranks, pre_tokens
 from fraudlens.llm.queries import multilingual_ranks
 from tests.comparison import assert_same_rows
 from tests.llm.texts import assert_carried, prose, with_clashing_columns
@@ -46,11 +47,20 @@ def test_merges_are_right_when_a_merge_makes_a_lower_rank(seed, texts):
     assert list(encoded) == list(map(standard_encoder(shuffled).encode_ordinary, texts))
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_in_the_standard_class(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([value]): value for value in range(256)}
+    standard = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    (members,) = pre_tokens(pa.array([everything]), pattern)
+    assert not set(members) ^ set(bytes(standard.encode_ordinary(everything)).decode())
+
+
 def test_texts_get_the_standard_ids_and_come_back_whole(documents, ranks):
     long_word = "".join(Random(1).choices("etaoinshr", k=50_000))
     signs = "".join(chr(point) + "a1 "[point % 3] for point in range(0x800))
     texts = [None, "", " ", "it's  <|endoftext|>\r\n\n 12345 日本語 🙂\x00 ", signs]
-    texts += ["a" * 50_001, long_word, prose(1, 300_000)]
+    texts += ["a" * 50_001, long_word, prose(1, 300_000), "x\u088f's \U000323b0'll \U00011de0't"]
     rows = decode(encode(documents([*texts, *texts[:4]]), ranks), ranks).orderBy("doc_id").collect()
     standard = standard_encoder(ranks)
     for row, text in zip(rows, [*texts, *texts[:4]], strict=True):
