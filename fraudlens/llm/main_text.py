@@ -5,13 +5,15 @@ substrings that distinct pages share. Blocks that those cover are boilerplate. T
 unique blocks in the container with the most unique text. Element names are heeded as well, since a
 reader's comment is as unique as the article, and a host may have just one page.
 
-A large host is dealt into groups of bounded size, each with its own suffix array. A template shows in
-every group, so every page is judged whole while no task holds a whole host.
+A large host is dealt into groups of bounded size, each with its own suffix array, so no task holds a whole
+host. A template shows in every group. What only a few pages repeat might not, so such a host's blocks are
+also counted over all its pages, and each group is sent the counts of the repeated blocks that it holds.
 """
 
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, takewhile
 from typing import NamedTuple
@@ -19,13 +21,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.markup import HEADINGS, TEXT_TAGS, Block, Element, Page, read_page
-from fraudlens.llm.rows import attach, side_table, text_or_empty, valid_text
+from fraudlens.llm.rows import attach, side_table, text_or_empty, valid_text, with_computed
 from fraudlens.llm.suffixes import pages_covering
-from fraudlens.session import shuffle_partitions
+from fraudlens.session import shuffle_partitions, staged
 
 # Pages take far longer to parse than to shuffle, so tasks are sized by their groups.
 GROUPS_PER_TASK = 6
@@ -49,7 +52,7 @@ class Boilerplate:
 
     A block is on as many pages as share ``covered_share`` of its words, in substrings of ``min_tokens`` or
     more. Beside the article's paragraphs, any repeat is boilerplate. Articles quote each other, so one of
-    those paragraphs must be on ``template_pages`` pages and on ``template_share`` of its group.
+    those paragraphs must be on ``template_pages`` pages and on ``template_share`` of those compared.
     """
 
     min_tokens: int = 8
@@ -60,11 +63,30 @@ class Boilerplate:
     group_bytes: int = 8 * 2**20
 
 
+class Spread(NamedTuple):
+    """On how many distinct pages a block was found, and what share that is of the pages compared."""
+
+    pages: int
+    share: float
+
+
 def _token_stream(block: Block) -> str:
     box = block.box
     return f"{box.parent.parent.signature} {box.parent.signature} {box.signature} {block.text} </>"
 
 
+def _hash(stream: str) -> int:
+    return int.from_bytes(xxhash.xxh3_64_digest(stream.encode()), signed=True)
+
+
+def _block_keys(streams: Sequence[str], min_tokens: int) -> Iterator[int | None]:
+    """A hash of each block's tokens. A short one is filled up from the next blocks, and has none if they run out."""
+    for place, stream in enumerate(streams):
+        lacking = max(min_tokens - stream.count(" ") - 1, 0)
+        filling = " ".join(streams[place + 1 : place + 1 + lacking]).split(maxsplit=lacking)[:lacking]
+        yield _hash(" ".join([stream, *filling])) if len(filling) == lacking else None
+
+
 def block_spreads(pages: list[Page], rules: Boilerplate) -> list[list[int]]:
     """For each block of each of these distinct pages, how many of them it is on."""
     block_counts = [len(page.blocks) for page in pages]
@@ -102,7 +124,7 @@ class _Paragraph(NamedTuple):
 
     place: int
     block: Block
-    spread: int
+    spread: Spread
     weight: float
     home: Element
     wrappers: tuple[str, ...]
@@ -120,10 +142,10 @@ def _housing(block: Block) -> tuple[Element, tuple[str, ...]]:
     return home, tuple(wrappers)
 
 
-def _paragraphs(page: Page, spreads: list[int], common: float) -> list[_Paragraph]:
-    """The blocks outside chrome and link lists, weighed by their text that is neither linked nor ``common``."""
+def _paragraphs(page: Page, spreads: list[Spread], common_share: float) -> list[_Paragraph]:
+    """The blocks outside chrome and link lists, weighed by their text that is neither linked nor common."""
     weights = [
-        len(block.text) * (1.01 - block.link_share) * (0.02 if spread >= common else 1)
+        len(block.text) * (1.01 - block.link_share) * (0.02 if spread.pages > 1 and spread.share >= common_share else 1)
         for block, spread in zip(page.blocks, spreads)
     ]
     return [
@@ -151,19 +173,18 @@ def _sections(paragraphs: list[_Paragraph], core: _Paragraph, headline: _Paragra
     frame = body if headline and body.first <= headline.place else body.parent
     if headline and 0 <= headline.place - frame.first <= 1 and frame.tag not in ("page", "body"):
         parts = sorted(own for home, own in openers.items() if home.parent is frame and home.first == own.place)
-        homes |= {frame, *(own.home for own in takewhile(lambda own: own.spread <= core.spread, parts))}
+        homes |= {frame, *(own.home for own in takewhile(lambda own: own.spread.pages <= core.spread.pages, parts))}
     return homes
 
 
-def article_text(page: Page, spreads: list[int], group_size: int, rules: Boilerplate) -> str:
-    """Join the blocks of a page's article, given on how many of the group's distinct pages each block is."""
-    if not (paragraphs := _paragraphs(page, spreads, common=max(2, rules.template_share * group_size / 2))):
+def article_text(page: Page, spreads: list[Spread], rules: Boilerplate) -> str:
+    """Join the blocks of a page's article, given how widely each block is spread over the host."""
+    if not (paragraphs := _paragraphs(page, spreads, common_share=rules.template_share / 2)):
         return ""
     headline = max((own for own in paragraphs if own.block.box.tag == "h1"), key=lambda own: own.weight, default=None)
     article = headline and headline.home.article
     core = _core([own for own in paragraphs if not article or own.home.article is article], headline)
     homes = _sections(paragraphs, core, headline)
-    template = max(rules.template_pages, rules.template_share * group_size)
 
     def is_running_text(own: _Paragraph) -> bool:
         return own.home in homes and own.wrappers in ((), core.wrappers)
@@ -172,7 +193,8 @@ def article_text(page: Page, spreads: list[int], group_size: int, rules: Boilerp
         """An article that the host publishes in several versions is not its own boilerplate."""
         box = own.block.box
         is_plain = box.tag in HEADINGS or (is_running_text(own) and box.label in ("", core.block.box.label))
-        return own.spread > core.spread and (own.spread >= template or not is_plain)
+        is_template = own.spread.pages >= rules.template_pages and own.spread.share >= rules.template_share
+        return own.spread.pages > core.spread.pages and (is_template or not is_plain)
 
     def goes_on(own: _Paragraph) -> bool:
         return own.place <= core.place or not (own.block.box.tag in HEADINGS and _AFTERWORD.fullmatch(own.block.text))
@@ -188,13 +210,40 @@ def article_text(page: Page, spreads: list[int], group_size: int, rules: Boilerp
     return "\n".join(own.block.text for own in takewhile(goes_on, run) if not is_boilerplate(own))
 
 
-def extract_group(htmls: list[str], rules: Boilerplate) -> list[str]:
-    """The main texts of some pages of one host. Pages with the same blocks count as one."""
+def extract_group(htmls: list[str], rules: Boilerplate, on_host: Mapping[int, Spread] | None = None) -> list[str]:
+    """The main texts of some pages of one host. Pages with the same blocks count as one.
+
+    ``on_host`` gives the spreads of whole blocks over all pages of the host, if these are only a part of them.
+    """
     pages = [read_page(html) for html in htmls]
     contents = [tuple(map(_token_stream, page.blocks)) for page in pages]
     distinct = dict(zip(contents, pages))
-    spreads = dict(zip(distinct, block_spreads(list(distinct.values()), rules)))
-    return [article_text(page, spreads[content], len(distinct), rules) for page, content in zip(pages, contents)]
+    spreads = {}
+    for content, counts in zip(distinct, block_spreads(list(distinct.values()), rules)):
+        spreads[content] = found = [Spread(count, count / len(distinct)) for count in counts]
+        if on_host:
+            keys = _block_keys(content, rules.min_tokens)
+            spreads[content] = [Spread(*map(max, own, on_host.get(key, own))) for own, key in zip(found, keys)]
+    return [article_text(page, spreads[content], rules) for page, content in zip(pages, contents)]
+
+
+def _host_spreads(grouped: DataFrame, rules: Boilerplate) -> DataFrame:
+    """Each ``block`` of a ``group`` that its ``host`` repeats, with its distinct ``pages`` and their ``share``."""
+
+    def outline(htmls: pa.Array) -> list[pa.Array]:
+        contents = [list(map(_token_stream, read_page(html).blocks)) for html in htmls.to_pylist()]
+        keys = [sorted(set(_block_keys(content, rules.min_tokens)) - {None}) for content in contents]
+        return [pa.array([_hash("\n".join(own)) for own in contents], pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+
+    pages, schema = grouped.select("host", "group", "html"), "content bigint, blocks array<bigint>"
+    outlines = staged(with_computed(pages, F.col("html"), schema, outline, ["html"]), "outlines")
+    block = F.explode("blocks").alias("block")
+    sizes = side_table(outlines.groupBy("host").agg(F.count_distinct("content").alias("size")), "host-sizes")
+    counts = outlines.drop("group").distinct().select("host", block).groupBy("host", "block").count()
+    repeated = side_table(counts.where(F.col("count") > 1).withColumnRenamed("count", "pages"), "repeated")
+    held = attach(outlines.select("host", "group", block), repeated, "host", "block", how="inner")
+    sized = attach(side_table(held.distinct(), "held"), sizes, "host")
+    return sized.select("host", "group", "block", "pages", (F.col("pages") / F.col("size")).alias("share"))
 
 
 def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFrame:
@@ -210,13 +259,16 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     hosts = side_table(hosted.groupBy("host").agg(needed.alias("needed")), "hosts")
     large_hosts = hosts.where(F.col("needed") > 1).select("host", F.ceil("needed").alias("groups"))
     group = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("groups", F.lit(1)))
-    grouped = attach(hosted, large_hosts, "host").withColumn("group", group).drop("groups")
+    grouped = attach(hosted, large_hosts, "host").withColumn("group", group)
+    spreads = _host_spreads(grouped.where(F.col("groups") > 1), rules)
 
-    def extract(members: pa.Table) -> pa.Table:
-        texts = pa.array(extract_group(members["html"].to_pylist(), rules), pa.string())
+    def extract(members: pa.Table, repeated: pa.Table) -> pa.Table:
+        on_host = {row["block"]: Spread(row["pages"], row["share"]) for row in repeated.to_pylist()}
+        texts = pa.array(extract_group(members["html"].to_pylist(), rules, on_host), pa.string())
         return members.select(["page_id", "url"]).append_column("text", texts)
 
     schema = hosted.select("page_id", "url").schema.add("text", "string")
     tasks = math.ceil((hosts.agg(F.sum("needed")).first()[0] or 0) / GROUPS_PER_TASK)
-    dealt = grouped.repartition(max(tasks, shuffle_partitions(pages.sparkSession)), "host", "group")
-    return dealt.groupBy("host", "group").applyInArrow(extract, schema)
+    tasks, key = max(tasks, shuffle_partitions(pages.sparkSession)), ("host", "group")
+    members, repeated = (rows.repartition(tasks, *key).groupBy(*key) for rows in (grouped.drop("groups"), spreads))
+    return members.cogroup(repeated).applyInArrow(extract, schema)

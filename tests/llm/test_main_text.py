@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fraudlens.llm import rows as row_helpers
 from fraudlens.llm.main_text import Boilerplate, extract_group, extract_main_text
 from fraudlens.llm.markup import read_page
 from fraudlens.llm.suffixes import pages_covering
@@ -102,6 +103,23 @@ def test_copies_and_quotes_of_an_article_are_not_boilerplate():
     assert extract_group([own for own, _ in pages], Boilerplate()) == [own for _, own in pages]
 
 
+@pytest.mark.parametrize(("group_pages", "broadcast_bytes"), [(1000, 10**7), (20, 10**7), (20, 0)])
+def test_a_notice_on_two_pages_goes_however_the_host_is_dealt(table, monkeypatch, group_pages, broadcast_bytes):
+    monkeypatch.setattr(row_helpers, "BROADCAST_BYTES", broadcast_bytes)
+
+    def with_notice(seed, notice):
+        html, article = page("nameless", seed)
+        return html.replace("</h1>", f'</h1><div class="q8">{notice}</div>'), article
+
+    pages = [(seed, "//big.example", *with_notice(seed, prose(f"pair {seed // 2}", 20))) for seed in range(120)]
+    # Copies of a page are one page, and another host's notices do not count.
+    html, article = with_notice(500, own_note := prose("own note", 20))
+    pages += [(key, "//big.example", html, article.replace("\n", f"\n{own_note}\n", 1)) for key in range(500, 510)]
+    pages += [(seed, "//other.example", *with_notice(seed, own_note)) for seed in range(600, 660)]
+    extracted = extract_main_text(table(PAGES, [entry[:3] for entry in pages]), Boilerplate(group_pages=group_pages))
+    assert_same_rows(extracted, [(key, url, text) for key, url, _, text in pages])
+
+
 def test_a_large_host_odd_rows_and_clashing_columns(table):
     pages = [(seed, f"https://WWW.big.example:80/{seed}", *page("nameless", seed)) for seed in range(1, 200)]
     long_text = prose(1, 200_000)
