@@ -10,6 +10,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# By default 10,000 texts go to Python at once, and both sides hold several copies of them outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # These only make jobs faster or tidier; results are the same in a session without them.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +26,7 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **SMALL_BATCHES,
 }
 
 
@@ -64,10 +68,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet, for rows that later steps read by column or by filter."""
+def staged(rows: DataFrame, label: str, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, for rows that later steps read by column or by filter.
+
+    ``settings`` hold while these rows are computed, and for nothing else.
+    """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    (_in_own_session(rows, settings) if settings else rows).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -80,6 +87,15 @@ def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessio
     return session
 
 
+def _in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    session, view = own_session(rows.sparkSession, settings), f"fraudlens_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block."""

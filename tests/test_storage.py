@@ -10,7 +10,7 @@ from fraudlens.plans.telemetry import ingest_logs, search_log_table
 from fraudlens.queries.feature_store_sql import FEATURE_STORE_INGEST, ONLINE_FEATURES_UPSERT
 from fraudlens.queries.logs_sql import CONTAINER_LOG_INGEST, SEARCH_LOGS
 from fraudlens.queries.retention import PREDICTION_SWEEP_TIME
-from fraudlens.session import scratch_folder
+from fraudlens.session import scratch_folder, staged
 from fraudlens.sources import files
 from fraudlens.sources.commits import Delivery, Loads
 from fraudlens.sources.deliveries import read_in_batches
@@ -25,6 +25,13 @@ from tests.odd_tables import at, odd_rows
 SCHEMA = "id int, part int"
 
 
+def test_settings_for_a_staged_table_stay_out_of_the_session(spark):
+    zones = spark.range(1).select(F.current_timezone().alias("zone"))
+    stored = staged(zones, "zones", {"spark.sql.session.timeZone": "Asia/Tokyo"})
+    assert (stored.first().zone, zones.first().zone) == ("Asia/Tokyo", "America/St_Johns")
+    assert stored.sparkSession is spark and spark.catalog.listTables("global_temp", "fraudlens*") == []
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second
