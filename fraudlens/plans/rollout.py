@@ -79,6 +79,11 @@ def _action_log(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/actions", TABLES["registry_actions"])
 
 
+def audit_path(folder: str) -> str:
+    """Where ``apply_registry_actions`` keeps the audit trail."""
+    return f"{folder}/audit_trail"
+
+
 def history_path(folder: str) -> str:
     """Where ``apply_registry_actions`` keeps the serving history."""
     return f"{folder}/serving_history"
@@ -98,7 +103,7 @@ def apply_registry_actions(spark: SparkSession, actions_path: str, registry_path
     """
     log, registry = _action_log(spark, folder), read_registry(spark, registry_path)
     log.add_new(read_input(spark, actions_path, "registry_actions").distinct(), ["action_id"])
-    audit = replace_table(rollout.audit_actions(log.read(), registry), f"{folder}/audit_trail")
+    audit = replace_table(rollout.audit_actions(log.read(), registry), audit_path(folder))
 
     def store_history() -> DataFrame:
         periods = replace_table(rollout.serving_periods(audit), history_path(folder))

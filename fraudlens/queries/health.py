@@ -8,7 +8,7 @@ from fraudlens.plans.telemetry import watch_error_rate
 from fraudlens.session import scratch_folder
 from fraudlens.sources.deliveries import read_as_stream
 from fraudlens.sources.tables import read_table, table_path
-from fraudlens.streaming.paging import ERROR_PAGER, standing_pages
+from fraudlens.streaming.paging import CPU_PAGER, ERROR_PAGER, Pager, standing_pages
 from fraudlens.streaming.rollups import CPU_ALARMS, ERROR_ALARM, SERVICE_HEALTH, Rollup, start_rollup
 
 REQUESTS = "http_requests"
@@ -62,9 +62,18 @@ def stream_cpu_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream(spark, data_dir, "metric_samples", CPU_ALARMS)
 
 
+def _page(spark: SparkSession, data_dir: str, table: str, pager: Pager) -> DataFrame:
+    folder = scratch_folder(spark, "paging")
+    pager.start(read_as_stream(spark, data_dir, table), folder).awaitTermination()
+    pager.flush(spark, folder)
+    return standing_pages(pager.messages(spark, folder))
+
+
 def stream_alarm_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that stand after streaming all requests: one for every raising and clearing of an error alarm."""
-    folder = scratch_folder(spark, "paging")
-    ERROR_PAGER.start(read_as_stream(spark, data_dir, REQUESTS), folder).awaitTermination()
-    ERROR_PAGER.flush(spark, folder)
-    return standing_pages(ERROR_PAGER.messages(spark, folder))
+    return _page(spark, data_dir, REQUESTS, ERROR_PAGER)
+
+
+def stream_cpu_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that stand after streaming all samples: one for every change of a service's CPU state."""
+    return _page(spark, data_dir, "metric_samples", CPU_PAGER)

@@ -8,7 +8,7 @@ from fraudlens.operators import selection
 from fraudlens.operators.publishing import model_quality_points
 from fraudlens.plans import evaluation
 from fraudlens.plans.publishing import publish, published_metrics
-from fraudlens.plans.rollout import apply_registry_actions
+from fraudlens.plans.rollout import apply_registry_actions, audit_path
 from fraudlens.session import scratch_folder
 from fraudlens.sources.registry import ModelRegistry
 from fraudlens.sources.tables import read_table, table_path
@@ -72,7 +72,18 @@ def retrain_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.quality_trend(read_table(spark, data_dir, "training_runs"))
 
 
+def _roll_out(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    paths = table_path(data_dir, "registry_actions"), table_path(data_dir, "model_registry")
+    return apply_registry_actions(spark, *paths, folder)
+
+
 def registry_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which versions each site served when, and with what weights, after applying the whole log of actions."""
-    paths = table_path(data_dir, "registry_actions"), table_path(data_dir, "model_registry")
-    return apply_registry_actions(spark, *paths, scratch_folder(spark, "rollout"))
+    return _roll_out(spark, data_dir, scratch_folder(spark, "rollout"))
+
+
+def rollout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct action, why it was refused (null if it was applied), and what its site served after it."""
+    folder = scratch_folder(spark, "rollout")
+    _roll_out(spark, data_dir, folder)
+    return spark.read.parquet(audit_path(folder)).select("*", "after.*").drop("before", "after")

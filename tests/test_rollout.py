@@ -1,5 +1,6 @@
 import math
 from collections import defaultdict
+from datetime import timedelta
 from itertools import groupby
 
 import pytest
@@ -8,7 +9,7 @@ from fraudlens.plans.rollout import apply_registry_actions, history_path, record
 from fraudlens.plans.serving import RolloutDesk
 from fraudlens.queries.scoring import stream_rollout_serving
 from fraudlens.queries.scoring_sql import SCORE_TYPED_REQUESTS
-from fraudlens.queries.selection import registry_rollout
+from fraudlens.queries.selection import registry_rollout, rollout_audit
 from fraudlens.sources.deliveries import read_as_stream
 from fraudlens.sources.tables import EventTable, read_table, table_path
 from fraudlens.streaming.ingest import start_rollout_serving
@@ -72,6 +73,25 @@ def test_late_actions_leave_what_one_run_over_all_would(spark, odd_data, folder,
     assert_same_rows(deployments.select("site_id", "model_group", "model_version", "artifact_path"), serving)
 
 
+def test_the_audit_gives_each_refusal_its_reason(spark, tmp_path):
+    made = next(row[3] for row in odd_rows()["model_registry"] if row[1:3] == ("card-fraud", 2))
+    steps = [
+        (2, "approve", "version_not_made_yet", None, None),
+        (2, "deploy_canary", "not_approved", None, None),
+        (2, "Approve", "unknown_action", None, None),
+        (2, "approve", None, None, None),
+        (2, "deploy_canary", None, None, 2),
+        (None, "promote", "unknown_version", None, 2),
+        (2, "promote", None, 2, None),
+        (2, "roll_back", "not_the_canary", 2, None),
+        (2, "reject", None, None, None),
+    ]
+    trail = [(place, made + timedelta(seconds=place - 1), 1, "card-fraud", *step) for place, step in enumerate(steps)]
+    write_table(tmp_path / "registry_actions.parquet", "registry_actions", [row[:6] for row in trail] * 2)
+    write_table(tmp_path / "model_registry.parquet", "model_registry", odd_rows()["model_registry"])
+    assert_same_rows(rollout_audit(spark, str(tmp_path)), trail)
+
+
 def test_a_verdict_becomes_an_action_unless_it_is_to_hold(spark, odd_data, tmp_path, folder):
     steps = [(number, at(10), 1, "card-fraud", 2, kind) for number, kind in enumerate(["approve", "deploy_canary"])]
     assert record_verdict(spark, folder, "hold", 1, 2, at(20)).count() == 0

@@ -199,6 +199,11 @@ def test_standing_pages_are_the_changes_of_the_alarm(spark, odd_data):
     assert_same_rows(standing.drop("pages", "retractions").toArrow(), run_sql(health_sql.STANDING_PAGES, odd_data))
 
 
+def test_one_page_stands_for_each_cpu_change_despite_late_samples(spark, odd_data):
+    changes = f"SELECT job, period_start, new_state, job || '-cpu', 1 FROM ({health_sql.STREAM_CPU_ALARMS})"
+    assert_same_rows(health.stream_cpu_pages(spark, odd_data).drop("pages", "retractions"), run_sql(changes, odd_data))
+
+
 def test_punctual_samples_are_paged_without_retractions(spark, odd_data, tmp_path, folder):
     in_time_order = sorted(odd_rows()["metric_samples"], key=lambda row: row[9])
     write_table(tmp_path / "metric_samples.parquet", "metric_samples", in_time_order)
