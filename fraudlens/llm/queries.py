@@ -45,7 +45,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown = sharding.shard_of(F.col("doc_id"), SHARDS + 1)
-    return sharding.assign_shards(records, SHARDS).withColumn("grown_shard", grown)
+    return sharding.assign_shards(records, SHARDS, tie_breakers=["text_crc32"]).withColumn("grown_shard", grown)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

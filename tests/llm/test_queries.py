@@ -37,6 +37,13 @@ def test_shards(spark, small_data, texts):
     assert all(0 <= row.shard < 40 and row.grown_shard in (row.shard, 40) for row in rows)
 
 
+def test_texts_that_share_an_id_get_the_same_slots_in_any_order(spark, documents, folder):
+    entries = [(key, prose(seed, 3)) for key in (None, 1) for seed in range(20)]
+    for name, ordered in (("forward", entries), ("backward", entries[::-1])):
+        documents(ordered).coalesce(1).write.parquet(f"{folder}/{name}/documents.parquet")
+    assert_same_rows(*(queries.document_shards(spark, f"{folder}/{name}") for name in ("forward", "backward")))
+
+
 def test_nearest_vectors(spark, small_data):
     found = queries.nearest_vectors(spark, small_data)
     assert_same_rows(found.toArrow(), run_sql(queries_sql.NEAREST_VECTORS, small_data))
