@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fraudlens.llm.components import connected_components, lowest_reachable
 from fraudlens.llm.min_max_hash import Banding, shingle_sets
 from fraudlens.llm.rows import attach, attach_to_texts, packed, side_table, text_or_empty, unpacked, with_computed
-from fraudlens.session import shuffle_partitions, staged
+from fraudlens.session import SMALL_BATCHES, shuffle_partitions, staged
 
 # A block holds about this many shingles, or ``Likeness.block_sets`` sets if those are fewer.
 BLOCK_SHINGLES = 2**18
@@ -68,7 +68,7 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
         return [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _as_lists(list(banding.buckets(sets)))]
 
     schema = "n_shingles bigint, digest binary, buckets array<bigint>"
-    return staged(with_computed(texts, F.col("text"), schema, sketch, ["text"]), "sketches")
+    return staged(with_computed(texts, F.col("text"), schema, sketch, ["text"]), "sketches", SMALL_BATCHES)
 
 
 def _full_sets(texts: DataFrame, partners: DataFrame, width: int) -> DataFrame:
@@ -79,7 +79,7 @@ def _full_sets(texts: DataFrame, partners: DataFrame, width: int) -> DataFrame:
     sets = with_computed(
         wanted, F.col("text"), "shingles array<bigint>", lambda chunk: [_as_lists(shingle_sets(chunk, width))], ["text"]
     )
-    return staged(sets, "shingles")
+    return staged(sets, "shingles", SMALL_BATCHES)
 
 
 def intersection_sizes(sets: pa.ListArray) -> np.ndarray:
