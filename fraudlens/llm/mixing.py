@@ -14,19 +14,36 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import evaluated_once
 from fraudlens.functions.numbers import seeded_hash, uniform_draw
-from fraudlens.llm.rows import attach, packed, side_table, text_or_empty, unpacked
+from fraudlens.llm.rows import (
+    COPIES_PER_RUN,
+    attach,
+    callers,
+    packed,
+    replicated,
+    side_table,
+    text_or_empty,
+    told_apart,
+    unpacked,
+)
 from fraudlens.session import shuffle_partitions
 
 Weights = Mapping[str | None, float]
 
-# Copies of one document that a task makes in one go.
-COPIES_PER_RUN = 64
+# From this count on, Stirling's series gives the logarithm of its factorial to twelve decimals.
+_STIRLING_FROM = 100
+
+
+def _log_mass(mean: Column, count: Column) -> Column:
+    """The logarithm of the Poisson probability of a count that is 0, or at least ``_STIRLING_FROM``."""
+    rest = F.log(2 * math.pi * count) / 2 + 1 / (12.0 * count) - 1 / (360 * F.pow(count, 3))
+    return F.when(count == 0, -mean).otherwise(count * F.log1p((mean - count) / count) - (mean - count) - rest)
 
 
 def poisson_quantile(mean: Column, level: Column) -> Column:
     """The smallest count whose cumulative Poisson probability reaches ``level``.
 
-    Terms are carried as logarithms, because exp(-mean) underflows for a mean above 745.
+    Terms are carried as logarithms, because exp(-mean) underflows for a mean above 745. Only those
+    around the mean are summed, so the work grows with its square root.
     """
 
     def term(count: Column, log_mass: Column, below: Column) -> Column:
@@ -36,10 +53,11 @@ def poisson_quantile(mean: Column, level: Column) -> Column:
         following = term(count, last["log_mass"] + F.log(mean / count), last["reached"])
         return F.when(last["reached"] < level, following).otherwise(last)
 
-    # Less than 2 ** -53 of the distribution lies beyond this count.
-    far_tail = F.ceil(mean + 9 * F.sqrt(mean) + 20)
-    start = term(F.lit(0).cast("bigint"), -mean, F.lit(0.0))
-    return F.aggregate(F.sequence(F.lit(1).cast("bigint"), far_tail), start, step)["count"]
+    # Less than 2 ** -53 of the distribution lies beyond either of these counts.
+    near_tail, far_tail = F.floor(mean - 9 * F.sqrt(mean)), F.ceil(mean + 9 * F.sqrt(mean) + 20)
+    first = F.when(near_tail >= _STIRLING_FROM, near_tail).otherwise(0)
+    start = term(first, _log_mass(mean, first), F.lit(0.0))
+    return F.aggregate(F.sequence(first + 1, far_tail), start, step)["count"]
 
 
 def _source_key() -> Column:
@@ -84,22 +102,20 @@ def mix_sources(
 
     A null source is a source of its own, named ``None`` in ``weights``. A source without a weight is left
     out, and the weight of one without documents goes to the others. A null text is empty, and a null id
-    is an id like any other. Repeated rows each count, and get equally many copies. No rows give no rows.
+    is an id like any other. Repeated rows each count, and are drawn and placed independently of each
+    other. No rows give no rows.
     """
     rates = repetition_rates(docs, weights, smoothing, epochs).select(_source_key().alias("source_key"), "rate")
-    identity = seeded_hash(seed, F.col("doc_id"), F.col("source"), F.col("text"))
-    rated = attach(packed(docs, source_key=_source_key(), identity=identity), rates, "source_key")
+    rows = told_apart(packed(docs, source_key=_source_key(), identity=seeded_hash(seed, F.col("doc_id"))), "identity")
+    identity = seeded_hash(seed, F.col("identity"), callers("source"), callers("text"))
+    rated = attach(rows.withColumn("identity", identity), rates, "source_key")
 
     copies = poisson_quantile(F.col("rate"), uniform_draw("copies", F.col("identity")))
-    counted = rated.withColumn("copies", evaluated_once(copies)).where(F.col("copies") > 0)
-    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_RUN))))
-    tasks = shuffle_partitions(docs.sparkSession)
-    if not rates.where(F.col("rate") > COPIES_PER_RUN).isEmpty():
-        # The few tasks that read a tiny source would otherwise write its whole share of the mix.
-        runs = runs.repartition(tasks, "identity", "first")
-    last = F.least(F.col("first") + COPIES_PER_RUN, "copies") - 1
-    repeated = runs.withColumn("copy", F.explode(F.sequence("first", last)))
+    # The few tasks that read a tiny source would otherwise write its whole share of the mix.
+    spread_by = [] if rates.where(F.col("rate") > COPIES_PER_RUN).isEmpty() else ["identity"]
+    repeated = replicated(rated.withColumn("copies", evaluated_once(copies)), "copies", "copy", spread_by)
 
+    tasks = shuffle_partitions(docs.sparkSession)
     # The keys are uniform, so even ranges need no sampling pass.
     keyed = repeated.withColumn("shuffle_key", uniform_draw("order", F.col("identity"), F.col("copy")))
     ranges = keyed.repartitionById(tasks, (F.col("shuffle_key") * tasks).cast("int"))

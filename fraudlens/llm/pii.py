@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.functions.columns import named
 from fraudlens.functions.numbers import uniform_draw
 from fraudlens.llm.boosting import BoostedTrees, fit_trees
 from fraudlens.llm.pii_candidates import KINDS, base_spans, candidates, features, lines_to_search
@@ -144,11 +145,17 @@ def _masked(text: str, findings: list[Finding]) -> str:
 
 
 def redact_pii(docs: DataFrame, detector: Detector) -> DataFrame:
-    """Replace the spans of ``find_pii`` by tags such as ``[EMAIL]``, overlapping ones by one. Null stays null."""
+    """Replace the spans of ``find_pii`` by tags such as ``[EMAIL]``, overlapping ones by one.
+
+    The columns stay as they are, and ``n_chars``, if present, follows the text. Null stays null.
+    """
 
     def redact(chunk: pa.Array) -> list[pa.Array]:
         texts = chunk.to_pylist()
         found = detector.findings([text or "" for text in texts])
         return [pa.array([text and _masked(text, own) for text, own in zip(texts, found)], pa.string())]
 
-    return with_computed(docs, F.make_valid_utf8("text"), "text string", redact)
+    redacted = with_computed(docs, F.make_valid_utf8("text"), "text string", redact)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted.select(*map(named, docs.columns))

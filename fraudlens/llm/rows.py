@@ -12,8 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 from fraudlens.frames import as_struct
 from fraudlens.functions.columns import named
-from fraudlens.operators.lookups import join_dimension, measured_bytes
-from fraudlens.session import persisted, staged
+from fraudlens.operators.lookups import SALTS_PER_TASK, join_dimension, measured_bytes
+from fraudlens.session import persisted, shuffle_partitions, staged
 
 _OWN = "own:"
 
@@ -24,6 +24,9 @@ SIDE_FILE_BYTES = 32 * 2**20
 # How many bytes of text, or items of lists, a task works on at a time.
 CHUNK_SIZE = 2**20
 
+# Up to this many copies of a row are made by the task that holds it.
+COPIES_PER_RUN = 64
+
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """The working columns beside the caller's, whose names get a prefix so that they cannot clash with any."""
@@ -59,6 +62,36 @@ def attach_to_texts(docs: DataFrame, table: DataFrame, *key: str, how: str = "le
     return join_dimension(docs, table, key, 4 * BROADCAST_BYTES, how)
 
 
+def replicated(rows: DataFrame, count: str, number: str, spread_by: Sequence[str]) -> DataFrame:
+    """Repeat each row ``count`` times, and ``number`` its copies from 0.
+
+    If columns to ``spread_by`` are named, the rows are shuffled first, so that many tasks share a large count.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    ways = F.least(F.ceil(F.col(count) / COPIES_PER_RUN), F.lit(SALTS_PER_TASK * tasks))
+    runs = rows.where(F.col(count) > 0).withColumn(number, F.explode(F.sequence(F.lit(0), ways - 1)))
+    dealt = runs.repartition(tasks, *spread_by, number) if spread_by else runs
+    return dealt.withColumn(number, F.explode(F.sequence(number, F.col(count) - 1, ways)))
+
+
+def told_apart(rows: DataFrame, key: str) -> DataFrame:
+    """Give the rows that share a value of the hash column ``key``, identical ones too, each a hash of its own.
+
+    Nothing in identical rows could send them to different tasks, and their place in the input may change
+    when a task runs again. So they are counted, with a map-side combine, and made again with a number.
+    """
+    repeated = side_table(rows.groupBy(key).count().where(F.col("count") > 1).select(key), "repeated-keys")
+    if repeated.isEmpty():
+        return rows
+    single, shared = (attach_to_texts(rows, repeated, key, how=how) for how in ("left_anti", "left_semi"))
+    columns = [named(name).alias(name) for name in rows.columns]
+    counted = shared.groupBy(*columns).agg(F.count("*").alias("twins"))
+    # Maps can only be hashed as text.
+    distinct = counted.withColumn(key, F.xxhash64(F.to_json(F.struct(*columns), {"timeZone": "UTC"})))
+    numbered = replicated(distinct, "twins", "twin", spread_by=[key])
+    return single.unionByName(numbered.withColumn(key, F.xxhash64(key, "twin")).select(*columns))
+
+
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch by the size of its first column. No value is cut, however long it is."""
     values = batch.column(0)

@@ -6,14 +6,14 @@ one gives up only its own, and each gets its weight's share of the keys.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import let, named
 from fraudlens.functions.numbers import seeded_hash, uniform_draw
-from fraudlens.llm.rows import packed, unpacked
+from fraudlens.llm.rows import packed, told_apart, unpacked
 from fraudlens.session import shuffle_partitions
 from fraudlens.sources.tables import replace_table
 
@@ -40,26 +40,25 @@ def shard_of(key: Column, shards: Shards, seed: int = 0) -> Column:
     return let(seeded_hash(seed, key.cast("string")), winner)
 
 
-def assign_shards(
-    rows: DataFrame, shards: Shards, key: str = "doc_id", tie_breakers: Sequence[str] = (), seed: int = 0
-) -> DataFrame:
+def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there, counted from 0 without gaps in a hashed order.
 
     A shard is numbered in slices of that order, by many tasks. The offsets of the slices are broadcast:
     there is one row per shard and ``SLICES_PER_TASK`` per task, whatever the size of the data.
 
-    Rows with one key, null included, share a shard and get different slots. Name ``tie_breakers`` if
-    keys repeat: they fix the order of such rows and spread them over the tasks. No rows give no rows.
+    Rows with one key, null included, share a shard and get different slots, all over its slices. That holds
+    for identical rows too, and every run gives the same slots. No rows give no rows.
     """
     count = shards if isinstance(shards, int) else len(shards)
-    place = uniform_draw(f"slot {seed}", named(key).cast("string"), *map(named, tie_breakers))
-    placed = packed(rows, shard=shard_of(named(key), shards, seed), place=place, key=named(key))
+    keyed = told_apart(packed(rows, key=named(key), identity=seeded_hash(seed, named(key).cast("string"))), "identity")
+    place = uniform_draw("slot", F.col("identity"))
+    placed = keyed.withColumns({"shard": shard_of(F.col("key"), shards, seed), "place": place})
     slices = math.ceil(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession) / count)
     sliced = placed.withColumn("slice", F.floor(F.col("place") * slices))
 
     rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy("slice")) - F.col("count")
     offsets = sliced.groupBy("shard", "slice").count().select("shard", "slice", rows_before.alias("offset"))
-    within = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("place", "key"))
+    within = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("place", "identity"))
     numbered = sliced.withColumn("within", within).join(F.broadcast(offsets), ["shard", "slice"], "left")
     return unpacked(numbered, shard=F.col("shard"), slot=F.col("offset") + F.col("within") - 1)
 

@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 from itertools import accumulate
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,12 +22,19 @@ def test_quantiles_equal_a_sum_of_poisson_terms(table):
         terms = (math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in range(10_000))
         return next(count for count, reached in enumerate(accumulate(terms)) if reached >= level)
 
-    cases = [(mean, level) for mean in (0.01, 1.0, 7.5, 2000.0) for level in (1e-9, 0.2, 0.5, 0.9, 0.999999)]
+    cases = [(mean, level) for mean in (0.01, 1.0, 7.5, 240.0, 2000.0) for level in (1e-9, 0.2, 0.5, 0.9, 0.999999)]
     rows = table("mean double, level double", [*cases, (0.0, 0.999)])
     counts = rows.withColumn("count", poisson_quantile(F.col("mean"), F.col("level")))
     assert_same_rows(counts, [*((*case, quantile(*case)) for case in cases), (0.0, 0.999, 0)])
 
 
+def test_quantiles_of_a_huge_mean_follow_the_normal_curve(table):
+    levels = (0.001, 0.5, 0.975)
+    counts = table("level double", zip(levels)).select(poisson_quantile(F.lit(4e9), F.col("level"))).collect()
+    expected = map(NormalDist(4e9, math.sqrt(4e9)).inv_cdf, levels)
+    assert [row[0] for row in counts] == pytest.approx(list(expected), rel=0, abs=3)
+
+
 def test_sources_reach_their_weights_even_at_a_rate_of_hundreds(corpus):
     mixed = mix_sources(corpus, {"web": 2, "books": 5, None: 3, "absent": 9}, epochs=2).collect()
     shares = {source: count / 20_000 for source, count in Counter(row.source for row in mixed).items()}
@@ -52,11 +60,27 @@ def test_the_order_is_random_and_ignores_the_partitioning(corpus):
     assert sum(ids[:1000]) / 1000 == pytest.approx(4500, abs=300)
 
 
+def test_identical_rows_are_drawn_and_scattered_one_by_one(spark, many_tasks):
+    is_copy = F.col("id") % 3 == 0
+    columns = F.when(~is_copy, F.col("id")), F.lit("nine char"), F.when(is_copy, "copies").otherwise("web")
+    docs = spark.range(12_000).select(*columns).toDF("doc_id", "text", "source")
+
+    def mix(rows):
+        return mix_sources(rows, {"web": 1, "copies": 1}).withColumn("task", F.spark_partition_id()).collect()
+
+    mixed = mix(docs)
+    assert Counter(row.source for row in mixed) == pytest.approx({"web": 6000, "copies": 6000}, rel=0.05)
+    assert Counter(row.source for row in mixed[:1000]) == pytest.approx({"web": 500, "copies": 500}, rel=0.15)
+    assert max(Counter(row.task for row in mixed).values()) < 0.3 * len(mixed)
+    assert mix(docs.repartition(7)) == mixed
+
+
 def test_odd_rows_and_clashing_columns(documents):
     docs = documents([(None, None), (1, ""), (2, "long " * 200_000), (3, "twice"), (3, "twice")], source=None)
     mixed = mix_sources(with_clashing_columns(docs, "rate", "identity", "COPY"), epochs=20)
     counts = Counter(row.doc_id for row in mixed.select("doc_id").collect())
-    assert counts.keys() == {None, 1, 2, 3} and counts[3] % 2 == 0
+    twins = [row.copies for row in mixed.where("doc_id = 3 AND copy = 0").select("copies").collect()]
+    assert counts.keys() == {None, 1, 2, 3} and len(twins) == 2 and counts[3] == sum(twins)
     assert dict(mixed.dtypes)["copy"] == "bigint"
     assert_carried(mixed.drop("text"), "rate", "identity")
     assert mix_sources(documents([])).count() == 0

@@ -87,6 +87,14 @@ def test_context_decides_between_equal_formats(documents, detector):
     assert [row.text for row in result] == [*redacted.values(), *clean]
 
 
+def test_redaction_keeps_the_columns_and_the_length_true(documents, detector):
+    docs = with_clashing_columns(documents(["Write to someone@example.com", "Nothing here", None]), "redacted")
+    result = redact_pii(docs, detector)
+    assert result.dtypes == docs.dtypes
+    assert_same_rows(result.select("text", "n_chars"), [("Write to [EMAIL]", 16), ("Nothing here", 12), (None, None)])
+    assert_carried(result, "redacted")
+
+
 def test_odd_rows_and_clashing_columns(documents, detector):
     hard = "a" * 300_000 + "@ " + "1" * 300_000 + ".1.1.1 " + "a-" * 100_000 + " x@example.com"
     docs = documents([(None, None), (1, ""), (2, hard), (3, "192.0.2.7"), (3, "192.0.2.7")])

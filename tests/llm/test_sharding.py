@@ -40,9 +40,19 @@ def test_places_ignore_the_partitioning_and_the_integer_type(records):
     assert_same_rows(assign_shards(narrow, 5), assign_shards(records, 5))
 
 
+def test_rows_of_one_key_are_numbered_by_all_tasks(records, many_tasks):
+    number = F.col("doc_id")
+    rows = records.select(F.when(number % 2 == 0, number).alias("doc_id"), (number < 100).alias("is_early"))
+    sharded = assign_shards(rows, 2).withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(sharded)
+    assert max(Counter(row.task for row in sharded).values()) < 0.45 * len(sharded)
+    assert Counter(row[:2] for row in sharded) == Counter(map(tuple, rows.collect()))
+    assert_same_rows(assign_shards(rows.repartition(7), 2), [row[:-1] for row in sharded])
+
+
 def test_odd_rows_and_clashing_columns(documents):
     docs = documents([(None, "a"), (None, None), (1, ""), (1, ""), (1, "x" * 10**6), (2, "b")])
-    sharded = assign_shards(with_clashing_columns(docs, "slot", "slice", "key"), 4, tie_breakers=["text"]).drop("text")
+    sharded = assign_shards(with_clashing_columns(docs, "slot", "slice", "key"), 4).drop("text")
     rows = sharded.collect()
     assert len(rows) == 6 and len({(row.doc_id, row.shard) for row in rows}) == 3
     assert_gapless(rows)
