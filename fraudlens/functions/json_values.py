@@ -3,34 +3,63 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.columns import evaluated_once
+from fraudlens.functions.columns import evaluated_once, let
 from fraudlens.functions.numbers import DECIMAL_TEXT, finite
 
 # A Unicode escape that a non-ASCII character cuts short. Spark's parser takes some of those for hex digits.
 _BROKEN_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u\p{XDigit}{0,3}\P{ASCII}"
 
+# A string, with the colon after it if it is a key, or else what lies between two strings.
+_PIECE = r'(?s)"(?:[^"\\]++|\\.)*+"?(?:\s*+:)?|[^"]++'
+_KEY_DIGITS = 10
+
+
+def _with_numbered_keys(text: Column) -> Column:
+    """The text with a rising number at the start of every key. No key repeats then, and broken JSON stays broken."""
+
+    def numbered(piece: Column, place: Column) -> Column:
+        key = F.concat(F.lit('"'), F.lpad(place.cast("string"), _KEY_DIGITS, "0"), F.substr(piece, F.lit(2)))
+        return F.when(piece.startswith('"') & piece.endswith(":"), key).otherwise(piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), numbered), "")
+
+
+def _last_values(fields: Column) -> Column:
+    """From a map with numbered keys, the value with the highest number under each plain key."""
+
+    def described(key: Column, place: Column) -> Column:
+        return F.struct(F.substr(key, F.lit(_KEY_DIGITS + 1)).alias("name"), key.alias("key"), place.alias("place"))
+
+    def as_map(keys: Column) -> Column:
+        lasts = F.filter(keys, lambda own, at: ~own["name"].eqNullSafe(F.get(keys, at + 1)["name"]))
+        entries = F.transform(lasts, lambda own: F.struct(own["name"], F.get(F.map_values(fields), own["place"])))
+        return F.map_from_entries(entries)
+
+    return let(F.sort_array(F.transform(F.map_keys(fields), described)), as_map)
+
 
 def with_json(rows: DataFrame, text: str) -> DataFrame:
-    """Parse a text column once, adding ``json_valid`` and ``json_fields``.
+    """Parse a text column, adding ``json_valid`` and ``json_fields``.
 
     ``json_valid`` tells whether the text is exactly one JSON value. ``json_fields`` maps an object's
     top-level keys to variants and is null for anything else. A JSON null is a variant, so it can be
-    told from an absent key. A repeated key keeps its last value, which Spark offers only as a
-    session setting; this function turns it on.
+    told from an absent key. A repeated key keeps its last value. Spark's parser refuses such keys,
+    so the texts that it refuses, and only those, are parsed once more with their keys numbered.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores whatever follows the first value. Parsing "[text, hash of text]" and finding the
     # hash in second place proves that the text was one value and nothing more.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    is_one_value = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
+    second_try = F.when(F.isnull("_sealed"), F.try_parse_json(_with_numbered_keys(sealed)))
+    is_one_value = F.try_variant_get(F.coalesce("_sealed", "_numbered"), "$[1]", "bigint").eqNullSafe(seal)
     has_broken_escape = F.col(text).contains("\\u") & F.col(text).rlike(_BROKEN_ESCAPE)
-    fields = F.try_variant_get("_sealed", "$[0]", "map<string, variant>")
+    plain, numbered = (F.try_variant_get(name, "$[0]", "map<string, variant>") for name in ("_sealed", "_numbered"))
     return (
         rows.withColumn("_sealed", evaluated_once(F.try_parse_json(sealed)))
+        .withColumn("_numbered", evaluated_once(second_try))
         .withColumn("json_valid", is_one_value & ~has_broken_escape)
-        .withColumn("json_fields", F.when(F.col("json_valid"), fields))
-        .drop("_sealed")
+        .withColumn("json_fields", F.when(F.col("json_valid"), F.coalesce(plain, let(numbered, _last_values))))
+        .drop("_sealed", "_numbered")
     )
 
 

@@ -110,6 +110,23 @@ def test_json_text_must_be_one_strict_value(table):
     assert objects.select(json_values.json_number(F.col("json_fields")["a"])).collect() == [(2.0,)]
 
 
+def test_the_last_of_equal_keys_counts_and_the_session_stays_as_it_was(spark, table):
+    # Odd and deliberately broken JSON, made up for this test.
+    many = ", ".join(f'"v": "{number}", "k{number}": 0' for number in range(5000))
+    cases = {
+        r'{"v": "first", "v" : "escaped"}': "escaped",
+        r'{"v": 1, "": 1, "": 2, "v": "\"v\": \\"}': '"v": \\',
+        '{"v": "outer", "w": [{"v": "inner", "v": ":"}]}': "outer",
+        '{"v": "first", "v": null}': None,
+        "{" + many + "}": "4999",
+    }
+    broken = ['{"v": "a", "v": "b",}', '{"v": "a", "v": "b"} 1', '{"v": "a" "v": "b"}', '{"v": "a", "v": "b\\']
+    parsed = json_values.with_json(table("text string", zip([*cases, *broken])), "text")
+    expected = [*((text, True, value) for text, value in cases.items()), *((text, False, None) for text in broken)]
+    assert_same_rows(parsed.select("text", "json_valid", json_values.json_string(F.col("json_fields")["v"])), expected)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_json_values_keep_their_types(check):
     def reading(read):
         return lambda text: read(F.parse_json(text))
