@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import evaluated_once, let
-from fraudlens.llm.rows import text_or_empty
+from fraudlens.llm.rows import text_or_empty, told_apart
 from fraudlens.operators.ordered import earliest, scan_in_order, total
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -47,7 +47,7 @@ def _placed_turns(turns: DataFrame, tokens: Column, budget: int) -> DataFrame:
         F.isnull("turn").alias("unnumbered"),
         "turn",
         role.alias("role"),
-        F.xxhash64(text).alias("text_hash"),
+        F.xxhash64("conv_id", "turn").alias("identity"),
         F.length(header).alias("header_chars"),
         F.concat(header, escape(text), F.lit(TURN_END)).alias("rendered"),
         (F.greatest(tokens, F.lit(0)) + TEMPLATE_TOKENS).cast("bigint").alias("tokens"),
@@ -55,9 +55,9 @@ def _placed_turns(turns: DataFrame, tokens: Column, budget: int) -> DataFrame:
     is_retained = (F.col("role") == "system") & (F.col("tokens") <= budget // 2)
     nothing = F.struct(F.lit("").alias("rendered"), F.lit(0).cast("bigint").alias("tokens"))
     return scan_in_order(
-        rendered,
+        told_apart(rendered, "identity"),
         ["conv_id"],
-        ["unnumbered", "turn", "role", "text_hash"],
+        ["unnumbered", "turn", "role", "identity"],
         stored=True,
         place=total(F.lit(1)).before_row(),
         start=total(F.col("tokens")).before_row(),
@@ -153,7 +153,7 @@ def format_chats(
     A turn is never cut: one that does not fit gets a window of its own, marked ``over_budget``. The system
     turn that is retained is the conversation's first turn, if it takes at most half the budget. Null roles
     and texts are empty, null turn numbers come last, and a null id is a conversation like any other. Rows
-    with one turn number, repeated ones too, all count, ordered by role and a hash of the text. Other
+    with one turn number, repeated ones too, all count, ordered by role and then by a hash. Other
     columns are ignored, and no rows give no rows.
     """
     if not 0 <= history_tokens < budget or history_turns < 0:

@@ -26,7 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.markup import HEADINGS, TEXT_TAGS, Block, Element, Page, read_page
-from fraudlens.llm.rows import attach, side_table, text_or_empty, valid_text, with_computed
+from fraudlens.llm.rows import (
+    COPIES_PER_RUN,
+    attach,
+    collapsed,
+    replicated,
+    side_table,
+    text_or_empty,
+    valid_text,
+    with_computed,
+)
 from fraudlens.llm.suffixes import pages_covering
 from fraudlens.session import shuffle_partitions, staged
 
@@ -250,13 +259,16 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     """From ``page_id``, ``url`` and ``html``, give each row's ``page_id``, ``url`` and ``text``.
 
     The text is the article's blocks in page order, one per line, and empty if there is none or the html is
-    null. Pages without a readable host are judged together. Repeated rows stay, and get the same text.
-    Other columns are ignored, and no rows give no rows.
+    null. Pages without a readable host are judged together. Repeated rows stay; however many they are,
+    they are extracted once and get the same text. Other columns are ignored, and no rows give no rows.
     """
     host = F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1)
-    hosted = pages.select("page_id", "url", valid_text("html").alias("html"), host.alias("host"))
+    address = F.xxhash64("page_id", "url").alias("address")
+    given = pages.select("page_id", "url", valid_text("html").alias("html"), host.alias("host"), address)
+    hosted = collapsed(given, "address").drop("address")
     needed = F.greatest(F.count("*") / rules.group_pages, F.sum(F.octet_length("html")) / rules.group_bytes)
-    hosts = side_table(hosted.groupBy("host").agg(needed.alias("needed")), "hosts")
+    hosts = side_table(hosted.groupBy("host").agg(needed.alias("needed"), F.max("twins").alias("twins")), "hosts")
+    all_needed, most_twins = hosts.agg(F.zeroifnull(F.sum("needed")), F.zeroifnull(F.max("twins"))).first()
     large_hosts = hosts.where(F.col("needed") > 1).select("host", F.ceil("needed").alias("groups"))
     group = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("groups", F.lit(1)))
     grouped = attach(hosted, large_hosts, "host").withColumn("group", group)
@@ -265,10 +277,11 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     def extract(members: pa.Table, repeated: pa.Table) -> pa.Table:
         on_host = {row["block"]: Spread(row["pages"], row["share"]) for row in repeated.to_pylist()}
         texts = pa.array(extract_group(members["html"].to_pylist(), rules, on_host), pa.string())
-        return members.select(["page_id", "url"]).append_column("text", texts)
+        return members.select(["page_id", "url", "twins"]).append_column("text", texts)
 
-    schema = hosted.select("page_id", "url").schema.add("text", "string")
-    tasks = math.ceil((hosts.agg(F.sum("needed")).first()[0] or 0) / GROUPS_PER_TASK)
-    tasks, key = max(tasks, shuffle_partitions(pages.sparkSession)), ("host", "group")
+    schema = hosted.select("page_id", "url", "twins").schema.add("text", "string")
+    tasks, key = max(math.ceil(all_needed / GROUPS_PER_TASK), shuffle_partitions(pages.sparkSession)), ("host", "group")
     members, repeated = (rows.repartition(tasks, *key).groupBy(*key) for rows in (grouped.drop("groups"), spreads))
-    return members.cogroup(repeated).applyInArrow(extract, schema)
+    extracted = members.cogroup(repeated).applyInArrow(extract, schema)
+    spread_by = ["page_id", "url", "text"] if most_twins > COPIES_PER_RUN else []
+    return replicated(extracted, "twins", "twin", spread_by).drop("twins", "twin")

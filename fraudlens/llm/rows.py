@@ -74,22 +74,36 @@ def replicated(rows: DataFrame, count: str, number: str, spread_by: Sequence[str
     return dealt.withColumn(number, F.explode(F.sequence(number, F.col(count) - 1, ways)))
 
 
+def _split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows with a ``key`` of their own, unshuffled, and the distinct others, if any, counted as ``twins``."""
+    repeated = side_table(rows.groupBy(key).count().where(F.col("count") > 1).select(key), "repeated-keys")
+    if repeated.isEmpty():
+        return rows, None
+    single, shared = (attach_to_texts(rows, repeated, key, how=how) for how in ("left_anti", "left_semi"))
+    columns = [named(name).alias(name) for name in rows.columns]
+    return single, shared.groupBy(*columns).agg(F.count("*").alias("twins"))
+
+
+def collapsed(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows, with how many ``twins`` each stands for. Only those that share the hash ``key`` move."""
+    single, counted = _split_repeated(rows, key)
+    once = single.withColumn("twins", F.lit(1).cast("bigint"))
+    return once if counted is None else once.unionByName(counted)
+
+
 def told_apart(rows: DataFrame, key: str) -> DataFrame:
     """Give the rows that share a value of the hash column ``key``, identical ones too, each a hash of its own.
 
     Nothing in identical rows could send them to different tasks, and their place in the input may change
     when a task runs again. So they are counted, with a map-side combine, and made again with a number.
     """
-    repeated = side_table(rows.groupBy(key).count().where(F.col("count") > 1).select(key), "repeated-keys")
-    if repeated.isEmpty():
-        return rows
-    single, shared = (attach_to_texts(rows, repeated, key, how=how) for how in ("left_anti", "left_semi"))
-    columns = [named(name).alias(name) for name in rows.columns]
-    counted = shared.groupBy(*columns).agg(F.count("*").alias("twins"))
+    single, counted = _split_repeated(rows, key)
+    if counted is None:
+        return single
     # Maps can only be hashed as text.
-    distinct = counted.withColumn(key, F.xxhash64(F.to_json(F.struct(*columns), {"timeZone": "UTC"})))
-    numbered = replicated(distinct, "twins", "twin", spread_by=[key])
-    return single.unionByName(numbered.withColumn(key, F.xxhash64(key, "twin")).select(*columns))
+    content = F.to_json(F.struct(*map(named, rows.columns)), {"timeZone": "UTC"})
+    numbered = replicated(counted.withColumn(key, F.xxhash64(content)), "twins", "twin", spread_by=[key])
+    return single.unionByName(numbered.withColumn(key, F.xxhash64(key, "twin")).drop("twins", "twin"))
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,12 @@
 """All pages in these tests are made up."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fraudlens.llm import rows as row_helpers
 from fraudlens.llm.main_text import Boilerplate, extract_group, extract_main_text
@@ -120,6 +123,17 @@ def test_a_notice_on_two_pages_goes_however_the_host_is_dealt(table, monkeypatch
     assert_same_rows(extracted, [(key, url, text) for key, url, _, text in pages])
 
 
+def test_a_flood_of_one_row_is_extracted_once_and_written_by_all_tasks(spark, table, many_tasks):
+    pages = [(seed, "//big.example", *page("nameless", seed)) for seed in range(1, 9)]
+    key, url, html, article = pages[0]
+    flood = spark.range(4000).select(F.lit(key), F.lit(url), F.lit(html))
+    extracted = extract_main_text(table(PAGES, [entry[:3] for entry in pages]).union(flood))
+    rows = extracted.withColumn("task", F.spark_partition_id()).collect()
+    expected = Counter((*entry[:2], entry[3]) for entry in pages) + Counter({(key, url, article): 4000})
+    assert Counter(row[:3] for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) < 0.5 * len(rows)
+
+
 def test_a_large_host_odd_rows_and_clashing_columns(table):
     pages = [(seed, f"https://WWW.big.example:80/{seed}", *page("nameless", seed)) for seed in range(1, 200)]
     long_text = prose(1, 200_000)
