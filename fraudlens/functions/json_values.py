@@ -6,14 +6,25 @@ from pyspark.sql import functions as F
 from fraudlens.functions.columns import evaluated_once, let
 from fraudlens.functions.numbers import DECIMAL_TEXT, finite
 
+ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 # A Unicode escape that a non-ASCII character cuts short. Spark's parser takes some of those for hex digits.
 _BROKEN_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u\p{XDigit}{0,3}\P{ASCII}"
 
+# A string that is never closed runs to the end of the text, so no search starts again inside it.
+_STRING = r'"(?:[^"\\]++|\\.)*+"?+'
+_KEY_OR_STRING = rf"(?s)({_STRING})\s*+:|{_STRING}"
+
 # A string, with the colon after it if it is a key, or else what lies between two strings.
-_PIECE = r'(?s)"(?:[^"\\]++|\\.)*+"?(?:\s*+:)?|[^"]++'
+_PIECE = rf'(?s){_STRING}(?:\s*+:)?|[^"]++'
 _KEY_DIGITS = 10
 
 
+def _may_repeat(keys: Column) -> Column:
+    """Whether two of these spellings are equal, or one has an escape and so might stand for another."""
+    return (F.size(F.array_distinct(keys)) < F.size(keys)) | F.array_join(keys, "").contains("\\")
+
+
 def _with_numbered_keys(text: Column) -> Column:
     """The text with a rising number at the start of every key. No key repeats then, and broken JSON stays broken."""
 
@@ -39,27 +50,32 @@ def _last_values(fields: Column) -> Column:
 
 
 def with_json(rows: DataFrame, text: str) -> DataFrame:
-    """Parse a text column, adding ``json_valid`` and ``json_fields``.
+    """Parse a text column once, adding ``json_valid`` and ``json_fields``.
 
     ``json_valid`` tells whether the text is exactly one JSON value. ``json_fields`` maps an object's
     top-level keys to variants and is null for anything else. A JSON null is a variant, so it can be
-    told from an absent key. A repeated key keeps its last value. Spark's parser refuses such keys,
-    so the texts that it refuses, and only those, are parsed once more with their keys numbered.
+    told from an absent key. A repeated key keeps its last value. Spark's parser refuses such keys unless
+    the session has ``ALLOW_DUPLICATE_KEYS`` on. Without it, texts are first searched for them, which takes
+    about as long as parsing, and those that may have some are parsed with their keys numbered.
     """
     # Spark ignores whatever follows the first value. Parsing "[text, hash of text]" and finding the
     # hash in second place proves that the text was one value and nothing more.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    second_try = F.when(F.isnull("_sealed"), F.try_parse_json(_with_numbered_keys(sealed)))
-    is_one_value = F.try_variant_get(F.coalesce("_sealed", "_numbered"), "$[1]", "bigint").eqNullSafe(seal)
+    keys = F.array_remove(F.regexp_extract_all(text, F.lit(_KEY_OR_STRING), 1), "")
+    is_lenient = rows.sparkSession.conf.get(ALLOW_DUPLICATE_KEYS).lower() == "true"
+    is_numbered = F.col("_is_numbered")
+    parsed = F.try_parse_json(F.when(is_numbered, _with_numbered_keys(sealed)).otherwise(sealed))
+    is_one_value = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
     has_broken_escape = F.col(text).contains("\\u") & F.col(text).rlike(_BROKEN_ESCAPE)
-    plain, numbered = (F.try_variant_get(name, "$[0]", "map<string, variant>") for name in ("_sealed", "_numbered"))
+    as_parsed = F.try_variant_get("_sealed", "$[0]", "map<string, variant>")
+    fields = F.when(is_numbered, let(as_parsed, _last_values)).otherwise(as_parsed)
     return (
-        rows.withColumn("_sealed", evaluated_once(F.try_parse_json(sealed)))
-        .withColumn("_numbered", evaluated_once(second_try))
+        rows.withColumn("_is_numbered", F.lit(False) if is_lenient else evaluated_once(let(keys, _may_repeat)))
+        .withColumn("_sealed", evaluated_once(parsed))
         .withColumn("json_valid", is_one_value & ~has_broken_escape)
-        .withColumn("json_fields", F.when(F.col("json_valid"), F.coalesce(plain, let(numbered, _last_values))))
-        .drop("_sealed", "_numbered")
+        .withColumn("json_fields", F.when(F.col("json_valid"), fields))
+        .drop("_is_numbered", "_sealed")
     )
 
 

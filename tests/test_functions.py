@@ -24,6 +24,18 @@ def check(table):
     return run
 
 
+@pytest.fixture(params=["true", "false"])
+def any_json_setting(spark, request):
+    """With and without Spark's own handling of repeated keys. Parsing must leave the choice as it is."""
+    setting = json_values.ALLOW_DUPLICATE_KEYS
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, request.param)
+    yield
+    after = spark.conf.get(setting)
+    spark.conf.set(setting, before)
+    assert after == request.param
+
+
 def test_flags_switch_exactly_at_their_limits(check):
     check(features.is_night, "bigint", [(5, 1), (6, 0), (21, 0), (22, 1), (-1, 1), (24, 1), (None, 0)])
     check(features.high_velocity, "bigint", [(2, 0), (3, 1), (None, 0)])
@@ -99,7 +111,7 @@ def test_psi_counts_empty_bins(check):
     check(psi, "array<int>", [([7] * 10, 0.0), ([0] * 9 + [5], 8.283089), ([0] * 10, None)])
 
 
-def test_json_text_must_be_one_strict_value(table):
+def test_json_text_must_be_one_strict_value(table, any_json_setting):
     # Deliberately broken JSON, made up for this test.
     broken = ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "\t"}', '{"a": 1}}', '{"a": 1}, 5]']
     texts = [*NOT_OBJECTS, *broken, ' {"a": 1, "a": 2, "b": {"c": 1, "c": 1}}\n']
@@ -110,11 +122,12 @@ def test_json_text_must_be_one_strict_value(table):
     assert objects.select(json_values.json_number(F.col("json_fields")["a"])).collect() == [(2.0,)]
 
 
-def test_the_last_of_equal_keys_counts_and_the_session_stays_as_it_was(spark, table):
+def test_the_last_of_equal_json_keys_counts(table, any_json_setting):
     # Odd and deliberately broken JSON, made up for this test.
     many = ", ".join(f'"v": "{number}", "k{number}": 0' for number in range(5000))
     cases = {
-        r'{"v": "first", "v" : "escaped"}': "escaped",
+        '{"v": "first", "v" : "spaced"}': "spaced",
+        r'{"v": "first", "\u0076": "escaped"}': "escaped",
         r'{"v": 1, "": 1, "": 2, "v": "\"v\": \\"}': '"v": \\',
         '{"v": "outer", "w": [{"v": "inner", "v": ":"}]}': "outer",
         '{"v": "first", "v": null}': None,
@@ -124,7 +137,6 @@ def test_the_last_of_equal_keys_counts_and_the_session_stays_as_it_was(spark, ta
     parsed = json_values.with_json(table("text string", zip([*cases, *broken])), "text")
     expected = [*((text, True, value) for text, value in cases.items()), *((text, False, None) for text in broken)]
     assert_same_rows(parsed.select("text", "json_valid", json_values.json_string(F.col("json_fields")["v"])), expected)
-    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
 def test_json_values_keep_their_types(check):
@@ -158,7 +170,7 @@ def read_by_hand(text):
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(JSON_VALUES, min_size=40, max_size=40))
-def test_json_reading_agrees_with_python_on_damaged_documents(table, values):
+def test_json_reading_agrees_with_python_on_damaged_documents(table, any_json_setting, values):
     # Made up for this test: generated documents, and each of them with one character missing.
     whole = [json.dumps({"v": value}, ensure_ascii=False) for value in values]
     texts = {*whole, *(text[:gap] + text[gap + 1 :] for text in whole for gap in range(len(text)))}
