@@ -6,14 +6,14 @@ unique blocks in the container with the most unique text. Element names are heed
 reader's comment is as unique as the article, and a host may have just one page.
 
 A large host is dealt into groups of bounded size, each with its own suffix array, so no task holds a whole
-host. A template shows in every group. What only a few pages repeat might not, so such a host's blocks are
-also counted over all its pages, and each group is sent the counts of the repeated blocks that it holds.
+host. The page counts of the suffixes' prefixes are summed over all its groups, so a page gets the same text
+however its host is dealt.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import accumulate, takewhile
 from typing import NamedTuple
@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.llm.host_counts import HostCounts, Prefixes, by_part, host_counts
 from fraudlens.llm.markup import HEADINGS, TEXT_TAGS, Block, Element, Page, read_page
 from fraudlens.llm.rows import (
     COPIES_PER_RUN,
@@ -36,8 +37,8 @@ from fraudlens.llm.rows import (
     valid_text,
     with_computed,
 )
-from fraudlens.llm.suffixes import pages_covering
-from fraudlens.session import shuffle_partitions, staged
+from fraudlens.llm.suffixes import pages_covering, prefix_keys, prefix_marks, widest_covering
+from fraudlens.session import shuffle_partitions
 
 # Pages take far longer to parse than to shuffle, so tasks are sized by their groups.
 GROUPS_PER_TASK = 6
@@ -88,28 +89,58 @@ def _hash(stream: str) -> int:
     return int.from_bytes(xxhash.xxh3_64_digest(stream.encode()), signed=True)
 
 
-def _block_keys(streams: Sequence[str], min_tokens: int) -> Iterator[int | None]:
-    """A hash of each block's tokens. A short one is filled up from the next blocks, and has none if they run out."""
-    for place, stream in enumerate(streams):
-        lacking = max(min_tokens - stream.count(" ") - 1, 0)
-        filling = " ".join(streams[place + 1 : place + 1 + lacking]).split(maxsplit=lacking)[:lacking]
-        yield _hash(" ".join([stream, *filling])) if len(filling) == lacking else None
+def _content(page: Page) -> tuple[str, ...]:
+    return tuple(map(_token_stream, page.blocks))
 
 
-def block_spreads(pages: list[Page], rules: Boilerplate) -> list[list[int]]:
-    """For each block of each of these distinct pages, how many of them it is on."""
-    block_counts = [len(page.blocks) for page in pages]
-    streams = pa.array([_token_stream(block) for page in pages for block in page.blocks], pa.large_string())
-    split = pc.split_pattern(streams, " ")
-    tokens, lengths = split.flatten().dictionary_encode().indices.to_numpy(), split.value_lengths().to_numpy()
-    block_of, words = np.repeat(np.arange(len(lengths)), lengths), lengths - _MARKUP_TOKENS - 1
-    covering = pages_covering(tokens, np.repeat(np.arange(len(pages)), block_counts)[block_of], rules.min_tokens)
+class _Tokens:
+    """The concatenated token streams of distinct pages, with each token's number, block and page."""
 
-    place = np.arange(len(tokens)) - (np.cumsum(lengths) - lengths)[block_of] - _MARKUP_TOKENS
-    is_word, scale = (place >= 0) & (place < words[block_of]), len(pages) + 1
+    def __init__(self, contents: Collection[tuple[str, ...]]):
+        self.block_counts = list(map(len, contents))
+        split = pc.split_pattern(pa.array([stream for own in contents for stream in own], pa.large_string()), " ")
+        encoded, self.block_lengths = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
+        self.numbers, self.vocabulary = encoded.indices.to_numpy(), encoded.dictionary
+        self.blocks = np.repeat(np.arange(len(split)), self.block_lengths)
+        self.pages = np.repeat(np.arange(len(contents)), self.block_counts)[self.blocks]
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each token, which unlike its number is the same in every group."""
+        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.numbers]
+
+    def starts(self, length: int) -> np.ndarray:
+        """The positions from which ``length`` tokens lie on one page."""
+        ends = self.pages[length - 1 :]
+        return np.flatnonzero(self.pages[: len(ends)] == ends)
+
+
+def _prefixes(htmls: list[str], length: int) -> Prefixes:
+    contents = dict.fromkeys(_content(read_page(html)) for html in htmls)
+    tokens, content_hashes = _Tokens(contents), np.array([_hash("\n".join(own)) for own in contents], np.int64)
+    hashes, starts = tokens.hashes(), tokens.starts(length)
+    keys, marks = prefix_keys(hashes, length), prefix_marks(hashes, length)
+    return Prefixes(content_hashes, tokens.pages[starts], keys[starts], marks[starts])
+
+
+def block_spreads(
+    contents: Collection[tuple[str, ...]], rules: Boilerplate, on_host: HostCounts | None = None
+) -> list[list[int]]:
+    """For each block of each of these distinct pages, how many pages of the host it is on."""
+    tokens, length = _Tokens(contents), rules.min_tokens
+    covering = pages_covering(tokens.numbers, tokens.pages, length)
+    if on_host:
+        starts = tokens.starts(length)
+        spread = on_host.of(prefix_keys(tokens.hashes(), length)[starts])
+        covering = np.maximum(covering, widest_covering(len(covering), starts[spread > 0], spread[spread > 0], length))
+
+    block_of, lengths = tokens.blocks, tokens.block_lengths
+    words = lengths - _MARKUP_TOKENS - 1
+    place = np.arange(len(covering)) - (np.cumsum(lengths) - lengths)[block_of] - _MARKUP_TOKENS
+    is_word, scale = (place >= 0) & (place < words[block_of]), covering.max(initial=0) + 1
     ascending = np.sort((block_of * scale + covering)[is_word]) % scale
     spreads = ascending[np.cumsum(words) - np.ceil(rules.covered_share * words).astype(np.int64)]
-    return [own.tolist() for own in np.split(spreads, np.cumsum(block_counts)[:-1])]
+    return [own.tolist() for own in np.split(spreads, np.cumsum(tokens.block_counts)[:-1])]
 
 
 def _outside_chrome(page: Page, weights: list[float]) -> list[bool]:
@@ -219,40 +250,30 @@ def article_text(page: Page, spreads: list[Spread], rules: Boilerplate) -> str:
     return "\n".join(own.block.text for own in takewhile(goes_on, run) if not is_boilerplate(own))
 
 
-def extract_group(htmls: list[str], rules: Boilerplate, on_host: Mapping[int, Spread] | None = None) -> list[str]:
+def extract_group(htmls: list[str], rules: Boilerplate, on_host: HostCounts | None = None) -> list[str]:
     """The main texts of some pages of one host. Pages with the same blocks count as one.
 
-    ``on_host`` gives the spreads of whole blocks over all pages of the host, if these are only a part of them.
+    ``on_host`` gives the counts of substrings over all pages of the host, if these are only a part of them.
     """
     pages = [read_page(html) for html in htmls]
-    contents = [tuple(map(_token_stream, page.blocks)) for page in pages]
-    distinct = dict(zip(contents, pages))
-    spreads = {}
-    for content, counts in zip(distinct, block_spreads(list(distinct.values()), rules)):
-        spreads[content] = found = [Spread(count, count / len(distinct)) for count in counts]
-        if on_host:
-            keys = _block_keys(content, rules.min_tokens)
-            spreads[content] = [Spread(*map(max, own, on_host.get(key, own))) for own, key in zip(found, keys)]
+    contents = list(map(_content, pages))
+    distinct = dict.fromkeys(contents)
+    size = max(len(distinct), on_host.size if on_host else 0)
+    counted = zip(distinct, block_spreads(distinct, rules, on_host))
+    spreads = {content: [Spread(count, count / size) for count in counts] for content, counts in counted}
     return [article_text(page, spreads[content], rules) for page, content in zip(pages, contents)]
 
 
-def _host_spreads(grouped: DataFrame, rules: Boilerplate) -> DataFrame:
-    """Each ``block`` of a ``group`` that its ``host`` repeats, with its distinct ``pages`` and their ``share``."""
+def _compressed(htmls: pa.Array) -> list[pa.Array]:
+    """Pages are most of what is shuffled, and Spark's default codec shrinks them far less."""
+    codec, raw = pa.Codec("zstd"), htmls.cast(pa.large_binary()).to_pylist()
+    packed = [codec.compress(html, asbytes=True) for html in raw]
+    return [pa.array(packed, pa.binary()), pa.array(map(len, raw), pa.int64())]
 
-    def outline(htmls: pa.Array) -> list[pa.Array]:
-        contents = [list(map(_token_stream, read_page(html).blocks)) for html in htmls.to_pylist()]
-        keys = [sorted(set(_block_keys(content, rules.min_tokens)) - {None}) for content in contents]
-        return [pa.array([_hash("\n".join(own)) for own in contents], pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
 
-    pages, schema = grouped.select("host", "group", "html"), "content bigint, blocks array<bigint>"
-    outlines = staged(with_computed(pages, F.col("html"), schema, outline, ["html"]), "outlines")
-    block = F.explode("blocks").alias("block")
-    sizes = side_table(outlines.groupBy("host").agg(F.count_distinct("content").alias("size")), "host-sizes")
-    counts = outlines.drop("group").distinct().select("host", block).groupBy("host", "block").count()
-    repeated = side_table(counts.where(F.col("count") > 1).withColumnRenamed("count", "pages"), "repeated")
-    held = attach(outlines.select("host", "group", block), repeated, "host", "block", how="inner")
-    sized = attach(side_table(held.distinct(), "held"), sizes, "host")
-    return sized.select("host", "group", "block", "pages", (F.col("pages") / F.col("size")).alias("share"))
+def _htmls(members: pa.Table) -> list[str]:
+    codec, sized = pa.Codec("zstd"), zip(members["html"].to_pylist(), members["bytes"].to_pylist())
+    return [codec.decompress(html, size, asbytes=True).decode() for html, size in sized]
 
 
 def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFrame:
@@ -270,18 +291,18 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     hosts = side_table(hosted.groupBy("host").agg(needed.alias("needed"), F.max("twins").alias("twins")), "hosts")
     all_needed, most_twins = hosts.agg(F.zeroifnull(F.sum("needed")), F.zeroifnull(F.max("twins"))).first()
     large_hosts = hosts.where(F.col("needed") > 1).select("host", F.ceil("needed").alias("groups"))
-    group = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("groups", F.lit(1)))
-    grouped = attach(hosted, large_hosts, "host").withColumn("group", group)
-    spreads = _host_spreads(grouped.where(F.col("groups") > 1), rules)
-
-    def extract(members: pa.Table, repeated: pa.Table) -> pa.Table:
-        on_host = {row["block"]: Spread(row["pages"], row["share"]) for row in repeated.to_pylist()}
-        texts = pa.array(extract_group(members["html"].to_pylist(), rules, on_host), pa.string())
-        return members.select(["page_id", "url", "twins"]).append_column("text", texts)
-
-    schema = hosted.select("page_id", "url", "twins").schema.add("text", "string")
-    tasks, key = max(math.ceil(all_needed / GROUPS_PER_TASK), shuffle_partitions(pages.sparkSession)), ("host", "group")
-    members, repeated = (rows.repartition(tasks, *key).groupBy(*key) for rows in (grouped.drop("groups"), spreads))
-    extracted = members.cogroup(repeated).applyInArrow(extract, schema)
+    sized = attach(hosted, large_hosts, "host").fillna(1, "groups")
+    dealt = sized.withColumn("group", F.pmod(F.xxhash64("page_id", "url", "html"), F.col("groups")))
+    grouped = with_computed(dealt, F.col("html"), "html binary, bytes bigint", _compressed)
+    tasks = max(math.ceil(all_needed / GROUPS_PER_TASK), shuffle_partitions(pages.sparkSession))
+    # The counts are not stored: within one plan, all passes over the pages read the same shuffle.
+    counts = host_counts(grouped, lambda members: _prefixes(_htmls(members), rules.min_tokens), tasks)
+
+    def extract(members: pa.Table, parcels: pa.Table) -> pa.Table:
+        texts = extract_group(_htmls(members), rules, HostCounts(parcels) if len(parcels) else None)
+        return members.select(["page_id", "url", "twins"]).append_column("text", pa.array(texts, pa.string()))
+
+    schema = grouped.select("page_id", "url", "twins").schema.add("text", "string")
+    extracted = by_part(grouped, "group", tasks).cogroup(by_part(counts, "group", tasks)).applyInArrow(extract, schema)
     spread_by = ["page_id", "url", "text"] if most_twins > COPIES_PER_RUN else []
     return replicated(extracted, "twins", "twin", spread_by).drop("twins", "twin")

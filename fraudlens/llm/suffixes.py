@@ -1,7 +1,11 @@
 """Substrings that several pages share, from a suffix array over their concatenated token streams."""
 
+from functools import reduce
+
 import numpy as np
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def shared_suffixes(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of the positions whose next ``length`` tokens are on several pages, and on how many.
@@ -29,10 +33,31 @@ def shared_suffixes(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple
     return order, spread
 
 
-def pages_covering(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most pages that share one substring of at least ``length`` tokens around it."""
-    starts, spread = shared_suffixes(tokens, pages, length)
-    covering = np.ones(len(tokens), np.int64)
+def widest_covering(size: int, starts: np.ndarray, spread: np.ndarray, length: int) -> np.ndarray:
+    """For each of ``size`` tokens, the greatest spread among the prefixes of ``length`` tokens that hold it."""
+    covering = np.ones(size, np.int64)
     for offset in range(length):
         covering[starts + offset] = np.maximum(covering[starts + offset], spread)
     return covering
+
+
+def pages_covering(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the most pages that share one substring of at least ``length`` tokens around it."""
+    return widest_covering(len(tokens), *shared_suffixes(tokens, pages, length), length)
+
+
+def prefix_keys(token_hashes: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the first ``length`` tokens of each suffix that has so many."""
+    keys = np.zeros(max(len(token_hashes) - length + 1, 0), np.uint64)
+    for offset in range(length):
+        keys ^= keys >> 29
+        keys *= _MIXER
+        keys += token_hashes[offset : offset + len(keys)]
+    return keys.view(np.int64)
+
+
+def prefix_marks(token_hashes: np.ndarray, length: int) -> np.ndarray:
+    """The least hash of a shorter stretch in each prefix. Equal prefixes have one mark, and neighbours often do."""
+    shorter = length // 2 + 1
+    keys, count = prefix_keys(token_hashes, shorter), max(len(token_hashes) - length + 1, 0)
+    return reduce(np.minimum, (keys[offset : offset + count] for offset in range(length - shorter + 1)))

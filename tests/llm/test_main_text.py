@@ -1,6 +1,7 @@
 """All pages in these tests are made up."""
 
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
@@ -123,6 +124,44 @@ def test_a_notice_on_two_pages_goes_however_the_host_is_dealt(table, monkeypatch
     assert_same_rows(extracted, [(key, url, text) for key, url, _, text in pages])
 
 
+@pytest.mark.parametrize("group_pages", [1000, 20])
+def test_edited_versions_keep_their_lead_however_the_host_is_dealt(table, group_pages):
+    def version(seed, word):
+        html, article = page("nameless", seed)
+        lead, heaviest = prose(f"lead {seed}", 12), prose(f"{seed} 0", 40)
+        parts = html.replace("</h1>", f'</h1><p class="lead">{lead}</p>'), article.replace("\n", f"\n{lead}\n", 1)
+        return [part.replace(heaviest, f"{heaviest} {word}") for part in parts]
+
+    pages = [(key, "//big.example", *version(key // 2, ("today", "yesterday")[key % 2])) for key in range(120)]
+    extracted = extract_main_text(table(PAGES, [entry[:3] for entry in pages]), Boilerplate(group_pages=group_pages))
+    assert_same_rows(extracted, [(key, url, text) for key, url, _, text in pages])
+
+
+@pytest.mark.parametrize("group_pages", [1000, 20])
+def test_a_dated_notice_goes_however_the_host_is_dealt(table, group_pages):
+    def with_notice(seed):
+        (html, article), notice = page("nameless", seed), prose(f"pair {seed // 2}", 20)
+        return html.replace("</h1>", f'</h1><div class="q8">{notice} day-{seed}</div>'), article
+
+    pages = [(seed, "//big.example", *with_notice(seed)) for seed in range(120)]
+    extracted = extract_main_text(table(PAGES, [entry[:3] for entry in pages]), Boilerplate(group_pages=group_pages))
+    assert_same_rows(extracted, [(key, url, text) for key, url, _, text in pages])
+
+
+@pytest.mark.parametrize("min_tokens", [5, 8])
+def test_tiny_groups_give_the_texts_of_one_suffix_array(table, min_tokens):
+    random, rules = Random(3), Boilerplate(min_tokens, template_share=0.05, group_pages=3)
+
+    def block():
+        words = random.choices("abc", k=random.randint(1, 14))
+        return f"<p class='{random.choice(['', '', 'lead'])}'>{' '.join(words)}"
+
+    distinct = ["".join(block() for _ in range(random.randint(0, 7))) for _ in range(120)]
+    htmls = random.choices(distinct, k=240)
+    extracted = extract_main_text(table(PAGES, [(key, "//big.example", html) for key, html in enumerate(htmls)]), rules)
+    assert_same_rows(extracted.drop("url"), list(enumerate(extract_group(htmls, rules))))
+
+
 def test_a_flood_of_one_row_is_extracted_once_and_written_by_all_tasks(spark, table, many_tasks):
     pages = [(seed, "//big.example", *page("nameless", seed)) for seed in range(1, 9)]
     key, url, html, article = pages[0]
