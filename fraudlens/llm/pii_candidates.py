@@ -26,7 +26,6 @@ CUES = {
 COUNTER_CUES = "order invoice tracking serial isbn version build commit checksum hash ticket total date part reference"
 
 CONTEXT_CHARS = 40
-MAX_NUMBER_GROUPS = 5
 
 
 class Span(NamedTuple):
@@ -92,6 +91,7 @@ _GENERATORS = (
 _NUMBERS = re.compile(r"[+(]?[0-9](?:[ ()./-]{0,2}[0-9])*+")
 _GROUP = re.compile("[^ ]+")
 _DIGIT_COUNTS = {"phone": range(7, 16), "ssn": range(9, 10), "card": range(13, 20)}
+_MOST_DIGITS = max(counts[-1] for counts in _DIGIT_COUNTS.values())
 
 # Every span holds one of these.
 _TRIGGER = re.compile(r"[0-9@:\[({]| dot | at [\w-]++\.\w", re.IGNORECASE)
@@ -132,8 +132,10 @@ def candidates(text: str, start: int, end: int) -> Iterator[Span]:
         groups = [(*group.span(), len(digits_of(group[0]))) for group in _GROUP.finditer(text, *run.span())]
         for place, (first, _, _) in enumerate(groups):
             digits = 0
-            for _, last, more in groups[place : place + MAX_NUMBER_GROUPS]:
-                digits += more
+            for later in range(place, len(groups)):
+                _, last, more = groups[later]
+                if (digits := digits + more) > _MOST_DIGITS:
+                    break
                 yield from (Span(kind, first, last) for kind, counts in _DIGIT_COUNTS.items() if digits in counts)
 
 

@@ -57,6 +57,23 @@ def test_candidates_overlap():
     assert {"2024 415 555", "415 555 0132", "555 0132", text} <= proposed
 
 
+@pytest.mark.parametrize(("kind", "number"), [("phone", "0033 1 23 45 67 89"), ("card", " ".join("4" + "1" * 18))])
+def test_numbers_in_many_groups_are_proposed_whole(kind, number):
+    assert (kind, 0, len(number)) in set(candidates(number, 0, len(number)))
+
+
+def test_a_long_row_of_digits_gives_every_stretch_of_a_possible_length():
+    text = " ".join("7" * 5000)
+    lengths = [*range(7, 16), 9, *range(13, 20)]
+    assert len(set(candidates(text, 0, len(text)))) == sum(5001 - length for length in lengths)
+
+
+def test_a_phone_number_in_six_groups_is_redacted_whole(documents, detector):
+    texts = ["Please call 0033 1 23 45 67 89 today.", "Telefon: 0049 30 12 34 56 78, danke."]
+    result = redact_pii(documents(texts), detector).orderBy("doc_id").collect()
+    assert [row.text for row in result] == ["Please call [PHONE] today.", "Telefon: [PHONE], danke."]
+
+
 def test_boosted_probabilities_are_calibrated():
     random = np.random.default_rng(0)
     rows = random.integers(0, 4, (9000, 3)).astype(float)
