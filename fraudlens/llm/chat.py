@@ -1,8 +1,8 @@
 """Chat formatting in windows that fit a token budget, with built-in functions only.
 
 Prefix sums of the turns' tokens decide where windows end, always between turns. Every later window of a
-conversation starts with its system turn and repeats a little history. Those repeats are context only:
-each assistant text lies under the loss mask exactly once.
+conversation starts with its system turn, or is marked, and repeats a little history. Those repeats are
+context only: each assistant text lies under the loss mask exactly once.
 
 No task gets a whole conversation, unless it is short. The sums are taken in slices, and windows are
 packed in sections of ``SECTION_BUDGETS`` budgets, each of which is sent the history that it may need.
@@ -52,7 +52,8 @@ def _placed_turns(turns: DataFrame, tokens: Column, budget: int) -> DataFrame:
         F.concat(header, escape(text), F.lit(TURN_END)).alias("rendered"),
         (F.greatest(tokens, F.lit(0)) + TEMPLATE_TOKENS).cast("bigint").alias("tokens"),
     )
-    is_retained = (F.col("role") == "system") & (F.col("tokens") <= budget // 2)
+    # A system turn beyond the budget fits beside no other, so only its size is handed on.
+    system = F.struct(F.when(F.col("tokens") <= budget, F.col("rendered")).otherwise("").alias("rendered"), "tokens")
     nothing = F.struct(F.lit("").alias("rendered"), F.lit(0).cast("bigint").alias("tokens"))
     return scan_in_order(
         told_apart(rendered, "identity"),
@@ -62,7 +63,7 @@ def _placed_turns(turns: DataFrame, tokens: Column, budget: int) -> DataFrame:
         place=total(F.lit(1)).before_row(),
         start=total(F.col("tokens")).before_row(),
         offset=total(F.length("rendered")).before_row(),
-        system=earliest(F.when(is_retained, F.struct("rendered", "tokens")).otherwise(nothing)),
+        system=earliest(F.when(F.col("role") == "system", system).otherwise(nothing)),
     )
 
 
@@ -82,6 +83,12 @@ def _sections(placed: DataFrame, budget: int, history_tokens: int) -> DataFrame:
     )
 
 
+def _goes_with_system(turn: Column, budget: int) -> Column:
+    """Whether a window that opens with this turn has the system turn. A short one is worth going over budget."""
+    system_tokens = F.col("system.tokens")
+    return (turn["place"] == 0) | (system_tokens + turn["tokens"] <= budget) | (system_tokens <= budget // 2)
+
+
 def _spans(budget: int, history_tokens: int, history_turns: int) -> Column:
     """Fill a section's windows greedily. Each has the index of its ``history``, ``first`` own turn and ``stop``."""
     turns, system_tokens = F.col("turns"), F.col("system.tokens")
@@ -90,17 +97,23 @@ def _spans(budget: int, history_tokens: int, history_turns: int) -> Column:
         return turns[index]["start"] + turns[index]["tokens"]
 
     def opened_at(first: Column) -> Column:
+        has_system = _goes_with_system(turns[first], budget)
+        lead_tokens = F.when(has_system, system_tokens).otherwise(0)
         # History begins after the system turn, and must leave room for that and for the first own turn.
         earliest_start = F.greatest(
-            system_tokens, turns[first]["start"] - history_tokens, end(first) + system_tokens - budget
+            system_tokens, turns[first]["start"] - history_tokens, end(first) + lead_tokens - budget
         )
         recent = F.sequence(F.greatest(first - history_turns, F.lit(0)), first)
         history = F.array_min(F.filter(recent, lambda at: (at == first) | (turns[at]["start"] >= earliest_start)))
-        limit = F.greatest(turns[history]["start"] - system_tokens, F.lit(0)) + budget
-        return F.struct(history.alias("history"), first.alias("first"), limit.alias("limit"))
+        limit = F.greatest(turns[history]["start"] - lead_tokens, F.lit(0)) + budget
+        return F.struct(
+            history.alias("history"), first.alias("first"), limit.alias("limit"), has_system.alias("has_system")
+        )
 
     def take(windows: Column, index: Column) -> Column:
-        fits = end(index) <= F.element_at(windows, -1)["limit"]
+        last = F.element_at(windows, -1)
+        # A turn that can have the system turn never joins a window without it.
+        fits = (end(index) <= last["limit"]) & (last["has_system"] | ~_goes_with_system(turns[index], budget))
         return F.when(fits, windows).otherwise(F.array_append(windows, opened_at(index)))
 
     def closed(windows: Column) -> Column:
@@ -109,7 +122,8 @@ def _spans(budget: int, history_tokens: int, history_turns: int) -> Column:
 
         return F.transform(windows, lambda window, number: window.withField("stop", stop(number)))
 
-    opening = F.array(opened_at(F.col("borrowed"))).cast("array<struct<history: int, first: int, limit: bigint>>")
+    fields = "history: int, first: int, limit: bigint, has_system: boolean"
+    opening = F.array(opened_at(F.col("borrowed"))).cast(f"array<struct<{fields}>>")
     later = F.slice(F.sequence("borrowed", F.size(turns) - 1), 2, F.size(turns))
     return let(F.aggregate(later, opening, take), closed)
 
@@ -117,7 +131,7 @@ def _spans(budget: int, history_tokens: int, history_turns: int) -> Column:
 def _window(span: Column) -> Column:
     turns, history, first, stop = F.col("turns"), span["history"], span["first"], span["stop"]
     shown, own = F.slice(turns, history + 1, stop - history), F.slice(turns, first + 1, stop - first)
-    repeats_system = (turns[history]["place"] > 0) & (F.col("system.tokens") > 0)
+    repeats_system = span["has_system"] & (turns[history]["place"] > 0) & (F.col("system.tokens") > 0)
     lead = F.when(repeats_system, F.col("system.rendered")).otherwise("")
     lead_tokens = F.when(repeats_system, F.col("system.tokens")).otherwise(0)
 
@@ -133,6 +147,7 @@ def _window(span: Column) -> Column:
         F.aggregate(shown, lead_tokens, lambda so_far, turn: so_far + turn["tokens"]).alias("n_tokens"),
         F.concat(lead, F.array_join(shown["rendered"], "")).alias("text"),
         F.transform(F.filter(own, lambda turn: turn["role"] == "assistant"), text_span).alias("loss_spans"),
+        (~span["has_system"]).alias("lacks_system"),
     )
 
 
@@ -151,10 +166,13 @@ def format_chats(
     read several times, so they should come from a stored table.
 
     A turn is never cut: one that does not fit gets a window of its own, marked ``over_budget``. The system
-    turn that is retained is the conversation's first turn, if it takes at most half the budget. Null roles
-    and texts are empty, null turn numbers come last, and a null id is a conversation like any other. Rows
-    with one turn number, repeated ones too, all count, ordered by role and then by a hash. Other
-    columns are ignored, and no rows give no rows.
+    turn is the conversation's first turn, if it has that role. It is repeated wherever it fits beside the
+    window's first own turn, and always if it takes at most half the budget. Other windows are marked
+    ``lacks_system``, and their own turns are only such as do not fit beside it.
+
+    Null roles and texts are empty, null turn numbers come last, and a null id is a conversation like any
+    other. Rows with one turn number, repeated ones too, all count, ordered by role and then by a hash.
+    Other columns are ignored, and no rows give no rows.
     """
     if not 0 <= history_tokens < budget or history_turns < 0:
         raise ValueError("History must not be negative, and must be shorter than the budget.")

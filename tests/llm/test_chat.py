@@ -27,6 +27,22 @@ def test_later_windows_keep_the_system_turn_and_mask_their_history(table):
     assert [[row.text[start:end] for start, end in row.loss_spans] for row in (first, second)] == [["a1"], ["a2"]]
 
 
+def test_a_long_system_turn_is_repeated_wherever_it_fits(table):
+    costs = [60, 20, 20, 20, 20, 40, 41, 45, 10, 10]
+    roles = ["system", *["user", "assistant"] * 5]
+    turns = [(roles[number], str(number) * (cost - TEMPLATE_TOKENS)) for number, cost in enumerate(costs)]
+    endless = [(2, 0, "system", "x" * 200), (2, 1, "user", "hi"), (2, 2, "assistant", "ho")]
+    rows = table(TURNS, [*((1, number, *turn) for number, turn in enumerate(turns)), *endless])
+    windows = format_chats(rows, 100, 30, tokens=F.length("text")).orderBy("conv_id", "first_turn").collect()
+
+    shown = [(0, 1, 2), (0, 2, 3), (0, 3, 4), (0, 5), (6, 7), (0, 8, 9)]
+    assert [window.text for window in windows[:6]] == [rendered(*(turns[at] for at in own)) for own in shown]
+    assert [window.n_tokens for window in windows[:6]] == [sum(costs[at] for at in own) for own in shown]
+    assert [(window.conv_id, window.first_turn) for window in windows if window.lacks_system] == [(1, 6), (2, 1)]
+    masked = [window.text[start:end] for window in windows for start, end in window.loss_spans]
+    assert masked == [*(text for role, text in turns if role == "assistant"), "ho"]
+
+
 def test_a_huge_conversation_is_windowed_whole_across_tasks(table, many_tasks):
     random = Random(5)
     lengths = [random.choice([0, 3, 8, 20, 40, 70]) if number % 97 else 4000 for number in range(1, 3000)]
