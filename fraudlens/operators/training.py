@@ -21,15 +21,17 @@ from pyspark.sql import functions as F
 from fraudlens.frames import small_table
 from fraudlens.functions.columns import named
 from fraudlens.operators.features import feature_columns
-from fraudlens.operators.reports import FRAUD_WEIGHT, fixed_weight
+from fraudlens.operators.fitting.boosting import boost
+from fraudlens.operators.reports import FRAUD_WEIGHT
 from fraudlens.operators.sampling import SEED, TRAIN, stratified_split
 from fraudlens.operators.scaling import Scaler
 from fraudlens.schemas import LABEL
-from fraudlens.session import checkpointed, persisted
+from fraudlens.session import checkpointed, persisted, staged
 
 # An iteration is one or more Spark jobs, so a task should have enough rows to be worth starting,
 # and few enough to stay cached.
 FEWEST_ROWS_PER_TASK = 10_000
+FEWEST_CELLS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 2_000_000
 
 # Far beyond any real z-score, yet small enough for sums of products to stay finite.
@@ -52,6 +54,12 @@ def _assembler(names: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=names, outputCol=_INPUTS)
 
 
+def _spread(rows: DataFrame, size: int, fewest_per_task: int) -> DataFrame:
+    tasks = max(math.isqrt(size // fewest_per_task), math.ceil(size / MOST_ROWS_PER_TASK))
+    row_hash = F.xxhash64(*rows.columns)
+    return rows.repartition(tasks, row_hash).sortWithinPartitions(row_hash)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Standardised training rows (the label and ``_z0``, ``_z1``, ...), their scaler and their class sizes."""
@@ -81,9 +89,7 @@ class TrainingSet:
 
         Tasks grow in number and in size with the square root of the rows, until they are full.
         """
-        tasks = max(math.isqrt(self.size // FEWEST_ROWS_PER_TASK), math.ceil(self.size / MOST_ROWS_PER_TASK))
-        row_hash = F.xxhash64(*rows.columns)
-        return rows.repartition(tasks, row_hash).sortWithinPartitions(row_hash)
+        return _spread(rows, self.size, FEWEST_ROWS_PER_TASK)
 
 
 def fit_logistic(training: TrainingSet, max_iterations: int = 1000, tolerance: float = 1e-10) -> PipelineModel:
@@ -126,27 +132,20 @@ def fit_boosted_trees(
 ) -> PipelineModel:
     """Gradient-boosted trees with log loss, in which a fraud row weighs ``fraud_weight``.
 
-    Trees only ever see which bin a value is in. A leaf needs ``min_leaf_rows`` rows at any size of the
-    data, or the heavy fraud rows would be learned one by one.
+    Trees only ever see which bin a value is in, so rows that agree in label and bins are counted as one cell.
+    A leaf needs ``min_leaf_rows`` rows at any size of the data, or the heavy fraud rows would be learned one by one.
     """
     bins = _quantile_bins(training, bins_per_class)
     # Bin numbers come marked as categories, which trees would split as unordered sets.
     ranks = _names("_rank", training.scaler)
     as_numbers = ", ".join(f"{number} + 0 AS {rank}" for number, rank in zip(bins.getOutputCols(), ranks))
     binning = [bins, SQLTransformer(statement=f"SELECT *, {as_numbers} FROM __THIS__")]
-    booster = GBTClassifier(
-        maxIter=trees,
-        maxDepth=depth,
-        stepSize=learning_rate,
-        maxBins=2 * bins_per_class + 1,
-        minInstancesPerNode=min_leaf_rows,
-        weightCol="_weight",
-        seed=SEED,
-    )
-    assembler = _assembler(ranks)
-    binned = PipelineModel([*binning, assembler]).transform(training.spread(training.rows))
-    vectors = binned.select(LABEL, fixed_weight(fraud_weight).alias("_weight"), _INPUTS)
-    return PipelineModel([*binning, assembler, _with_own_columns(booster).fit(checkpointed(vectors))])
+    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, minInstancesPerNode=min_leaf_rows)
+    counted = bins.transform(training.rows).groupBy(LABEL, *bins.getOutputCols()).count()
+    cells = staged(counted.select(LABEL, "count", *bins.getOutputCols()), "cells")
+    dealt = _spread(cells, cells.count(), FEWEST_CELLS_PER_TASK)
+    sizes = [len(splits) - 1 for splits in bins.getSplitsArray()]
+    return PipelineModel([*binning, _assembler(ranks), boost(_with_own_columns(booster), dealt, sizes, fraud_weight)])
 
 
 def _log_loss(predictions: DataFrame) -> float:
