@@ -22,11 +22,12 @@ from fraudlens.frames import small_table
 from fraudlens.functions.columns import named
 from fraudlens.operators.features import feature_columns
 from fraudlens.operators.fitting.boosting import boost
+from fraudlens.operators.fitting.network import fit_until_no_gain
 from fraudlens.operators.reports import FRAUD_WEIGHT
 from fraudlens.operators.sampling import SEED, TRAIN, stratified_split
 from fraudlens.operators.scaling import Scaler
 from fraudlens.schemas import LABEL
-from fraudlens.session import checkpointed, persisted, staged
+from fraudlens.session import staged
 
 # An iteration is one or more Spark jobs, so a task should have enough rows to be worth starting,
 # and few enough to stay cached.
@@ -37,6 +38,9 @@ MOST_ROWS_PER_TASK = 2_000_000
 # Far beyond any real z-score, yet small enough for sums of products to stay finite.
 LARGEST_INPUT = 1e100
 
+# The JVM only interprets a generated method that is longer than this.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _INPUTS, _PROBABILITIES = "_inputs", "_probabilities"
 
 
@@ -54,10 +58,10 @@ def _assembler(names: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=names, outputCol=_INPUTS)
 
 
-def _spread(rows: DataFrame, size: int, fewest_per_task: int) -> DataFrame:
+def _spread(rows: DataFrame, size: int, fewest_per_task: int, *order: str) -> DataFrame:
     tasks = max(math.isqrt(size // fewest_per_task), math.ceil(size / MOST_ROWS_PER_TASK))
     row_hash = F.xxhash64(*rows.columns)
-    return rows.repartition(tasks, row_hash).sortWithinPartitions(row_hash)
+    return rows.repartition(tasks, row_hash).sortWithinPartitions(*order, row_hash)
 
 
 @dataclass(frozen=True)
@@ -84,12 +88,13 @@ class TrainingSet:
         """The number of rows."""
         return self.frauds + self.legitimate
 
-    def spread(self, rows: DataFrame) -> DataFrame:
+    def spread(self, rows: DataFrame, *order: str) -> DataFrame:
         """Divide the rows that a fit iterates over among tasks, in the same way on any cluster.
 
         Tasks grow in number and in size with the square root of the rows, until they are full.
+        Within a task, rows are sorted by the columns in ``order`` first.
         """
-        return _spread(rows, self.size, FEWEST_ROWS_PER_TASK)
+        return _spread(rows, self.size, FEWEST_ROWS_PER_TASK, *order)
 
 
 def fit_logistic(training: TrainingSet, max_iterations: int = 1000, tolerance: float = 1e-10) -> PipelineModel:
@@ -148,11 +153,6 @@ def fit_boosted_trees(
     return PipelineModel([*binning, _assembler(ranks), boost(_with_own_columns(booster), dealt, sizes, fraud_weight)])
 
 
-def _log_loss(predictions: DataFrame) -> float:
-    chance_of_truth = vector_to_array(F.col(_PROBABILITIES))[F.col(LABEL).cast("int")]
-    return predictions.agg(-F.avg(F.log(F.greatest(chance_of_truth, F.lit(1e-15))))).first()[0]
-
-
 def fit_neural_net(
     training: TrainingSet,
     hidden_layers: Sequence[int] = (64, 32),
@@ -162,27 +162,15 @@ def fit_neural_net(
 ) -> PipelineModel:
     """An unweighted network that stops early, once its loss on a held-back tenth no longer falls.
 
-    MLlib's perceptron has no validation of its own, so it is fitted in short spells that each start
-    from the weights of the one before. The best spell's weights are kept.
+    It is fitted in short spells that each start from the weights of the one before. The best spell's
+    weights are kept.
     """
-    assembler = _assembler(_names("_z", training.scaler))
-    split = assembler.transform(training.spread(stratified_split(training.rows, Fraction(1, 10))))
-    layers = [len(training.scaler.columns), *hidden_layers, 2]
-    network = _with_own_columns(MultilayerPerceptronClassifier(layers=layers, seed=SEED))
-    vectors = checkpointed(split.select(LABEL, "split_name", _INPUTS))
-    is_fitted = F.col("split_name") == TRAIN
-    best, best_loss = None, math.inf
-    with persisted(vectors.where(is_fitted)) as fitted, persisted(vectors.where(~is_fitted)) as held_back:
-        for done in range(0, max_iterations, iterations_per_check):
-            model = network.setMaxIter(min(iterations_per_check, max_iterations - done)).fit(fitted)
-            loss = _log_loss(model.transform(held_back))
-            gain = best_loss - loss
-            if gain > 0:
-                best, best_loss = model, loss
-            if gain < tolerance:
-                break
-            network.setInitialWeights(model.weights)
-    return PipelineModel([assembler, best])
+    inputs = _names("_z", training.scaler)
+    split = staged(stratified_split(training.rows, Fraction(1, 10)), "held-back", _SHORT_METHODS)
+    rows = training.spread(split, "split_name").select((F.col("split_name") == TRAIN).alias("fitted"), LABEL, *inputs)
+    network = MultilayerPerceptronClassifier(layers=[len(inputs), *hidden_layers, 2], maxIter=max_iterations, seed=SEED)
+    model = fit_until_no_gain(_with_own_columns(network), rows, iterations_per_check, tolerance)
+    return PipelineModel([_assembler(inputs), model])
 
 
 Trainer = Callable[[TrainingSet], PipelineModel]
