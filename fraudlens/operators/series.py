@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.columns import all_of
+from fraudlens.functions.columns import all_of, evaluated_once
 from fraudlens.functions.numbers import is_finite, parse_decimal, seeded_hash
 from fraudlens.functions.times import MICROSECOND, MINUTE, index_time, period_index, shifted, whole_steps
 from fraudlens.schemas import SERIES_LABELS
@@ -79,6 +79,33 @@ def _growth(before: Column, after: Column) -> Column:
     return F.when(after < before, after).otherwise(after - before)
 
 
+def _windows(stretches: DataFrame, ticks: int, length: int, step: timedelta) -> DataFrame:
+    """A row for each ``tick`` of a stretch that sees two of its sorted ``points``, with what they amount to.
+
+    ``passed`` counts the points up to each tick from one window before the stretch on, so two of its
+    entries mark off a window.
+    """
+    origin = F.col("stretch") * length - ticks
+    micros, values, borders, passed, first = map(F.col, ("micros", "values", "borders", "passed", "first"))
+    offsets = F.transform(micros, lambda time: (_first_tick(step, F.timestamp_micros(time)) - origin).cast("int"))
+    counts = F.transform(borders, lambda end, done: F.array_repeat(done, end - F.zeroifnull(F.get(borders, done - 1))))
+    return (
+        stretches.withColumns({"micros": F.col("points.micros"), "values": F.col("points.value")})
+        .withColumn("growths", F.zip_with(values, F.slice(values, 2, F.size(values)), _growth))
+        .withColumn("borders", F.array_append(offsets, length + ticks))
+        .withColumn("passed", evaluated_once(F.flatten(counts)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(ticks), F.lit(length + ticks - 1))))
+        .withColumns({"tick": origin + F.col("offset"), "first": passed[F.col("offset") - ticks]})
+        .withColumn("intervals", passed[F.col("offset")] - first - 1)
+        .where(F.col("intervals") > 0)
+        .withColumn("first_micros", micros[first])
+        .withColumn("last_micros", micros[first + F.col("intervals")])
+        .withColumn("first_value", values[first])
+        .withColumn("seen", evaluated_once(F.slice("growths", first + 1, F.col("intervals"))))
+        .withColumn("increase", F.aggregate("seen", F.lit(0.0), lambda so_far, growth: so_far + growth))
+    )
+
+
 def counter_rates(
     samples: DataFrame, window: timedelta = RATE_WINDOW, step: timedelta = MINUTE, labels: Sequence[str] = SERIES_LABELS
 ) -> DataFrame:
@@ -86,9 +113,10 @@ def counter_rates(
 
     This takes one scan and one shuffle. The clock is cut into stretches of a few windows, which spreads
     a long series over many tasks. Each gathers its distinct samples, and those just before it, map-side.
+    Its windows are then cut from that one row, so no task keeps a table of all its series and ticks.
     Only ``labels`` are carried along; series that differ in others still get rows of their own.
     """
-    ticks, value, own_tick = whole_steps(window, step), F.col("value"), F.col("own_tick")
+    ticks = whole_steps(window, step)
     length, series = ticks * WINDOWS_PER_STRETCH, [*_FINGERPRINT, *labels, "stretch"]
     point = F.struct(F.unix_micros("ts").alias("micros"), F.col("sample_value").alias("value"))
     reached = [F.floor((_first_tick(step) + later) / length) for later in (0, ticks - 1)]
@@ -98,25 +126,8 @@ def counter_rates(
         .groupBy(*series)
         .agg(F.sort_array(F.collect_set(point)).alias("points"))
     )
-
-    first_tick, window_start = F.col("stretch") * length, (F.col("tick") - ticks) * (step // MICROSECOND)
-    seeing_ticks = F.sequence(F.greatest(own_tick, first_tick), F.least(own_tick + ticks, first_tick + length) - 1)
-    growth = F.when(F.col("previous.micros") > window_start, _growth(F.col("previous.value"), value))
-    previous = F.slice(F.array_prepend("points", F.lit(None)), 1, F.size("points")).alias("previous")
     return (
-        stretches.select(*series, F.inline(F.arrays_zip("points", previous)))
-        .select(*series, "points.*", "previous")
-        .withColumn("own_tick", _first_tick(step, F.timestamp_micros("micros")))
-        .withColumn("tick", F.explode(seeing_ticks))
-        .groupBy(*series, "tick")
-        .agg(
-            F.count(growth).alias("intervals"),
-            F.sum(growth).alias("increase"),
-            F.min("micros").alias("first_micros"),
-            F.max("micros").alias("last_micros"),
-            F.min_by(value, "micros").alias("first_value"),
-        )
-        .where(F.col("intervals") > 0)
+        _windows(stretches, ticks, length, step)
         .withColumn("eval_time", index_time(F.col("tick"), step))
         .select(*labels, "eval_time", "increase", _extrapolated_rate(window).alias("rate"))
     )

@@ -70,6 +70,12 @@ def test_dashboards_scan_once_and_shuffle_samples_once_without_spare_labels(plan
     assert "Join" not in plan and "pod" not in "".join(shuffled)
 
 
+@pytest.mark.parametrize("query", [metrics.latency_quantiles])
+def test_no_task_keeps_a_table_of_all_its_series_and_ticks(plan_of, query):
+    series_keys = re.findall(r"^Keys .*series_high.*", plan_of(query), re.MULTILINE)
+    assert series_keys and not [keys for keys in series_keys if "tick" in keys]
+
+
 def test_an_ordered_scan_shuffles_its_rows_once(spark, many_tasks, capsys):
     rows = spark.range(1000).withColumns({"owner": F.col("id") % 7, "payload": F.lit("x")})
     scan_in_order(rows, ["owner"], ["id"], number=total(F.lit(1))).explain("formatted")
