@@ -70,7 +70,7 @@ def test_dashboards_scan_once_and_shuffle_samples_once_without_spare_labels(plan
     assert "Join" not in plan and "pod" not in "".join(shuffled)
 
 
-@pytest.mark.parametrize("query", [metrics.latency_quantiles, metrics.service_dashboard])
+@pytest.mark.parametrize("query", [metrics.latency_quantiles, metrics.service_dashboard, metrics.counter_rates])
 def test_no_task_keeps_a_table_of_all_its_series_and_ticks(plan_of, query):
     series_keys = re.findall(r"^Keys .*series_high.*", plan_of(query), re.MULTILINE)
     assert series_keys and not [keys for keys in series_keys if "tick" in keys]
