@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from fraudlens.operators.fitting import blocks
 from fraudlens.operators.fitting.descent import Point, descend
 from fraudlens.operators.fitting.network import fit_until_no_gain
+from fraudlens.session import checkpointed
 
 
 def test_weights_equal_mllibs_and_held_back_rows_take_no_part(table, monkeypatch):
@@ -15,7 +16,7 @@ def test_weights_equal_mllibs_and_held_back_rows_take_no_part(table, monkeypatch
     draw = np.random.default_rng(2)
     a, b, noise = draw.normal(size=(3, 1000))
     columns = (np.arange(1000) < 900).tolist(), (a * b + noise > 1).astype(int), a, b
-    rows = table("fitted boolean, label bigint, a double, b double", zip(*columns)).coalesce(2)
+    rows = checkpointed(table("fitted boolean, label bigint, a double, b double", zip(*columns)).coalesce(2))
     network = MultilayerPerceptronClassifier(layers=[2, 8, 4, 2], maxIter=10, seed=1)
 
     model = fit_until_no_gain(network, rows, iterations_per_check=10, tolerance=0)
