@@ -37,7 +37,7 @@ def _block(is_fitted: np.ndarray, labels: np.ndarray, *columns: np.ndarray) -> B
 def _portions(examples: Iterable[Examples]) -> Iterator[Examples]:
     for inputs, signs in examples:
         for start in range(0, len(signs), ROWS_AT_ONCE):
-            yield inputs[:, start : start + ROWS_AT_ONCE].copy(), signs[start : start + ROWS_AT_ONCE]
+            yield inputs[:, start : start + ROWS_AT_ONCE], signs[start : start + ROWS_AT_ONCE]
 
 
 def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[Layer]:
@@ -46,47 +46,56 @@ def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[Layer]:
     return [part.reshape(-1, outputs) for part, outputs in zip(np.split(weights, ends), sizes[1:])]
 
 
-def _forward(layers: Sequence[Layer], inputs: np.ndarray, signs: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """What each layer is fed, and each row's log loss."""
-    fed = [inputs]
-    for layer in layers[:-1]:
-        units = -layer[:-1].T @ fed[-1]
-        units -= layer[-1:].T
+def _forward(
+    layers: Sequence[Layer], examples: Iterable[Examples]
+) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+    """Portion by portion: what each layer is fed, and each row's label and log loss.
+
+    What is fed ends in a row of ones, so that one product applies weights and biases. The next portion overwrites it.
+    """
+    # A power of two is cheaper than one of e.
+    exponents = [layer.T / -math.log(2) for layer in layers[:-1]]
+    contrast, fed = layers[-1][:, 1] - layers[-1][:, 0], []
+    for inputs, signs in _portions(examples):
+        if not fed or fed[0].shape[1] != len(signs):
+            fed = [np.ones((len(layer), len(signs))) for layer in layers]
+        fed[0][:-1] = inputs
         with np.errstate(over="ignore"):
-            np.exp(units, out=units)
-        units += 1
-        fed.append(np.divide(1, units, out=units))
-    contrast = layers[-1][:, 1] - layers[-1][:, 0]
-    return fed, np.logaddexp(0, -signs * (contrast[:-1] @ fed[-1] + contrast[-1]))
+            for exponent, (given, made) in zip(exponents, pairwise(fed)):
+                units = np.matmul(exponent, given, out=made[:-1])
+                np.exp2(units, out=units)
+                units += 1
+                np.reciprocal(units, out=units)
+        yield fed, signs, np.logaddexp(0, -signs * (contrast @ fed[-1]))
 
 
 def _fitted_sums(sizes: Sequence[int], weights: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
     """The number of stacks, the sum of their losses and then its gradient."""
     sums = np.zeros(2 + len(weights))
     layers, gradients = _layers(weights, sizes), _layers(sums[2:], sizes)
-    for inputs, signs in _portions(fitted for fitted, _ in blocks):
+    spare = np.empty(max(sizes) * ROWS_AT_ONCE)
+    for fed, signs, losses in _forward(layers, (fitted for fitted, _ in blocks)):
         shares = np.full(len(signs), 1 / ROWS_PER_STACK)
         if rest := len(signs) % ROWS_PER_STACK:
             shares[-rest:] = 1 / rest
-        fed, losses = _forward(layers, inputs, signs)
         sums[:2] += math.ceil(len(signs) / ROWS_PER_STACK), shares @ losses
-        errors = np.outer([-1, 1], shares * signs * np.expm1(-losses))
+        errors = np.outer([-1.0, 1.0], shares * signs * np.expm1(-losses))
         for number in reversed(range(len(layers))):
-            units = fed[number]
-            gradients[number][:-1] += units @ errors.T
-            gradients[number][-1] += errors.sum(axis=1)
+            gradients[number] += fed[number] @ errors.T
             if number:
-                errors = layers[number][:-1] @ errors
-                errors *= units
-                errors *= np.subtract(1, units, out=units)
+                units = fed[number][:-1]
+                passed_back = np.matmul(layers[number][:-1], errors, out=spare[: units.size].reshape(units.shape))
+                passed_back *= units
+                errors = np.subtract(1, units, out=units)
+                errors *= passed_back
     return sums
 
 
 def _held_back_sums(sizes: Sequence[int], weights: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
     """The number of held-back rows and the sum of their losses."""
-    sums, layers = np.zeros(2), _layers(weights, sizes)
-    for inputs, signs in _portions(held_back for _, held_back in blocks):
-        sums += len(signs), np.minimum(_forward(layers, inputs, signs)[1], LARGEST_HELD_BACK_LOSS).sum()
+    sums = np.zeros(2)
+    for _, signs, losses in _forward(_layers(weights, sizes), (held_back for _, held_back in blocks)):
+        sums += len(signs), np.minimum(losses, LARGEST_HELD_BACK_LOSS).sum()
     return sums
 
 

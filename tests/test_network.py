@@ -1,5 +1,7 @@
 """The network that is fitted on blocks is the one that MLlib fits row by row."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -7,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from fraudlens.operators.fitting import blocks
 from fraudlens.operators.fitting.descent import Point, descend
-from fraudlens.operators.fitting.network import fit_until_no_gain
+from fraudlens.operators.fitting.network import ROWS_AT_ONCE, _block, _fitted_sums, fit_until_no_gain
 from fraudlens.session import checkpointed
 
 
@@ -35,3 +37,16 @@ def test_descent_reaches_the_minimum_without_repeating_a_pass():
 
     assert descend(curved_valley, curved_valley(np.array([-1.2, 1.0])), 100).weights == pytest.approx([1, 1])
     assert len(asked) == len(set(asked))
+
+
+def test_a_pass_works_in_one_set_of_arrays():
+    sizes, draw, rows = [16, 64, 32, 2], np.random.default_rng(3), 3 * ROWS_AT_ONCE
+    weights = draw.normal(size=17 * 64 + 65 * 32 + 33 * 2)
+    block = _block(np.full(rows, True), draw.integers(0, 2, rows), *draw.normal(size=(16, rows)))
+    tracemalloc.start()
+    try:
+        _fitted_sums(sizes, weights, [block])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.25 * (sum(sizes) + max(sizes)) * ROWS_AT_ONCE * 8 + rows * sizes[0] * 8
