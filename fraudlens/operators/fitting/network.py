@@ -22,20 +22,31 @@ ROWS_PER_STACK = 128
 ROWS_AT_ONCE = 8 * ROWS_PER_STACK
 LARGEST_HELD_BACK_LOSS = -math.log(1e-15)
 
+# A feature's values, or else its few distinct ones and a byte per row that says which.
+Packed = tuple[np.ndarray, np.ndarray | None]
 # Inputs by feature, and labels as -1 and 1. A block has those of the fitted rows and those of the held-back ones.
-Examples = tuple[np.ndarray, np.ndarray]
+Examples = tuple[list[Packed], np.ndarray]
 Block = tuple[Examples, Examples]
 # A row of weights per input, and a last row of biases.
 Layer = np.ndarray
 
 
+def _packed(column: np.ndarray) -> Packed:
+    """Every pass sends all blocks from the cache to Python, so a flag should not take eight bytes a row."""
+    values, codes = np.unique(column, return_inverse=True)
+    return (values, codes.astype(np.uint8)) if len(values) <= 256 else (column, None)
+
+
 def _block(is_fitted: np.ndarray, labels: np.ndarray, *columns: np.ndarray) -> Block:
-    inputs, signs = np.stack(columns), (2 * labels - 1).astype(np.int8)
-    return tuple((inputs.compress(side, axis=1), signs[side]) for side in (is_fitted, ~is_fitted))
+    signs = (2 * labels - 1).astype(np.int8)
+    return tuple(([_packed(column[side]) for column in columns], signs[side]) for side in (is_fitted, ~is_fitted))
 
 
-def _portions(examples: Iterable[Examples]) -> Iterator[Examples]:
-    for inputs, signs in examples:
+def _portions(examples: Iterable[Examples]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for columns, signs in examples:
+        inputs = np.empty((len(columns), len(signs)))
+        for feature, (values, codes) in zip(inputs, columns):
+            feature[:] = values if codes is None else values.take(codes)
         for start in range(0, len(signs), ROWS_AT_ONCE):
             yield inputs[:, start : start + ROWS_AT_ONCE], signs[start : start + ROWS_AT_ONCE]
 
@@ -117,7 +128,7 @@ def fit_until_no_gain(
     The columns of ``rows`` are whether the row is fitted or held back, its label, and the inputs.
     """
     spark, sizes, most = rows.sparkSession, network.getLayers(), network.getMaxIter()
-    blocks = as_blocks(rows, _block).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = as_blocks(rows, _block).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
     def objective(weights: np.ndarray) -> Point:
         sums = summed(blocks, partial(_fitted_sums, sizes, weights))

@@ -1,5 +1,6 @@
 """The network that is fitted on blocks is the one that MLlib fits row by row."""
 
+import pickle
 import tracemalloc
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from fraudlens.operators.fitting import blocks
 from fraudlens.operators.fitting.descent import Point, descend
-from fraudlens.operators.fitting.network import ROWS_AT_ONCE, _block, _fitted_sums, fit_until_no_gain
+from fraudlens.operators.fitting.network import ROWS_AT_ONCE, _block, _fitted_sums, _portions, fit_until_no_gain
 from fraudlens.session import checkpointed
 
 
@@ -50,3 +51,15 @@ def test_a_pass_works_in_one_set_of_arrays():
     finally:
         tracemalloc.stop()
     assert peak < 1.25 * (sum(sizes) + max(sizes)) * ROWS_AT_ONCE * 8 + rows * sizes[0] * 8
+
+
+def test_blocks_keep_every_value_but_a_byte_a_row_where_there_are_few():
+    draw, rows = np.random.default_rng(4), 20_000
+    inputs = np.stack([draw.normal(size=kinds)[np.arange(rows) % kinds] for kinds in (1, 2, 256, 257, rows)])
+    is_fitted, labels = draw.random(rows) < 0.5, draw.integers(0, 2, rows)
+    block = _block(is_fitted, labels, *inputs)
+    assert len(pickle.dumps(block)) < 21 * rows
+    for examples, side in zip(block, (is_fitted, ~is_fitted)):
+        values, signs = map(np.hstack, zip(*_portions([examples])))
+        np.testing.assert_array_equal(values, inputs[:, side])
+        np.testing.assert_array_equal(signs > 0, labels[side])
