@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators import dashboards, series
 from fraudlens.sources.registry import Deployment
-from fraudlens.sources.tables import read_table
+from fraudlens.sources.tables import read_dense_table, read_table
 
 SAMPLES = "metric_samples"
 
@@ -23,23 +23,23 @@ def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request rate, error percentage with its colour, and p95 latency per service and minute."""
-    return dashboards.service_dashboard(read_table(spark, data_dir, SAMPLES))
+    return dashboards.service_dashboard(read_dense_table(spark, data_dir, SAMPLES))
 
 
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """p50, p95 and p99 latency per service, route and minute."""
-    return dashboards.latency_quantiles(read_table(spark, data_dir, SAMPLES))
+    return dashboards.latency_quantiles(read_dense_table(spark, data_dir, SAMPLES))
 
 
 def variant_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stable and the canary model's traffic share against their configured weights, and their latency."""
     weights = Deployment.of(read_table(spark, data_dir, "model_registry")).weights
-    return dashboards.variant_dashboard(read_table(spark, data_dir, SAMPLES), weights)
+    return dashboards.variant_dashboard(read_dense_table(spark, data_dir, SAMPLES), weights)
 
 
 def flagged_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged predictions per typed scoring request over fifteen minutes."""
-    return dashboards.flagged_rate(read_table(spark, data_dir, SAMPLES))
+    return dashboards.flagged_rate(read_dense_table(spark, data_dir, SAMPLES))
 
 
 def pod_counts(spark: SparkSession, data_dir: str) -> DataFrame:

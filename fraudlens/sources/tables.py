@@ -1,5 +1,6 @@
 """Plain Parquet tables, and appends to them that can be retried without doubling rows."""
 
+import math
 import secrets
 from collections.abc import Collection, Sequence
 from datetime import date, datetime, time, timezone
@@ -11,11 +12,13 @@ from fraudlens.frames import Schema, as_struct, no_rows
 from fraudlens.functions.columns import all_of
 from fraudlens.functions.times import DAY, MICROSECOND, epoch_micros
 from fraudlens.schemas import TABLES
+from fraudlens.session import own_session, shuffle_partitions
 from fraudlens.sources import files
 from fraudlens.sources.commits import CommitLog, Load
 from fraudlens.sources.ranges import SMALL_PAGES, Ranges
 
 LOAD_ID = "load_id"
+DENSE_BYTES_PER_TASK = 8 * 2**20
 
 Partition = date | int
 
@@ -35,6 +38,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_input(spark, table_path(data_dir, name), name)
 
 
+def read_dense_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for rows that take a few bytes in Parquet and hundreds in memory, as metric samples do.
+
+    Spark sizes tasks by compressed bytes. These rows come in a session of their own, whose scans and shuffles
+    take small shares, so that a larger table makes for more tasks and not for larger ones.
+    """
+    tasks = math.ceil(files.folder_bytes(spark, table_path(data_dir, name)) / DENSE_BYTES_PER_TASK)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(DENSE_BYTES_PER_TASK),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(DENSE_BYTES_PER_TASK),
+        "spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(spark))),
+    }
+    return read_table(own_session(spark, settings), data_dir, name)
+
+
 def partition_values(rows: DataFrame, column: str) -> set[Partition]:
     """The partitions that these rows fall in. There are no more of them than a table has folders."""
     return {row[0] for row in rows.select(column).distinct().collect()}

@@ -7,12 +7,15 @@ import pytest
 
 from fraudlens.operators import alarms, logs, series
 from fraudlens.plans.telemetry import notifications, watch_error_rate
+from fraudlens.queries import metrics
 from fraudlens.queries.health import latency_percentiles_approx
 from fraudlens.queries.health_sql import STREAM_ERROR_ALARM
 from fraudlens.schemas import TABLES
+from fraudlens.session import shuffle_partitions
+from fraudlens.sources import tables
 from fraudlens.sources.tables import table_path
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.odd_tables import at
+from tests.odd_tables import at, write_table
 
 SAMPLES = TABLES["metric_samples"]
 TALLIES = "job string, period_start timestamp, requests bigint, errors bigint"
@@ -53,6 +56,26 @@ def test_rates_equal_those_worked_out_window_by_window(table, minutes):
     assert_same_rows(rates.select("eval_time", "increase", "rate"), list(expected))
 
 
+@pytest.mark.parametrize("query", [metrics.service_dashboard])
+def test_more_samples_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch, query):
+    def tasks_for(jobs):
+        labels = [("http_requests_total", f"job-{job:02}", None, "pod", *[None] * 5) for job in range(jobs)]
+        rows = [(*own, at(60 * minute), float(minute)) for own in labels for minute in range(5)]
+        path = tmp_path / str(jobs) / "metric_samples.parquet"
+        write_table(path, "metric_samples", rows, parts=jobs)
+        expected = query(spark, str(path.parent))
+        with monkeypatch.context() as patch:
+            patch.setattr(tables, "DENSE_BYTES_PER_TASK", max(file.stat().st_size for file in path.iterdir()))
+            result = query(spark, str(path.parent))
+        assert_same_rows(result, expected)
+        session = result.sparkSession
+        return session.read.parquet(str(path)).rdd.getNumPartitions(), shuffle_partitions(session)
+
+    settings = spark.conf.getAll
+    assert [tasks_for(6), tasks_for(24)] == [(6, 6), (24, 24)]
+    assert spark.conf.getAll == settings
+
+
 def test_quantiles_interpolate_within_buckets(table):
     usual = [0.1, 0.5, 1.0, math.inf]
     cases = [
