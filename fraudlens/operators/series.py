@@ -115,16 +115,17 @@ def counter_rates(
     a long series over many tasks. Each gathers its distinct samples, and those just before it, map-side.
     Its windows are then cut from that one row, so no task keeps a table of all its series and ticks.
     Only ``labels`` are carried along; series that differ in others still get rows of their own.
+    They are no part of the key, which Spark would store a second time with each sample in order to sort it.
     """
     ticks = whole_steps(window, step)
-    length, series = ticks * WINDOWS_PER_STRETCH, [*_FINGERPRINT, *labels, "stretch"]
+    length = ticks * WINDOWS_PER_STRETCH
     point = F.struct(F.unix_micros("ts").alias("micros"), F.col("sample_value").alias("value"))
     reached = [F.floor((_first_tick(step) + later) / length) for later in (0, ticks - 1)]
     stretches = (
         _with_fingerprint(samples.where(is_finite(F.col("sample_value"))))
         .withColumn("stretch", F.explode(F.sequence(*reached)))
-        .groupBy(*series)
-        .agg(F.sort_array(F.collect_set(point)).alias("points"))
+        .groupBy(*_FINGERPRINT, "stretch")
+        .agg(F.sort_array(F.collect_set(point)).alias("points"), *[F.first(label).alias(label) for label in labels])
     )
     return (
         _windows(stretches, ticks, length, step)

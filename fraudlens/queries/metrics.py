@@ -18,7 +18,8 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute rate of every counter series at each minute, allowing for restarts and missed scrapes."""
-    return series.counter_rates(read_table(spark, data_dir, SAMPLES).where(F.col("metric").isin(*dashboards.COUNTERS)))
+    samples = read_dense_table(spark, data_dir, SAMPLES)
+    return series.counter_rates(samples.where(F.col("metric").isin(*dashboards.COUNTERS)))
 
 
 def service_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

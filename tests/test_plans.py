@@ -76,6 +76,11 @@ def test_no_task_keeps_a_table_of_all_its_series_and_ticks(plan_of, query):
     assert series_keys and not [keys for keys in series_keys if "tick" in keys]
 
 
+def test_samples_are_gathered_by_a_key_without_their_labels(plan_of):
+    keys = re.findall(r"^Keys \[\d+\]: (.*)", plan_of(metrics.counter_rates), re.MULTILINE)
+    assert {tuple(re.findall(r"(\w+)#", key)) for key in keys} == {("series_high", "series_low", "stretch")}
+
+
 def test_an_ordered_scan_shuffles_its_rows_once(spark, many_tasks, capsys):
     rows = spark.range(1000).withColumns({"owner": F.col("id") % 7, "payload": F.lit("x")})
     scan_in_order(rows, ["owner"], ["id"], number=total(F.lit(1))).explain("formatted")

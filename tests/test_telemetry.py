@@ -56,7 +56,7 @@ def test_rates_equal_those_worked_out_window_by_window(table, minutes):
     assert_same_rows(rates.select("eval_time", "increase", "rate"), list(expected))
 
 
-@pytest.mark.parametrize("query", [metrics.service_dashboard])
+@pytest.mark.parametrize("query", [metrics.service_dashboard, metrics.counter_rates])
 def test_more_samples_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch, query):
     def tasks_for(jobs):
         labels = [("http_requests_total", f"job-{job:02}", None, "pod", *[None] * 5) for job in range(jobs)]
