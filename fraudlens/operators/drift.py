@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numbers import bin_number, round_to
@@ -43,20 +43,24 @@ class DriftRule:
     empirical: bool = False
 
 
-def feature_psi(
-    predictions: DataFrame, baseline: Baseline, by: Sequence[str] = (), rule: DriftRule = DriftRule()
-) -> DataFrame:
-    """``psi`` per group and baseline feature; null if the group is too small or the feature has no values."""
+def psi_of_counts(counts: DataFrame, baseline: Baseline, rule: DriftRule = DriftRule()) -> DataFrame:
+    """Turn the ``bin_counts`` that ``count_bins`` gives into ``psi``."""
     if rule.empirical:
         shares = F.array(*[F.lit(bins.shares) for bins in baseline]).cast("array<array<double>>")
         expected = F.get(shares, "position")
     else:
         expected = F.array_repeat(F.lit(1 / BINS), BINS)
     psi = population_stability(F.col("bin_counts"), F.col("value_count"), expected)
-    counts = count_bins(predictions, baseline, by)
     return counts.withColumn("psi", F.when(F.col("sample_size") >= rule.min_rows, psi)).drop("bin_counts")
 
 
+def feature_psi(
+    predictions: DataFrame, baseline: Baseline, by: Sequence[str] = (), rule: DriftRule = DriftRule()
+) -> DataFrame:
+    """``psi`` per group and baseline feature; null if the group is too small or the feature has no values."""
+    return psi_of_counts(count_bins(predictions, baseline, by), baseline, rule)
+
+
 def windowed_psi(predictions: DataFrame, baseline: Baseline, rule: DriftRule = DriftRule()) -> DataFrame:
     """``feature_psi`` for each ``window_start``, in back-to-back clock windows as long as the lookback."""
     windowed = predictions.withColumn("window_start", period_start(F.col("logged_time"), rule.lookback))
@@ -64,27 +68,44 @@ def windowed_psi(predictions: DataFrame, baseline: Baseline, rule: DriftRule = D
 
 
 def sliding_windows(
-    logs: Sequence[DataFrame], ends: Sequence[datetime], step: timedelta, lookback: timedelta
+    logs: Sequence[DataFrame], baseline: Baseline, ends: Sequence[datetime], step: timedelta, lookback: timedelta
 ) -> DataFrame:
-    """The predictions of several logs, once for each ``window_end`` among ``ends`` that looks back on them.
+    """``count_bins`` for each ``window_end`` among ``ends``, over the predictions of all logs that it looks back on.
+
+    A log is read once and counted hour by hour, and overlapping windows share those counts.
 
     The ends must be whole steps of the clock. A log that lacks some hour of a window would make the hour of
     day seem to drift, so there its clock features are blanked. Its other features count.
     """
-    time, end = F.col("logged_time"), F.col("window_end")
+    time, end, first = F.col("logged_time"), F.col("window_end"), F.col("first_end")
+    stretch = {
+        "first_end": period_index(time, step) + 1,
+        "last_end": period_index(shifted(time, lookback), step),
+        "clock_hour": F.when(F.coalesce(*CLOCK_FEATURES).isNotNull(), period_index(time, HOUR)),
+    }
+    is_whole = F.size(F.collect_set("clock_hour").over(Window.partitionBy(end))) >= lookback // HOUR
 
     def windowed(log: DataFrame) -> DataFrame:
-        first = period_index(time, step) + 1
-        later_steps = F.transform(F.sequence(first, first + lookback // step), lambda index: index_time(index, step))
-        rows = log.withColumn("window_end", F.explode(later_steps))
-        rows = rows.where(end.isin(*ends) & (time >= shifted(end, -lookback)))
-        hours = F.count_distinct(F.when(F.coalesce(*CLOCK_FEATURES).isNotNull(), period_index(time, HOUR)))
-        # One row for each of the ends, so it can be broadcast.
-        spans = rows.groupBy(end).agg((hours >= lookback // HOUR).alias("is_whole"))
-        blanked = {name: F.when(F.col("is_whole"), F.col(name)) for name in CLOCK_FEATURES}
-        return rows.join(F.broadcast(spans), "window_end").withColumns(blanked).drop("is_whole")
-
-    return reduce(DataFrame.unionByName, map(windowed, logs))
+        return (
+            count_bins(log.withColumns(stretch), baseline, list(stretch))
+            .withColumn("end_index", F.explode(F.sequence(first, first + lookback // step)))
+            .withColumn("window_end", index_time(F.col("end_index"), step))
+            .where(end.isin(*ends) & (F.col("end_index") <= F.col("last_end")))
+            .withColumn("is_counted", is_whole | ~F.col("feature").isin(*CLOCK_FEATURES))
+        )
+
+    def summed(count: Column) -> Column:
+        return F.sum(F.when(F.col("is_counted"), count).otherwise(0))
+
+    return (
+        reduce(DataFrame.unionByName, map(windowed, logs))
+        .groupBy(end, "position", "feature")
+        .agg(
+            F.sum("sample_size").alias("sample_size"),
+            summed(F.col("value_count")).alias("value_count"),
+            F.array(*[summed(F.col("bin_counts")[number]) for number in range(BINS)]).alias("bin_counts"),
+        )
+    )
 
 
 def drift_reports(scores: DataFrame, by: Sequence[str] = (), rule: DriftRule = DriftRule()) -> DataFrame:

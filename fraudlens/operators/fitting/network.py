@@ -18,8 +18,10 @@ from fraudlens.operators.fitting.descent import Point, descend
 
 # As in MLlib, the loss is the mean over stacks of rows, and a task's last stack counts fully even if it is short.
 ROWS_PER_STACK = 128
-# Few enough for all layers' outputs to stay in the processor's cache.
-ROWS_AT_ONCE = 8 * ROWS_PER_STACK
+# Few enough for all layers' outputs to stay in the processor's cache. At a power of two, they would compete for
+# the same few places in it.
+ROWS_AT_ONCE = 7 * ROWS_PER_STACK
+CACHE_LINE_BYTES = 64
 LARGEST_HELD_BACK_LOSS = -math.log(1e-15)
 
 # A feature's values, or else its few distinct ones and a byte per row that says which.
@@ -57,55 +59,85 @@ def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[Layer]:
     return [part.reshape(-1, outputs) for part, outputs in zip(np.split(weights, ends), sizes[1:])]
 
 
+def _aligned_ones(rows: int, columns: int) -> np.ndarray:
+    """An array that starts where a cache line does. NumPy's own do not, and wide loads then straddle two lines."""
+    room = np.ones(rows * columns + CACHE_LINE_BYTES)
+    start = -room.ctypes.data % CACHE_LINE_BYTES // room.itemsize
+    return room[start : start + rows * columns].reshape(rows, columns)
+
+
+def _tanh_layers(weights: np.ndarray, sizes: Sequence[int]) -> list[Layer]:
+    """The same network with tanh units, and with half the log odds as its only output.
+
+    A sigmoid is (1 + tanh(z / 2)) / 2. With the ones and halves moved into the weights, a unit takes one step.
+    """
+    *hidden, last = _layers(weights, sizes)
+    layers = [layer / 2 for layer in (*hidden, np.diff(last))]
+    for layer in layers[1:]:
+        layer[:-1] /= 2
+        layer[-1] += layer[:-1].sum(axis=0)
+    return layers
+
+
+def _sigmoid_gradient(gradients: Sequence[Layer]) -> np.ndarray:
+    """The gradient by MLlib's weights, given that by their ``_tanh_layers``."""
+    later = [np.vstack([(gradient[:-1] + gradient[-1]) / 2, gradient[-1]]) for gradient in gradients[1:]]
+    *hidden, last = gradients[0], *later
+    return np.concatenate([*hidden, last * [-1, 1]], axis=None) / 2
+
+
 def _forward(
     layers: Sequence[Layer], examples: Iterable[Examples]
 ) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
-    """Portion by portion: what each layer is fed, and each row's label and log loss.
+    """Portion by portion: what each of the ``_tanh_layers`` is fed, and each row's label and log loss.
 
     What is fed ends in a row of ones, so that one product applies weights and biases. The next portion overwrites it.
     """
-    # A power of two is cheaper than one of e.
-    exponents = [layer.T / -math.log(2) for layer in layers[:-1]]
-    contrast, fed = layers[-1][:, 1] - layers[-1][:, 0], []
+    contrast, fed = -2 * layers[-1][:, 0], []
     for inputs, signs in _portions(examples):
         if not fed or fed[0].shape[1] != len(signs):
-            fed = [np.ones((len(layer), len(signs))) for layer in layers]
+            fed = [_aligned_ones(len(layer), len(signs)) for layer in layers]
         fed[0][:-1] = inputs
-        with np.errstate(over="ignore"):
-            for exponent, (given, made) in zip(exponents, pairwise(fed)):
-                units = np.matmul(exponent, given, out=made[:-1])
-                np.exp2(units, out=units)
-                units += 1
-                np.reciprocal(units, out=units)
-        yield fed, signs, np.logaddexp(0, -signs * (contrast @ fed[-1]))
-
-
-def _fitted_sums(sizes: Sequence[int], weights: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
-    """The number of stacks, the sum of their losses and then its gradient."""
-    sums = np.zeros(2 + len(weights))
-    layers, gradients = _layers(weights, sizes), _layers(sums[2:], sizes)
-    spare = np.empty(max(sizes) * ROWS_AT_ONCE)
-    for fed, signs, losses in _forward(layers, (fitted for fitted, _ in blocks)):
+        for layer, (given, made) in zip(layers, pairwise(fed)):
+            units = np.matmul(layer.T, given, out=made[:-1])
+            np.tanh(units, out=units)
+        odds_against = signs * (contrast @ fed[-1])
+        # Unlike logaddexp, these functions take several rows in one instruction.
+        yield fed, signs, np.maximum(odds_against, 0) + np.log1p(np.exp(-np.abs(odds_against)))
+
+
+def _backward(layers: Sequence[Layer], examples: Iterable[Examples]) -> tuple[int, float, list[Layer]]:
+    """The number of stacks, the sum of their losses, and its gradient by each of the ``_tanh_layers``."""
+    stacks, loss, gradients = 0, 0.0, [np.zeros_like(layer) for layer in layers]
+    spare = _aligned_ones(max(map(len, layers)) - 1, ROWS_AT_ONCE).ravel()
+    for fed, signs, losses in _forward(layers, examples):
         shares = np.full(len(signs), 1 / ROWS_PER_STACK)
         if rest := len(signs) % ROWS_PER_STACK:
             shares[-rest:] = 1 / rest
-        sums[:2] += math.ceil(len(signs) / ROWS_PER_STACK), shares @ losses
-        errors = np.outer([-1.0, 1.0], shares * signs * np.expm1(-losses))
+        stacks += math.ceil(len(signs) / ROWS_PER_STACK)
+        loss += shares @ losses
+        errors = (2 * shares * signs * np.expm1(-losses))[np.newaxis]
         for number in reversed(range(len(layers))):
             gradients[number] += fed[number] @ errors.T
             if number:
-                units = fed[number][:-1]
-                passed_back = np.matmul(layers[number][:-1], errors, out=spare[: units.size].reshape(units.shape))
-                passed_back *= units
-                errors = np.subtract(1, units, out=units)
+                # For the single output, only dot hands the product to BLAS.
+                units, product = fed[number][:-1], np.matmul if len(errors) > 1 else np.dot
+                passed_back = product(layers[number][:-1], errors, out=spare[: units.size].reshape(units.shape))
+                errors = np.subtract(1, np.square(units, out=units), out=units)
                 errors *= passed_back
-    return sums
+    return stacks, loss, gradients
+
+
+def _fitted_sums(sizes: Sequence[int], weights: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
+    """The number of stacks, the sum of their losses and then its gradient."""
+    stacks, loss, gradients = _backward(_tanh_layers(weights, sizes), (fitted for fitted, _ in blocks))
+    return np.r_[stacks, loss, _sigmoid_gradient(gradients)]
 
 
 def _held_back_sums(sizes: Sequence[int], weights: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
     """The number of held-back rows and the sum of their losses."""
     sums = np.zeros(2)
-    for _, signs, losses in _forward(_layers(weights, sizes), (held_back for _, held_back in blocks)):
+    for _, signs, losses in _forward(_tanh_layers(weights, sizes), (held_back for _, held_back in blocks)):
         sums += len(signs), np.minimum(losses, LARGEST_HELD_BACK_LOSS).sum()
     return sums
 

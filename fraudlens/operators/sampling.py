@@ -1,6 +1,7 @@
 """Seeded shuffles and splits. Results depend on the rows and the seed, never on how the input is divided."""
 
 import math
+from collections import Counter
 from collections.abc import Mapping
 from fractions import Fraction
 from itertools import accumulate
@@ -8,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.functions.columns import named
+from fraudlens.functions.columns import evaluated_once, named
 from fraudlens.functions.numbers import bin_number, uniform_draw
 from fraudlens.operators.ordered import SLICE, total, with_running
 from fraudlens.schemas import LABEL
@@ -50,7 +51,8 @@ def _with_draws(counted: DataFrame, seed: int) -> DataFrame:
     return (
         rare.unionByName(frequent)
         .withColumn("_copy", F.explode(F.sequence(first, F.least(first + (COPIES_PER_TASK - 1), copies))))
-        .select(F.struct(*columns).alias("_row"), "_copy", uniform_draw(seed, F.col("_copy"), *columns).alias("_draw"))
+        .withColumn("_draw", evaluated_once(uniform_draw(seed, F.col("_copy"), *columns)))
+        .select(F.struct(*columns).alias("_row"), "_copy", "_draw")
         .withColumn(SLICE, F.floor(F.col("_draw") * (tasks * SLICES_PER_TASK)))
     )
 
@@ -72,6 +74,20 @@ def class_quotas(sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:
     return quotas
 
 
+def _quota_ends(drawn: DataFrame, share: Fraction) -> list[list[int]]:
+    """For the labels 0 and 1: the slice that the class's quota ends in, and how many places are left for that slice."""
+    # At most two rows per slice, whatever the size of the input.
+    slices, sizes = sorted(drawn.groupBy(LABEL, SLICE).count().collect()), Counter()
+    for label, _, size in slices:
+        sizes[label] += size
+    places, ends = class_quotas(sizes, share), {}
+    for label, number, size in slices:
+        if places[label] > 0:
+            ends[label] = [number, places[label]]
+        places[label] -= size
+    return [ends.get(label, [-1, 0]) for label in (0, 1)]
+
+
 def stratified_split(rows: DataFrame, share: Fraction = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split_name`` to the rows labelled 0 or 1, holding out an exact share of each class.
 
@@ -79,20 +95,12 @@ def stratified_split(rows: DataFrame, share: Fraction = VALIDATION_SHARE, seed:
     only the one slice per class that the quota ends in is sorted.
     """
     counted = _count_copies(rows.where(F.col(LABEL).isin(0, 1)))
-    quotas = class_quotas(dict(counted.groupBy(LABEL).sum("_copies").collect()), share)
     drawn = _with_draws(counted, seed).withColumn(LABEL, F.col("_row")[LABEL])
+    last, places = (F.when(F.col(LABEL) == 0, zero).otherwise(one) for zero, one in zip(*_quota_ends(drawn, share)))
 
-    size, places = F.col("count"), F.col("_places")
-    quota = F.when(F.col(LABEL) == 1, quotas.get(1, 0)).otherwise(quotas.get(0, 0))
-    taken_earlier = F.sum(size).over(Window.partitionBy(LABEL).orderBy(SLICE)) - size
-    # At most two rows per slice, whatever the size of the input.
-    slices = drawn.groupBy(LABEL, SLICE).count().withColumn("_places", quota - taken_earlier)
-    placed = drawn.join(F.broadcast(slices), [LABEL, SLICE])
-
-    is_divided = (places > 0) & (places < size)
     rank = F.row_number().over(Window.partitionBy(LABEL, SLICE).orderBy(*_DRAW_ORDER))
-    whole = placed.where(~is_divided).select("_row", (places > 0).alias("_held_out"))
-    divided = placed.where(is_divided).select("_row", (rank <= places).alias("_held_out"))
+    whole = drawn.where(F.col(SLICE) != last).select("_row", (F.col(SLICE) < last).alias("_held_out"))
+    divided = drawn.where(F.col(SLICE) == last).select("_row", (rank <= places).alias("_held_out"))
     split_name = F.when(F.col("_held_out"), VALIDATION).otherwise(TRAIN)
     return whole.unionByName(divided).select("_row.*", split_name.alias("split_name"))
 

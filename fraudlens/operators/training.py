@@ -60,8 +60,9 @@ def _assembler(names: list[str]) -> VectorAssembler:
 
 def _spread(rows: DataFrame, size: int, fewest_per_task: int, *order: str) -> DataFrame:
     tasks = max(math.isqrt(size // fewest_per_task), math.ceil(size / MOST_ROWS_PER_TASK))
-    row_hash = F.xxhash64(*rows.columns)
-    return rows.repartition(tasks, row_hash).sortWithinPartitions(*order, row_hash)
+    # A sort computes its later keys anew in every comparison, unless they are columns.
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    return hashed.repartition(tasks, "_hash").sortWithinPartitions(*order, "_hash").drop("_hash")
 
 
 @dataclass(frozen=True)

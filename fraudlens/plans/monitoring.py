@@ -9,7 +9,15 @@ from fraudlens.functions.statistics import PSI_STEPS, severity_band
 from fraudlens.functions.times import shifted
 from fraudlens.operators.baseline import Baseline, approximate_baseline, bins_table, exact_baseline
 from fraudlens.operators.baseline_history import baselines_as_of, judge_by_baseline_in_force
-from fraudlens.operators.drift import DRIFT_THRESHOLD, DriftRule, drift_alerts, drift_reports, feature_psi, windowed_psi
+from fraudlens.operators.drift import (
+    DRIFT_THRESHOLD,
+    DriftRule,
+    drift_alerts,
+    drift_reports,
+    feature_psi,
+    psi_of_counts,
+    windowed_psi,
+)
 from fraudlens.operators.features import engineer_features
 from fraudlens.operators.predictions import LOOKBACK
 from fraudlens.operators.publishing import drift_points
@@ -68,8 +76,8 @@ class DriftMonitor:
         return report
 
     def check_windows(self, windows: DataFrame, baseline: Baseline) -> DataFrame:
-        """Measure and record typed predictions by their ``window_end``; returns the reports."""
-        scores = feature_psi(windows, baseline, ["window_end"], self.rule)
+        """Measure and record the windows that ``sliding_windows`` has counted; returns the reports."""
+        scores = psi_of_counts(windows, baseline, self.rule)
         start = shifted(F.col("window_end"), -self.rule.lookback)
         reports = checkpointed(drift_reports(scores, ["window_end"], self.rule).withColumn("window_start", start))
         self._record(reports)

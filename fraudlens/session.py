@@ -75,7 +75,7 @@ def staged(rows: DataFrame, label: str, settings: Mapping[str, str] | None = Non
     ``settings`` hold while these rows are computed, and for nothing else.
     """
     path = scratch_folder(rows.sparkSession, label)
-    (_in_own_session(rows, settings) if settings else rows).write.parquet(path)
+    (in_own_session(rows, settings) if settings else rows).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -88,7 +88,8 @@ def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessio
     return session
 
 
-def _in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in an ``own_session``, so that these settings hold for whatever is computed from them."""
     session, view = own_session(rows.sparkSession, settings), f"fraudlens_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:

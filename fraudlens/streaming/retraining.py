@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.frames import no_rows
+from fraudlens.functions.json_values import ALLOW_DUPLICATE_KEYS
 from fraudlens.functions.times import DAY, EPOCH, period_index
 from fraudlens.operators.baseline import approximate_baseline
 from fraudlens.operators.canary import CanaryRule
@@ -25,6 +26,7 @@ from fraudlens.plans.retraining import NOT_TRIGGERED, SUCCEEDED, Notice, retrain
 from fraudlens.plans.rollout import judge_canary
 from fraudlens.plans.serving import ScoringDesk
 from fraudlens.plans.training import EXPERIMENT
+from fraudlens.session import in_own_session
 from fraudlens.sources.baselines import BaselineStore, DatedBaseline
 from fraudlens.sources.commits import CommitLog, Delivery
 from fraudlens.sources.exchange import read_transactions
@@ -115,8 +117,10 @@ class RetrainingLoop:
 
     def _serve(self, batch: DataFrame) -> Entry:
         deployment = Deployment.of(self.registry(batch.sparkSession).versions())
-        routed = batch.withColumn("model_variant", variant_by_weight(deployment.weights))
-        ScoringDesk(batch.sparkSession, self.folder).serve(routed, deployment.models())
+        # Without this setting, every body would be searched for repeated keys before it is parsed.
+        requests = in_own_session(batch, {ALLOW_DUPLICATE_KEYS: "true"})
+        routed = requests.withColumn("model_variant", variant_by_weight(deployment.weights))
+        ScoringDesk(routed.sparkSession, self.folder).serve(routed, deployment.models())
         canary = deployment.row(CANARY).model_version if deployment.weights[CANARY] else None
         return {"stable_version": deployment.row(STABLE).model_version, "canary_version": canary}
 
@@ -142,8 +146,9 @@ class RetrainingLoop:
         times = self._check_times(batch, monitor)
         logs = [ScoringDesk(spark, self.folder).log.path, *filter(None, [self.shared_log_path])]
         sources = [read_predictions_before(spark, path, times, self.rule.lookback) for path in logs]
-        windows = sliding_windows(sources, times, self.check_every, self.rule.lookback)
-        reports = monitor.check_windows(windows, BaselineStore(spark, self.folder).named(entry["baseline"]).features)
+        baseline = BaselineStore(spark, self.folder).named(entry["baseline"]).features
+        windows = sliding_windows(sources, baseline, times, self.check_every, self.rule.lookback)
+        reports = monitor.check_windows(windows, baseline)
 
         alerts = drift_alerts(reports).withColumn("second", F.unix_seconds("window_end")).orderBy("second").collect()
         found = {"checks": reports.count(), "drifted_checks": len(alerts), "retrain_outcome": NOT_TRIGGERED}

@@ -7,14 +7,15 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from fraudlens.operators.baseline import FeatureBins, approximate_baseline, exact_baseline
+from fraudlens.operators.baseline import FeatureBins, approximate_baseline, count_bins, exact_baseline
 from fraudlens.operators.baseline_history import baselines_as_of
-from fraudlens.operators.drift import DriftRule, drift_reports, feature_psi
+from fraudlens.operators.drift import DriftRule, drift_reports, feature_psi, sliding_windows
 from fraudlens.plans.monitoring import DriftMonitor, backfill_drift, check_drift
 from fraudlens.plans.publishing import published_metrics
 from fraudlens.queries.drift import CHECK_TIME, drift_baseline_approx, store_baseline
 from fraudlens.queries.drift_sql import DRIFT_ALERTS, PSI_HISTORY
 from fraudlens.queries.transactions_sql import BUILD_FEATURES
+from fraudlens.session import staged
 from fraudlens.sources.artifacts import load_baseline, save_baseline
 from fraudlens.sources.tables import table_path
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -128,3 +129,28 @@ def test_a_backfill_after_a_check_repeats_no_alert_or_point(spark, odd_data, fol
     points = published_metrics(spark, folder).read().select("measured_at", "dimension_value", "metric_value")
     history = rows_of(run_sql(PSI_HISTORY, odd_data))
     assert_same_rows(points, [(start + timedelta(hours=6), feature, psi) for start, feature, _, psi, _ in history])
+
+
+@pytest.mark.parametrize("lookback_minutes", [60, 270, 360])
+def test_overlapping_windows_get_their_own_counts_from_one_scan_of_each_log(table, capsys, lookback_minutes):
+    schema, draw = "logged_time timestamp, amount_log double, hour_sin double, hour_cos double", random.Random(5)
+    baseline = [FeatureBins(name, number, DECILES) for number, name in enumerate(["amount_log", "hour_sin"])]
+    step, lookback = timedelta(hours=2), timedelta(minutes=lookback_minutes)
+    ends = [at(hours * 3600) for hours in (2, 4, 8, 10, 12, 40)]
+    steady = [(at(n * 600), draw.choice([None, 0.15, 0.95]), draw.random(), 0.0) for n in range(-20, 80)]
+    patchy = [(at(n * 1800), draw.random(), None if n % 12 < 2 else draw.random(), None) for n in range(24)] * 2
+
+    expected = []
+    for end in ends:
+        for log in (steady, patchy):
+            rows = [row for row in log if end - lookback <= row[0] < end]
+            is_whole = len({time.hour for time, _, sine, _ in rows if sine is not None}) >= lookback_minutes // 60
+            expected += [(end, amount, sine if is_whole else None) for _, amount, sine, _ in rows]
+    one_by_one = table("window_end timestamp, amount_log double, hour_sin double", expected)
+
+    logs = [staged(table(schema, log), "log") for log in (steady, patchy)]
+    windows = sliding_windows(logs, baseline, ends, step, lookback)
+    windows.explain()
+    assert capsys.readouterr().out.count("FileScan") == len(logs)
+    counted = count_bins(one_by_one, baseline, ["window_end"]).select(windows.columns)
+    assert sorted(windows.collect()) == sorted(counted.collect())

@@ -2,6 +2,7 @@
 
 import pickle
 import tracemalloc
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -10,7 +11,15 @@ from pyspark.ml.feature import VectorAssembler
 
 from fraudlens.operators.fitting import blocks
 from fraudlens.operators.fitting.descent import Point, descend
-from fraudlens.operators.fitting.network import ROWS_AT_ONCE, _block, _fitted_sums, _portions, fit_until_no_gain
+from fraudlens.operators.fitting.network import (
+    ROWS_AT_ONCE,
+    ROWS_PER_STACK,
+    _block,
+    _fitted_sums,
+    _layers,
+    _portions,
+    fit_until_no_gain,
+)
 from fraudlens.session import checkpointed
 
 
@@ -63,3 +72,23 @@ def test_blocks_keep_every_value_but_a_byte_a_row_where_there_are_few():
         values, signs = map(np.hstack, zip(*_portions([examples])))
         np.testing.assert_array_equal(values, inputs[:, side])
         np.testing.assert_array_equal(signs > 0, labels[side])
+
+
+@pytest.mark.parametrize("sizes", [[3, 2], [3, 1, 2], [3, 5, 4, 2]])
+@pytest.mark.parametrize("scale", [1, 300])
+def test_a_pass_gives_the_loss_and_gradient_of_sigmoid_units_saturated_or_not(sizes, scale):
+    draw, rows = np.random.default_rng(5), ROWS_AT_ONCE + ROWS_PER_STACK
+    inputs, labels = draw.normal(size=(3, rows)) * scale, draw.integers(0, 2, rows)
+    weights = draw.normal(size=sum((given + 1) * made for given, made in pairwise(sizes)))
+
+    def mean_loss(weights):
+        units = inputs.T
+        for layer in _layers(weights, sizes):
+            sums = units @ layer[:-1] + layer[-1]
+            units = np.exp(-np.logaddexp(0, -sums))
+        return np.mean(np.logaddexp(*sums.T) - sums[np.arange(rows), labels])
+
+    slopes = [(mean_loss(weights + step) - mean_loss(weights - step)) / 2e-7 for step in 1e-7 * np.eye(len(weights))]
+    stacks, loss, *gradient = _fitted_sums(sizes, weights, [_block(np.full(rows, True), labels, *inputs)])
+    assert loss / stacks == pytest.approx(mean_loss(weights), rel=1e-12)
+    np.testing.assert_allclose(np.array(gradient) / stacks, slopes, atol=1e-7 * scale)

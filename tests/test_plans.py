@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.operators.ordered import scan_in_order, total
+from fraudlens.operators.sampling import stratified_split
+from fraudlens.operators.scaling import Scaler
+from fraudlens.operators.training import TrainingSet
 from fraudlens.queries import drift, feature_store, health, logs, metrics, quality, selection, transactions
 
 
@@ -99,3 +102,20 @@ def test_recent_runs_are_cut_before_the_shuffle(plan_of):
 
 def test_json_is_parsed_once_per_row(plan_of):
     assert plan_of(logs.search_logs).count("parseJson") == 1
+
+
+@pytest.fixture
+def wide_examples(spark):
+    features = [F.sin(F.col("id") + number).alias(f"x{number}") for number in range(16)]
+    return spark.range(200).select((F.col("id") % 2).alias("is_fraud"), *features)
+
+
+def test_a_split_hashes_rows_once_for_whole_slices_and_once_for_divided_ones(wide_examples, capsys):
+    stratified_split(wide_examples).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("xxhash64(") == 2 and "Join" not in plan
+
+
+def test_training_rows_are_not_hashed_again_while_they_are_sorted(wide_examples, capsys):
+    TrainingSet(wide_examples, Scaler((), (), ()), 100, 100).spread(wide_examples, "is_fraud").explain()
+    assert capsys.readouterr().out.count("xxhash64(") == 1

@@ -3,10 +3,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from fraudlens.functions.json_values import ALLOW_DUPLICATE_KEYS
 from fraudlens.plans.serving import ScoringDesk
 from fraudlens.plans.training import run_log
 from fraudlens.queries.training import continuous_retraining_loop
 from fraudlens.schemas import FEATURES
+from fraudlens.session import own_session
 from fraudlens.sources.artifacts import load_bundle
 from fraudlens.sources.deliveries import read_as_stream
 from fraudlens.sources.registry import ModelRegistry
@@ -95,3 +97,20 @@ def test_the_loop_query_also_checks_the_shared_log(spark, odd_data):
     assert all(row.checks for row in cycles)
     assert [row.retrain_outcome for row in cycles].count("succeeded") == 1
     assert cycles[0].drifted_checks and (cycles[0].registered_version, cycles[0].canary_verdict) == (3, "hold")
+
+
+def test_bodies_are_not_searched_for_repeated_keys_whatever_the_callers_session(spark, loop_in, tmp_path, monkeypatch):
+    body = json.dumps(FAR_AWAY)
+    requests = [(1, at(0), "/predict", "stable", body), (2, at(0), "/predict", "stable", '{"hour_sin": [],' + body[1:])]
+    write_table(tmp_path / "score_requests.parquet", "score_requests", requests, 2)
+    settings, serve = [], ScoringDesk.serve
+
+    def watched(desk, batch, models):
+        settings.append(batch.sparkSession.conf.get(ALLOW_DUPLICATE_KEYS))
+        serve(desk, batch, models)
+
+    monkeypatch.setattr(ScoringDesk, "serve", watched)
+    loop, strict = loop_in("loop"), own_session(spark, {ALLOW_DUPLICATE_KEYS: "false"})
+    loop.start(read_as_stream(strict, str(tmp_path), "score_requests", 1)).awaitTermination()
+    assert (settings, strict.conf.get(ALLOW_DUPLICATE_KEYS)) == (["true"], "false")
+    assert [score is not None for score in scores(spark, loop)] == [True, True]
